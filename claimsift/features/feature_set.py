@@ -21,12 +21,15 @@ class FeatureSet:
     formulas: Mapping[str, Column] = field(default_factory=dict)
 
     def __add__(self, other: "FeatureSet") -> "FeatureSet":
-        """Combine sets learned from the same claims, so that the claims are joined once per key."""
+        """Combine two sets so that the claims are joined once per key.
+
+        Where both have a table for the same key, this set's must have a row for every value that matters.
+        """
         merged: dict[tuple[str, ...], Lookup] = {}
         for lookup in (*self.lookups, *other.lookups):
             keys = tuple(lookup.keys)
             if keys in merged:
-                lookup = lookup._replace(table=merged[keys].table.join(lookup.table, list(keys)))
+                lookup = lookup._replace(table=merged[keys].table.join(lookup.table, list(keys), "left"))
             merged[keys] = lookup
         return FeatureSet(list(merged.values()), {**self.formulas, **other.formulas})
 

@@ -9,7 +9,7 @@ from claimsift.features.claim import claim_features
 from claimsift.features.feature_set import FeatureSet
 from claimsift.features.network import network_features, visit_graph
 from claimsift.features.provider import provider_features
-from claimsift.features.temporal import PROVIDER_WINDOWS, with_temporal_features
+from claimsift.features.temporal import PROVIDER_WINDOWS, calendar_features, with_timelines
 from claimsift.functions.arithmetic import quoted
 from claimsift.schema import ID, PARTY_COLUMNS, has_columns, numeric_features, require_columns
 from claimsift.session import concurrently
@@ -23,24 +23,28 @@ def build_feature_matrix(claims: DataFrame, windows: Sequence[int] = PROVIDER_WI
     """
     require_columns(claims, ID, "claim_amount")
     context, timed = concurrently(
-        claims.sparkSession, [lambda: context_features(claims), lambda: with_temporal_features(claims, windows)]
+        claims.sparkSession, [lambda: context_features(claims), lambda: with_timelines(claims, windows)]
     )
     return complete_matrix(timed, context)
 
 
 def context_features(claims: DataFrame) -> FeatureSet:
-    """The provider, claim and network features, which compare a claim with the given claims."""
+    """The provider, network, claim and calendar features, learned from the given claims."""
 
     def party_features() -> FeatureSet:
         graph = visit_graph(claims) if has_columns(claims, *PARTY_COLUMNS) else None
-        return provider_features(claims, graph) + network_features(claims, graph)
+        families = [lambda: provider_features(claims, graph), lambda: network_features(claims, graph)]
+        return sum(concurrently(claims.sparkSession, families), FeatureSet())
 
     parties, own = concurrently(claims.sparkSession, [party_features, lambda: claim_features(claims)])
-    return parties + own
+    return parties + own + calendar_features(claims)
 
 
 def complete_matrix(timed: DataFrame, context: FeatureSet) -> DataFrame:
-    """Add the context and interactions to claims with temporal features, then turn numeric nulls into 0."""
+    """Add the context and the interactions to claims with timelines, then turn numeric nulls into 0.
+
+    All joins come before the formulas, which triple the width of the rows.
+    """
     rows = context.apply(timed)
     rows = rows.withColumns(interactions.provider_formulas(rows.columns) | interactions.amount_formulas(rows.columns))
     return rows.fillna(0, [quoted(name) for name in numeric_features(rows)])

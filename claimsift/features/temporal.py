@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.features.feature_set import FeatureSet
 from claimsift.functions.arithmetic import flag, ratio
 from claimsift.functions.dates import moment
 from claimsift.operators.as_of import as_of_join
@@ -32,32 +33,35 @@ def leading_date(claims: DataFrame) -> str | None:
     return next((name for name in DATE_COLUMNS if name in claims.columns), None)
 
 
-def with_temporal_features(claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS) -> DataFrame:
-    """Add all calendar, provider and patient features for which the columns exist."""
+def with_timelines(claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS) -> DataFrame:
+    """Add the provider's and the patient's recent activity, as far as the columns exist."""
     date = leading_date(claims)
-    if date is None:
-        return claims
-    if "provider_id" in claims.columns:
-        claims = with_provider_timeline(claims, date, count_days=windows, mean_claims=windows)
-    if "patient_id" in claims.columns:
+    if date and "patient_id" in claims.columns:
         claims = with_patient_timeline(claims, date)
-    return claims.withColumns(calendar_formulas(date))
+    if date and "provider_id" in claims.columns:
+        claims = with_provider_timeline(claims, date, count_days=windows, mean_claims=windows)
+    return claims
 
 
-def calendar_formulas(date: str = "claim_date") -> dict[str, Column]:
+def calendar_features(claims: DataFrame) -> FeatureSet:
     """Weekday (Monday is 0), place in the month and year, and nearness to a holiday in the same month."""
+    date = leading_date(claims)
+    if date is None:
+        return FeatureSet()
     reach = range(-HOLIDAY_REACH_DAYS, HOLIDAY_REACH_DAYS + 1)
     near_holidays = ", ".join(str(month * 100 + day + offset) for month, day in HOLIDAYS for offset in reach)
-    return {
-        "day_of_week": F.weekday(date),
-        "is_weekend": flag(f"weekday({date}) >= 5"),
-        "month": F.month(date),
-        "quarter": F.quarter(date),
-        "day_of_month": F.dayofmonth(date),
-        "is_month_end": flag(f"dayofmonth({date}) >= 28"),
-        "is_month_start": flag(f"dayofmonth({date}) <= 3"),
-        "is_near_holiday": flag(f"month({date}) * 100 + dayofmonth({date}) IN ({near_holidays})"),
-    }
+    return FeatureSet(
+        formulas={
+            "day_of_week": F.weekday(date),
+            "is_weekend": flag(f"weekday({date}) >= 5"),
+            "month": F.month(date),
+            "quarter": F.quarter(date),
+            "day_of_month": F.dayofmonth(date),
+            "is_month_end": flag(f"dayofmonth({date}) >= 28"),
+            "is_month_start": flag(f"dayofmonth({date}) <= 3"),
+            "is_near_holiday": flag(f"month({date}) * 100 + dayofmonth({date}) IN ({near_holidays})"),
+        }
+    )
 
 
 def provider_measures(count_days: Sequence[int] = PROVIDER_WINDOWS, mean_claims: Sequence[int] = PROVIDER_WINDOWS) -> dict:

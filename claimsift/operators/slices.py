@@ -86,14 +86,17 @@ class Slices:
         """
         if not self.any_cut:
             return F.lit(0)
-        place = _place(self.keys, order or self.order)
         strides = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(self.cuts, passed + stride - 1) <= place
-            return F.when(reached, passed + stride).otherwise(passed)
+        def cuts_up_to(place: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                return F.when(F.get(self.cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
 
-        return F.when(self.is_cut(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+            return F.aggregate(strides, F.lit(0), advance)
+
+        # Going through an array of one computes the row's place once, and not at every stride.
+        found = F.transform(F.array(_place(self.keys, order or self.order)), cuts_up_to)[0]
+        return F.when(self.is_cut(), found).otherwise(0)
 
     def window(self) -> WindowSpec:
         """The ordered rows of one slice, once :meth:`number` is stored in :data:`SLICE`."""

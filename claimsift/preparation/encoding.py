@@ -13,8 +13,9 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from claimsift.features.feature_set import FeatureSet
 from claimsift.functions.arithmetic import number, quoted, stacked
-from claimsift.operators.lookup import Lookup, attach
+from claimsift.operators.lookup import Lookup
 from claimsift.schema import CODE_COLUMNS, ID, LABEL, PARTY_COLUMNS, text_features
 from claimsift.session import concurrently
 from claimsift.sources import files
@@ -102,15 +103,19 @@ class Encodings:
             for position, value in enumerate(values[1:], start=1)
         ]
 
-    def apply(self, claims: DataFrame) -> DataFrame:
-        """Replace the source columns. Null and unseen values get the overall rate, or 0."""
-        lookups = [Lookup([name], table) for name, table in (self.rates | self.frequencies).items()]
+    @property
+    def features(self) -> FeatureSet:
+        """The encoded columns. Null and unseen values get the overall rate, or 0."""
         defaults = {target_column(name): self.overall_rate for name in self.rates}
         defaults |= {frequency_column(name): 0.0 for name in self.frequencies}
-        encoded = {name: F.expr(f"coalesce({quoted(name)}, {number(value)})") for name, value in defaults.items()}
+        formulas = {name: F.expr(f"coalesce({quoted(name)}, {number(value)})") for name, value in defaults.items()}
         for source, value, column in self.indicators:
-            encoded[column] = F.equal_null(quoted(source), F.lit(value)).cast("int")
-        return attach(claims, *lookups).withColumns(encoded).drop(*self.sources)
+            formulas[column] = F.equal_null(quoted(source), F.lit(value)).cast("int")
+        return FeatureSet([Lookup([name], table) for name, table in (self.rates | self.frequencies).items()], formulas)
+
+    def apply(self, claims: DataFrame) -> DataFrame:
+        """Replace the source columns by their :attr:`features`."""
+        return self.features.apply(claims).drop(*self.sources)
 
     def indicator_list(self, source: str) -> Column:
         """The indicators of one source column of encoded claims as an array; null if it has none."""
@@ -177,18 +182,25 @@ class LabelCounts:
             for index in overall or [0]
         )
         tables = {
-            name: training.where(f"{name} IS NOT NULL").groupBy(name).agg(F.expr(f"struct({tallies}) AS _{name}_labels"))
+            name: training.where(f"{name} IS NOT NULL").groupBy(name).agg(F.expr(f"struct({tallies})").alias(_counts_column(name)))
             for name in columns
             if name in training.columns
         }
         return cls({name: Lookup([name], table) for name, table in tables.items()}, overall)
 
-    def attach(self, claims: DataFrame) -> DataFrame:
-        return attach(claims, *self.lookups.values())
+    @property
+    def features(self) -> FeatureSet:
+        return FeatureSet(list(self.lookups.values()))
 
-    def class_sizes(self, parts: Sequence[int]) -> dict[int, int]:
-        """The number of legitimate and fraud claims in the given parts."""
-        claims, frauds = (sum(self.overall[part][side] for part in parts) for side in (0, 1))
+    @property
+    def columns(self) -> list[str]:
+        """The columns that :attr:`features` adds and :meth:`rate_without` reads."""
+        return [_counts_column(name) for name in self.lookups]
+
+    def class_sizes(self, hidden: Sequence[int] = ()) -> dict[int, int]:
+        """The number of legitimate and fraud claims outside the ``hidden`` parts."""
+        visible = [sizes for part, sizes in self.overall.items() if part not in hidden]
+        claims, frauds = (sum(sizes[side] for sizes in visible) for side in (0, 1))
         return {0: claims - frauds, 1: frauds}
 
     def rate_without(self, column: str, own_part: str, hidden: Sequence[int] = ()) -> Column:
@@ -200,7 +212,7 @@ class LabelCounts:
 
         all_claims, all_frauds = (total({index: sizes[side] for index, sizes in visible.items()}) for side in (0, 1))
         claims, frauds = (
-            total({index: f"coalesce(_{column}_labels.{kind}_{index}, 0)" for index in visible})
+            total({index: f"coalesce({_counts_column(column)}.{kind}_{index}, 0)" for index in visible})
             for kind in ("claims", "frauds")
         )
         return F.expr(smoothed_rate(frauds, claims, f"try_divide({all_frauds}, {all_claims})"))
@@ -210,7 +222,7 @@ def encode_out_of_fold(training: DataFrame, fold: str = "fold", columns: Sequenc
     """Add smoothed fraud rates that are learned from the other folds, so never from a claim's own label."""
     counts = LabelCounts.fit(training, fold, columns)
     rates = (counts.rate_without(name, fold).alias(target_column(name)) for name in counts.lookups)
-    return counts.attach(training).select(*map(quoted, training.columns), *rates)
+    return counts.features.apply(training).select(*map(quoted, training.columns), *rates)
 
 
 def smoothed_rate(frauds: str, claims: str, prior: str, smoothing: float = SMOOTHING) -> str:
@@ -226,6 +238,10 @@ def frequency_column(source: str) -> str:
     return f"{source}_freq_enc"
 
 
+def _counts_column(source: str) -> str:
+    return f"_{source}_labels"
+
+
 def _few_levels(claims: DataFrame, columns: list[str], limit: int) -> dict[str, list[str]]:
     """The sorted values of the columns that have at most ``limit``; one more per column is fetched."""
     if not columns:

@@ -26,8 +26,9 @@ def _gap_sql(entity: str) -> str:
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's weekday, place in the month and year, and nearness to a holiday."""
-    formulas = temporal.calendar_formulas()
-    return history(spark, data_dir).withColumns(formulas).select(ID, *formulas)
+    claims = history(spark, data_dir)
+    features = temporal.calendar_features(claims)
+    return features.apply(claims).select(ID, *features.formulas)
 
 
 _NEAR_HOLIDAY = " OR ".join(f"month = {month} AND abs(day_of_month - {day}) <= 2" for month, day in HOLIDAYS)

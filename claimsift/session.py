@@ -17,8 +17,6 @@ DEFAULT_CONCURRENT_JOBS = 8
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # The feature matrix is wider than Spark's default limit for whole-stage code generation.
-    "spark.sql.codegen.maxFields": "256",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -11,6 +11,7 @@ from claimsift.functions.parsing import csv_fields, parse_value, unquote
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.running import with_row_number
 from claimsift.schema import CLAIMS
+from claimsift.sources import files
 from claimsift.sources.scratch import materialize
 
 ACCEPTED = "ok"
@@ -18,6 +19,8 @@ ACCEPTED = "ok"
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as ``(file_name, line_no, line_text)``. Large files are read in parallel."""
+    if not files.exists(spark, folder):
+        raise FileNotFoundError(folder)
     lines = spark.read.text(folder).selectExpr(
         "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block_start",

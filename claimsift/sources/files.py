@@ -43,6 +43,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -56,8 +58,6 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read a JSON file. One that a stop left half written counts as missing."""
-    if not exists(spark, path):
-        raise FileNotFoundError(path)
     try:
         return json.loads(read_text(spark, path))
     except json.JSONDecodeError as error:

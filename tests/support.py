@@ -1,7 +1,8 @@
 """Helpers that the test modules share."""
 
+import io
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -61,6 +62,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert [pair for pair in pairs if pair[0] != pair[1]][:5] == [], name
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue()
+
+
 def by_id(rows: DataFrame, column: str, key: str = "claim_id") -> dict:
     return dict(rows.select(key, column).collect())
 
