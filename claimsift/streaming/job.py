@@ -4,7 +4,10 @@ A job owns one folder, with its Spark checkpoint and its tables. It can be stopp
 started again on the same folder. No job uses a watermark, because late rows must always count.
 """
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +21,8 @@ from claimsift.sources.keyed_table import KeyedTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """Follow a folder of Parquet files. A single file is read as a stream that has one delivery."""
@@ -35,15 +40,8 @@ class StreamingJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process the stream at an interval such as ``"1 minute"``, or by default until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # State that never expires must not live on the heap. A query copies the settings when it starts.
-        self.spark.conf.set(STATE_STORE_SETTING, ON_DISK_STATE_STORE)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
+        with _state_on_disk(self.spark):
+            return self.writer(stream).trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived, and return the :meth:`result`."""
@@ -61,3 +59,19 @@ class StreamingJob(ABC):
     def table(self, name: str, *keys: str) -> KeyedTable:
         """One of the job's tables. Its versions are batch numbers, so a replayed batch is written once."""
         return KeyedTable(self.spark, f"{self.folder}/{name}", keys)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State that never expires must not live on the heap, unless the session has chosen so.
+
+    A query copies the session's settings when it starts, so the choice need not outlast the start.
+    """
+    with _starting:
+        chosen = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, chosen or ON_DISK_STATE_STORE)
+        try:
+            yield
+        finally:
+            if chosen is None:
+                spark.conf.unset(STATE_STORE_SETTING)

@@ -1,10 +1,12 @@
 import os
 from collections.abc import Iterator
+from types import SimpleNamespace
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from claimsift.plans.train import train
 from claimsift.queries.tables import history
 from claimsift.session import get_session
 from tests.support import AS_IF_HUGE, TABLES, configured
@@ -95,3 +97,12 @@ def few_claims(spark: SparkSession) -> DataFrame:
             AS claims (claim_id, provider_id, patient_id, day, billed, approved, specialty, state, is_fraud)
         """
     )
+
+
+@pytest.fixture(scope="session")
+def trained(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> SimpleNamespace:
+    """The folders and held-out predictions of one small training run."""
+    folder = tmp_path_factory.mktemp("trained")
+    paths = {"model_folder": f"{folder}/models", "report_folder": f"{folder}/report"}
+    held_out = train(spark, f"{data_dir}/claims.parquet", **paths, settings={"trees": 3, "max_depth": 3}, folds=2)
+    return SimpleNamespace(**paths, held_out=held_out.toPandas())

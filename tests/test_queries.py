@@ -1,34 +1,47 @@
-"""Every query that has SQL beside it returns what that SQL returns in DuckDB."""
+"""Every query that has SQL beside it returns what that SQL returns in DuckDB.
+
+Each runs on ordinary tables, and on lopsided ones with the settings that make them behave as if huge.
+"""
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 import claimsift.queries
-from tests.support import assert_same_rows, physical_plan, run_sql
-
-MODULES = [importlib.import_module(f"claimsift.queries.{found.name}") for found in pkgutil.iter_modules(claimsift.queries.__path__)]
-
-each_query = pytest.mark.parametrize(
-    "query, sql",
-    [
-        pytest.param(getattr(module, name.removesuffix("_SQL").lower()), sql, id=name.removesuffix("_SQL").lower())
-        for module in MODULES
-        for name, sql in vars(module).items()
-        if name.endswith("_SQL") and hasattr(module, name.removesuffix("_SQL").lower())
-    ],
-)
-
-
-@each_query
-def test_query_on_ordinary_tables(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir), run_sql(data_dir, sql))
-
-
-@each_query
-def test_query_on_lopsided_tables_as_if_they_were_huge(spark, lopsided_dir, as_if_huge, query, sql):
-    result = query(spark, lopsided_dir)
-    plan = physical_plan(result)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if step in plan]
-    assert_same_rows(result, run_sql(lopsided_dir, sql))
+from tests.support import AS_IF_HUGE, assert_same_rows, configured, physical_plan, run_sql
+
+MODULES = [
+    importlib.import_module(f"claimsift.queries.{found.name}")
+    for found in pkgutil.iter_modules(claimsift.queries.__path__)
+]
+QUERIES = {
+    name: (query, getattr(module, f"{name.upper()}_SQL"))
+    for module in MODULES
+    for name, query in vars(module).items()
+    if hasattr(module, f"{name.upper()}_SQL")
+}
+UNWANTED_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
+
+@pytest.fixture(scope="module", params=["ordinary", "lopsided"])
+def runs(request, spark, data_dir, lopsided_dir):
+    """The folder and the outcome of each selected query. They run side by side, as each needs few cores."""
+    folder, settings = (data_dir, {}) if request.param == "ordinary" else (lopsided_dir, AS_IF_HUGE)
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def run(name):
+        result = QUERIES[name][0](spark, folder)
+        return physical_plan(result), result.toArrow()
+
+    with configured(spark, settings), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in QUERIES if name in selected}
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql_without_cross_joins_or_python(runs, name):
+    folder, outcomes = runs
+    plan, rows = outcomes[name].result()
+    assert_same_rows(rows, run_sql(folder, QUERIES[name][1]))
+    assert not [step for step in UNWANTED_STEPS if step in plan]
