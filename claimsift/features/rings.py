@@ -60,7 +60,8 @@ def provider_links(
         spread_by="patient_id",
     )
     candidates = materialize(
-        co_occurrences(_with_member(kept, "needed", "aside"), "patient_id", "member", "providers")
+        co_occurrences(_with_member(kept, "patients", "needed", "aside"), "patient_id", "member", "providers")
+        .where("member_a.patients >= member_b.needed AND member_b.patients >= member_a.needed")
         .withColumn("lacking", F.expr("greatest(member_a.needed, member_b.needed) - shared"))
         .where("lacking <= greatest(member_a.aside, member_b.aside, 0)")
         .selectExpr("member_a.provider_id AS one", "member_b.provider_id AS other", "lacking"),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.session import shuffle_partitions
+
 TILE_SIZE = 256
 
 
@@ -19,7 +21,7 @@ def co_occurrences(memberships: DataFrame, group: str, member: str, group_size:
         group, member, f"{blocks} AS blocks", f"CAST(pmod(xxhash64({member}), {blocks}) AS INT) AS block"
     )
     # The join multiplies its input, so adaptive execution must not merge its small partitions.
-    partitions = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(memberships)
     tile = [group, "low", "high"]
     low_side = dealt.selectExpr(
         group, "block AS low", "explode(sequence(block, blocks - 1)) AS high", f"{member} AS one"

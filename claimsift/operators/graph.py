@@ -3,7 +3,7 @@
 Each pass is written to the shared scratch folder, so a lost executor costs one pass at most.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.sources.scratch import materialize
 
-LEVELS_BEFORE_MERGING = 16
+PASSES_BEFORE_BRIDGING = 16
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,26 +31,57 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """``(node, depth, origin)`` for every node that ``(source, target)`` edges reach from ``origins``.
+    """``(node, depth, origin)`` for every node that distinct ``(source, target)`` edges reach from ``origins``.
 
     ``depth`` is the length of the shortest path, and ``origin`` the smallest origin at that distance.
-    The search goes breadth first, so each node is written once.
+    The search goes breadth first. If the graph turns out to be deep, its chains are bridged before the
+    search goes on, so that a chain of any length costs a logarithmic number of passes.
     """
-    frontier = materialize(origins.selectExpr("node", "0 AS depth", "node AS origin"), "origins")
-    levels = [frontier]
-    while not frontier.isEmpty():
-        if len(levels) > LEVELS_BEFORE_MERGING:
-            levels = [materialize(reduce(DataFrame.union, levels), "reached")]
-        sources = Lookup(["source"], frontier.withColumnRenamed("node", "source"))
-        frontier = materialize(
-            attach(edges, sources, spread_by="target", how="inner")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("min(depth) + 1 AS depth"), F.min("origin").alias("origin"))
-            .join(reduce(DataFrame.union, levels).select("node"), "node", "left_anti"),
-            "frontier",
+    edges = edges.selectExpr("source", "target", "1L AS length")
+    paths = materialize(origins.selectExpr("node", "0L AS depth", "node AS origin", "true AS fresh"), "paths")
+    for passes in count():
+        if paths.where("fresh").isEmpty():
+            return paths.selectExpr("node", "int(depth) AS depth", "origin")
+        if passes == PASSES_BEFORE_BRIDGING:
+            edges, paths = _bridge_chains(edges), paths.withColumn("fresh", F.lit(True))
+        paths = _extend(paths, edges)
+
+
+def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
+    """Follow the edges from the ``fresh`` paths, and mark as fresh those that beat what was known."""
+    frontier = Lookup(["source"], paths.where("fresh").selectExpr("node AS source", "depth", "origin"))
+    offers = attach(edges, frontier, spread_by="target", how="inner")
+    best = (
+        paths.withColumn("fresh", F.lit(False))
+        .union(offers.selectExpr("target", "depth + length", "origin", "true"))
+        .groupBy("node")
+        .agg(F.expr("min(struct(depth, origin, fresh)) AS best"))
+    )
+    return materialize(best.select("node", "best.*"), "paths")
+
+
+def _bridge_chains(edges: DataFrame) -> DataFrame:
+    """Let every edge start before the nodes that have only one way in, doubling its reach each pass."""
+    longest_path = edges.count()
+    while True:
+        only_ways_in = (
+            edges.groupBy("target")
+            .agg(F.count("*").alias("ways"), F.min("source").alias("before"), F.min("length").alias("extra"))
+            .where("ways = 1")
+            .selectExpr("target AS source", "before", "extra")
+        )
+        bridged = (
+            attach(edges, Lookup(["source"], only_ways_in), spread_by="target")
+            .withColumns({"source": F.coalesce("before", "source"), "length": F.expr("length + coalesce(extra, 0)")})
+            # Edges that have gone around a closed circle lie on no shortest path.
+            .where(f"source != target AND length <= {longest_path}")
+            .groupBy("source", "target")
+            .agg(F.min("length").alias("length"), F.expr("any(before IS NOT NULL) AS moved"))
         )
-        levels.append(frontier)
-    return reduce(DataFrame.union, levels)
+        bridged = materialize(bridged, "edges")
+        edges = bridged.drop("moved")
+        if bridged.where("moved").isEmpty():
+            return edges
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ only those other cells that reach inside that bound, and the answers are merged.
 are searched for once, and no more of them are kept as candidates than could ever be chosen.
 """
 
-import math
 import sys
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from claimsift.operators.cells import NO_POINT, Cells, search
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.schema import ID
+from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
 
 MIN_CELL_SIZE = 500
@@ -47,7 +47,7 @@ def nearest_neighbours(
     id_type, point_type = points.schema[ID].dataType.simpleString(), points.schema.simpleString()
     answer_type = f"vector array<double>, found array<struct<distance: double, {ID}: {id_type}, point: {point_type}>>"
     by_cell = points.withColumn("_cell", cell).groupBy("_cell")
-    sites = queries.select(F.col("vector").alias("vector")).distinct().withColumn("_cell", cell)
+    sites = queries.select("vector").distinct().withColumn("_cell", cell)
     at_home = materialize(
         sites.groupBy("_cell")
         .cogroup(by_cell)
@@ -75,8 +75,7 @@ def nearest_neighbours(
 
 def _sample_cells(points: DataFrame, cell_size: int | None) -> Cells:
     total, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cell_size = cell_size or min(MAX_CELL_SIZE, max(MIN_CELL_SIZE, math.ceil(total / (2 * partitions))))
+    cell_size = cell_size or min(MAX_CELL_SIZE, max(MIN_CELL_SIZE, total // (2 * shuffle_partitions(points))))
     share = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLE_VALUES / max(1, total * (dimensions or 0)))
     sample = points.select("vector").sample(share, seed=0).toArrow()
     return Cells.fit(_matrix(sample["vector"]), SAMPLES_PER_CELL)

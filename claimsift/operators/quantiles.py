@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import column_name, number, quoted, stacked
 from claimsift.operators.running import rows_at_ranks
+from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
@@ -67,7 +68,10 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], levels: Mapping[s
 def approximate_percentiles(
     rows: DataFrame, columns: Sequence[str], percentiles: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
-    """One row per column and percentile, from one pass, with a rank error of ``1 / accuracy``."""
+    """One row per column and percentile, from one pass, with a rank error of ``1 / accuracy``.
+
+    One task merges the sketches of all others, so their number is tied to the cluster and not to the data.
+    """
     levels = [percentile / 100 for percentile in percentiles]
     sketches = (
         F.struct(
@@ -78,7 +82,8 @@ def approximate_percentiles(
         for name in columns
     )
     return (
-        rows.agg(F.array(*sketches).alias("sketches"))
+        rows.coalesce(shuffle_partitions(rows))
+        .agg(F.array(*sketches).alias("sketches"))
         .select(F.inline("sketches"))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("column_name", "percentile", "value_count", "estimates[position] AS estimate")

@@ -49,25 +49,24 @@ class Slices:
         id unless the rows are distinct in it. ``fan_out`` says how many of ``rows`` stand for one
         input row, which raises the size below which a group is not worth cutting.
         """
-        settings = rows.sparkSession.conf
-        partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        smallest = fan_out * int(settings.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        smallest = fan_out * int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
+        wanted = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows))
         total = rows.count()
-        size = max(smallest, math.ceil(total / min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * partitions)))
+        size = max(smallest, math.ceil(total / wanted))
         if total <= size:
             return cls(keys, order)
 
         stride = min(size, SAMPLES_PER_SLICE)
         sample = rows.select(_place(keys, order).alias("place")).sample(stride / size, seed=0)
         position = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        chosen = sample.withColumn("position", position).where(f"position % {stride} = 0")
-        found = (
-            chosen.agg(F.expr("sort_array(collect_set(place)) AS cuts"))
-            .selectExpr("to_json(cuts) AS cuts", "size(cuts) AS size", "array_distinct(cuts.group) AS groups")
-            .first()
+        chosen = (
+            sample.withColumn("position", position)
+            .where(f"position % {stride} = 0")
+            .agg(F.expr("sort_array(collect_set(place)) AS cuts"))
         )
-        cuts = F.from_json(F.lit(found.cuts), f"array<{sample.schema['place'].dataType.simpleString()}>")
-        return cls(keys, order, cuts, found.size, found.groups)
+        # JSON turns any number of cuts into a single literal.
+        cuts, cut_count, groups = chosen.selectExpr("to_json(cuts)", "size(cuts)", "array_distinct(cuts.group)").first()
+        return cls(keys, order, F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType), cut_count, groups)
 
     @property
     def any_cut(self) -> bool:

@@ -24,6 +24,7 @@ PROFILE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "provider_risk": fraud_rates.provider_risk,
     "missing_values": distributions.missing_values,
     "fraud_rate_by_calendar": fraud_rates.rates_by_calendar,
+    "first_claims": distributions.first_claims,
     "column_types": distributions.column_types,
 }
 

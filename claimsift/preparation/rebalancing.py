@@ -15,7 +15,7 @@ from claimsift.operators.quantiles import column_quantiles
 from claimsift.operators.running import with_row_number
 from claimsift.preparation.splitting import class_sizes
 from claimsift.schema import ID, LABEL, labelled, numeric_features
-from claimsift.session import concurrently
+from claimsift.session import concurrently, shuffle_partitions
 from claimsift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -129,12 +129,11 @@ def _quotas_by_difficulty(surroundings: DataFrame, shortfall: int) -> tuple[Data
 
 def _interpolate(parents: DataFrame, seed: int) -> DataFrame:
     """Large quotas are dealt out in blocks, so that no parent's rows are all made by one task."""
-    partitions = int(parents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     choice = random_index(F.size("neighbours"), seed, "neighbour", ID, "sample_no").cast("int")
     return (
         parents.where("quota > 0")
         .withColumn("block", F.expr(f"explode(sequence(1L, quota, {SAMPLES_PER_BLOCK}))"))
-        .repartition(partitions, ID, "block")
+        .repartition(shuffle_partitions(parents), ID, "block")
         .withColumn("sample_no", F.expr(f"explode(sequence(block, least(quota, block + {SAMPLES_PER_BLOCK - 1})))"))
         .withColumns({"other": F.col("neighbours")[choice], "step": uniform(seed, "step", ID, "sample_no")})
         .selectExpr(

@@ -28,6 +28,11 @@ def column_types(claims: DataFrame) -> DataFrame:
     return small_table(claims.sparkSession, claims.dtypes, "column_name string, column_type string").coalesce(1)
 
 
+def first_claims(claims: DataFrame, count: int = 5) -> DataFrame:
+    """A few claims to look at."""
+    return claims.orderBy(ID).limit(count)
+
+
 def describe(claims: DataFrame) -> DataFrame:
     """Count, mean, spread, extremes and exact quartiles of every numeric column."""
     return column_statistics(claims, numeric_columns(claims), QUARTILES)

@@ -23,13 +23,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder inside ``parent`` that goes away when the application ends."""
-    path = f"{parent.rstrip('/')}/claimsift-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. It goes away when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/claimsift-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

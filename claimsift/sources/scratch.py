@@ -6,24 +6,37 @@ column at a time, and has a measured size on which join strategies can rely.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.sources import files
+from claimsift.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scope", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path ending in ``name``. It lasts until the application ends."""
-    root = _shared_root(spark)
-    owner = (spark.conf.get("spark.app.id"), root)
-    if owner not in _application_folders:
-        _application_folders[owner] = files.make_temporary_folder(spark, root)
-    return f"{_application_folders[owner]}/{uuid.uuid4().hex[:16]}-{name}"
+    """A fresh path ending in ``name``. It lasts until the application or the :func:`scratch_scope` ends."""
+    folder = _scope.get() or _application_folder(spark)
+    return f"{folder.path}/{uuid.uuid4().hex[:16]}-{name}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate tables that are made inside the block when it ends. For long-lived applications."""
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, name: str = "table") -> DataFrame:
@@ -34,6 +47,14 @@ def materialize(rows: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    root = _shared_root(spark)
+    owner = (spark.conf.get("spark.app.id"), root)
+    if owner not in _application_folders:
+        _application_folders[owner] = TemporaryFolder(spark, root)
+    return _application_folders[owner]
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

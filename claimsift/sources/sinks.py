@@ -24,4 +24,5 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
         writer.parquet(path)
         return reader.parquet(path)
     writer.options(**CSV_OPTIONS).csv(path)
-    return reader.options(**CSV_OPTIONS, multiLine=True).csv(path)
+    # With a null marker that never occurs, a quoted empty string is told apart from an empty field.
+    return reader.options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)

@@ -10,7 +10,7 @@ from claimsift.operators.lookup import Lookup, attach
 from claimsift.schema import ID
 from claimsift.sources.feed import VERSION_COLUMNS, news
 from claimsift.sources.scratch import materialize
-from claimsift.streaming.job import StreamingJob
+from claimsift.streaming.job import StreamingJob, for_each_batch
 
 
 class ProviderProfiles(StreamingJob):
@@ -22,7 +22,7 @@ class ProviderProfiles(StreamingJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         messages = stream.select(ID, *VERSION_COLUMNS, "provider_id", "patient_id", "claim_amount")
-        return messages.writeStream.foreachBatch(self._revise)
+        return for_each_batch(messages, self._revise)
 
     def result(self) -> DataFrame:
         return self.table("profiles", "provider_id").read()
@@ -43,7 +43,7 @@ class PatientFeatures(StreamingJob):
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select(ID, *VERSION_COLUMNS, "patient_id", "claim_date").writeStream.foreachBatch(self._revise)
+        return for_each_batch(stream.select(ID, *VERSION_COLUMNS, "patient_id", "claim_date"), self._revise)
 
     def result(self) -> DataFrame:
         return self.table("features", ID).read()

@@ -6,7 +6,7 @@ started again on the same folder. No job uses a watermark, because late rows mus
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from claimsift.sources import files
 from claimsift.sources.claims import normalise
 from claimsift.sources.keyed_table import KeyedTable
+from claimsift.sources.scratch import materialize, scratch_scope
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,6 +33,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return normalise(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch of new or changed rows to ``handle``, and free its intermediate tables afterwards.
+
+    The batch is written down first. It then runs exactly once, which Spark's state needs even when
+    ``handle`` recognises a replay and does nothing.
+    """
+
+    def run(rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            handle(materialize(rows, "batch"), batch)
+
+    return stream.writeStream.outputMode("update").foreachBatch(run)
+
+
 @dataclass
 class StreamingJob(ABC):
     spark: SparkSession

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimsift.functions.risk import band_counts, is_flagged, is_probability, risk_category
 from claimsift.schema import ID
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.streaming.job import StreamingJob
+from claimsift.streaming.job import StreamingJob, for_each_batch
 
 
 class DailyScoreSummary(StreamingJob):
@@ -30,7 +30,7 @@ class DailyScoreSummary(StreamingJob):
                 *band_counts(),
             )
         )
-        return days.writeStream.outputMode("update").foreachBatch(lambda changed, batch: self._days.upsert(batch, changed))
+        return for_each_batch(days, lambda changed, batch: self._days.upsert(batch, changed))
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimsift.features.temporal import daily_counts, with_sliding_counts
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.sources.scratch import materialize
-from claimsift.streaming.job import StreamingJob
+from claimsift.streaming.job import StreamingJob, for_each_batch
 
 WINDOWS = (7, 30, 90)
 
@@ -16,12 +15,12 @@ WINDOWS = (7, 30, 90)
 class ProviderVelocity(StreamingJob):
     """Keep one row per provider and active day with its claims of the last 7, 30 and 90 days.
 
-    Spark's state holds the daily counts. A batch revises only the days whose windows contain a day
-    that changed, and reads only the days that those windows reach.
+    It follows settled claims, each of which comes once, so Spark's state holds daily counts and no ids.
+    A batch revises only the days whose windows can contain a day that changed.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return daily_counts(stream).writeStream.outputMode("update").foreachBatch(self._revise)
+        return for_each_batch(daily_counts(stream), self._revise)
 
     def result(self) -> DataFrame:
         return self._days.read()
@@ -34,7 +33,6 @@ class ProviderVelocity(StreamingJob):
         if not self._days.exists(before=batch):
             self._days.upsert(batch, with_sliding_counts(changed, WINDOWS))
             return
-        changed = materialize(changed, "days")
         spans = changed.groupBy("provider_id").agg(F.min("claim_day").alias("first"), F.max("claim_day").alias("last"))
         reach = max(WINDOWS) - 1
         days = (

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from claimsift.plans.ingest import ingest_deliveries, merge_feed
 from claimsift.queries.loading import MERGE_CLAIM_FEED_SQL
-from claimsift.session import small_table
+from claimsift.session import concurrently, small_table
+from claimsift.sources import files
 from claimsift.sources.claims import read_claims
 from claimsift.sources.csv_deliveries import read_lines
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.sources.scratch import scratch_path
+from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 from claimsift.sources.sinks import write_table
 from tests.support import assert_same_rows, by_id, configured, run_sql
 
@@ -128,6 +129,14 @@ def test_the_feed_can_be_merged_in_pieces_newest_first_and_twice(spark, data_dir
     assert_same_rows(current, run_sql(data_dir, MERGE_CLAIM_FEED_SQL))
 
 
+def test_a_scope_frees_its_own_intermediate_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = concurrently(spark, [lambda: materialize(spark.range(3)).inputFiles()[0]])
+        assert files.exists(spark, passing)
+    assert not files.exists(spark, passing) and lasting.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -30,7 +30,9 @@ def run_with_interruptions(job, source, schema, tmp_path):
     # As if the job had stopped after writing its second batch, but before Spark had noted that.
     for name in ("1", ".1.crc"):
         (tmp_path / "job" / "checkpoint" / "commits" / name).unlink()
-    pq.write_table(pa.concat_tables([pieces[2], pieces[0][:40]]), inbox / "third.parquet")
+    # Messages and logged scores can come again; settled claims are unique.
+    repeated = pieces[0][: 0 if schema == CLAIMS else 40]
+    pq.write_table(pa.concat_tables([pieces[2], repeated]), inbox / "third.parquet")
     return job.catch_up(stream)
 
 
