@@ -11,9 +11,9 @@ from claimsift.operators.lookup import Lookup, attach
 from claimsift.schema import LABEL
 from claimsift.sources.scratch import materialize
 
-# Bins are even in log-odds, where scores are far less crowded than near 0 and 1. At most 8,001 per group.
+# Bins are even in log-odds, which spreads out the scores near 0 and 1. A group has at most about 8,300.
 BINS_PER_LOG_ODDS = 200
-MAX_LOG_ODDS = 20
+SMALLEST_ODDS = 1e-9
 
 
 def estimate_areas(
@@ -24,36 +24,46 @@ def estimate_areas(
     Only the order of claims within a bin is lost, and the most that this can change each area is
     computed with the estimate. A group whose scores are too crowded for the bins is evaluated exactly.
     """
-    log_odds = f"CASE WHEN score <= 0 THEN -{MAX_LOG_ODDS} WHEN score >= 1 THEN {MAX_LOG_ODDS} ELSE ln(score / (1 - score)) END"
-    bin_no = f"floor(greatest(-{MAX_LOG_ODDS}, least({MAX_LOG_ODDS}, {log_odds})) * {BINS_PER_LOG_ODDS})"
-    from_top = Window.partitionBy(*keys).orderBy(F.desc("bin_no"))
-    bins = (
-        scored.groupBy(*keys, F.expr(bin_no).alias("bin_no"))
+    roc_error = F.expr("try_divide(sum(unordered_pairs) / 2, double(sum(frauds)) * sum(legitimate))")
+    pr_error = F.expr("try_divide(sum(frauds * precision_doubt), sum(frauds))")
+    too_coarse = F.coalesce((roc_error > roc_tolerance) | (pr_error > pr_tolerance), F.lit(False))
+    estimates = (
+        _bins(scored, keys)
+        .groupBy(*keys)
         .agg(
-            F.expr(f"count_if({LABEL} = 1) AS frauds"),
-            F.expr(f"count_if({LABEL} = 0) AS legitimate"),
-            F.expr("min(score) < max(score) AS mixed"),
-        )
-        .withColumns({"tp": F.sum("frauds").over(from_top), "fp": F.sum("legitimate").over(from_top)})
-    )
-    # A fraud meets the best precision if all frauds of its bin come first, and the worst if it follows
-    # the bin's legitimate claims directly.
-    best, assumed, worst = "tp / (tp + fp - legitimate)", "tp / (tp + fp)", "(tp - frauds + 1) / (tp - frauds + 1 + fp)"
-    unsure = "mixed AND frauds > 0"
-    roc_error = f"try_divide(sum(IF({unsure}, frauds / 2 * legitimate, 0)), double(sum(frauds)) * sum(legitimate))"
-    pr_error = f"try_divide(sum(IF({unsure}, frauds * greatest({best} - {assumed}, {assumed} - {worst}), 0)), sum(frauds))"
-    estimates = materialize(
-        bins.groupBy(*keys).agg(
             F.expr("sum(frauds + legitimate) AS total_samples"),
             F.expr("sum(frauds) AS total_fraud"),
             F.expr(f"{AUC_ROC} AS auc_roc"),
             F.expr(f"{AUC_PR} AS auc_pr"),
-            F.expr(f"coalesce({roc_error} > {roc_tolerance} OR {pr_error} > {pr_tolerance}, false) AS too_coarse"),
-        ),
-        "estimates",
+            too_coarse.alias("too_coarse"),
+        )
     )
+    estimates = materialize(estimates, "estimates")
     trusted, coarse = estimates.where("NOT too_coarse").drop("too_coarse"), estimates.where("too_coarse")
     if coarse.isEmpty():
         return trusted
     crowded = attach(scored, Lookup(keys, coarse.select(*keys)), spread_by="score", how="left_semi")
     return trusted.unionByName(metrics(operating_points(crowded, keys), keys).select(*trusted.columns))
+
+
+def _bins(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Operating points as if all scores of a bin were tied, and what is in doubt where they are not."""
+    from_top = Window.partitionBy(*keys).orderBy(F.desc("bin_no"))
+    log_odds = f"ln((score + {SMALLEST_ODDS}) / (1 - score + {SMALLEST_ODDS}))"
+    # A fraud meets the best precision if all frauds of its bin come first, and the worst if it follows
+    # the bin's legitimate claims directly.
+    best, assumed, worst = "tp / (tp + fp - legitimate)", "tp / (tp + fp)", "(tp - frauds + 1) / (tp - frauds + 1 + fp)"
+    return (
+        scored.groupBy(*keys, F.expr(f"floor({log_odds} * {BINS_PER_LOG_ODDS}) AS bin_no"))
+        .agg(
+            F.expr(f"count_if({LABEL} = 1) AS frauds"),
+            F.expr(f"count_if({LABEL} = 0) AS legitimate"),
+            F.expr("min(score) = max(score) AS tied"),
+        )
+        .withColumns({"tp": F.sum("frauds").over(from_top), "fp": F.sum("legitimate").over(from_top)})
+        .selectExpr(
+            "*",
+            "IF(tied, 0, double(frauds) * legitimate) AS unordered_pairs",
+            f"IF(tied OR frauds = 0, 0, greatest({best} - {assumed}, {assumed} - {worst})) AS precision_doubt",
+        )
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import rate
@@ -33,16 +33,20 @@ def with_predictions(scored: DataFrame, threshold: float = DEFAULT_THRESHOLD) ->
 
 def with_risk_rank(predictions: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """Number all predictions of each group from the riskiest down."""
-    return with_row_number(materialize(predictions, "predictions"), keys, [F.expr("-fraud_probability"), ID], "risk_rank")
+    return with_row_number(materialize(predictions, "predictions"), keys, _riskiest_first(), "risk_rank")
 
 
 def riskiest(predictions: DataFrame, claims: DataFrame, count: int = 100, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """The first ``count`` predictions of each group, with the columns of their ``claims`` where known.
 
-    Each task keeps only its own first ``count`` before the shuffle, and the claims are not shuffled.
+    For a short list, Spark lets each task keep only its own first ``count``. The claims are not shuffled.
     """
-    by_risk = Window.partitionBy(*keys).orderBy(F.desc("fraud_probability"), ID)
-    top = materialize(predictions.withColumn("risk_rank", F.row_number().over(by_risk)).where(f"risk_rank <= {count}"), "top")
+    if count <= int(predictions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        by_risk = Window.partitionBy(*keys).orderBy(*_riskiest_first())
+        ranked = predictions.withColumn("risk_rank", F.row_number().over(by_risk))
+    else:
+        ranked = with_risk_rank(predictions, keys)
+    top = materialize(ranked.where(f"risk_rank <= {count}").withColumn("risk_rank", F.expr("int(risk_rank)")), "top")
     details = attach(claims, Lookup([ID], top.select(ID).distinct()), how="left_semi")
     return top.join(details, ID, "left")
 
@@ -71,3 +75,7 @@ def summarise(predictions: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFra
         *(f"{band}_claims" for band in RISK_BANDS),
         *(rate(f"{band}_claims", "total_claims").alias(f"{band}_share") for band in RISK_BANDS),
     )
+
+
+def _riskiest_first() -> list[Column | str]:
+    return [F.expr("-fraud_probability"), ID]

@@ -82,14 +82,18 @@ def metrics(points: DataFrame, keys: Sequence[str] = BY_MODEL, threshold: float
 
 def roc_points(points: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """The ROC curve from its origin. The rate of a class that is absent is null."""
-    return _from_nothing_flagged(points, keys).selectExpr(
-        *keys, "tp + fp AS flagged_claims", "threshold", "try_divide(fp, all_legitimate) AS fpr", "try_divide(tp, all_frauds) AS tpr"
+    return _from_nothing_flagged(points).selectExpr(
+        *keys,
+        "tp + fp AS flagged_claims",
+        "threshold",
+        "try_divide(fp, all_legitimate) AS fpr",
+        "try_divide(tp, all_frauds) AS tpr",
     )
 
 
 def precision_recall_points(points: DataFrame, keys: Sequence[str] = BY_MODEL) -> DataFrame:
     """The precision-recall curve up to its end point (1, 0), with the fraud rate as ``baseline``."""
-    return _from_nothing_flagged(points, keys).selectExpr(
+    return _from_nothing_flagged(points).selectExpr(
         *keys,
         "tp + fp AS flagged_claims",
         "threshold",
@@ -118,10 +122,13 @@ def metrics_by_month(scored: DataFrame, keys: Sequence[str] = BY_MODEL, date: st
     return metrics(operating_points(dated, by_month), by_month)
 
 
-def metrics_by_fold(scored: DataFrame, keys: Sequence[str] = BY_MODEL, folds: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
+def metrics_by_fold(
+    scored: DataFrame, keys: Sequence[str] = BY_MODEL, folds: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """How much the metrics of fixed scores vary over stratified folds. Nothing is refitted."""
-    shuffled = materialize(scored.select(*keys, LABEL, "score", portable_key(seed, "fold", ID).alias("key")), "shuffled")
-    dealt = with_row_number(shuffled, [*keys, LABEL], ["key"], "place").withColumn("fold", F.expr(f"int((place - 1) % {folds} + 1)"))
+    keyed = scored.select(*keys, LABEL, "score", portable_key(seed, "fold", ID).alias("shuffle_key"))
+    shuffled = with_row_number(materialize(keyed, "shuffled"), [*keys, LABEL], ["shuffle_key"], "place")
+    dealt = shuffled.withColumn("fold", F.expr(f"int((place - 1) % {folds} + 1)"))
     by_fold = [*keys, "fold"]
     spread = {
         f"{statistic}_{name}": aggregate(name).over(Window.partitionBy(*keys))
@@ -135,9 +142,14 @@ def metrics_by_fold(scored: DataFrame, keys: Sequence[str] = BY_MODEL, folds: in
     )
 
 
-def _from_nothing_flagged(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The highest score of a group also yields the point at which no claim is flagged."""
-    copies = "explode(IF(tp + fp = frauds + legitimate, array(0, 1), array(1))) AS counted"
-    return points.selectExpr("*", copies).selectExpr(
-        *keys, "IF(counted = 1, score, NULL) AS threshold", "tp * counted AS tp", "fp * counted AS fp", "all_frauds", "all_legitimate"
+def _from_nothing_flagged(points: DataFrame) -> DataFrame:
+    """Name the scores ``threshold``, and let the highest of each group also yield the point that flags nothing."""
+    is_highest = "tp + fp = frauds + legitimate"
+    doubled = points.withColumn("is_origin", F.expr(f"explode(IF({is_highest}, array(true, false), array(false)))"))
+    return doubled.withColumns(
+        {
+            "threshold": F.expr("IF(is_origin, NULL, score)"),
+            "tp": F.expr("IF(is_origin, 0, tp)"),
+            "fp": F.expr("IF(is_origin, 0, fp)"),
+        }
     )

@@ -3,7 +3,7 @@
 Every aggregate here is combined on the map side, so a very large provider is one row per task.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.features.feature_set import FeatureSet
@@ -108,9 +108,8 @@ def provider_statistics(claims: DataFrame) -> DataFrame:
 
 def approximate_profile(claims: DataFrame) -> DataFrame:
     """Distinct counts and the median from sketches of fixed size, in one pass and one shuffle."""
-    # Values are hashed first because the sketch would skip empty strings.
     distinct_counts = (
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(nvl2({source}, xxhash64({source}), NULL), {SKETCH_BITS})) AS {name}")
+        F.hll_sketch_estimate(F.hll_sketch_agg(_hashed(source), SKETCH_BITS)).alias(name)
         for source, name in {"patient_id": "prov_unique_patients", **CODE_DIVERSITY}.items()
     )
     return (
@@ -177,7 +176,10 @@ def out_of_network_shares(claims: DataFrame, periods: DataFrame) -> DataFrame:
     return (
         days.withColumn("open_periods", F.sum("opened").over(Window.partitionBy("provider_id").orderBy("day")))
         .groupBy("provider_id")
-        .agg(F.sum("claims").alias("dated_claims"), F.expr("sum(IF(open_periods = 0, claims, 0)) AS out_of_network_claims"))
+        .agg(
+            F.expr("sum(claims) AS dated_claims"),
+            F.expr("sum(IF(open_periods = 0, claims, 0)) AS out_of_network_claims"),
+        )
         .where("dated_claims > 0")
         .withColumn("out_of_network_ratio", F.expr("out_of_network_claims / dated_claims"))
     )
@@ -185,3 +187,8 @@ def out_of_network_shares(claims: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _with_provider(rows: DataFrame) -> DataFrame:
     return rows.where("provider_id IS NOT NULL")
+
+
+def _hashed(column: str) -> Column:
+    """A sketch skips empty strings, which are values here, so it is given their hashes."""
+    return F.when(F.col(column).isNotNull(), F.xxhash64(column))

@@ -101,7 +101,8 @@ def referral_chains(claims: DataFrame) -> DataFrame:
 
     Depth and origin are null for providers that are fed only by closed circles of referrals.
     """
-    mentions = materialize(claims.selectExpr("referring_provider AS source", "provider_id AS target").distinct(), "referrals")
+    mentions = claims.selectExpr("referring_provider AS source", "provider_id AS target").distinct()
+    mentions = materialize(mentions, "referrals")
     providers = materialize(
         mentions.selectExpr("stack(2, source, false, target, source != target) AS (provider_id, referred)")
         .where("provider_id IS NOT NULL")
@@ -119,7 +120,8 @@ def _visits(claims: DataFrame) -> DataFrame:
     pairs = materialize(claims.select(*PARTY_COLUMNS).dropna().distinct(), "visits")
     patients = Lookup(["provider_id"], pairs.groupBy("provider_id").agg(F.count("*").alias("patients")))
     providers = Lookup(["patient_id"], pairs.groupBy("patient_id").agg(F.count("*").alias("providers")))
-    return materialize(attach(attach(pairs, patients, spread_by="patient_id"), providers, spread_by="provider_id"), "visits")
+    with_patients = attach(pairs, patients, spread_by="patient_id")
+    return materialize(attach(with_patients, providers, spread_by="provider_id"), "visits")
 
 
 def _with_member(visits: DataFrame, *facts: str) -> DataFrame:

@@ -64,7 +64,9 @@ def calendar_features(claims: DataFrame) -> FeatureSet:
     )
 
 
-def provider_measures(count_days: Sequence[int] = PROVIDER_WINDOWS, mean_claims: Sequence[int] = PROVIDER_WINDOWS) -> dict:
+def provider_measures(
+    count_days: Sequence[int] = PROVIDER_WINDOWS, mean_claims: Sequence[int] = PROVIDER_WINDOWS
+) -> dict:
     """What is measured along a provider's claims. The ``prov_amount_`` means span claims, not days."""
     return {
         "gap": "prov_days_since_last_claim",
@@ -112,7 +114,7 @@ def with_prior_profile(claims: DataFrame) -> DataFrame:
     A patient counts at their first claim with the provider, which makes distinct patients a running sum.
     """
     dated = claims.where(_HAS_PROVIDER_AND_DATE).withColumn("_time", moment("claim_date"))
-    first_visits = dated.where("patient_id IS NOT NULL").groupBy("provider_id", "patient_id").agg(F.min("_time").alias("_time"))
+    first_visits = dated.groupBy("provider_id", "patient_id").agg(F.min("_time").alias("_time"))
     instants = materialize(
         dated.select("provider_id", "_time", "claim_amount", flag("approved_amount > 0").alias("approved"))
         .unionByName(first_visits, allowMissingColumns=True)
@@ -164,7 +166,8 @@ def with_sliding_counts(days: DataFrame, windows: Sequence[int]) -> DataFrame:
     """Add to :func:`daily_counts` the claims of the calendar days ending with each day, and their ratio."""
     by_day = Window.partitionBy("provider_id").orderBy(F.unix_date("claim_day"))
     counts = {f"claims_{size}d": F.sum("claims_1d").over(by_day.rangeBetween(1 - size, 0)) for size in windows}
-    return days.withColumns(counts).withColumn("velocity_ratio", ratio(f"claims_{windows[0]}d", f"claims_{windows[-1]}d"))
+    shortest, *_, longest = counts
+    return days.withColumns(counts).withColumn("velocity_ratio", ratio(shortest, longest))
 
 
 def period_counts(claims: DataFrame) -> DataFrame:

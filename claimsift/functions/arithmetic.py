@@ -47,12 +47,6 @@ def zscore(value: str, mean: float | None, deviation: float | None) -> str:
     return f"(({value} - {number(mean)}) / {number(max(deviation or 0.0, SMALLEST_DEVIATION))})"
 
 
-def stacked(columns: Sequence[str], as_type: str) -> Column:
-    """Turn each row into one ``(column_no, value)`` row per named column."""
-    values = ", ".join(f"CAST({quoted(name)} AS {as_type})" for name in columns)
-    return F.posexplode(F.expr(f"array({values})")).alias("column_no", "value")
-
-
-def column_name(columns: Sequence[str]) -> Column:
-    """The name behind the ``column_no`` of :func:`stacked` rows."""
-    return F.lit(list(columns))[F.col("column_no")].alias("column_name")
+def array_of(columns: Sequence[str], as_type: str) -> Column:
+    """The named columns as one array of the given type."""
+    return F.expr(f"array({', '.join(f'CAST({quoted(name)} AS {as_type})' for name in columns)})")

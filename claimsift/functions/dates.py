@@ -18,4 +18,4 @@ def moment(timestamp: str) -> Column:
     fall into a daylight-saving gap. Subtracting two zone-less timestamps does not.
     """
     elapsed = f"CAST({quoted(timestamp)} AS TIMESTAMP_NTZ) - TIMESTAMP_NTZ '1970-01-01'"
-    return F.expr(f"coalesce(CAST(CAST({elapsed} AS DECIMAL(18, 6)) * 1000000 AS BIGINT), {UNDATED})")
+    return F.expr(f"coalesce(({elapsed}) DIV INTERVAL '0.000001' SECOND, {UNDATED})")

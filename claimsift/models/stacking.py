@@ -10,8 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.models.boosting import BoostingSettings, fit_booster, with_probabilities
-from claimsift.models.inputs import TrainingSet
+from claimsift.models.boosting import PRESETS, Boosters, Overrides, fit_booster, settings_for, with_probabilities
+from claimsift.models.training_set import TrainingSet
 from claimsift.preparation.splitting import class_sizes
 from claimsift.schema import ID, LABEL
 from claimsift.session import concurrently, small_table
@@ -22,8 +22,6 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-14
 INTERCEPT = "(intercept)"
 
-Boosters = dict[str, GBTClassificationModel]
-
 
 @dataclass(frozen=True)
 class MetaLearner:
@@ -43,8 +41,9 @@ class MetaLearner:
         if not all(sizes.values()):
             return None
         # Spark averages the loss over the rows, so the penalty is divided by their number too.
+        penalty = 1 / sum(sizes.values())
         regression = LogisticRegression(
-            labelCol=LABEL, regParam=1 / sum(sizes.values()), standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+            labelCol=LABEL, regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
         )
         fitted = regression.fit(examples.select(LABEL, array_to_vector("scores").alias("features")))
         return cls(fitted.intercept, dict(zip(scores, fitted.coefficients.toArray().tolist())))
@@ -78,15 +77,22 @@ def coefficient_table(spark: SparkSession, learner: MetaLearner | None) -> DataF
     return small_table(spark, terms, "term string, coefficient double")
 
 
-def fit_boosters(data: TrainingSet, settings: Mapping[str, BoostingSettings], without_folds: Sequence[int]) -> dict[int, Boosters]:
-    """Fit each model once per left-out fold, side by side. Fold 0 leaves nothing out."""
-    fits = list(product(without_folds, settings))
-    fitted = concurrently(
-        data.matrix.sparkSession,
-        [partial(fit_booster, data.training(fold), settings[name], data.class_sizes(fold)) for fold, name in fits],
-    )
-    boosters = dict(zip(fits, fitted))
-    return {fold: {name: boosters[fold, name] for name in settings} for fold in without_folds}
+def fit_boosters(
+    data: TrainingSet,
+    left_out: Sequence[int],
+    names: Sequence[str] = tuple(PRESETS),
+    settings: Overrides | None = None,
+    stop_early: bool = False,
+) -> dict[int, Boosters]:
+    """Fit each named model once per ``left_out`` fold, side by side. That fold can serve to stop early."""
+
+    def fit(fold: int, name: str) -> GBTClassificationModel:
+        validation = data.validation(fold) if stop_early else None
+        return fit_booster(data.training(fold), settings_for(name, settings), data.class_sizes(fold), validation)
+
+    fits = list(product(left_out, names))
+    fitted = dict(zip(fits, concurrently(data.spark, [partial(fit, fold, name) for fold, name in fits])))
+    return {fold: {name: fitted[fold, name] for name in names} for fold in left_out}
 
 
 def score_out_of_fold(data: TrainingSet, fitted: Mapping[int, Boosters]) -> DataFrame:

@@ -20,10 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after its smallest node. The large-star and small-star steps (Kiveris et al.,
     2014) need a logarithmic number of passes and never hold more edges than they started with.
     """
-    links = materialize(
-        edges.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent").distinct(),
-        "links",
-    )
+    downwards = edges.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
+    links = materialize(downwards.distinct(), "links")
     while not _are_stars(links):
         links = _small_star(_large_star(links))
     roots = links.select("parent", "parent").distinct()

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from claimsift.operators.cells import NO_POINT, Cells, search
@@ -38,39 +38,46 @@ def nearest_neighbours(
     smaller id. A ``slack`` of 1 is exact. A larger one visits fewer cells, and no neighbour is then
     further away than ``slack`` times the distance of the true ``count``-th nearest.
     """
+    # A query may be among the points, so one more is found and the query itself is removed at the end.
     wanted = count + 1
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy(ID))
-    points = materialize(points.withColumn("_copy", copy_no).where(f"_copy <= {wanted}").drop("_copy"), "points")
-    cells = _sample_cells(points, cell_size)
-    cell = F.arrow_udf(lambda vectors: pa.array(cells.locate(_matrix(vectors))), "long")("vector")
+    candidates = materialize(points.withColumn("_copy", copy_no).where(f"_copy <= {wanted}").drop("_copy"), "points")
+    cells = _sample_cells(candidates, cell_size)
+    nearest = _nearest(queries.select("vector").distinct(), candidates, cells, wanted, slack)
+    others = F.expr(f"slice(filter(neighbours, other -> other.{ID} != {ID}), 1, {count})")
+    return attach(queries, Lookup(["vector"], materialize(nearest, "neighbours"))).withColumn("neighbours", others)
 
+
+def _nearest(sites: DataFrame, points: DataFrame, cells: Cells, wanted: int, slack: float) -> DataFrame:
+    """The ``neighbours`` of each distinct ``vector`` of ``sites``."""
+    home_cell = F.arrow_udf(lambda vectors: pa.array(cells.locate(_matrix(vectors))), "long")("vector")
     id_type, point_type = points.schema[ID].dataType.simpleString(), points.schema.simpleString()
     answer_type = f"vector array<double>, found array<struct<distance: double, {ID}: {id_type}, point: {point_type}>>"
-    by_cell = points.withColumn("_cell", cell).groupBy("_cell")
-    sites = queries.select("vector").distinct().withColumn("_cell", cell)
-    at_home = materialize(
-        sites.groupBy("_cell")
-        .cogroup(by_cell)
-        .applyInArrow(
-            lambda sites, points: _answer_at_home(sites, points, cells, wanted, slack),
+
+    points_by_cell = _by_cell(points.withColumn("_cell", home_cell))
+    at_home = _by_cell(sites.withColumn("_cell", home_cell)).cogroup(points_by_cell)
+    home_answers = materialize(
+        at_home.applyInArrow(
+            lambda own_sites, own_points: _answer_at_home(own_sites, own_points, cells, wanted, slack),
             f"{answer_type}, radius double, visits array<long>",
         ),
         "neighbours",
     )
-    abroad = (
-        at_home.select("vector", "radius", F.explode("visits").alias("_cell"))
-        .groupBy("_cell")
-        .cogroup(by_cell)
-        .applyInArrow(lambda sites, points: _answer_visitors(sites, points, wanted, slack), answer_type)
+    visiting = _by_cell(home_answers.selectExpr("vector", "radius", "explode(visits) AS _cell")).cogroup(points_by_cell)
+    other_answers = visiting.applyInArrow(
+        lambda visitors, own_points: _answer_visitors(visitors, own_points, wanted, slack), answer_type
     )
-    nearest = (
-        at_home.select("vector", "found")
-        .union(abroad.where("size(found) > 0"))
+    return (
+        home_answers.select("vector", "found")
+        .union(other_answers.where("size(found) > 0"))
         .groupBy("vector")
         .agg(F.expr(f"slice(sort_array(flatten(collect_list(found))), 1, {wanted}).point AS neighbours"))
     )
-    others = F.expr(f"slice(filter(neighbours, other -> other.{ID} != {ID}), 1, {count})")
-    return attach(queries, Lookup(["vector"], materialize(nearest, "neighbours"))).withColumn("neighbours", others)
+
+
+def _by_cell(rows: DataFrame) -> GroupedData:
+    """The search costs far more per byte than adaptive execution assumes, so it must not merge partitions."""
+    return rows.repartition(shuffle_partitions(rows), "_cell").groupBy("_cell")
 
 
 def _sample_cells(points: DataFrame, cell_size: int | None) -> Cells:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.arithmetic import column_name, number, quoted, stacked
+from claimsift.functions.arithmetic import number
+from claimsift.operators.reshape import name_of_column, stack_columns, with_blank_row
 from claimsift.operators.running import rows_at_ranks
 from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
@@ -13,45 +14,38 @@ from claimsift.sources.scratch import materialize
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]
-) -> DataFrame:
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """One row per group that has values, with a column for each named level.
 
     Quantile ``p`` of ``n`` sorted values is interpolated linearly at position ``p * (n - 1)``.
     ``rows`` is scanned once, into counts of its distinct values.
     """
-    counts = materialize(
-        rows.where(f"{value} IS NOT NULL").groupBy(*keys, F.expr(f"double({value}) AS _value")).count(),
-        "value_counts",
-    )
-    positions = {name: f"{number(level)} * (group_size - 1)" for name, level in levels.items()}
-    ranks = [f"{side}({position})" for position in positions.values() for side in ("floor", "ceil")]
+    values = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, f"double({value}) AS _value")
+    counts = materialize(values.groupBy(*keys, "_value").count(), "value_counts")
 
-    def interpolated(position: str) -> str:
+    ranks, quantiles = [], []
+    for name, level in levels.items():
+        position = f"{number(level)} * (group_size - 1)"
+        ranks += [f"floor({position})", f"ceil({position})"]
         below = f"max(IF(first_rank <= floor({position}), _value, NULL))"
         above = f"max(IF(first_rank <= ceil({position}), _value, NULL))"
-        return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
-
-    return (
-        rows_at_ranks(counts, keys, ["_value"], ranks, weight="count")
-        .groupBy(*keys)
-        .agg(*(F.expr(interpolated(position)).alias(name) for name, position in positions.items()))
-    )
+        fraction = f"max({position} - floor({position}))"
+        quantiles.append(F.expr(f"{below} + ({above} - {below}) * {fraction}").alias(name))
+    return rows_at_ranks(counts, keys, ["_value"], ranks, weight="count").groupBy(*keys).agg(*quantiles)
 
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], level: float) -> dict[str, float | None]:
     """One exact quantile of each column; ``None`` for a column without values."""
     if not columns:
         return {}
-    values = rows.select(stacked(columns, "DOUBLE"))
+    values = stack_columns(rows, columns, "DOUBLE")
     found = dict(exact_quantiles(values, ["column_no"], "value", {"quantile": level}).collect())
     return {name: found.get(index) for index, name in enumerate(columns)}
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """One row per column with its count, mean, sample deviation, extremes and exact quantiles."""
-    values = with_blank_row(rows, columns).select(stacked(columns, "DOUBLE"))
+    values = stack_columns(with_blank_row(rows, columns), columns, "DOUBLE")
     moments = values.groupBy("column_no").agg(
         F.count("value").alias("value_count"),
         F.avg("value").alias("mean"),
@@ -61,7 +55,7 @@ def column_statistics(rows: DataFrame, columns: Sequence[str], levels: Mapping[s
     )
     quantiles = exact_quantiles(values, ["column_no"], "value", levels)
     return moments.join(quantiles, "column_no", "left").select(
-        column_name(columns), "value_count", "mean", "std", "min_value", *levels, "max_value"
+        name_of_column(columns).alias("column_name"), "value_count", "mean", "std", "min_value", *levels, "max_value"
     )
 
 
@@ -88,9 +82,3 @@ def approximate_percentiles(
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("column_name", "percentile", "value_count", "estimates[position] AS estimate")
     )
-
-
-def with_blank_row(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A row of nulls counts for nothing, but lets every column appear when the table is empty."""
-    blank = rows.sparkSession.range(1, numPartitions=1).drop("id")
-    return rows.select(*map(quoted, columns)).unionByName(blank, allowMissingColumns=True)

@@ -8,19 +8,23 @@ The sample only decides where the cuts fall. Operators built on slices give the
 cuts, and a row's slice is a pure function of the row, so retried tasks agree with lost ones.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from claimsift.session import shuffle_partitions
 
 SLICE = "_slice"
 
-MIN_ROWS_SETTING = "spark.claimsift.minRowsPerSlice"
-DEFAULT_MIN_ROWS = 30_000
+LARGE_GROUP_SETTING = "spark.claimsift.largeGroupRows"
+DEFAULT_LARGE_GROUP_ROWS = 30_000
 SLICES_PER_SHUFFLE_PARTITION = 4
 # Together these bound the sample to about a million rows, whatever the size of the table.
 MAX_SLICES = 25_000
@@ -45,30 +49,26 @@ class Slices:
         order: Sequence[Column | str],
         fan_out: int = 1,
     ) -> "Slices":
-        """Cut every group that exceeds a fraction of a shuffle partition's fair share.
+        """Cut the large groups into slices of a fraction of a shuffle partition's fair share.
 
-        ``order`` holds numbers or text. Rows that tie in it stay together, so it should end in an
-        id unless the rows are distinct in it. ``fan_out`` says how many of ``rows`` stand for one
-        input row, which raises the size below which a group is not worth cutting.
+        ``order`` holds numbers or text. Rows that tie in it stay together, so it should end in an id
+        unless the rows are distinct in it. Without keys, the table is one group and is always cut.
+        ``fan_out`` says how many of ``rows`` stand for one input row when a group's size is judged.
         """
-        smallest = fan_out * int(rows.sparkSession.conf.get(MIN_ROWS_SETTING, str(DEFAULT_MIN_ROWS)))
-        wanted = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows))
+        setting = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+        large = fan_out * setting if keys else 1
         total = rows.count()
-        size = max(smallest, math.ceil(total / wanted))
-        if total <= size:
+        if total <= large:
             return cls(keys, order)
 
-        stride = min(size, SAMPLES_PER_SLICE)
-        sample = rows.select(_place(keys, order).alias("place")).sample(stride / size, seed=0)
-        position = F.row_number().over(Window.partitionBy("place.group").orderBy("place"))
-        chosen = (
-            sample.withColumn("position", position)
-            .where(f"position % {stride} = 0")
-            .agg(F.expr("sort_array(collect_set(place)) AS cuts"))
-        )
+        slice_rows = math.ceil(total / min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)))
+        stride = min(slice_rows, SAMPLES_PER_SLICE)
+        share = stride / slice_rows
+        sample = rows.select(*_place(keys, order)).sample(share, seed=0)
+        cuts = _choose_cuts(sample.toArrow(), stride, smallest_group=large * share)
         # JSON turns any number of cuts into a single literal.
-        cuts, cut_count, groups = chosen.selectExpr("to_json(cuts)", "size(cuts)", "array_distinct(cuts.group)").first()
-        return cls(keys, order, F.from_json(F.lit(cuts), chosen.schema["cuts"].dataType), cut_count, groups)
+        literal = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema))
+        return cls(keys, order, literal, len(cuts), sorted({cut["group"] for cut in cuts}))
 
     @property
     def any_cut(self) -> bool:
@@ -96,7 +96,7 @@ class Slices:
             return F.aggregate(strides, F.lit(0), advance)
 
         # Going through an array of one computes the row's place once, and not at every stride.
-        found = F.transform(F.array(_place(self.keys, order or self.order)), cuts_up_to)[0]
+        found = F.transform(F.array(F.struct(*_place(self.keys, order or self.order))), cuts_up_to)[0]
         return F.when(self.is_cut(), found).otherwise(0)
 
     def window(self) -> WindowSpec:
@@ -109,9 +109,16 @@ def _group(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys) or 0})"
 
 
-def _place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+def _place(keys: Sequence[str], order: Sequence[Column | str]) -> list[Column]:
+    """Where a row stands among all rows: its group, and then its order values."""
     values = (F.col(value) if isinstance(value, str) else value for value in order)
-    return F.struct(
-        F.expr(_group(keys)).alias("group"),
-        *(value.alias(f"order_{index}") for index, value in enumerate(values)),
-    )
+    return [F.expr(_group(keys)).alias("group"), *(value.alias(f"order_{index}") for index, value in enumerate(values))]
+
+
+def _choose_cuts(sample: pa.Table, stride: int, smallest_group: float) -> list[dict]:
+    """Every ``stride``-th sampled row, in order, of the groups that have enough sampled rows."""
+    ordered = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
+    groups = ordered["group"].to_numpy()
+    start, end = np.searchsorted(groups, groups, "left"), np.searchsorted(groups, groups, "right")
+    position = np.arange(len(groups)) - start + 1
+    return ordered.filter((position % stride == 0) & (end - start >= smallest_group)).to_pylist()

@@ -30,7 +30,8 @@ PROFILE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 HEADLINES = (
     "total_claims bigint, total_columns int, legitimate_claims bigint, fraud_claims bigint, fraud_rate double, "
-    "total_providers bigint, high_risk_providers bigint, missing_values bigint, top_feature string, top_correlation double"
+    "total_providers bigint, high_risk_providers bigint, missing_values bigint, "
+    "top_feature string, top_correlation double"
 )
 
 

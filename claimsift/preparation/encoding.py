@@ -5,7 +5,7 @@ Rates and frequencies stay tables that are joined to the claims, as there can be
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import quote
@@ -14,37 +14,59 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsift.features.feature_set import FeatureSet
-from claimsift.functions.arithmetic import number, quoted, stacked
+from claimsift.functions.arithmetic import number, quoted
 from claimsift.operators.lookup import Lookup
-from claimsift.schema import CODE_COLUMNS, ID, LABEL, PARTY_COLUMNS, text_features
+from claimsift.operators.reshape import stack_columns
+from claimsift.schema import CODE_COLUMNS, ID, LABEL, PARTY_COLUMNS, existing, text_features
 from claimsift.session import concurrently
 from claimsift.sources import files
+from claimsift.sources.sinks import write_table
 
 SMOOTHING = 10.0
 MAX_INDICATOR_LEVELS = 20
 
 
+def target_column(source: str) -> str:
+    return f"{source}_target_enc"
+
+
+def frequency_column(source: str) -> str:
+    return f"{source}_freq_enc"
+
+
+def smoothed_rate(frauds: str, claims: str, prior: str, smoothing: float = SMOOTHING) -> Column:
+    """A fraud rate that is pulled towards ``prior`` as if by ``smoothing`` more claims."""
+    return F.expr(f"try_divide(({frauds}) + {number(smoothing)} * {prior}, ({claims}) + {number(smoothing)})")
+
+
 class Indicator(NamedTuple):
-    """A 0/1 column for one value of a source column."""
+    """A 0/1 column for the value at one position of a source column's sorted levels."""
 
     source: str
+    position: int
     value: str
-    column: str
 
     @property
     def feature(self) -> str:
-        """The name to show. It cannot be the column's, since Spark ignores case in column names."""
+        """The name to show."""
         return f"{self.source}_{self.value}"
 
+    @property
+    def column(self) -> str:
+        """The name to store. Spark ignores case, so the position keeps similar values apart."""
+        hint = re.sub("[^a-z0-9]+", "_", self.value.lower())
+        return f"{self.source}_{self.position}_{hint}".rstrip("_")
+
 
 @dataclass(frozen=True)
 class Encodings:
     """How each text column is encoded, with everything that was learned for it."""
 
-    overall_rate: float | None = None
-    rates: dict[str, DataFrame] = field(default_factory=dict)
-    frequencies: dict[str, DataFrame] = field(default_factory=dict)
-    levels: dict[str, list[str]] = field(default_factory=dict)
+    by_target: list[str]
+    by_frequency: list[str]
+    levels: dict[str, list[str]]
+    overall_rate: float | None
+    tables: dict[str, DataFrame]
 
     @classmethod
     def fit(
@@ -52,53 +74,43 @@ class Encodings:
         claims: DataFrame,
         by_target: Sequence[str] = PARTY_COLUMNS,
         by_frequency: Sequence[str] = CODE_COLUMNS,
-        by_cardinality: Sequence[str] | None = None,
         max_levels: int = MAX_INDICATOR_LEVELS,
         smoothing: float = SMOOTHING,
     ) -> "Encodings":
-        """Learn encodings for those of the named columns that exist.
+        """Learn the named encodings for the columns that exist. Without a label, ``by_target`` stays text.
 
-        ``by_cardinality`` defaults to all other text columns. They become indicators if they have at
-        most ``max_levels`` values, else frequencies. Without a label, ``by_target`` is left as it is.
+        All other text columns become indicators if they have at most ``max_levels`` values, else frequencies.
         """
-        if by_cardinality is None:
-            by_cardinality = [name for name in text_features(claims) if name not in (*by_target, *by_frequency)]
-        present = set(claims.columns)
-        by_target, by_frequency, by_cardinality = (
-            [name for name in names if name in present]
-            for names in (by_target if LABEL in present else (), by_frequency, by_cardinality)
-        )
-        counted = by_frequency + by_cardinality
-        overall = F.avg(LABEL) if by_target else F.lit(None)
+        others = [name for name in text_features(claims) if name not in (*by_target, *by_frequency)]
+        by_target = existing(claims, by_target) if LABEL in claims.columns else []
+        candidates = existing(claims, by_frequency) + others
+        value_counts = [F.count(quoted(name)) for name in candidates]
+        summary = claims.agg(F.avg(LABEL) if by_target else F.lit(None), *value_counts)
         (overall_rate, *totals), levels = concurrently(
-            claims.sparkSession,
-            [
-                claims.agg(overall, *(F.count(quoted(name)) for name in counted)).first,
-                partial(_few_levels, claims, by_cardinality, max_levels),
-            ],
+            claims.sparkSession, [summary.first, partial(_few_levels, claims, others, max_levels)]
         )
 
-        def per_value(name: str, formula: str, result: str) -> DataFrame:
-            return claims.where(f"{quoted(name)} IS NOT NULL").groupBy(quoted(name)).agg(F.expr(formula).alias(result))
+        def per_value(name: str, aggregate: Column) -> DataFrame:
+            return claims.where(f"{quoted(name)} IS NOT NULL").groupBy(quoted(name)).agg(aggregate)
 
         rate = smoothed_rate(f"count_if({LABEL} = 1)", f"count({LABEL})", number(overall_rate), smoothing)
-        rates = {name: per_value(name, rate, target_column(name)) for name in by_target}
+        rates = {name: per_value(name, rate.alias(target_column(name))) for name in by_target}
         frequencies = {
-            name: per_value(name, f"try_divide(count(*), {total})", frequency_column(name))
-            for name, total in zip(counted, totals)
+            name: per_value(name, F.expr(f"try_divide(count(*), {total})").alias(frequency_column(name)))
+            for name, total in zip(candidates, totals)
             if name not in levels
         }
-        return cls(overall_rate, rates, frequencies, levels)
+        return cls(list(rates), list(frequencies), levels, overall_rate, rates | frequencies)
 
     @property
     def sources(self) -> list[str]:
-        return [*self.rates, *self.frequencies, *self.levels]
+        return [*self.by_target, *self.by_frequency, *self.levels]
 
     @property
     def indicators(self) -> list[Indicator]:
         """One per value but the first, which is the one that all zeros stand for."""
         return [
-            Indicator(source, value, f"{source}_{position}_{re.sub('[^a-z0-9]+', '_', value.lower())[:40]}".rstrip("_"))
+            Indicator(source, position, value)
             for source, values in self.levels.items()
             for position, value in enumerate(values[1:], start=1)
         ]
@@ -106,147 +118,58 @@ class Encodings:
     @property
     def features(self) -> FeatureSet:
         """The encoded columns. Null and unseen values get the overall rate, or 0."""
-        defaults = {target_column(name): self.overall_rate for name in self.rates}
-        defaults |= {frequency_column(name): 0.0 for name in self.frequencies}
+        defaults = {target_column(name): self.overall_rate for name in self.by_target}
+        defaults |= {frequency_column(name): 0.0 for name in self.by_frequency}
         formulas = {name: F.expr(f"coalesce({quoted(name)}, {number(value)})") for name, value in defaults.items()}
-        for source, value, column in self.indicators:
-            formulas[column] = F.equal_null(quoted(source), F.lit(value)).cast("int")
-        return FeatureSet([Lookup([name], table) for name, table in (self.rates | self.frequencies).items()], formulas)
+        for indicator in self.indicators:
+            formulas[indicator.column] = F.equal_null(quoted(indicator.source), F.lit(indicator.value)).cast("int")
+        return FeatureSet([Lookup([name], self.tables[name]) for name in self.by_target + self.by_frequency], formulas)
 
     def apply(self, claims: DataFrame) -> DataFrame:
         """Replace the source columns by their :attr:`features`."""
         return self.features.apply(claims).drop(*self.sources)
 
     def indicator_list(self, source: str) -> Column:
-        """The indicators of one source column of encoded claims as an array; null if it has none."""
-        if source not in self.levels:
-            return F.lit(None).cast("array<int>")
-        return F.array(*(quoted(each.column) for each in self.indicators if each.source == source)).cast("array<int>")
+        """The indicators of one source column of encoded claims as an array; null if it has too many values."""
+        columns = [quoted(indicator.column) for indicator in self.indicators if indicator.source == source]
+        return (F.array(*columns) if source in self.levels else F.lit(None)).cast("array<int>")
 
     def long_form(self, encoded: DataFrame) -> DataFrame:
         """Encoded claims as ``(claim_id, source_column, feature, value)``, without unset indicators."""
-        entries = [(name, F.lit(target_column(name)), F.col(quoted(target_column(name)))) for name in self.rates]
-        for name in self.frequencies:
-            entries.append((name, F.lit(frequency_column(name)), F.col(quoted(frequency_column(name)))))
-        for name in self.levels:
-            features = F.lit([each.feature for each in self.indicators if each.source == name]).cast("array<string>")
-            position = F.array_position(self.indicator_list(name), 1).cast("int") - 1
-            entries.append((name, F.get(features, position), F.lit(1.0)))
-        rows = (
-            F.struct(F.lit(source).alias("source_column"), feature.alias("feature"), value.alias("value"))
-            for source, feature, value in entries
-        )
-        return encoded.select(ID, F.inline(F.array(*rows))).where("feature IS NOT NULL")
 
-    def save(self, spark: SparkSession, folder: str) -> "Encodings":
-        """Write everything to the folder, and return encodings that read from there."""
+        def entry(source: str, feature: Column, value: Column) -> Column:
+            return F.struct(F.lit(source).alias("source_column"), feature.alias("feature"), value.alias("value"))
 
-        def store(name: str, table: DataFrame) -> DataFrame:
-            table.write.mode("overwrite").parquet(_table_path(folder, name))
-            return spark.read.schema(table.schema).parquet(_table_path(folder, name))
+        numbers = {name: target_column(name) for name in self.by_target}
+        numbers |= {name: frequency_column(name) for name in self.by_frequency}
+        entries = [entry(source, F.lit(column), F.col(quoted(column))) for source, column in numbers.items()]
+        for source in self.levels:
+            names = F.lit([indicator.feature for indicator in self.indicators if indicator.source == source])
+            set_position = F.array_position(self.indicator_list(source), 1).cast("int") - 1
+            entries.append(entry(source, F.get(names.cast("array<string>"), set_position), F.lit(1.0)))
+        return encoded.select(ID, F.inline(F.array(*entries))).where("feature IS NOT NULL")
 
-        tables = self.rates | self.frequencies
-        stored = dict(zip(tables, concurrently(spark, [partial(store, *entry) for entry in tables.items()])))
-        choices = {"rates": list(self.rates), "frequencies": list(self.frequencies)}
-        description = {"overall_rate": self.overall_rate, "levels": self.levels}
-        files.write_json(spark, f"{folder}/encodings.json", description | choices)
-        return Encodings(**description, **{kind: {name: stored[name] for name in choices[kind]} for kind in choices})
+    def save(self, spark: SparkSession, folder: str) -> "Encodings":
+        """Write everything to the folder, and return encodings that read from there."""
+        writes = [partial(write_table, table, _table_path(folder, name)) for name, table in self.tables.items()]
+        written = dict(zip(self.tables, concurrently(spark, writes)))
+        description = {name: value for name, value in vars(self).items() if name != "tables"}
+        files.write_json(spark, f"{folder}/encodings.json", description)
+        return replace(self, tables=written)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encodings":
-        saved = files.read_json(spark, f"{folder}/encodings.json")
-        for kind in ("rates", "frequencies"):
-            tables = concurrently(spark, [partial(spark.read.parquet, _table_path(folder, name)) for name in saved[kind]])
-            saved[kind] = dict(zip(saved[kind], tables))
-        return cls(**saved)
-
-
-@dataclass(frozen=True)
-class LabelCounts:
-    """Labelled claims and frauds per value and per part of the training claims.
-
-    Once these are attached, the smoothed fraud rate from any choice of parts is a formula, so all the
-    encodings of a cross-validation come from one aggregation and one join per column.
-    """
-
-    lookups: dict[str, Lookup]
-    overall: dict[int, tuple[int, int]]
-
-    @classmethod
-    def fit(cls, training: DataFrame, part: str, columns: Sequence[str] = PARTY_COLUMNS) -> "LabelCounts":
-        """``part`` is a column with a few whole numbers, such as the fold."""
-        sizes = training.groupBy(part).agg(F.count(LABEL), F.count_if(F.col(LABEL) == 1)).collect()
-        overall = {index: (claims, frauds) for index, claims, frauds in sorted(sizes)}
-        tallies = ", ".join(
-            f"count_if({part} = {index}) AS claims_{index}, count_if({part} = {index} AND {LABEL} = 1) AS frauds_{index}"
-            for index in overall or [0]
-        )
-        tables = {
-            name: training.where(f"{name} IS NOT NULL").groupBy(name).agg(F.expr(f"struct({tallies})").alias(_counts_column(name)))
-            for name in columns
-            if name in training.columns
-        }
-        return cls({name: Lookup([name], table) for name, table in tables.items()}, overall)
-
-    @property
-    def features(self) -> FeatureSet:
-        return FeatureSet(list(self.lookups.values()))
-
-    @property
-    def columns(self) -> list[str]:
-        """The columns that :attr:`features` adds and :meth:`rate_without` reads."""
-        return [_counts_column(name) for name in self.lookups]
-
-    def class_sizes(self, hidden: Sequence[int] = ()) -> dict[int, int]:
-        """The number of legitimate and fraud claims outside the ``hidden`` parts."""
-        visible = [sizes for part, sizes in self.overall.items() if part not in hidden]
-        claims, frauds = (sum(sizes[side] for sizes in visible) for side in (0, 1))
-        return {0: claims - frauds, 1: frauds}
-
-    def rate_without(self, column: str, own_part: str, hidden: Sequence[int] = ()) -> Column:
-        """The smoothed rate from all parts but the claim's own (which may be null) and ``hidden``."""
-        visible = {index: sizes for index, sizes in self.overall.items() if index not in hidden}
-
-        def total(terms: dict[int, object]) -> str:
-            return " + ".join([f"IF({own_part} = {index}, 0L, {term})" for index, term in terms.items()] or ["0L"])
-
-        all_claims, all_frauds = (total({index: sizes[side] for index, sizes in visible.items()}) for side in (0, 1))
-        claims, frauds = (
-            total({index: f"coalesce({_counts_column(column)}.{kind}_{index}, 0)" for index in visible})
-            for kind in ("claims", "frauds")
-        )
-        return F.expr(smoothed_rate(frauds, claims, f"try_divide({all_frauds}, {all_claims})"))
-
-
-def encode_out_of_fold(training: DataFrame, fold: str = "fold", columns: Sequence[str] = PARTY_COLUMNS) -> DataFrame:
-    """Add smoothed fraud rates that are learned from the other folds, so never from a claim's own label."""
-    counts = LabelCounts.fit(training, fold, columns)
-    rates = (counts.rate_without(name, fold).alias(target_column(name)) for name in counts.lookups)
-    return counts.features.apply(training).select(*map(quoted, training.columns), *rates)
-
-
-def smoothed_rate(frauds: str, claims: str, prior: str, smoothing: float = SMOOTHING) -> str:
-    """SQL text for a fraud rate that is pulled towards ``prior`` as if by ``smoothing`` more claims."""
-    return f"try_divide(({frauds}) + {number(smoothing)} * {prior}, ({claims}) + {number(smoothing)})"
-
-
-def target_column(source: str) -> str:
-    return f"{source}_target_enc"
-
-
-def frequency_column(source: str) -> str:
-    return f"{source}_freq_enc"
-
-
-def _counts_column(source: str) -> str:
-    return f"_{source}_labels"
+        description = files.read_json(spark, f"{folder}/encodings.json")
+        names = description["by_target"] + description["by_frequency"]
+        tables = concurrently(spark, [partial(spark.read.parquet, _table_path(folder, name)) for name in names])
+        return cls(**description, tables=dict(zip(names, tables)))
 
 
 def _few_levels(claims: DataFrame, columns: list[str], limit: int) -> dict[str, list[str]]:
-    """The sorted values of the columns that have at most ``limit``; one more per column is fetched."""
+    """The sorted values of the columns that have at most ``limit``. One more per column is fetched to tell."""
     if not columns:
         return {}
-    values = claims.select(stacked(columns, "STRING")).where("value IS NOT NULL").distinct()
+    values = stack_columns(claims, columns, "STRING").where("value IS NOT NULL").distinct()
     position = F.row_number().over(Window.partitionBy("column_no").orderBy("value"))
     found = sorted(values.withColumn("position", position).where(f"position <= {limit + 1}").collect())
     levels = {name: [row.value for row in found if row.column_no == index] for index, name in enumerate(columns)}

@@ -6,8 +6,9 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.functions.arithmetic import quoted, stacked
+from claimsift.functions.arithmetic import quoted
 from claimsift.operators.quantiles import column_quantiles
+from claimsift.operators.reshape import stack_columns
 from claimsift.schema import numeric_features, text_features
 from claimsift.session import concurrently
 from claimsift.sources import files
@@ -87,7 +88,8 @@ def _numeric_fills(claims: DataFrame, strategy: str) -> dict[str, float | int |
     if strategy == "zero" or not columns:
         return dict.fromkeys(columns, 0)
     if strategy == "mean":
-        return dict(zip(columns, claims.agg(*(F.avg(F.col(quoted(name)).cast("double")) for name in columns)).first()))
+        means = claims.selectExpr(*(f"avg(double({quoted(name)}))" for name in columns)).first()
+        return dict(zip(columns, means))
     return column_quantiles(claims, columns, 0.5)
 
 
@@ -97,6 +99,6 @@ def _text_fills(claims: DataFrame, columns: list[str], strategy: str) -> dict[st
     if strategy != "mode":
         return dict.fromkeys(columns, MISSING if strategy == "missing" else UNKNOWN)
     # Two aggregations, because the built-in mode() keeps every distinct patient in one task.
-    counts = claims.select(stacked(columns, "STRING")).where("value IS NOT NULL").groupBy("column_no", "value").count()
+    counts = stack_columns(claims, columns, "STRING").where("value IS NOT NULL").groupBy("column_no", "value").count()
     modes = dict(counts.groupBy("column_no").agg(F.expr("min(struct(-count, value)).value")).collect())
     return {name: modes.get(index, UNKNOWN) for index, name in enumerate(columns)}

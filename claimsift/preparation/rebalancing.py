@@ -100,15 +100,16 @@ def oversample(
         rows.sparkSession, [find_quotas, lambda: nearest_neighbours(frauds, frauds, neighbours, slack)]
     )
     total = sum(sizes.values())
-    logger.info("Fraud rate: %.4f before %s, %.4f after", sizes[1] / total, method, (sizes[1] + added) / (total + added))
-    real = rows.selectExpr(ID, "0L AS sample_no", "string(NULL) AS neighbor_id", "double(NULL) AS step", LABEL, "vector")
-    return real.unionByName(_interpolate(parents.join(quotas, ID), seed))
+    before, after = sizes[1] / total, (sizes[1] + added) / (total + added)
+    logger.info("The fraud rate is %.4f before %s and %.4f after", before, method, after)
+    real = rows.selectExpr(ID, "0L AS sample_no", LABEL, "vector")
+    return _interpolate(parents.join(quotas, ID), seed).unionByName(real, allowMissingColumns=True)
 
 
 def _even_quotas(frauds: DataFrame, fraud_count: int, shortfall: int, seed: int) -> DataFrame:
     """How often each fraud claim comes up in ``shortfall`` draws with replacement."""
-    draws = frauds.sparkSession.range(shortfall).select((random_index(fraud_count, seed, "parent", "id") + 1).alias("place"))
-    quotas = draws.groupBy("place").agg(F.count("*").alias("quota"))
+    place = random_index(fraud_count, seed, "parent", "id") + 1
+    quotas = frauds.sparkSession.range(shortfall).groupBy(place.alias("place")).agg(F.count("*").alias("quota"))
     return with_row_number(frauds.select(ID), [], [ID], "place").join(quotas, "place").drop("place")
 
 

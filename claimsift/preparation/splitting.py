@@ -6,7 +6,7 @@ are selected first, and every claim then finds its part by comparing itself with
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row
@@ -39,18 +39,18 @@ def split_random(claims: DataFrame, test_share: float = TEST_SHARE, seed: int =
 def split_stratified(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled claims with a random ``split`` that keeps the fraud rate on both sides."""
     rows = labelled(claims)
-    sizes = class_sizes(rows)
-    total = sum(sizes.values())
+    legitimate, frauds = class_sizes(rows).values()
+    total = legitimate + frauds
     held_out = _test_size(total, test_share)
     # Rounding one class to the nearest claim gives the spare place to the larger remainder.
-    test_frauds = (2 * sizes[1] * held_out + total) // max(1, 2 * total)
-    starts = {0: [sizes[0] - (held_out - test_frauds)], 1: [sizes[1] - test_frauds]}
-    return _with_split(rows, _part_number(rows, F.col(LABEL), random_key(seed, "split", ID), starts))
+    test_frauds = (2 * frauds * held_out + total) // max(1, 2 * total)
+    first_test_rank = _by_class(legitimate - (held_out - test_frauds), frauds - test_frauds)
+    return _with_split(rows, _borders_passed(rows, [LABEL], random_key(seed, "split", ID), [first_test_rank]))
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and the test claims of a split."""
-    return tuple(split.where(F.col("split") == side).drop("split") for side in (TRAIN, TEST))
+    return split.where(F.col("split") == TRAIN).drop("split"), split.where(F.col("split") == TEST).drop("split")
 
 
 def stratified_folds(claims: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -63,18 +63,21 @@ def fold_number(rows: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -
     """The fold of :func:`stratified_folds` as an expression over the id and label of labelled rows."""
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds")
-    starts, dealt = {}, 0
-    for label, size in class_sizes(rows).items():
-        # The spare claims of a class go to the folds after those that took the previous class's.
-        lengths = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
-        starts[label] = list(accumulate(lengths[:-1]))
-        dealt += size
-    return _part_number(rows, F.col(LABEL), random_key(seed, "fold", ID), starts) + 1
+
+    def fold_starts(size: int, already_dealt: int) -> list[int]:
+        # The spare claims of a class go to the folds after those that took the other class's.
+        lengths = [size // folds + ((fold - already_dealt) % folds < size % folds) for fold in range(folds)]
+        return list(accumulate(lengths[:-1]))
+
+    legitimate, frauds = class_sizes(rows).values()
+    ranks = list(map(_by_class, fold_starts(legitimate, 0), fold_starts(frauds, legitimate)))
+    return _borders_passed(rows, [LABEL], random_key(seed, "fold", ID), ranks) + 1
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
     """The number of legitimate (0) and fraud (1) claims."""
-    return dict(enumerate(rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()))
+    legitimate, frauds = rows.selectExpr(f"count_if({LABEL} = 0)", f"count_if({LABEL} = 1)").first()
+    return {0: legitimate, 1: frauds}
 
 
 def report_split(split: DataFrame) -> list[Row]:
@@ -93,23 +96,27 @@ def _test_size(total: int, test_share: float) -> int:
 
 def _split_in_order(rows: DataFrame, key: Column, test_share: float) -> DataFrame:
     total = rows.count()
-    return _with_split(rows, _part_number(rows, F.lit(0), key, {0: [total - _test_size(total, test_share)]}))
+    first_test_rank = str(total - _test_size(total, test_share))
+    return _with_split(rows, _borders_passed(rows, [], key, [first_test_rank]))
+
+
+def _with_split(rows: DataFrame, borders_passed: Column) -> DataFrame:
+    return rows.withColumn("split", F.when(borders_passed == 0, TRAIN).otherwise(TEST))
 
 
-def _with_split(rows: DataFrame, part: Column) -> DataFrame:
-    return rows.withColumn("split", F.when(part == 0, TRAIN).otherwise(TEST))
+def _by_class(legitimate: int, fraud: int) -> str:
+    return f"IF({LABEL} = 0, {legitimate}, {fraud})"
 
 
-def _part_number(rows: DataFrame, stratum: Column, key: Column, starts: Mapping[int, Sequence[int]]) -> Column:
-    """How many of its stratum's ``starts``, as 0-based ranks by ``key`` and id, a row has reached."""
-    ranks = [
-        f"CASE stratum {' '.join(f'WHEN {name} THEN {rank}L' for name, rank in zip(starts, border))} END"
-        for border in zip(*starts.values())
-    ]
-    places = rows.select(stratum.alias("stratum"), key.alias("key"), ID)
-    borders = rows_at_ranks(places, ["stratum"], ["key", ID], ranks).collect()
-    part = F.lit(0)
-    for border in borders:
+def _borders_passed(rows: DataFrame, strata: Sequence[str], key: Column, ranks: Sequence[str]) -> Column:
+    """How many of the 0-based ``ranks`` a row has reached when its stratum is ordered by ``key`` and id."""
+    borders = rows_at_ranks(rows.select(*strata, key.alias("key"), ID), strata, ["key", ID], ranks)
+    # Empty parts make several ranks fall on the same claim.
+    ranks_here = F.expr(" + ".join(f"int(first_rank = {rank})" for rank in ranks))
+    passed = F.lit(0)
+    for border in borders.withColumn("ranks_here", ranks_here).collect():
         reached = (key > border.key) | ((key == border.key) & (F.col(ID) >= border[ID]))
-        part += F.when((stratum == border.stratum) & reached, starts[border.stratum].count(border.first_rank)).otherwise(0)
-    return part
+        for stratum in strata:
+            reached = (F.col(stratum) == border[stratum]) & reached
+        passed += F.when(reached, border.ranks_here).otherwise(0)
+    return passed

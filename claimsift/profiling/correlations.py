@@ -1,13 +1,12 @@
 """Pearson correlations, each over the claims in which both of its columns are present."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.arithmetic import column_name, quoted, stacked
-from claimsift.operators.quantiles import with_blank_row
+from claimsift.functions.arithmetic import array_of
+from claimsift.operators.reshape import name_of_column, stack_columns, with_blank_row
 from claimsift.profiling.distributions import numeric_columns
 from claimsift.schema import LABEL, labelled, numeric_features
 
@@ -22,21 +21,20 @@ _CORRELATION = """IF(
 def pairwise_correlations(claims: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ordered pair of numeric columns, from one pass over the claims."""
     columns = columns or numeric_columns(claims)
-    values = [f"double({quoted(name)})" for name in columns]
-    pairs = ", ".join(
-        f"struct({a} AS a, {b} AS b, nvl2({values[b]}, {values[a]}, NULL) AS x, nvl2({values[a]}, {values[b]}, NULL) AS y)"
-        for a, b in combinations_with_replacement(range(len(columns)), 2)
-    )
     upper_half = (
         with_blank_row(claims, columns)
-        .selectExpr(f"inline(array({pairs}))")
+        .select(array_of(columns, "DOUBLE").alias("values"))
+        .selectExpr("values", "posexplode(values) AS (a, first)")
+        .selectExpr("a", "first", "posexplode(values) AS (b, second)")
+        .where("a <= b")
+        .selectExpr("a", "b", *_both_or_neither("first", "second"))
         .groupBy("a", "b")
         .agg(F.count("x").alias("pair_count"), F.expr(_CORRELATION).alias("correlation"))
     )
-    names = F.lit(list(columns))
-    return upper_half.withColumn("first", F.expr("explode(array_distinct(array(a, b)))")).select(
-        names[F.col("first")].alias("column_a"),
-        names[F.expr("a + b - first")].alias("column_b"),
+    mirrored = upper_half.withColumn("row_no", F.expr("explode(array_distinct(array(a, b)))"))
+    return mirrored.select(
+        name_of_column(columns, "row_no").alias("column_a"),
+        name_of_column(columns, "a + b - row_no").alias("column_b"),
         "pair_count",
         F.expr("IF(a = b, sign(correlation), correlation) AS correlation"),
     )
@@ -45,22 +43,22 @@ def pairwise_correlations(claims: DataFrame, columns: Sequence[str] | None = Non
 def correlations_with_label(claims: DataFrame) -> DataFrame:
     """Each numeric feature's correlation with the label, and its mean in both classes."""
     features = numeric_features(claims)
+    rows = with_blank_row(labelled(claims), [*features, LABEL])
     return (
-        with_blank_row(labelled(claims), [*features, LABEL])
-        .select(stacked(features, "DOUBLE"), LABEL)
-        .selectExpr("column_no", "value AS x", f"nvl2(value, double({LABEL}), NULL) AS y")
+        stack_columns(rows, features, "DOUBLE", keep=[LABEL])
+        .selectExpr("column_no", *_both_or_neither("value", f"double({LABEL})"))
         .groupBy("column_no")
         .agg(
             F.expr(_CORRELATION).alias("correlation"),
             F.expr("avg(IF(y = 0, x, NULL)) AS mean_legitimate"),
             F.expr("avg(IF(y = 1, x, NULL)) AS mean_fraud"),
         )
-        .select(column_name(features).alias("feature"), "correlation", "mean_legitimate", "mean_fraud")
+        .select(name_of_column(features).alias("feature"), "correlation", "mean_legitimate", "mean_fraud")
     )
 
 
 def strongest_correlations(claims: DataFrame, count: int = 10) -> DataFrame:
-    """The numeric features most strongly correlated with the label, whatever the sign."""
+    """The numeric features most strongly correlated with the label, whatever the sign. Nulls come last."""
     strongest_first = "sort_array(collect_list(struct(coalesce(-abs(correlation), 1), feature, correlation)))"
     return (
         correlations_with_label(claims)
@@ -68,3 +66,7 @@ def strongest_correlations(claims: DataFrame, count: int = 10) -> DataFrame:
         .selectExpr("posexplode(ranked) AS (position, entry)")
         .selectExpr("entry.feature", "entry.correlation", "position + 1 AS feature_rank")
     )
+
+
+def _both_or_neither(first: str, second: str) -> list[str]:
+    return [f"IF({second} IS NULL, NULL, {first}) AS x", f"IF({first} IS NULL, NULL, {second}) AS y"]

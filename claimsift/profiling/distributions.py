@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from claimsift.functions.arithmetic import column_name, quoted, stacked
+from claimsift.functions.arithmetic import number, quoted
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.quantiles import QUARTILES, column_statistics, exact_quantiles
-from claimsift.schema import AMOUNT_COLUMNS, ID, LABEL, labelled
+from claimsift.operators.reshape import name_of_column, stack_columns
+from claimsift.schema import AMOUNT_COLUMNS, ID, LABEL, existing, labelled
 from claimsift.session import small_table
 from claimsift.sources.scratch import materialize
 
@@ -40,8 +41,8 @@ def describe(claims: DataFrame) -> DataFrame:
 
 def amount_statistics(claims: DataFrame) -> DataFrame:
     """Mean, spread and exact percentiles of each amount column."""
-    amounts = [name for name in AMOUNT_COLUMNS if name in claims.columns]
-    return column_statistics(claims, amounts, AMOUNT_QUANTILES).drop("value_count", "min_value", "max_value")
+    statistics = column_statistics(claims, existing(claims, AMOUNT_COLUMNS), AMOUNT_QUANTILES)
+    return statistics.drop("value_count", "min_value", "max_value")
 
 
 def class_balance(claims: DataFrame) -> DataFrame:
@@ -55,54 +56,60 @@ def class_balance(claims: DataFrame) -> DataFrame:
         F.min("claim_amount").alias("min_amount"),
         F.max("claim_amount").alias("max_amount"),
     )
-    amounts = (f"{statistic}_amount" for statistic in ("mean", "median", "std", "min", "max"))
     medians = exact_quantiles(rows, [LABEL], "claim_amount", {"median_amount": 0.5})
-    return classes.join(medians, LABEL, "left").select(LABEL, "claim_count", "class_share", *amounts)
+    return classes.join(medians, LABEL, "left").select(
+        LABEL, "claim_count", "class_share", "mean_amount", "median_amount", "std_amount", "min_amount", "max_amount"
+    )
 
 
 def amount_histograms(claims: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Density histograms of the amount and of ``ln(1 + amount)``, over each class's own range."""
-    keys = [LABEL, "measure"]
+    """Density histograms of the amount and of ``ln(1 + amount)``, over each class's own range.
+
+    A bin holds its lower edge, and the last bin both. A class with a single value spans one unit around it.
+    """
+    keys, last = [LABEL, "measure"], bins - 1
     measures = "stack(2, 'amount', double(claim_amount), 'log_amount', log1p(claim_amount)) AS (measure, value)"
     values = labelled(claims).selectExpr(ID, LABEL, measures).where("value IS NOT NULL")
-    ranges = materialize(
+    ranges = (
         values.groupBy(*keys)
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"))
-        .selectExpr(*keys, "IF(low = high, low - 0.5D, low) AS start", "IF(low = high, high + 0.5D, high) AS stop")
-        .withColumn("width", F.expr(f"(stop - start) / {bins}")),
-        "ranges",
+        .agg(F.count("*").alias("total"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .withColumn("padding", F.expr("IF(low = high, 0.5D, 0)"))
+        .selectExpr(*keys, "total", "low - padding AS start", "high + padding AS stop")
+        .withColumn("width", F.expr(f"(stop - start) / {bins}"))
     )
+    ranges = materialize(ranges, "ranges")
+
     # Division can be off by one next to an edge, so the guess is checked against the published edges.
-    bin_no = f"guess - int(value < start + guess * width) + int(guess < {bins - 1} AND value >= start + (guess + 1) * width)"
+    too_high = "int(value < start + guess * width)"
+    too_low = f"int(guess < {last} AND value >= start + (guess + 1) * width)"
     counts = (
         attach(values, Lookup(keys, ranges))
-        .withColumn("guess", F.expr(f"least({bins - 1}, int(floor((value - start) / width)))"))
-        .groupBy(*keys, F.expr(bin_no).alias("bin_no"))
+        .withColumn("guess", F.expr(f"least({last}, int(floor((value - start) / width)))"))
+        .groupBy(*keys, F.expr(f"guess - {too_high} + {too_low} AS bin_no"))
         .count()
     )
     return (
-        ranges.withColumn("bin_no", F.expr(f"explode(sequence(0, {bins - 1}))"))
+        ranges.withColumn("bin_no", F.expr(f"explode(sequence(0, {last}))"))
         .join(counts, [*keys, "bin_no"], "left")
         .selectExpr(
             *keys,
             "bin_no",
             "start + bin_no * width AS lower_edge",
-            f"IF(bin_no = {bins - 1}, stop, start + (bin_no + 1) * width) AS upper_edge",
+            f"IF(bin_no = {last}, stop, start + (bin_no + 1) * width) AS upper_edge",
             "coalesce(count, 0) AS claim_count",
-            f"coalesce(count, 0) / (sum(count) OVER (PARTITION BY {', '.join(keys)}) * width) AS density",
+            "coalesce(count, 0) / (total * width) AS density",
         )
     )
 
 
 def boxes(claims: DataFrame, columns: Sequence[str] = BOX_COLUMNS) -> DataFrame:
     """Quartiles, whiskers and outlier counts per class, for those of the columns that exist."""
-    columns = [name for name in columns if name in claims.columns]
-    keys = [LABEL, "column_no"]
-    values = labelled(claims).select(ID, LABEL, stacked(columns, "DOUBLE")).where("value IS NOT NULL")
-    reach = f"{WHISKER_LENGTH}D * (q75 - q25)"
+    columns, keys = existing(claims, columns), [LABEL, "column_no"]
+    values = stack_columns(labelled(claims), columns, "DOUBLE", keep=[ID, LABEL]).where("value IS NOT NULL")
+    reach = f"{number(WHISKER_LENGTH)} * (q75 - q25)"
     return (
         attach(values, Lookup(keys, exact_quantiles(values, keys, "value", QUARTILES)))
-        .groupBy(LABEL, column_name(columns), *QUARTILES)
+        .groupBy(LABEL, name_of_column(columns).alias("column_name"), *QUARTILES)
         .agg(
             F.expr(f"least(q25, min(IF(value >= q25 - {reach}, value, NULL))) AS lower_whisker"),
             F.expr(f"greatest(q75, max(IF(value <= q75 + {reach}, value, NULL))) AS upper_whisker"),
@@ -113,19 +120,19 @@ def boxes(claims: DataFrame, columns: Sequence[str] = BOX_COLUMNS) -> DataFrame:
 
 
 def missing_values(claims: DataFrame) -> DataFrame:
-    """The columns that have gaps, ranked from the worst."""
-    gaps = (
-        F.struct((F.count(quoted(name)) - F.count("*")).alias("shortfall"), F.lit(name).alias("column_name"))
-        for name in claims.columns
+    """The columns that have gaps, ranked from the worst, with their percentage to two places."""
+    columns = (
+        F.struct(F.count(quoted(name)).alias("present"), F.lit(name).alias("column_name")) for name in claims.columns
     )
     return (
-        claims.agg(F.sort_array(F.array(*gaps)).alias("gaps"), F.count("*").alias("claims"))
-        .selectExpr("claims", "posexplode(gaps) AS (position, gap)")
-        .where("gap.shortfall < 0")
+        claims.agg(F.sort_array(F.array(*columns)).alias("emptiest_first"), F.count("*").alias("claims"))
+        .selectExpr("claims", "posexplode(emptiest_first) AS (position, entry)")
+        .withColumn("missing_count", F.expr("claims - entry.present"))
+        .where("missing_count > 0")
         .selectExpr(
-            "gap.column_name",
-            "-gap.shortfall AS missing_count",
-            "rint(-gap.shortfall / claims * 100 * 100) / 100 AS missing_percent",
+            "entry.column_name",
+            "missing_count",
+            "rint(missing_count / claims * 100 * 100) / 100 AS missing_percent",
             "position + 1 AS missing_rank",
         )
     )

@@ -3,12 +3,12 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.arithmetic import column_name, stacked
+from claimsift.operators.reshape import name_of_column, stack_columns
 from claimsift.operators.running import with_row_number
-from claimsift.schema import CATEGORY_COLUMNS, LABEL, labelled
+from claimsift.schema import CATEGORY_COLUMNS, LABEL, existing, labelled
 from claimsift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
@@ -21,10 +21,11 @@ def rates_by_category(
     claims: DataFrame, dimensions: Sequence[str] = CATEGORY_COLUMNS, top: Mapping[str, int] = TOP_CATEGORIES
 ) -> DataFrame:
     """The categories of each dimension ranked by fraud rate; only the first few of those in ``top``."""
-    dimensions = [name for name in dimensions if name in claims.columns]
-    categories = labelled(claims).select(stacked(dimensions, "STRING"), LABEL).where("value IS NOT NULL")
-    rates = _rates(categories, column_name(dimensions).alias("dimension"), F.col("value").alias("category"))
-    ranked = with_row_number(materialize(rates, "rates"), ["dimension"], [F.expr("-fraud_rate"), "category"], "rate_rank")
+    dimensions = existing(claims, dimensions)
+    categories = stack_columns(labelled(claims), dimensions, "STRING", keep=[LABEL]).where("value IS NOT NULL")
+    rates = _rates(categories, name_of_column(dimensions).alias("dimension"), F.expr("string(value) AS category"))
+    highest_first = [F.expr("-fraud_rate"), "category"]
+    ranked = with_row_number(materialize(rates, "rates"), ["dimension"], highest_first, "rate_rank")
     for dimension, limit in top.items():
         ranked = ranked.where((F.col("dimension") != dimension) | (F.col("rate_rank") <= limit))
     return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int"))
@@ -58,5 +59,5 @@ def report_provider_risk(profile: DataFrame) -> tuple[int, int]:
     return high_risk, providers
 
 
-def _rates(rows: DataFrame, *keys) -> DataFrame:
+def _rates(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("labelled_claims"), F.avg(LABEL).alias("fraud_rate"))

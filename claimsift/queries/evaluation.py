@@ -42,7 +42,8 @@ def _metrics_sql(scored: str, keys: str) -> str:
            count(*) FILTER (flagged = 0 AND is_fraud = 0) AS true_negatives,
            count(*) FILTER (flagged = 0 AND is_fraud = 1) AS false_negatives
     FROM (
-        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank, avg(is_fraud) OVER falling AS precision_here
+        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS mid_rank,
+               avg(is_fraud) OVER falling AS precision_here
         FROM {scored}
         WINDOW rising AS (PARTITION BY {keys} ORDER BY score), falling AS (PARTITION BY {keys} ORDER BY score DESC)
     ) GROUP BY {keys}
@@ -52,7 +53,9 @@ def _metrics_sql(scored: str, keys: str) -> str:
 def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's flagged, banded and ranked predictions, written as Parquet and as CSV."""
     folder = scratch_path(spark, "export")
-    return export(table(spark, data_dir, "model_scores"), f"{folder}/predictions.parquet", f"{folder}/predictions.csv")[0]
+    log = table(spark, data_dir, "model_scores")
+    parquet_copy, _ = export(log, f"{folder}/predictions.parquet", f"{folder}/predictions.csv")
+    return parquet_copy
 
 
 EXPORT_PREDICTIONS_SQL = f"""
@@ -118,8 +121,8 @@ SELECT * FROM classes
 UNION ALL SELECT model_name, 'accuracy', NULL, NULL, avg((flagged = is_fraud)::INT), count(*) FROM {_SCORED} GROUP BY 1
 UNION ALL SELECT model_name, 'macro avg', avg(precision), avg(recall), avg(f1_score), sum(support)::BIGINT
           FROM classes GROUP BY 1
-UNION ALL SELECT model_name, 'weighted avg', {each("sum(# * support) / sum(support)", ("precision", "recall", "f1_score"))},
-                 sum(support)::BIGINT
+UNION ALL SELECT model_name, 'weighted avg',
+                 {each("sum(# * support) / sum(support)", ("precision", "recall", "f1_score"))}, sum(support)::BIGINT
           FROM classes GROUP BY 1
 """
 
@@ -166,7 +169,8 @@ SELECT DISTINCT model_name, count(*) OVER above AS flagged_claims, score AS thre
        sum(1 - is_fraud) OVER above / nullif(sum(1 - is_fraud) OVER model, 0) AS fpr,
        sum(is_fraud) OVER above / nullif(sum(is_fraud) OVER model, 0) AS tpr
 FROM {_SCORED} {_WINDOWS}
-UNION ALL SELECT model_name, 0, NULL, min(0) FILTER (is_fraud = 0), min(0) FILTER (is_fraud = 1) FROM {_SCORED} GROUP BY 1
+UNION ALL
+SELECT model_name, 0, NULL, min(0) FILTER (is_fraud = 0), min(0) FILTER (is_fraud = 1) FROM {_SCORED} GROUP BY 1
 """
 
 
@@ -201,7 +205,8 @@ def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FOLDED = f"""(
-    SELECT *, ((row_number() OVER (PARTITION BY model_name, is_fraud ORDER BY md5('42:fold:' || claim_id)) - 1) % 5 + 1)::INT AS fold
+    SELECT *, row_number() OVER (PARTITION BY model_name, is_fraud ORDER BY md5('42:fold:' || claim_id)) AS place,
+           ((place - 1) % 5 + 1)::INT AS fold
     FROM {_SCORED}
 )"""
 
@@ -222,7 +227,9 @@ def monthly_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_month.select("model_name", "claim_month", *_MONTHLY_COLUMNS)
 
 
-_MONTHLY = f"(SELECT *, date_trunc('month', claim_date)::DATE AS claim_month FROM {_SCORED} WHERE claim_date IS NOT NULL)"
+_MONTHLY = f"""(
+    SELECT *, date_trunc('month', claim_date)::DATE AS claim_month FROM {_SCORED} WHERE claim_date IS NOT NULL
+)"""
 
 MONTHLY_MODEL_METRICS_SQL = f"""
 SELECT model_name, claim_month, {each("#", _MONTHLY_COLUMNS)} FROM ({_metrics_sql(_MONTHLY, "model_name, claim_month")})

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.plans.ingest import ingest_deliveries, merge_feed
-from claimsift.queries.tables import HISTORY, LATEST_MESSAGES, NEW_CLAIMS, each, history, table, table_path, timestamp_sql
+from claimsift.queries.tables import (
+    HISTORY,
+    LATEST_MESSAGES,
+    NEW_CLAIMS,
+    each,
+    history,
+    table,
+    table_path,
+    timestamp_sql,
+)
 from claimsift.schema import AMOUNT_COLUMNS, CLAIMS, COUNT_COLUMNS, DATE_COLUMNS
 from claimsift.sources.claims import load_claims, read_claims
 from claimsift.sources.scratch import scratch_path
@@ -34,7 +43,8 @@ WITH split AS (
     FROM claim_csv_lines WHERE line_text != ''
 ), judged AS (
     SELECT line.file_name, line.line_no, header.fields AS names,
-           [CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN') THEN f END FOR f IN line.fields] AS fields,
+           [CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN') THEN f END
+            FOR f IN line.fields] AS fields,
            CASE WHEN NOT ends_with(line.file_name, '.csv') THEN 'unsupported_file'
                 WHEN len(line.fields) <= len(header.fields) THEN 'ok' ELSE 'malformed' END AS status
     FROM split line LEFT JOIN split header ON header.file_name = line.file_name AND header.line_no = 1

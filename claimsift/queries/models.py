@@ -8,69 +8,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.risk import is_flagged
 from claimsift.models import experiments
-from claimsift.models.boosting import PRESETS, settings_for
 from claimsift.models.ensemble import FraudModels
 from claimsift.models.explanations import explain
-from claimsift.models.inputs import TrainingSet
 from claimsift.models.stacking import MetaLearner, coefficient_table, fit_boosters, score_out_of_fold
+from claimsift.models.training_set import TrainingSet
 from claimsift.models.tuning import Search
 from claimsift.plans.score import score
 from claimsift.plans.train import train, tune
 from claimsift.preparation.splitting import split_temporal
 from claimsift.queries.tables import history, labelled_log, new_batch, table_path
-from claimsift.schema import ID, undecided
+from claimsift.schema import ID
 from claimsift.session import concurrently
 from claimsift.sources.scratch import materialize, scratch_path
 
-QUICK_TREES = 10
+QUICK_SETTINGS = {"trees": 10}
 QUICK_FOLDS = 2
+QUICK_SEARCH = Search("sampled", tree_range=(4, 8))
 QUICK_TRIALS = 3
 
 
-def _stack(claims: DataFrame, trees: int, folds: int) -> tuple[FraudModels, TrainingSet]:
-    data = experiments.hold_out(claims, folds=folds)
-    return FraudModels.train_stack(data, {"trees": trees}), data
+def _stack(data: TrainingSet) -> FraudModels:
+    return FraudModels.train_stack(data, QUICK_SETTINGS)
 
 
-def _saved(spark: SparkSession, models: FraudModels) -> str:
+def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
+    return TrainingSet.holding_out(history(spark, data_dir), folds=QUICK_FOLDS)
+
+
+def _save(spark: SparkSession, models: FraudModels) -> str:
     folder = scratch_path(spark, "models")
     models.save(spark, folder)
     return folder
 
 
-def saved_stack(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> str:
+def saved_stack(spark: SparkSession, data_dir: str) -> str:
     """Train the stack on the history, and return the folder that it was saved to."""
-    return _saved(spark, _stack(history(spark, data_dir), trees, folds)[0])
+    return _save(spark, _stack(_training_set(spark, data_dir)))
 
 
-def _train_boosted(spark: SparkSession, data_dir: str, name: str, trees: int) -> DataFrame:
-    data = experiments.hold_out(history(spark, data_dir))
-    models = FraudModels.train(data, [name], {"trees": trees})
-    _saved(spark, models)
+def _train_boosted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    data = _training_set(spark, data_dir)
+    models = FraudModels.train(data, [name], QUICK_SETTINGS)
+    _save(spark, models)
     return models.score(data.held_out()).withColumnRenamed("score", "fraud_probability")
 
 
-def train_boosted_sampled(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def train_boosted_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probabilities of boosted trees with row and column sampling and a raised weight on fraud."""
-    return _train_boosted(spark, data_dir, "sampled", trees)
+    return _train_boosted(spark, data_dir, "sampled")
 
 
-def train_boosted_deep(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probabilities of deeper boosted trees with column sampling and balanced classes."""
-    return _train_boosted(spark, data_dir, "deep", trees)
+    return _train_boosted(spark, data_dir, "deep")
 
 
-def train_boosted_balanced(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def train_boosted_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out probabilities of boosted trees on all rows and columns with balanced classes."""
-    return _train_boosted(spark, data_dir, "balanced", trees)
+    return _train_boosted(spark, data_dir, "balanced")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled claim's probabilities from three base models that never saw its label."""
-    claims = history(spark, data_dir)
-    data = TrainingSet.build(claims, undecided(claims), folds)
-    settings = {name: settings_for(name, {"trees": trees}) for name in PRESETS}
-    return score_out_of_fold(data, fit_boosters(data, settings, data.folds))
+    data = TrainingSet.of_all(history(spark, data_dir), QUICK_FOLDS)
+    return score_out_of_fold(data, fit_boosters(data, data.folds, settings=QUICK_SETTINGS))
 
 
 def fit_meta_learner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,79 +82,79 @@ def fit_meta_learner(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, learner)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the stack, write its report, and return its predictions for the held-out claims."""
-    folders = scratch_path(spark, "models"), scratch_path(spark, "report")
-    return train(spark, table_path(data_dir, "claims"), *folders, {"trees": trees}, folds)
+    model_folder, report_folder = scratch_path(spark, "models"), scratch_path(spark, "report")
+    return train(spark, table_path(data_dir, "claims"), model_folder, report_folder, QUICK_SETTINGS, QUICK_FOLDS)
 
 
-def score_new_claims(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def score_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new batch's predictions and risk bands from a stack that was saved and loaded again."""
-    paths = table_path(data_dir, "new_claims"), scratch_path(spark, "predictions.parquet")
-    return score(spark, *paths, saved_stack(spark, data_dir, trees, folds), history_path=table_path(data_dir, "claims"))
+    return score(
+        spark,
+        input_path=table_path(data_dir, "new_claims"),
+        output_path=scratch_path(spark, "predictions.parquet"),
+        model_folder=saved_stack(spark, data_dir),
+        history_path=table_path(data_dir, "claims"),
+    )
 
 
-def model_save_reload(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's probabilities for the new batch before saving and after loading, preparation included."""
-    claims, batch = history(spark, data_dir), new_batch(spark, data_dir)
-    trained, _ = _stack(claims, trees, folds)
+    trained = _stack(_training_set(spark, data_dir))
 
     def probabilities(models: FraudModels, name: str) -> DataFrame:
-        vectors = models.recipe.apply(batch, claims).select(ID, "vector")
-        return materialize(models.score_all(vectors).withColumnRenamed("score", name), "scores")
+        features = models.recipe.apply(new_batch(spark, data_dir), history(spark, data_dir))
+        return materialize(models.score_all(features.select(ID, "vector")).withColumnRenamed("score", name), "scores")
 
     before, after = concurrently(
         spark,
         [
             lambda: probabilities(trained, "probability_before"),
-            lambda: probabilities(FraudModels.load(spark, _saved(spark, trained)), "probability_after"),
+            lambda: probabilities(FraudModels.load(spark, _save(spark, trained)), "probability_after"),
         ],
     )
     return before.join(after, [ID, "model_name"])
 
 
-def score_explanations(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each new claim, what every feature added to or took from the log-odds of the stack's score."""
-    claims = history(spark, data_dir)
-    models, _ = _stack(claims, trees, folds)
-    return explain(models, models.recipe.apply(new_batch(spark, data_dir), claims))
+    models = _stack(_training_set(spark, data_dir))
+    return explain(models, models.recipe.apply(new_batch(spark, data_dir), history(spark, data_dir)))
 
 
-def feature_importance(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 features that each base model relies on most."""
-    data = experiments.hold_out(history(spark, data_dir))
-    return FraudModels.train(data, settings={"trees": trees}).importances(spark)
+    return FraudModels.train(_training_set(spark, data_dir), settings=QUICK_SETTINGS).importances(spark)
 
 
-def compare_models(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the three base models and their stack on the same held-out claims."""
-    models, data = _stack(history(spark, data_dir), trees, folds)
-    return experiments.model_comparison(models, data.held_out())
+    data = _training_set(spark, data_dir)
+    return experiments.model_comparison(_stack(data), data.held_out())
 
 
-def compare_rebalancing(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether class weights or oversampling help, measured on the latest fifth of the labelled claims."""
     claims = history(spark, data_dir)
-    data = experiments.hold_out(claims, split_temporal(claims))
-    return experiments.rebalancing_comparison(data, settings={"trees": trees})
+    data = TrainingSet.holding_out(claims, split_temporal(claims), QUICK_FOLDS)
+    return experiments.rebalancing_comparison(data, settings=QUICK_SETTINGS)
 
 
-def temporal_backtest(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS) -> DataFrame:
+def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions for the latest fifth of the labelled claims from a stack that knows only the older ones."""
-    scored = experiments.backtest(history(spark, data_dir), {"trees": trees}, folds)
+    scored = experiments.backtest(history(spark, data_dir), QUICK_SETTINGS, QUICK_FOLDS)
     return scored.withColumn("fraud_prediction", is_flagged("score")).withColumnRenamed("score", "fraud_probability")
 
 
-def validation_curve(spark: SparkSession, data_dir: str, trees: int = QUICK_TREES) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out average precision of the ``sampled`` model after each tree, to see where to stop."""
-    data = experiments.hold_out(history(spark, data_dir))
-    models = FraudModels.train(data, ["sampled"], {"trees": trees})
+    data = _training_set(spark, data_dir)
+    models = FraudModels.train(data, ["sampled"], QUICK_SETTINGS)
     return experiments.precision_by_trees(models.boosters["sampled"], data.held_out())
 
 
-def tune_hyperparameters(
-    spark: SparkSession, data_dir: str, trees: int = QUICK_TREES, folds: int = QUICK_FOLDS, trials: int = QUICK_TRIALS
-) -> DataFrame:
-    """The cross-validated average precision of random settings for the ``sampled`` model, with up to ``trees`` trees."""
-    search = Search("sampled", tree_range=(max(1, trees // 2), trees))
-    return tune(spark, table_path(data_dir, "claims"), scratch_path(spark, "search"), search, trials, folds=folds)
+def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated average precision of randomly drawn settings for the ``sampled`` model."""
+    folder = scratch_path(spark, "search")
+    return tune(spark, table_path(data_dir, "claims"), folder, QUICK_SEARCH, QUICK_TRIALS, folds=QUICK_FOLDS)

@@ -93,14 +93,17 @@ def referral_state_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFERRAL_STATE_FEATURES_SQL = """
 SELECT claim_id, net_referral_chain_depth, (referring_provider IS NOT NULL)::INT AS has_referral,
-       net_state_provider_density, net_provider_state_count, IF(net_provider_state_count > 1, 1, 0) AS net_multi_state_flag
+       net_state_provider_density, net_provider_state_count,
+       IF(net_provider_state_count > 1, 1, 0) AS net_multi_state_flag
 FROM claims
 LEFT JOIN (
     SELECT provider_id, count(DISTINCT referring_provider) AS net_referral_chain_depth,
            count(DISTINCT state) AS net_provider_state_count
     FROM claims GROUP BY provider_id
 ) USING (provider_id)
-LEFT JOIN (SELECT state, count(DISTINCT provider_id) AS net_state_provider_density FROM claims GROUP BY state) USING (state)
+LEFT JOIN (
+    SELECT state, count(DISTINCT provider_id) AS net_state_provider_density FROM claims GROUP BY state
+) USING (state)
 """
 
 
@@ -111,7 +114,8 @@ def referral_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFERRAL_CHAIN_DEPTH_SQL = """
 WITH RECURSIVE referrals AS (
-    SELECT DISTINCT referring_provider AS source, provider_id AS target FROM claims WHERE referring_provider != provider_id
+    SELECT DISTINCT referring_provider AS source, provider_id AS target
+    FROM claims WHERE referring_provider != provider_id
 ), providers AS (
     SELECT provider_id, (SELECT count(*) FROM referrals WHERE target = provider_id) AS referrer_count
     FROM (SELECT provider_id FROM claims UNION SELECT referring_provider FROM claims) WHERE provider_id IS NOT NULL

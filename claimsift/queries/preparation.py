@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.plans.prepare import prepare
 from claimsift.preparation import splitting
-from claimsift.preparation.encoding import Encodings, encode_out_of_fold, frequency_column, target_column
+from claimsift.preparation.encoding import Encodings, frequency_column, target_column
 from claimsift.preparation.fitted import Preparation
 from claimsift.preparation.imputation import Fills
+from claimsift.preparation.out_of_fold import encode_out_of_fold
 from claimsift.queries.sampling import SPLIT_TEMPORAL_SQL
 from claimsift.queries.tables import HISTORY, NEW_CLAIMS, each, history, new_batch, table_path
 from claimsift.schema import CATEGORY_COLUMNS, CODE_COLUMNS, ID, LABEL, NUMERIC_INPUTS, PARTY_COLUMNS
@@ -27,8 +28,8 @@ def _impute(spark: SparkSession, data_dir: str, numeric: str, text: str) -> Data
     return fills.apply(claims)
 
 
-def _saved_encodings(claims: DataFrame, **choices) -> Encodings:
-    return Encodings.fit(claims, **choices).save(claims.sparkSession, scratch_path(claims.sparkSession, "encodings"))
+def _saved_encodings(claims: DataFrame) -> Encodings:
+    return Encodings.fit(claims).save(claims.sparkSession, scratch_path(claims.sparkSession, "encodings"))
 
 
 def _filled_sql(rows: str, training: str) -> str:
@@ -100,7 +101,9 @@ def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_encodings(claims).apply(claims).select(ID, *_RATES)
 
 
-TARGET_ENCODE_SQL = f"SELECT claim_id, {each(_rate_sql('claims') + ' AS #_target_enc', PARTY_COLUMNS)} FROM claims claim"
+TARGET_ENCODE_SQL = f"""
+SELECT claim_id, {each(_rate_sql("claims") + " AS #_target_enc", PARTY_COLUMNS)} FROM claims claim
+"""
 
 
 def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,9 @@ def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return _saved_encodings(claims).apply(claims).select(ID, *_FREQUENCIES)
 
 
-FREQUENCY_ENCODE_SQL = f"SELECT claim_id, {each(_frequency_sql('claims') + ' AS #_freq_enc', CODE_COLUMNS)} FROM claims claim"
+FREQUENCY_ENCODE_SQL = f"""
+SELECT claim_id, {each(_frequency_sql("claims") + " AS #_freq_enc", CODE_COLUMNS)} FROM claims claim
+"""
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,11 +130,12 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return encodings.apply(claims).select(ID, *lists)
 
 
-_INDICATOR_LIST = "CASE WHEN len(#_levels) <= 20 THEN [(level IS NOT DISTINCT FROM #)::INT FOR level IN #_levels[2:]] END"
+_LEVELS = "(SELECT list_sort(list_distinct(list(#))) FROM claims) AS #_levels"
+_INDICATORS = "[(level IS NOT DISTINCT FROM #)::INT FOR level IN #_levels[2:]]"
 
 ONE_HOT_ENCODE_SQL = f"""
-SELECT claim_id, {each(_INDICATOR_LIST + " AS #_onehot", _INDICATED_COLUMNS)}
-FROM (SELECT *, {each("(SELECT list_sort(list_distinct(list(#))) FROM claims) AS #_levels", _INDICATED_COLUMNS)} FROM claims)
+SELECT claim_id, {each(f"CASE WHEN len(#_levels) <= 20 THEN {_INDICATORS} END AS #_onehot", _INDICATED_COLUMNS)}
+FROM (SELECT *, {each(_LEVELS, _INDICATED_COLUMNS)} FROM claims)
 """
 
 
@@ -179,4 +185,6 @@ def prepare_train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _SPLIT_CLAIMS = f"(SELECT * FROM {HISTORY} JOIN ({SPLIT_TEMPORAL_SQL}) USING (claim_id, is_fraud))"
 
-PREPARE_TRAIN_TEST_SETS_SQL = _prepared_sql(_SPLIT_CLAIMS, f"{_SPLIT_CLAIMS} WHERE split = 'train'", "claim_id, split, is_fraud")
+PREPARE_TRAIN_TEST_SETS_SQL = _prepared_sql(
+    _SPLIT_CLAIMS, f"{_SPLIT_CLAIMS} WHERE split = 'train'", "claim_id, split, is_fraud"
+)

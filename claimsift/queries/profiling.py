@@ -13,7 +13,8 @@ _NUMERIC_COLUMNS = (*NUMERIC_INPUTS, LABEL)
 
 
 def _stacked_sql(claims: str, columns: tuple[str, ...], name: str = "column_name", value: str = "value") -> str:
-    return f"(SELECT *, unnest({list(columns)}) AS {name}, unnest([{each('#::DOUBLE', columns)}]) AS {value} FROM {claims})"
+    values = each("#::DOUBLE", columns)
+    return f"(SELECT *, unnest({list(columns)}) AS {name}, unnest([{values}]) AS {value} FROM {claims})"
 
 
 def describe_claims(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +24,8 @@ def describe_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DESCRIBE_CLAIMS_SQL = f"""
 SELECT column_name, count(value) AS value_count, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
-       quantile_cont(value, 0.25) AS q25, median(value) AS median, quantile_cont(value, 0.75) AS q75, max(value) AS max_value
+       quantile_cont(value, 0.25) AS q25, median(value) AS median, quantile_cont(value, 0.75) AS q75,
+       max(value) AS max_value
 FROM {_stacked_sql(HISTORY, _NUMERIC_COLUMNS)} GROUP BY column_name
 """
 
@@ -163,7 +165,8 @@ def provider_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROVIDER_RISK_PROFILE_SQL = f"""
 SELECT provider_id, count(claim_amount) AS total_claims, avg(claim_amount) AS mean_amount, avg(is_fraud) AS fraud_rate,
-       count(DISTINCT patient_id) AS unique_patients, coalesce(10 * sum(is_fraud) > count(is_fraud), false) AS is_high_risk
+       count(DISTINCT patient_id) AS unique_patients,
+       coalesce(10 * sum(is_fraud) > count(is_fraud), false) AS is_high_risk
 FROM {HISTORY} WHERE provider_id IS NOT NULL GROUP BY provider_id
 """
 

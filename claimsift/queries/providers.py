@@ -67,7 +67,8 @@ def provider_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def specialty_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's amount against the mean of its specialty."""
     claims = history(spark, data_dir)
-    return provider.specialty_features(claims).apply(claims).select(ID, "specialty_mean_amount", "prov_specialty_deviation")
+    features = provider.specialty_features(claims).apply(claims)
+    return features.select(ID, "specialty_mean_amount", "prov_specialty_deviation")
 
 
 SPECIALTY_DEVIATION_SQL = f"""
@@ -106,7 +107,8 @@ FROM (
     SELECT provider_id, NOT EXISTS (
         FROM network_periods period
         WHERE period.provider_id = claim.provider_id
-          AND (start_date IS NULL OR start_date <= claim_date::DATE) AND (end_date IS NULL OR claim_date::DATE <= end_date)
+          AND (start_date IS NULL OR start_date <= claim_date::DATE)
+          AND (end_date IS NULL OR claim_date::DATE <= end_date)
     ) AS outside
     FROM claims claim WHERE provider_id IS NOT NULL AND claim_date IS NOT NULL
 ) GROUP BY provider_id

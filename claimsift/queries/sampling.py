@@ -20,7 +20,8 @@ def split_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SPLIT_TEMPORAL_SQL = f"""
 SELECT claim_id, is_fraud,
-       IF(row_number() OVER (ORDER BY claim_date NULLS LAST, claim_id) <= 4 * count(*) OVER () // 5, 'train', 'test') AS split
+       IF(row_number() OVER (ORDER BY claim_date NULLS LAST, claim_id) <= 4 * count(*) OVER () // 5,
+          'train', 'test') AS split
 FROM {LABELLED}
 """
 
@@ -44,7 +45,8 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled claim's training weight under both ways of offsetting the rarity of fraud."""
     claims = labelled(history(spark, data_dir))
     sizes = splitting.class_sizes(claims)
-    return claims.select(ID, LABEL, *(class_weight(sizes, way).alias(f"{way}_weight") for way in ("positive", "balanced")))
+    weights = {f"{weighting}_weight": class_weight(sizes, weighting) for weighting in ("positive", "balanced")}
+    return claims.select(ID, LABEL).withColumns(weights)
 
 
 CLASS_WEIGHTS_SQL = f"""

@@ -30,7 +30,8 @@ def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_CLAIM_ALERTS_SQL = f"""
 SELECT message_id, claim_id, provider_id, sent_at,
        IF(claim_amount > (SELECT quantile_cont(claim_amount, 0.95) FROM {HISTORY}), 1, 0) AS claim_is_high_value,
-       IF(num_procedures > (SELECT quantile_cont(num_procedures::DOUBLE, 0.95) FROM claims), 1, 0) AS high_procedure_count,
+       IF(num_procedures > (SELECT quantile_cont(num_procedures::DOUBLE, 0.95) FROM claims), 1, 0)
+           AS high_procedure_count,
        IF(abs(service_days - (SELECT avg(service_days) FROM claims))
           > (SELECT 2 * greatest(stddev_samp(service_days), 1e-6) FROM claims), 1, 0) AS service_duration_anomaly
 FROM {MESSAGES} WHERE claim_is_high_value + high_procedure_count + service_duration_anomaly > 0
@@ -52,7 +53,8 @@ def stream_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PATIENT_FEATURES_SQL = f"""
 WITH current AS (
-    SELECT claim_id, patient_id, claim_date FROM {LATEST_MESSAGES} WHERE patient_id IS NOT NULL AND claim_date IS NOT NULL
+    SELECT claim_id, patient_id, claim_date FROM {LATEST_MESSAGES}
+    WHERE patient_id IS NOT NULL AND claim_date IS NOT NULL
 )
 SELECT * FROM current JOIN ({patient_time_features_sql("current")}) USING (claim_id)
 """

@@ -83,7 +83,7 @@ FROM (SELECT claim_id, {_gap_sql("provider_id")} AS prov_days_since_last_claim F
 def patient_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days since the patient's previous claim, and their claims of the last 7 and 30 days."""
     measured = temporal.with_patient_timeline(history(spark, data_dir))
-    return measured.select(ID, "patient_days_since_last_claim", *(f"patient_claims_{days}d" for days in PATIENT_WINDOWS))
+    return measured.select(ID, "patient_days_since_last_claim", "patient_claims_7d", "patient_claims_30d")
 
 
 def patient_time_features_sql(claims: str) -> str:
@@ -135,5 +135,6 @@ PROVIDER_CLAIM_FREQUENCY_SQL = f"""
 WITH periods AS ({each(_PERIOD_COUNTS, ("day", "week", "month"), " UNION ALL ")})
 SELECT own.* EXCLUDE (previous_start), own.claim_count - coalesce(previous.claim_count, 0) AS acceleration
 FROM periods own LEFT JOIN periods previous
-  ON previous.provider_id = own.provider_id AND previous.grain = own.grain AND previous.period_start = own.previous_start
+  ON previous.provider_id = own.provider_id AND previous.grain = own.grain
+ AND previous.period_start = own.previous_start
 """

@@ -1,5 +1,7 @@
 """Column names and table schemas of the claims data model."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DoubleType,
@@ -57,6 +59,11 @@ def has_columns(rows: DataFrame, *names: str) -> bool:
     return set(names) <= set(rows.columns)
 
 
+def existing(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the named columns that exist. Most jobs skip what they lack the columns for."""
+    return [name for name in names if name in rows.columns]
+
+
 def numeric_features(rows: DataFrame) -> list[str]:
     """The numeric columns that a model may see: all but the id and the label."""
     return _columns_of_type(rows, NumericType)

@@ -28,5 +28,6 @@ def news(messages: DataFrame, table: KeyedTable, version: int) -> DataFrame:
         return materialize(latest.withColumn("previous", F.lit(None).cast(latest.schema)), "news")
     latest = materialize(latest, "latest")
     stored = attach(table.read(before=version), Lookup([ID], latest.select(ID)), how="left_semi")
-    own, replaced = (F.struct(*(f"{side}{name}" for name in VERSION_COLUMNS)) for side in ("", "previous."))
-    return materialize(latest.join(stored.select(ID, F.struct("*").alias("previous")), ID, "left").where(own > replaced), "news")
+    paired = latest.join(stored.select(ID, F.struct("*").alias("previous")), ID, "left")
+    # In a comparison of structs, a null field is smaller than any value.
+    return materialize(paired.where("(sent_at, message_id) > (previous.sent_at, previous.message_id)"), "news")

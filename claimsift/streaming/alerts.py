@@ -28,7 +28,9 @@ class ClaimAlerts(StreamingJob):
     history: DataFrame
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        amounts, services = concurrently(self.spark, [lambda: amount_features(self.history), lambda: service_features(self.history)])
+        amounts, services = concurrently(
+            self.spark, [lambda: amount_features(self.history), lambda: service_features(self.history)]
+        )
         judged = (amounts + services).apply(stream).select(*ALERTS.names)
         alerts = judged.where(f"{' + '.join(ALERT_FLAGS)} > 0").dropDuplicates(["message_id"])
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")

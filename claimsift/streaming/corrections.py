@@ -52,12 +52,8 @@ class PatientFeatures(StreamingJob):
         claims = self.table("claims", ID)
         changes = news(messages, claims, batch)
         claims.upsert(batch, changes.drop("previous"))
-        touched = (
-            changes.selectExpr("stack(2, patient_id, claim_date, previous.patient_id, previous.claim_date) AS (patient_id, date)")
-            .dropna()
-            .groupBy("patient_id")
-            .agg(F.min("date").alias("since"))
-        )
+        versions = changes.selectExpr("stack(2, patient_id, claim_date, previous.patient_id, previous.claim_date)")
+        touched = versions.toDF("patient_id", "date").dropna().groupBy("patient_id").agg(F.min("date").alias("since"))
         dated = claims.read().where("claim_date IS NOT NULL").drop(*VERSION_COLUMNS)
         current = materialize(attach(dated, Lookup(["patient_id"], touched), how="inner"), "claims")
         measures = patient_measures()

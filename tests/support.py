@@ -11,12 +11,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.operators.slices import MIN_ROWS_SETTING
+from claimsift.operators.slices import LARGE_GROUP_SETTING
 
 TABLES = ("claims", "new_claims", "claim_feed", "claim_csv_lines", "model_scores", "network_periods")
 
 # Makes small tables take the routes of huge ones: nothing is broadcast by size, and every big group is cut.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_ROWS_SETTING: "2"}
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", LARGE_GROUP_SETTING: "2"}
 
 
 @contextmanager

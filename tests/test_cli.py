@@ -62,7 +62,7 @@ def test_bad_requests_fail_without_writing(data_dir, trained, tmp_path, command)
 @pytest.mark.parametrize(
     "command, written",
     [
-        ("merge {data}/claim_feed.parquet {out}/table --history {data}/claims.parquet --export {out}/now.csv", "now.csv"),
+        ("merge {data}/claim_feed.parquet {out}/table --history {data}/claims.parquet --export {out}/now", "now"),
         ("evaluate {data}/model_scores.parquet {out} --history {data}/claims.parquet --no-curves", "report.md"),
         ("export {data}/model_scores.parquet {out}/ranked.parquet", "ranked.parquet"),
         ("stream {data}/claim_feed.parquet {out} --job alerts --history {data}/claims.parquet", "alerts"),

@@ -30,7 +30,8 @@ def points(scored):
 
 
 def test_metrics_with_ties_and_absent_classes(points):
-    found = by_id(ranking.metrics(points), F.array("accuracy", "precision", "recall", "auc_roc", "auc_pr"), "model_name")
+    figures = F.array("accuracy", "precision", "recall", "auc_roc", "auc_pr")
+    found = by_id(ranking.metrics(points), figures, "model_name")
     assert found["mixed"] == pytest.approx([0.625, 0.6, 0.75, 0.6875, 0.709524], abs=1e-6)
     assert found["no fraud"] == [1, 0, 0, None, None]
     assert found["only fraud"] == [1, 1, 1, None, 1]
@@ -42,13 +43,15 @@ def test_the_rate_of_an_absent_class_is_null_along_the_whole_curve(points):
 
 
 def test_best_precision_needs_frauds(points):
-    assert sorted(ranking.best_precision(points).collect()) == [("mixed", 0.15, 7, 4 / 7, 1), ("only fraud", 1, 1, 1, 1)]
+    best = sorted(ranking.best_precision(points).collect())
+    assert best == [("mixed", 0.15, 7, 4 / 7, 1), ("only fraud", 1, 1, 1, 1)]
 
 
 def test_scores_are_compared_with_unrounded_thresholds(scored):
     flagged = by_id(decisions.sweep_thresholds(scored.where("model_name = 'mixed'")), "flagged_claims", "threshold")
     assert (len(flagged), flagged[0.1], flagged[0.15], flagged[0.5]) == (19, 7, 6, 5)
-    assert by_id(decisions.sweep_thresholds(scored, [], [0.8, 0.15]), "flagged_claims", "threshold") == {0.15: 9, 0.8: 4}
+    ungrouped = decisions.sweep_thresholds(scored, keys=[], thresholds=[0.8, 0.15])
+    assert by_id(ungrouped, "flagged_claims", "threshold") == {0.15: 9, 0.8: 4}
 
 
 def test_decisions_and_bands_use_the_unrounded_score(spark):
@@ -70,7 +73,8 @@ def test_decisions_and_bands_use_the_unrounded_score(spark):
 def test_estimates_hold_their_tolerance_even_when_all_scores_share_one_bin(spark):
     rows = spark.range(30_000).selectExpr("int(id % 10 = 0) AS is_fraud", "pmod(xxhash64(id), 1000000) / 1e6 AS noise")
     signal = "(0.7 * noise + 0.3 * is_fraud)"
-    scored = rows.selectExpr("is_fraud", f"stack(2, 'spread', {signal}, 'crowded', 0.6 + {signal} / 1e9) AS (model_name, score)")
+    models = f"stack(2, 'spread', {signal}, 'crowded', 0.6 + {signal} / 1e9) AS (model_name, score)"
+    scored = rows.selectExpr("is_fraud", models)
     exact = sorted(ranking.metrics(ranking.operating_points(scored)).collect())
     for estimate, truth in zip(sorted(estimate_areas(scored).collect()), exact, strict=True):
         assert (estimate.total_samples, estimate.total_fraud) == (30_000, 3_000)

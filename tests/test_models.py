@@ -13,8 +13,8 @@ from claimsift.models import experiments, tuning
 from claimsift.models.boosting import BoostingSettings, fit_booster, settings_for
 from claimsift.models.ensemble import FraudModels
 from claimsift.models.explanations import explain, shapley_values
-from claimsift.models.inputs import TrainingSet
 from claimsift.models.stacking import MetaLearner, fit_boosters, score_out_of_fold
+from claimsift.models.training_set import TrainingSet
 from claimsift.preparation.splitting import sides, split_stratified
 from claimsift.queries.models import fit_meta_learner
 from claimsift.queries.tables import labelled_log
@@ -26,7 +26,7 @@ SMALL = {"trees": 3, "max_depth": 3}
 
 @pytest.fixture(scope="module")
 def data(claims):
-    return experiments.hold_out(claims, folds=2)
+    return TrainingSet.holding_out(claims, folds=2)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +77,7 @@ def test_loaded_models_give_raw_claims_the_scores_they_had_in_training(claims, t
 
 
 def test_every_training_claim_gets_one_informative_out_of_fold_score(data):
-    fitted = fit_boosters(data, {"deep": settings_for("deep", SMALL)}, data.folds)
+    fitted = fit_boosters(data, data.folds, ["deep"], SMALL)
     scored = score_out_of_fold(data, fitted).toPandas()
     assert sorted(scored.claim_id) == sorted(by_id(data.training(), "fold"))
     assert 0.7 < roc_area(scored.is_fraud, scored.p_deep) < 0.99
@@ -170,18 +170,24 @@ def test_shapley_values_equal_the_definition():
     points = np.random.default_rng(7).random((30, 5))
 
     def worth(point, known):
+        total = 0
+        for value, conditions in leaves:
+            for feature, (low, high, share) in conditions.items():
+                value *= low < point[feature] <= high if feature in known else share
+            total += value
+        return total
+
+    def by_definition(point, feature):
+        others = set(range(5)) - {feature}
         return sum(
-            value * math.prod(low < point[f] <= high if f in known else share for f, (low, high, share) in asked.items())
-            for value, asked in leaves
+            (worth(point, (*known, feature)) - worth(point, known)) / math.comb(4, size) / 5
+            for size in range(5)
+            for known in combinations(others, size)
         )
 
     expected, found = shapley_values(points, leaves)
     assert expected == pytest.approx(worth(None, ()))
-    for point, contributions in zip(points, found):
-        for feature, contribution in enumerate(contributions):
-            sets = [known for size in range(5) for known in combinations(set(range(5)) - {feature}, size)]
-            gains = ((worth(point, (*known, feature)) - worth(point, known)) / math.comb(4, len(known)) for known in sets)
-            assert contribution == pytest.approx(sum(gains) / 5)
+    np.testing.assert_allclose(found, [[by_definition(point, f) for f in range(5)] for point in points], atol=1e-12)
 
 
 @pytest.mark.parametrize("name", ["deep", "stack"])

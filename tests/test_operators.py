@@ -76,7 +76,8 @@ def test_running_totals_equal_those_of_a_plain_window(rows, as_if_huge, keys):
 def test_rows_at_ranks_finds_first_middle_and_last(rows, records, as_if_huge):
     found = rows_at_ranks(rows, ["key"], ["claim_id"], ["0", "group_size DIV 2", "group_size - 1", "group_size"])
     groups = [sorted(record[0] for record in records if record[1] == key) for key in set(KEYS)]
-    assert by_id(found, "first_rank") == {ids[rank]: rank for ids in groups for rank in (0, len(ids) // 2, len(ids) - 1)}
+    expected = {ids[rank]: rank for ids in groups for rank in (0, len(ids) // 2, len(ids) - 1)}
+    assert by_id(found, "first_rank") == expected
 
 
 def test_exact_quantiles_equal_numpy(rows, records, as_if_huge):
@@ -142,7 +143,8 @@ def test_look_back_shuffles_once_when_no_entity_is_large(rows):
 def test_as_of_join_finds_the_state_at_or_before_each_probe(spark, as_if_huge):
     timeline = small_table(spark, [("a", time, -time) for time in range(10, 200, 10)], "key string, at long, state int")
     probes = [(f"p{time}", "a", time) for time in range(220)] + [("other", "b", 50), ("keyless", None, 50)]
-    joined = as_of_join(small_table(spark, probes, "claim_id string, key string, at long"), timeline, "key", "at", "found")
+    probe_rows = small_table(spark, probes, "claim_id string, key string, at long")
+    joined = as_of_join(probe_rows, timeline, "key", "at", "found")
     expected = {name: -min(190, time // 10 * 10) if key == "a" and time >= 10 else None for name, key, time in probes}
     assert by_id(joined, "found.state") == expected
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from claimsift.plans.prepare import prepare
 from claimsift.preparation import splitting
-from claimsift.preparation.encoding import Encodings, encode_out_of_fold
+from claimsift.preparation.encoding import Encodings
 from claimsift.preparation.fitted import Preparation
 from claimsift.preparation.imputation import Fills
+from claimsift.preparation.out_of_fold import encode_out_of_fold
 from claimsift.schema import labelled, text_features
 from claimsift.session import small_table
 from tests.support import AS_IF_HUGE, assert_same_rows, by_id, configured
@@ -34,7 +35,8 @@ def test_medians_and_modes_with_ties_and_empty_columns(few_claims):
 
 def test_dropping_removes_claims_without_a_category_only(few_claims):
     fills = Fills.fit(few_claims, "zero", "drop")
-    assert by_id(fills.apply(few_claims), "approved_amount") == {"c1": 100, "c2": 0, "c3": 150, "c4": 0, "c6": 10, "c7": 50}
+    approved = by_id(fills.apply(few_claims), "approved_amount")
+    assert approved == {"c1": 100, "c2": 0, "c3": 150, "c4": 0, "c6": 10, "c7": 50}
     assert fills.report(few_claims) == (4, 1)
     with pytest.raises(ValueError):
         Fills.fit(few_claims, "most common")
@@ -46,7 +48,8 @@ def test_rates_frequencies_and_indicators(few_claims):
     rates = [rows[claim].provider_id_target_enc for claim in ("c1", "c5", "c7", "c8")]
     assert rates == pytest.approx([4.5 / 14, 2.5 / 12, 2.5 / 11, 0.25])
     assert [rows[claim].specialty_freq_enc for claim in ("c1", "c8", "c5")] == pytest.approx([3 / 7, 1 / 7, 0])
-    assert [(rows[claim].state_1_ny, rows[claim].state_2_tx) for claim in ("c1", "c7", "c3")] == [(0, 0), (1, 0), (0, 1)]
+    states = [(rows[claim].state_1_ny, rows[claim].state_2_tx) for claim in ("c1", "c7", "c3")]
+    assert states == [(0, 0), (1, 0), (0, 1)]
     assert text_features(encoded) == []
 
 
@@ -61,7 +64,8 @@ def test_similar_values_get_their_own_indicators_up_to_the_limit(spark):
     encodings = Encodings.fit(rows, max_levels=7)
     assert len({each.column.lower() for each in encodings.indicators}) == 6
     lists = by_id(encodings.apply(rows), encodings.indicator_list("odd. name"))
-    assert lists == {index: [int(value == level) for level in sorted(values[1:7])] for index, value in enumerate(values)}
+    levels = sorted(values[1:7])
+    assert lists == {index: [int(value == level) for level in levels] for index, value in enumerate(values)}
     assert Encodings.fit(rows, max_levels=6).apply(rows).columns == ["claim_id", "odd. name_freq_enc"]
 
 
@@ -89,7 +93,7 @@ def test_out_of_fold_rates_come_from_the_other_folds_only(claims, as_if_huge):
 @pytest.mark.parametrize("legitimate, fraud", [(0, 0), (1, 0), (2, 1), (12, 3), (103, 14)])
 def test_splits_and_folds_have_exact_sizes(spark, legitimate, fraud):
     labels = [0] * legitimate + [1] * fraud + [None] * 2
-    rows = small_table(spark, [(f"c{index}", label) for index, label in enumerate(labels)], "claim_id string, is_fraud int")
+    rows = small_table(spark, enumerate(labels), "claim_id long, is_fraud int")
     total, held_out = legitimate + fraud, math.ceil((legitimate + fraud) / 5)
 
     sides = Counter(row.split for row in splitting.split_random(rows).collect())
@@ -132,4 +136,5 @@ def test_prepared_tables_are_numeric_and_complete(spark, data_dir, claims, tmp_p
     assert len(train) == labelled(claims).count() * 4 // 5
     for side in (train, test):
         assert list(side.select_dtypes(exclude="number")) == ["claim_id"] and side.notna().all(axis=None)
-    assert Preparation.load(spark, f"{tmp_path}/preparation").encodings.overall_rate == pytest.approx(train.is_fraud.mean())
+    saved = Preparation.load(spark, f"{tmp_path}/preparation")
+    assert saved.encodings.overall_rate == pytest.approx(train.is_fraud.mean())

@@ -35,7 +35,8 @@ def checked_synthetic_rows(result, known):
     np.testing.assert_allclose(synthetic[COLUMNS], start + synthetic[["step"]].to_numpy() * (end - start))
     assert (synthetic.is_fraud == 1).all() and synthetic.step.between(0, 1, inclusive="left").all()
     assert synthetic.step.mean() == pytest.approx(0.5, abs=0.06)
-    assert all(sorted(numbers) == list(range(1, len(numbers) + 1)) for _, numbers in synthetic.groupby("claim_id").sample_no)
+    for _, numbers in synthetic.groupby("claim_id").sample_no:
+        assert sorted(numbers) == list(range(1, len(numbers) + 1))
 
     around = {claim: distances_from(claim, frauds, known) for claim in frauds.index}
     pairs = zip(synthetic.claim_id, synthetic.neighbor_id)

@@ -61,10 +61,11 @@ def test_corrections_withdraw_a_maximum_a_whole_provider_and_a_patient(spark, tm
     def deliver(*messages):
         columns = "message_id, claim_id, provider_id, patient_id, claim_amount"
         rows = spark.sql(f"SELECT * FROM VALUES {', '.join(messages)} AS feed ({columns})")
-        day = "TIMESTAMP_NTZ '2026-01-01'"
-        rows.selectExpr("*", f"{day} AS sent_at", f"{day} AS claim_date").write.mode("append").parquet(f"{tmp_path}/inbox")
+        rows = rows.selectExpr("*", "TIMESTAMP_NTZ '2026-01-01' AS sent_at", "sent_at AS claim_date")
+        rows.write.mode("append").parquet(f"{tmp_path}/inbox")
         stream = read_stream(spark, f"{tmp_path}/inbox", CLAIM_FEED)
-        return [job(spark, f"{tmp_path}/{job.__name__}").catch_up(stream) for job in (ProviderProfiles, PatientFeatures)]
+        jobs = ProviderProfiles(spark, f"{tmp_path}/providers"), PatientFeatures(spark, f"{tmp_path}/patients")
+        return [job.catch_up(stream) for job in jobs]
 
     deliver("(1L, 'a', 'P', 'u', 1e9)", "(2L, 'b', 'P', 'u', 2D)", "(3L, 'c', 'Q', 'v', 4D)", "(9L, 'd', 'P', 'u', 6D)")
     profiles, patients = deliver("(4L, 'a', NULL, NULL, 1e9)", "(5L, 'c', 'P', 'u', 4D)", "(8L, 'd', 'R', 'w', 7D)")
@@ -74,7 +75,8 @@ def test_corrections_withdraw_a_maximum_a_whole_provider_and_a_patient(spark, tm
 
 def test_predictions_do_not_depend_on_how_the_feed_arrives(spark, data_dir, claims, trained, tmp_path):
     feed = f"{data_dir}/claim_feed.parquet"
-    interrupted, at_once = (ClaimScoring(spark, f"{tmp_path}/{name}", trained.model_folder, claims) for name in ("job", "once"))
+    interrupted = ClaimScoring(spark, f"{tmp_path}/job", trained.model_folder, claims)
+    at_once = ClaimScoring(spark, f"{tmp_path}/once", trained.model_folder, claims)
     result = run_with_interruptions(interrupted, feed, CLAIM_FEED, tmp_path)
     relabelled = read_stream(spark, feed, CLAIM_FEED).fillna(1, "is_fraud")
     assert_same_rows(result, at_once.catch_up(relabelled))
