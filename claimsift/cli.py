@@ -51,7 +51,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("claimsift").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     try:
         options.run(get_session(), options)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         logger.error("%s: %s", type(error).__name__, error, exc_info=options.verbose)
         return 1
     return 0

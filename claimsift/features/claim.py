@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.features.feature_set import FeatureSet
+from claimsift.functions.aggregates import deviation, mean
 from claimsift.functions.arithmetic import flag, number, ratio, zscore
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.quantiles import column_quantiles
@@ -22,10 +23,9 @@ def claim_features(claims: DataFrame) -> FeatureSet:
 
 def amount_scale_features(claims: DataFrame) -> FeatureSet:
     """The amount as a standard score and on a logarithmic scale."""
-    mean, deviation = _moments(claims, "claim_amount")
     return FeatureSet(
         formulas={
-            "claim_amount_zscore": F.expr(zscore("claim_amount", mean, deviation)),
+            "claim_amount_zscore": F.expr(_standard_score(claims, "claim_amount")),
             "claim_amount_log": F.expr("log1p(IF(claim_amount < 0, 0, claim_amount))"),
         }
     )
@@ -57,7 +57,7 @@ def service_features(claims: DataFrame) -> FeatureSet:
     formulas = {}
     has_days = has_columns(claims, "service_days")
     if has_days:
-        duration = zscore("service_days", *_moments(claims, "service_days"))
+        duration = _standard_score(claims, "service_days")
         formulas["service_duration_zscore"] = F.expr(duration)
         formulas["service_duration_anomaly"] = flag(f"abs({duration}) > {ANOMALY_DEVIATIONS}")
     if has_columns(claims, "num_procedures"):
@@ -89,8 +89,8 @@ def code_features(claims: DataFrame) -> FeatureSet:
     )
 
 
-def _moments(claims: DataFrame, column: str) -> tuple[float | None, float | None]:
-    return tuple(claims.agg(F.avg(column), F.stddev_samp(column)).first())
+def _standard_score(claims: DataFrame, column: str) -> str:
+    return zscore(column, *claims.agg(mean(column), deviation(column)).first())
 
 
 def _high_limit(claims: DataFrame, column: str) -> str:

@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from claimsift.operators.lookup import Lookup, attach, stored
+from claimsift.operators.lookup import Lookup, attach
 from claimsift.session import concurrently
 
 
@@ -38,4 +37,4 @@ class FeatureSet:
 
     def stored(self, spark: SparkSession) -> "FeatureSet":
         """The same features with their tables computed once, for applying to many batches."""
-        return FeatureSet(concurrently(spark, [partial(stored, lookup) for lookup in self.lookups]), self.formulas)
+        return FeatureSet(concurrently(spark, [lookup.stored for lookup in self.lookups]), self.formulas)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from claimsift.features.feature_set import FeatureSet
 from claimsift.features.network import visit_counts
-from claimsift.functions.arithmetic import number, ratio
+from claimsift.functions.aggregates import deviation, mean
+from claimsift.functions.arithmetic import flag, number, ratio
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.quantiles import exact_quantiles
 from claimsift.schema import has_columns
@@ -38,35 +39,31 @@ def billing_profile(claims: DataFrame) -> DataFrame:
     (overall_mean,), medians = concurrently(
         claims.sparkSession,
         [
-            claims.agg(F.avg("claim_amount")).first,
+            claims.agg(mean("claim_amount")).first,
             lambda: exact_quantiles(billed, ["provider_id"], "claim_amount", {"prov_median_amount": 0.5}),
         ],
     )
-    aggregates = [
-        "count(claim_amount) AS prov_claim_count",
-        "avg(claim_amount) AS prov_mean_amount",
-        "stddev_samp(claim_amount) AS prov_std_amount",
-        "max(claim_amount) AS prov_max_amount",
-        "min(claim_amount) AS prov_min_amount",
-        "coalesce(sum(claim_amount), 0) AS prov_sum_amount",
-    ]
-    approval = ["prov_approval_rate"] if "approved_amount" in claims.columns else []
-    if approval:
-        aggregates.append("avg(IF(approved_amount > 0, 1, 0)) AS prov_approval_rate")
+    approval = {}
+    if "approved_amount" in claims.columns:
+        approval["prov_approval_rate"] = F.avg(flag("approved_amount > 0"))
+    totals = billed.groupBy("provider_id").agg(
+        F.count("claim_amount").alias("prov_claim_count"),
+        mean("claim_amount").alias("prov_mean_amount"),
+        deviation("claim_amount").alias("prov_std_amount"),
+        F.max("claim_amount").alias("prov_max_amount"),
+        F.min("claim_amount").alias("prov_min_amount"),
+        F.expr("coalesce(sum(claim_amount), 0) AS prov_sum_amount"),
+        *(aggregate.alias(name) for name, aggregate in approval.items()),
+    )
     overall = number(overall_mean)
-    return (
-        billed.groupBy("provider_id")
-        .agg(*map(F.expr, aggregates))
-        .join(medians, "provider_id", "left")
-        .select(
-            "provider_id",
-            "prov_claim_count",
-            *(f"prov_{statistic}_amount" for statistic in ("mean", "std", "median", "max", "min", "sum")),
-            F.expr("prov_max_amount - prov_min_amount AS prov_amount_range"),
-            ratio("prov_std_amount", "prov_mean_amount").alias("prov_cv_amount"),
-            F.expr(f"(prov_mean_amount - {overall}) / greatest({overall}, 1) AS prov_amount_vs_global"),
-            *approval,
-        )
+    return totals.join(medians, "provider_id", "left").select(
+        "provider_id",
+        "prov_claim_count",
+        *(f"prov_{statistic}_amount" for statistic in ("mean", "std", "median", "max", "min", "sum")),
+        F.expr("prov_max_amount - prov_min_amount AS prov_amount_range"),
+        ratio("prov_std_amount", "prov_mean_amount").alias("prov_cv_amount"),
+        F.expr(f"(prov_mean_amount - {overall}) / greatest({overall}, 1) AS prov_amount_vs_global"),
+        *approval,
     )
 
 
@@ -98,8 +95,8 @@ def provider_statistics(claims: DataFrame) -> DataFrame:
         .groupBy("provider_id")
         .agg(
             F.count("claim_amount").alias("total_claims"),
-            F.avg("claim_amount").alias("mean_amount"),
-            F.stddev_samp("claim_amount").alias("std_amount"),
+            mean("claim_amount").alias("mean_amount"),
+            deviation("claim_amount").alias("std_amount"),
             F.max("claim_amount").alias("max_amount"),
             patients.alias("unique_patients"),
         )
@@ -128,8 +125,8 @@ def specialty_features(claims: DataFrame) -> FeatureSet:
     if not has_columns(claims, "specialty"):
         return FeatureSet()
     means = claims.groupBy("specialty").agg(F.avg("claim_amount").alias("specialty_mean_amount"))
-    deviation = ratio("claim_amount - specialty_mean_amount", "specialty_mean_amount")
-    return FeatureSet([Lookup(["specialty"], means)], {"prov_specialty_deviation": deviation})
+    distance = ratio("claim_amount - specialty_mean_amount", "specialty_mean_amount")
+    return FeatureSet([Lookup(["specialty"], means)], {"prov_specialty_deviation": distance})
 
 
 def peer_volume(claims: DataFrame) -> DataFrame:

@@ -36,7 +36,8 @@ def csv_fields(line: Column) -> Column:
     """The fields of one CSV line, still in their quotes; null if the quoting is broken."""
     closed = F.concat(line, F.lit(","))
     well_formed = closed.rlike(rf"\A(?:(?:{_CSV_FIELD}),)++\z")
-    return F.when(well_formed, F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),")))
+    fields = F.regexp_extract_all(closed, F.lit(f"({_CSV_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, fields)
 
 
 def unquote(field: Column) -> Column:

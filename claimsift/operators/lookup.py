@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import quoted
-from claimsift.operators.slices import SLICE, Slices
+from claimsift.operators.sizes import fits_broadcast, is_plain_scan
+from claimsift.operators.slices import SLICE, Salts
 from claimsift.schema import ID
 from claimsift.session import concurrently
 from claimsift.sources.scratch import materialize
 
-_HASH_RANGE = (-(2**63), 2**63 - 1)
-
 
 class Lookup(NamedTuple):
     """A table with at most one row per value of ``keys``. Null is a value only if ``nulls_match``."""
@@ -23,54 +22,39 @@ class Lookup(NamedTuple):
     table: DataFrame
     nulls_match: bool = False
 
+    def stored(self) -> "Lookup":
+        """The lookup as a written table, whose size is known and which is cheap to use again."""
+        return self if is_plain_scan(self.table) else self._replace(table=materialize(self.table, "lookup"))
+
 
 def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "left") -> DataFrame:
     """Add the columns of each lookup to the rows with the same keys.
 
-    A lookup is broadcast only if its size is within ``spark.sql.autoBroadcastJoinThreshold``.
-    Otherwise it is joined by shuffle, with the rows of each hot key salted by the ``spread_by``
-    column and that key's lookup row repeated once per salt.
+    A lookup is broadcast only if it fits the session's limit, by Spark's estimate or else by its size
+    once written. A larger one is joined by shuffle, with the rows of each hot key salted by the
+    ``spread_by`` column and that key's lookup row repeated once per salt.
     """
     sized = concurrently(rows.sparkSession, [partial(_size_up, rows, lookup, spread_by) for lookup in lookups])
     # Shuffles come first, while the rows are still narrow.
-    for (keys, table, nulls_match), slices in sorted(sized, key=lambda entry: entry[1] is None):
-        if slices is None:
-            table = F.broadcast(table)
-        elif slices.any_cut:
-            salts = F.sequence(*(slices.number([F.lit(end)]) for end in _HASH_RANGE))
-            rows, table = rows.withColumn(SLICE, slices.number()), table.withColumn(SLICE, F.explode(salts))
-            keys = [*keys, SLICE]
-        rows = _join(rows, Lookup(keys, table, nulls_match), how).drop(SLICE)
+    for lookup, salts in sized:
+        if salts is not None:
+            rows = _salted_join(rows, lookup, salts, how) if salts.needed else _join(rows, lookup, how)
+    for lookup, salts in sized:
+        if salts is None:
+            rows = _join(rows, lookup._replace(table=F.broadcast(lookup.table)), how)
     return rows
 
 
-def stored(lookup: Lookup) -> Lookup:
-    """The lookup as a written table, for repeated use. One that is a plain scan is not copied."""
-    if _plan(lookup.table).children().isEmpty():
-        return lookup
-    return lookup._replace(table=materialize(lookup.table, "lookup"))
-
-
-def _size_up(rows: DataFrame, lookup: Lookup, spread_by: str) -> tuple[Lookup, Slices | None]:
-    """Return the lookup to join, with the salts of the rows if it is too large to broadcast.
-
-    Spark's estimate for an aggregate is the size of its input. If that is too large, the lookup is
-    written out to learn its real size.
-    """
-    if not _fits_broadcast(lookup.table):
-        lookup = stored(lookup)
-    if _fits_broadcast(lookup.table):
-        return lookup, None
-    return lookup, Slices.find(rows, lookup.keys, [F.xxhash64(spread_by)])
-
-
-def _fits_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(_plan(table).stats().sizeInBytes())) <= limit
+def _size_up(rows: DataFrame, lookup: Lookup, spread_by: str) -> tuple[Lookup, Salts | None]:
+    """The lookup to join, with the salts of the rows if it is too large to broadcast."""
+    if not fits_broadcast(lookup.table):
+        lookup = lookup.stored()
+    return lookup, None if fits_broadcast(lookup.table) else Salts.find(rows, lookup.keys, spread_by)
 
 
-def _plan(table: DataFrame):
-    return table._jdf.queryExecution().optimizedPlan()
+def _salted_join(rows: DataFrame, lookup: Lookup, salts: Salts, how: str) -> DataFrame:
+    salted = lookup._replace(keys=[*lookup.keys, SLICE], table=salts.repeat(lookup.table))
+    return _join(salts.assign(rows), salted, how).drop(SLICE)
 
 
 def _join(rows: DataFrame, lookup: Lookup, how: str) -> DataFrame:

@@ -12,11 +12,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from claimsift.operators.cells import NO_POINT, Cells, search
 from claimsift.operators.lookup import Lookup, attach
+from claimsift.operators.slices import SLICE, Salts
 from claimsift.schema import ID
 from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
@@ -54,18 +55,18 @@ def _nearest(sites: DataFrame, points: DataFrame, cells: Cells, wanted: int, sla
     id_type, point_type = points.schema[ID].dataType.simpleString(), points.schema.simpleString()
     answer_type = f"vector array<double>, found array<struct<distance: double, {ID}: {id_type}, point: {point_type}>>"
 
-    points_by_cell = _by_cell(points.withColumn("_cell", home_cell))
-    at_home = _by_cell(sites.withColumn("_cell", home_cell)).cogroup(points_by_cell)
-    home_answers = materialize(
-        at_home.applyInArrow(
-            lambda own_sites, own_points: _answer_at_home(own_sites, own_points, cells, wanted, slack),
-            f"{answer_type}, radius double, visits array<long>",
-        ),
-        "neighbours",
+    points = points.withColumn("_cell", home_cell)
+    home_answers = _cogroup(sites.withColumn("_cell", home_cell), points, "_cell").applyInArrow(
+        lambda own_sites, own_points: _answer_at_home(own_sites, own_points, cells, wanted, slack),
+        f"{answer_type}, radius double, visits array<long>",
     )
-    visiting = _by_cell(home_answers.selectExpr("vector", "radius", "explode(visits) AS _cell")).cogroup(points_by_cell)
-    other_answers = visiting.applyInArrow(
-        lambda visitors, own_points: _answer_visitors(visitors, own_points, wanted, slack), answer_type
+    home_answers = materialize(home_answers, "neighbours")
+
+    # Cells hold equally many points, but one of them can attract far more visitors than the others.
+    visitors = home_answers.selectExpr("vector", "radius", "explode(visits) AS _cell")
+    salts = Salts.find(visitors, ["_cell"], spread_by="vector")
+    other_answers = _cogroup(salts.assign(visitors), salts.repeat(points), "_cell", SLICE).applyInArrow(
+        lambda own_visitors, own_points: _answer_visitors(own_visitors, own_points, wanted, slack), answer_type
     )
     return (
         home_answers.select("vector", "found")
@@ -75,9 +76,10 @@ def _nearest(sites: DataFrame, points: DataFrame, cells: Cells, wanted: int, sla
     )
 
 
-def _by_cell(rows: DataFrame) -> GroupedData:
+def _cogroup(sites: DataFrame, points: DataFrame, *keys: str) -> PandasCogroupedOps:
     """The search costs far more per byte than adaptive execution assumes, so it must not merge partitions."""
-    return rows.repartition(shuffle_partitions(rows), "_cell").groupBy("_cell")
+    left, right = (side.repartition(shuffle_partitions(side), *keys).groupBy(*keys) for side in (sites, points))
+    return left.cogroup(right)
 
 
 def _sample_cells(points: DataFrame, cell_size: int | None) -> Cells:
@@ -103,7 +105,8 @@ def _answer_at_home(sites: pa.Table, points: pa.Table, cells: Cells, wanted: int
 
 
 def _answer_visitors(sites: pa.Table, points: pa.Table, wanted: int, slack: float) -> pa.Table:
-    found, _ = _search_cell(_matrix(sites["vector"]), points, wanted, sites["radius"].to_numpy(), slack)
+    vectors, radius = _matrix(sites["vector"]), sites["radius"].to_numpy()
+    found, _ = _search_cell(vectors, points.drop_columns(SLICE), wanted, radius, slack)
     return pa.table({"vector": sites["vector"], "found": found})
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import number
+from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.reshape import name_of_column, stack_columns, with_blank_row
 from claimsift.operators.running import rows_at_ranks
 from claimsift.session import shuffle_partitions
@@ -20,18 +21,7 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Ma
     Quantile ``p`` of ``n`` sorted values is interpolated linearly at position ``p * (n - 1)``.
     ``rows`` is scanned once, into counts of its distinct values.
     """
-    values = rows.where(f"{value} IS NOT NULL").selectExpr(*keys, f"double({value}) AS _value")
-    counts = materialize(values.groupBy(*keys, "_value").count(), "value_counts")
-
-    ranks, quantiles = [], []
-    for name, level in levels.items():
-        position = f"{number(level)} * (group_size - 1)"
-        ranks += [f"floor({position})", f"ceil({position})"]
-        below = f"max(IF(first_rank <= floor({position}), _value, NULL))"
-        above = f"max(IF(first_rank <= ceil({position}), _value, NULL))"
-        fraction = f"max({position} - floor({position}))"
-        quantiles.append(F.expr(f"{below} + ({above} - {below}) * {fraction}").alias(name))
-    return rows_at_ranks(counts, keys, ["_value"], ranks, weight="count").groupBy(*keys).agg(*quantiles)
+    return _interpolate(_value_counts(rows, keys, value), keys, levels)
 
 
 def column_quantiles(rows: DataFrame, columns: Sequence[str], level: float) -> dict[str, float | None]:
@@ -44,16 +34,21 @@ def column_quantiles(rows: DataFrame, columns: Sequence[str], level: float) -> d
 
 
 def column_statistics(rows: DataFrame, columns: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """One row per column with its count, mean, sample deviation, extremes and exact quantiles."""
-    values = stack_columns(with_blank_row(rows, columns), columns, "DOUBLE")
-    moments = values.groupBy("column_no").agg(
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+    """One row per column with its count, mean, sample deviation, extremes and exact quantiles, from one scan."""
+    counts = _value_counts(stack_columns(with_blank_row(rows, columns), columns, "DOUBLE"), ["column_no"], "value")
+    centres = counts.groupBy("column_no").agg(
+        F.expr("sum(IF(_value IS NULL, 0, count)) AS value_count"),
+        F.expr("try_divide(sum(_value * count), sum(IF(_value IS NULL, 0, count))) AS mean"),
+        F.min("_value").alias("min_value"),
+        F.max("_value").alias("max_value"),
     )
-    quantiles = exact_quantiles(values, ["column_no"], "value", levels)
+    squares = "sum(IF(min_value = max_value, 0, count * pow(_value - mean, 2)))"
+    moments = (
+        attach(counts, Lookup(["column_no"], centres), spread_by="_value")
+        .groupBy(*centres.columns)
+        .agg(F.expr(f"sqrt(try_divide({squares}, value_count - 1)) AS std"))
+    )
+    quantiles = _interpolate(counts, ["column_no"], levels)
     return moments.join(quantiles, "column_no", "left").select(
         name_of_column(columns).alias("column_name"), "value_count", "mean", "std", "min_value", *levels, "max_value"
     )
@@ -82,3 +77,20 @@ def approximate_percentiles(
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("position", "percentile"))
         .selectExpr("column_name", "percentile", "value_count", "estimates[position] AS estimate")
     )
+
+
+def _value_counts(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return materialize(rows.groupBy(*keys, F.expr(f"double({value}) AS _value")).count(), "value_counts")
+
+
+def _interpolate(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
+    ranks, quantiles = [], []
+    for name, level in levels.items():
+        position = f"{number(level)} * (group_size - 1)"
+        ranks += [f"floor({position})", f"ceil({position})"]
+        below = f"max(IF(first_rank <= floor({position}), _value, NULL))"
+        above = f"max(IF(first_rank <= ceil({position}), _value, NULL))"
+        fraction = f"max({position} - floor({position}))"
+        quantiles.append(F.expr(f"{below} + ({above} - {below}) * {fraction}").alias(name))
+    neighbours = rows_at_ranks(counts.where("_value IS NOT NULL"), keys, ["_value"], ranks, weight="count")
+    return neighbours.groupBy(*keys).agg(*quantiles)

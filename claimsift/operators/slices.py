@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from claimsift.functions.arithmetic import quoted
 from claimsift.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -104,9 +105,32 @@ class Slices:
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
 
+@dataclass(frozen=True)
+class Salts:
+    """Slices along a hash, for joins: one side gets a salt per row, and the other a row per salt."""
+
+    slices: Slices
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "Salts":
+        """``spread_by`` is a column that takes many values within a key."""
+        return cls(Slices.find(rows, keys, [F.xxhash64(spread_by)]))
+
+    @property
+    def needed(self) -> bool:
+        return self.slices.any_cut
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SLICE, self.slices.number())
+
+    def repeat(self, other_side: DataFrame) -> DataFrame:
+        first, last = self.slices.number([F.lit(-(2**63))]), self.slices.number([F.lit(2**63 - 1)])
+        return other_side.withColumn(SLICE, F.explode(F.sequence(first, last)))
+
+
 def _group(keys: Sequence[str]) -> str:
     """Groups are told apart by hash. Two that collide share their cuts, which does no harm."""
-    return f"xxhash64({', '.join(keys) or 0})"
+    return f"xxhash64({', '.join(map(quoted, keys)) or 0})"
 
 
 def _place(keys: Sequence[str], order: Sequence[Column | str]) -> list[Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from claimsift.functions.aggregates import deviation, mean
 from claimsift.functions.arithmetic import number, quoted
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.quantiles import QUARTILES, column_statistics, exact_quantiles
@@ -51,8 +52,8 @@ def class_balance(claims: DataFrame) -> DataFrame:
     classes = rows.groupBy(LABEL).agg(
         F.count("*").alias("claim_count"),
         F.try_divide(F.count("*"), F.lit(rows.count())).alias("class_share"),
-        F.avg("claim_amount").alias("mean_amount"),
-        F.stddev_samp("claim_amount").alias("std_amount"),
+        mean("claim_amount").alias("mean_amount"),
+        deviation("claim_amount").alias("std_amount"),
         F.min("claim_amount").alias("min_amount"),
         F.max("claim_amount").alias("max_amount"),
     )
@@ -68,7 +69,7 @@ def amount_histograms(claims: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFram
     A bin holds its lower edge, and the last bin both. A class with a single value spans one unit around it.
     """
     keys, last = [LABEL, "measure"], bins - 1
-    measures = "stack(2, 'amount', double(claim_amount), 'log_amount', log1p(claim_amount)) AS (measure, value)"
+    measures = "stack(2, 'amount', double(claim_amount), 'log_amount', ln(1 + claim_amount)) AS (measure, value)"
     values = labelled(claims).selectExpr(ID, LABEL, measures).where("value IS NOT NULL")
     ranges = (
         values.groupBy(*keys)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from claimsift.functions.parsing import csv_fields, parse_value, unquote
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.running import with_row_number
+from claimsift.operators.sizes import on_all_cores
 from claimsift.schema import CLAIMS
 from claimsift.sources import files
 from claimsift.sources.scratch import materialize
@@ -38,9 +39,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     The status is ``ok``, ``unsupported_file`` or ``malformed``, and only ``ok`` lines have claim
     values. Columns are matched by name: unknown ones are ignored and absent ones are null.
     """
-    records = attach(lines.where("line_no > 1 AND line_text != ''"), _headers(lines), spread_by="line_no")
+    records = on_all_cores(lines.where("line_no > 1 AND line_text != ''"))
     judged = (
-        records.withColumn("fields", csv_fields(F.col("line_text")))
+        attach(records, _headers(lines), spread_by="line_no")
+        .withColumn("fields", csv_fields(F.col("line_text")))
         .withColumn(
             "reason",
             F.expr(

@@ -17,6 +17,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def names_at(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder, the name of a file, or nothing if the path does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [found.getPath().getName() for found in file_system.listStatus(location)]
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

@@ -1,6 +1,8 @@
 """Writing result tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from claimsift.sources import files
 
 # RFC 4180 quoting, untrimmed text, and timestamps in the form that the readers accept.
 CSV_OPTIONS = {
@@ -11,13 +13,18 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# What Spark leaves in the folder of a table, also when it is stopped.
+_TABLE_FILES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary")
+
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet for a ``.parquet`` path and CSV with a header for any other.
 
     The path becomes a folder of part files whose names follow the order of the rows. Missing parent
-    folders are created and an earlier result is replaced. Returns a scan of what was written.
+    folders are created. An earlier table is replaced, but anything else at the path is an error.
+    Returns a scan of what was written.
     """
+    _refuse_foreign_content(rows.sparkSession, path)
     writer = rows.write.mode("overwrite")
     reader = rows.sparkSession.read.schema(rows.schema)
     if path.rstrip("/").endswith(".parquet"):
@@ -26,3 +33,10 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     writer.options(**CSV_OPTIONS).csv(path)
     # With a null marker that never occurs, a quoted empty string is told apart from an empty field.
     return reader.options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
+
+
+def _refuse_foreign_content(spark: SparkSession, path: str) -> None:
+    """Overwriting would take everything at the path with it, so a mistyped path must not get that far."""
+    foreign = [name for name in files.names_at(spark, path) if not name.startswith(_TABLE_FILES)]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not part of an earlier table")

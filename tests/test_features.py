@@ -78,6 +78,12 @@ def test_a_narrow_feature_reads_only_its_columns(spark, data_dir):
     assert "provider_id" not in plan and "IsNotNull(specialty)" in plan
 
 
+def test_a_provider_with_one_list_price_has_no_spread_however_its_claims_are_divided(spark):
+    claims = spark.range(0, 4900, 1, 5).selectExpr("id % 20 AS provider_id", "provider_id * 1.01D AS claim_amount")
+    for row in provider.billing_profile(claims).collect():
+        assert (row.prov_std_amount, row.prov_mean_amount) == (0, row.prov_median_amount)
+
+
 def test_network_periods_may_overlap_be_open_or_run_backwards(spark, few_claims):
     periods = spark.sql(
         """SELECT provider_id, date(first) AS start_date, date(last) AS end_date FROM VALUES

@@ -61,6 +61,14 @@ def test_claims_come_back_as_written_and_a_rerun_replaces_them(spark, claims, tm
     assert_same_rows(read_claims(spark, path), claims.replace("", None) if suffix == "csv" else claims)
 
 
+def test_a_path_that_holds_something_else_is_never_overwritten(few_claims, tmp_path):
+    (tmp_path / "notes.csv").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.csv"):
+        with pytest.raises(FileExistsError, match="notes.csv"):
+            write_table(few_claims, str(path))
+    assert (tmp_path / "notes.csv").read_text() == "keep"
+
+
 def test_extra_csv_columns_get_the_narrowest_type_that_fits(spark, tmp_path):
     (tmp_path / "claims.csv").write_text("claim_id,visits,weight,note\n007,3,1.5,1\n008,NA,2,two\n")
     loaded = read_claims(spark, f"{tmp_path}/claims.csv")
