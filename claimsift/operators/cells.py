@@ -31,10 +31,11 @@ class Cells(NamedTuple):
         while len(nodes) < len(parts):
             members, parts[len(nodes)] = parts[len(nodes)], None
             inside = points[members]
-            if len(members) <= cell_size or (inside == inside[0]).all():
+            varies = (inside != inside[:1]).any(axis=0)
+            if len(members) <= cell_size or not varies.any():
                 nodes.append((0, 0.0, 0))
                 continue
-            axis = int((inside - inside[0]).var(axis=0).argmax())
+            axis = int(np.where(varies, inside.var(axis=0), -1).argmax())
             values = inside[:, axis]
             threshold = min(np.median(values), np.nextafter(values.max(), -np.inf))
             nodes.append((axis, threshold, len(parts)))

@@ -31,7 +31,8 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "l
     """Add the columns of each lookup to the rows with the same keys.
 
     A lookup is broadcast only if it fits the session's limit, by Spark's estimate or else by its size
-    once written. A larger one is joined by shuffle, with the rows of each hot key salted by the
+    once written. For a small batch of rows, a large lookup is first narrowed down to the batch's keys.
+    One that stays too large is joined by shuffle, with the rows of each hot key salted by the
     ``spread_by`` column and that key's lookup row repeated once per salt.
     """
     sized = concurrently(rows.sparkSession, [partial(_size_up, rows, lookup, spread_by) for lookup in lookups])
@@ -48,10 +49,15 @@ def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "l
 def _size_up(rows: DataFrame, lookup: Lookup, spread_by: str) -> tuple[Lookup, Salts | None]:
     """The lookup to join, with the salts of the rows if it is too large to broadcast."""
     if not fits_broadcast(lookup.table):
-        lookup = lookup.stored()
+        lookup = (_narrowed(lookup, rows) if fits_broadcast(rows) else lookup).stored()
     return lookup, None if fits_broadcast(lookup.table) else Salts.find(rows, lookup.keys, spread_by)
 
 
+def _narrowed(lookup: Lookup, few_rows: DataFrame) -> Lookup:
+    wanted = lookup._replace(table=F.broadcast(few_rows.select(*map(quoted, lookup.keys)).distinct()))
+    return lookup._replace(table=_join(lookup.table, wanted, "left_semi"))
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, salts: Salts, how: str) -> DataFrame:
     salted = lookup._replace(keys=[*lookup.keys, SLICE], table=salts.repeat(lookup.table))
     return _join(salts.assign(rows), salted, how).drop(SLICE)

@@ -27,6 +27,7 @@ MAX_CELL_SIZE = 100_000
 SAMPLES_PER_CELL = 16
 MAX_SAMPLE_VALUES = 32_000_000
 
+# Tasks carry these functions with them, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -47,9 +47,7 @@ def running(
     ).drop(SLICE, "_carry")
 
 
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each group from 1. ``rows`` is read several times, so it should be cheap."""
     return running(rows, Slices.find(rows, keys, order), sums={name: F.lit(1)})
 
@@ -107,7 +105,8 @@ def _carry(
             *(F.max(value).alias(name) for name, value in maxima.items()),
         )
     )
-    in_order = Window.partitionBy(*slices.keys).orderBy(SLICE)
+    # Without keys these few rows form one partition. Naming it spares the log Spark's warning about that.
+    in_order = Window.partitionBy(*(slices.keys or [F.col(SLICE) >= 0])).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     carry = F.struct(

@@ -26,26 +26,36 @@ FOLDS = 5
 
 
 def split_temporal(claims: DataFrame, test_share: float = TEST_SHARE, date: str = "claim_date") -> DataFrame:
-    """The labelled claims with a ``split`` that holds out the latest ones. Undated claims are last."""
-    require_columns(claims, date)
-    return _split_in_order(labelled(claims), moment(date), test_share)
+    """The labelled claims with a ``split`` that holds out the latest ones."""
+    return _with_split(claims, latest_claims(claims, test_share, date))
 
 
 def split_random(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled claims with a random ``split`` that ignores their class."""
-    return _split_in_order(labelled(claims), random_key(seed, "split", ID), test_share)
+    return _with_split(claims, _last_in_order(labelled(claims), random_key(seed, "split", ID), test_share))
 
 
 def split_stratified(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled claims with a random ``split`` that keeps the fraud rate on both sides."""
+    return _with_split(claims, stratified_draw(claims, test_share, seed))
+
+
+def latest_claims(claims: DataFrame, share: float = TEST_SHARE, date: str = "claim_date") -> Column:
+    """The condition that the latest ``share`` of the labelled claims meet. Undated claims count as latest."""
+    require_columns(claims, date)
+    return _last_in_order(labelled(claims), moment(date), share)
+
+
+def stratified_draw(claims: DataFrame, share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
+    """The condition that a random ``share`` of each class of the labelled claims meet."""
     rows = labelled(claims)
     legitimate, frauds = class_sizes(rows).values()
     total = legitimate + frauds
-    held_out = _test_size(total, test_share)
+    drawn = _test_size(total, share)
     # Rounding one class to the nearest claim gives the spare place to the larger remainder.
-    test_frauds = (2 * frauds * held_out + total) // max(1, 2 * total)
-    first_test_rank = _by_class(legitimate - (held_out - test_frauds), frauds - test_frauds)
-    return _with_split(rows, _borders_passed(rows, [LABEL], random_key(seed, "split", ID), [first_test_rank]))
+    drawn_frauds = (2 * frauds * drawn + total) // max(1, 2 * total)
+    first_drawn_rank = _by_class(legitimate - (drawn - drawn_frauds), frauds - drawn_frauds)
+    return _borders_passed(rows, [LABEL], random_key(seed, "split", ID), [first_drawn_rank]) > 0
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,14 +104,14 @@ def _test_size(total: int, test_share: float) -> int:
     return math.ceil(total * as_written(test_share))
 
 
-def _split_in_order(rows: DataFrame, key: Column, test_share: float) -> DataFrame:
+def _last_in_order(rows: DataFrame, key: Column, share: float) -> Column:
     total = rows.count()
-    first_test_rank = str(total - _test_size(total, test_share))
-    return _with_split(rows, _borders_passed(rows, [], key, [first_test_rank]))
+    first_rank = total - _test_size(total, share)
+    return _borders_passed(rows, [], key, [str(first_rank)]) > 0
 
 
-def _with_split(rows: DataFrame, borders_passed: Column) -> DataFrame:
-    return rows.withColumn("split", F.when(borders_passed == 0, TRAIN).otherwise(TEST))
+def _with_split(claims: DataFrame, held_out: Column) -> DataFrame:
+    return labelled(claims).withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
 
 
 def _by_class(legitimate: int, fraud: int) -> str:

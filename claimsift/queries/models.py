@@ -15,7 +15,7 @@ from claimsift.models.training_set import TrainingSet
 from claimsift.models.tuning import Search
 from claimsift.plans.score import score
 from claimsift.plans.train import train, tune
-from claimsift.preparation.splitting import split_temporal
+from claimsift.preparation.splitting import latest_claims
 from claimsift.queries.tables import history, labelled_log, new_batch, table_path
 from claimsift.schema import ID
 from claimsift.session import concurrently
@@ -70,7 +70,7 @@ def train_boosted_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled claim's probabilities from three base models that never saw its label."""
-    data = TrainingSet.of_all(history(spark, data_dir), QUICK_FOLDS)
+    data = TrainingSet.build(history(spark, data_dir), folds=QUICK_FOLDS)
     return score_out_of_fold(data, fit_boosters(data, data.folds, settings=QUICK_SETTINGS))
 
 
@@ -137,7 +137,7 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether class weights or oversampling help, measured on the latest fifth of the labelled claims."""
     claims = history(spark, data_dir)
-    data = TrainingSet.holding_out(claims, split_temporal(claims), QUICK_FOLDS)
+    data = TrainingSet.build(claims, held_out=latest_claims(claims), folds=QUICK_FOLDS)
     return experiments.rebalancing_comparison(data, settings=QUICK_SETTINGS)
 
 

@@ -80,10 +80,6 @@ def labelled(claims: DataFrame) -> DataFrame:
     return claims.where(f"{LABEL} IN (0, 1)")
 
 
-def undecided(claims: DataFrame) -> DataFrame:
-    return claims.where(f"{LABEL} IS NULL")
-
-
 def _columns_of_type(rows: DataFrame, kind: type) -> list[str]:
     return [
         field.name

@@ -5,20 +5,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, NumericType, StringType, TimestampNTZType
 
 from claimsift.functions.arithmetic import quoted
-from claimsift.functions.parsing import parse_timestamp, parse_value
-from claimsift.schema import CLAIMS, DATE_COLUMNS
+from claimsift.functions.parsing import parse_value
+from claimsift.schema import CLAIMS, COUNT_COLUMNS, DATE_COLUMNS, ID
 from claimsift.sources import files
 
 logger = logging.getLogger(__name__)
 
+_FLOATS = (DoubleType, FloatType)
 
-def read_claims(
-    spark: SparkSession, path: str, date_columns: Sequence[str] = DATE_COLUMNS
-) -> DataFrame:
-    """Open a ``.parquet`` or ``.csv`` file, or a folder named like one, as :func:`normalise` claims."""
+
+def read_claims(spark: SparkSession, path: str, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
+    """Open a ``.parquet`` or ``.csv`` file, or a folder named like one, and :func:`normalise` it."""
     path = path.rstrip("/")
     if not path.endswith((".parquet", ".csv")):
         raise ValueError(f"Claims must be in a .parquet or .csv path, not {path}")
@@ -29,9 +29,7 @@ def read_claims(
     return normalise(spark.read.parquet(path), date_columns)
 
 
-def load_claims(
-    spark: SparkSession, path: str, date_columns: Sequence[str] = DATE_COLUMNS
-) -> DataFrame:
+def load_claims(spark: SparkSession, path: str, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """:func:`read_claims`, with a log line that says how much was found."""
     claims = read_claims(spark, path, date_columns)
     logger.info("%s holds %d claims in %d columns", path, claims.count(), len(claims.columns))
@@ -41,25 +39,38 @@ def load_claims(
 def normalise(claims: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Give claims the form that the rest of the library expects; also works on a stream.
 
-    NaN becomes null, and those of the date columns that exist become zone-less timestamps.
+    NaN becomes null, and the known columns that exist get their declared types: dates become zone-less
+    timestamps, and a provider number becomes text. What cannot be converted becomes null.
     """
+    declared = _declared_types(date_columns)
     repairs = {}
     for field in claims.schema:
-        name = quoted(field.name)
-        if field.name in date_columns and isinstance(field.dataType, StringType):
-            repairs[field.name] = parse_timestamp(F.col(name))
-        elif field.name in date_columns and not isinstance(field.dataType, TimestampNTZType):
-            repairs[field.name] = F.expr(f"try_cast(CAST({name} AS STRING) AS TIMESTAMP_NTZ)")
-        elif isinstance(field.dataType, (DoubleType, FloatType)):
-            repairs[field.name] = F.expr(f"nanvl(CAST({name} AS DOUBLE), NULL)")
+        stored = field.dataType
+        # A count may well be fractional once its gaps have been filled.
+        keeps_type = field.name == ID or (field.name in COUNT_COLUMNS and isinstance(stored, NumericType))
+        wanted = stored if keeps_type else declared.get(field.name, stored)
+        if wanted != stored or isinstance(stored, _FLOATS):
+            repairs[field.name] = _converted(field.name, stored, wanted)
     return claims.withColumns(repairs)
 
 
+def _declared_types(date_columns: Sequence[str]) -> dict[str, DataType]:
+    return {field.name: field.dataType for field in CLAIMS} | dict.fromkeys(date_columns, TimestampNTZType())
+
+
+def _converted(name: str, stored: DataType, wanted: DataType) -> Column:
+    if isinstance(stored, StringType):
+        return _parsed(name, wanted)
+    value = f"nanvl({quoted(name)}, NULL)" if isinstance(stored, _FLOATS) else quoted(name)
+    if isinstance(wanted, TimestampNTZType):
+        value = f"string({value})"
+    return F.expr(f"try_cast({value} AS {wanted.simpleString()})")
+
+
 def _read_csv(spark: SparkSession, path: str, date_columns: Sequence[str]) -> DataFrame:
     """Read files that share one header. Differing headers are the job of ``csv_deliveries``."""
     text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    types = {field.name: field.dataType for field in CLAIMS}
-    types |= dict.fromkeys(date_columns, TimestampNTZType())
+    types = _declared_types(date_columns)
     types |= _infer_types(text, [name for name in text.columns if name not in types])
     return text.select(*(_parsed(name, types[name]).alias(name) for name in text.columns))
 

@@ -15,10 +15,8 @@ from claimsift.models.ensemble import FraudModels
 from claimsift.models.explanations import explain, shapley_values
 from claimsift.models.stacking import MetaLearner, fit_boosters, score_out_of_fold
 from claimsift.models.training_set import TrainingSet
-from claimsift.preparation.splitting import sides, split_stratified
 from claimsift.queries.models import fit_meta_learner
 from claimsift.queries.tables import labelled_log
-from claimsift.schema import undecided
 from tests.support import assert_same_rows, average_precision, by_id, roc_area
 
 SMALL = {"trees": 3, "max_depth": 3}
@@ -48,9 +46,9 @@ def test_settings_of_a_model_beat_general_ones_which_beat_the_preset():
 
 
 def test_test_labels_change_no_vector(claims, data):
-    training, test = sides(split_stratified(claims))
-    flipped = test.withColumn("is_fraud", F.expr("1 - is_fraud")).union(undecided(claims))
-    other = TrainingSet.build(training, flipped, folds=2)
+    held_out = F.col("claim_id").isin(list(by_id(data.held_out(), "is_fraud")))
+    flipped = claims.withColumn("is_fraud", F.when(held_out, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
+    other = TrainingSet.build(flipped, held_out, folds=2)
     assert other.recipe.columns == data.recipe.columns and not {"claim_id", "is_fraud"} & set(data.recipe.columns)
     np.testing.assert_allclose(vectors(other.training()), vectors(data.training()), atol=1e-9)
     np.testing.assert_allclose(vectors(other.held_out()), vectors(data.held_out()), atol=1e-9)

@@ -20,7 +20,8 @@ from claimsift.operators.quantiles import approximate_percentiles, column_statis
 from claimsift.operators.running import rows_at_ranks, running
 from claimsift.operators.slices import Slices
 from claimsift.session import small_table
-from tests.support import assert_same_rows, by_id, physical_plan
+from claimsift.sources.scratch import materialize
+from tests.support import assert_same_rows, by_id, configured, physical_plan
 
 KEYS = ["hot"] * 12 + [None] * 5 + [""] * 2 + [f"k{index}" for index in range(11)]
 
@@ -117,6 +118,15 @@ def test_a_small_lookup_is_broadcast(rows):
     assert "BroadcastHashJoin" in physical_plan(attach(rows, Lookup(["key"], rows.groupBy("key").count())))
 
 
+def test_a_large_lookup_is_not_shuffled_for_a_small_batch(spark):
+    large = materialize(spark.range(100_000).selectExpr("string(id) AS key", "-id AS value"))
+    batch = small_table(spark, [("a", "7"), ("b", "7"), ("c", None), ("d", "x")], "claim_id string, key string")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        joined = attach(batch, Lookup(["key"], large))
+        assert "hashpartitioning" not in physical_plan(joined)
+    assert by_id(joined, "value") == {"a": -7, "b": -7, "c": None, "d": None}
+
+
 def test_look_back_across_slices_equals_brute_force(rows, records, as_if_huge):
     measures = {"gap": "gap", "counts": {"day": 1, "weeks": 21}, "means": {"few": 3, "many": 150}}
     found = look_back(rows, "key", "claim_date", **measures).collect()

@@ -8,7 +8,7 @@ from claimsift.plans.ingest import ingest_deliveries, merge_feed
 from claimsift.queries.loading import MERGE_CLAIM_FEED_SQL
 from claimsift.session import concurrently, small_table
 from claimsift.sources import files
-from claimsift.sources.claims import read_claims
+from claimsift.sources.claims import normalise, read_claims
 from claimsift.sources.csv_deliveries import read_lines
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
@@ -44,6 +44,15 @@ def test_only_real_dates_in_the_agreed_form_are_read(spark, tmp_path):
     assert by_id(read_claims(spark, f"{tmp_path}/batch.parquet"), "claim_date") == readable | dict.fromkeys(unreadable)
 
 
+def test_known_columns_get_their_declared_types(spark):
+    stored = spark.sql(
+        """SELECT 7 AS claim_id, 42 AS provider_id, DATE '2024-01-02' AS claim_date, int(NULL) AS service_date,
+                  19.99 AS claim_amount, '2.5' AS copay, 2.5D AS service_days, double('NaN') AS is_fraud"""
+    )
+    assert normalise(stored).collect() == [(7, "42", datetime(2024, 1, 2), None, 19.99, 2.5, 2.5, None)]
+    assert dict(normalise(stored).dtypes)["is_fraud"] == "int"
+
+
 def test_missing_paths_and_other_formats_are_refused(spark, tmp_path):
     (tmp_path / "claims.json").write_text("{}")
     with pytest.raises(ValueError, match="parquet or .csv"):
