@@ -22,6 +22,7 @@ from claimsift.schema import ID
 from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
 
+CELLS_PER_SHUFFLE_PARTITION = 8
 MIN_CELL_SIZE = 500
 MAX_CELL_SIZE = 100_000
 SAMPLES_PER_CELL = 16
@@ -85,7 +86,8 @@ def _cogroup(sites: DataFrame, points: DataFrame, *keys: str) -> PandasCogrouped
 
 def _sample_cells(points: DataFrame, cell_size: int | None) -> Cells:
     total, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cell_size = cell_size or min(MAX_CELL_SIZE, max(MIN_CELL_SIZE, total // (2 * shuffle_partitions(points))))
+    even_share = total // (CELLS_PER_SHUFFLE_PARTITION * shuffle_partitions(points))
+    cell_size = cell_size or min(MAX_CELL_SIZE, max(MIN_CELL_SIZE, even_share))
     share = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLE_VALUES / max(1, total * (dimensions or 0)))
     sample = points.select("vector").sample(share, seed=0).toArrow()
     return Cells.fit(_matrix(sample["vector"]), SAMPLES_PER_CELL)

@@ -26,7 +26,8 @@ SLICE = "_slice"
 
 LARGE_GROUP_SETTING = "spark.claimsift.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 30_000
-SLICES_PER_SHUFFLE_PARTITION = 4
+# Slices are hashed to partitions, which evens out only if each partition gets a good many.
+SLICES_PER_SHUFFLE_PARTITION = 16
 # Together these bound the sample to about a million rows, whatever the size of the table.
 MAX_SLICES = 25_000
 SAMPLES_PER_SLICE = 40

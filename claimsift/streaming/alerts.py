@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from claimsift.features.claim import amount_features, service_features
 from claimsift.schema import CLAIM_FEED, ID
 from claimsift.session import concurrently
-from claimsift.streaming.job import StreamingJob
+from claimsift.streaming.job import StreamingJob, without_repeats
 
 ALERT_FLAGS = ("claim_is_high_value", "high_procedure_count", "service_duration_anomaly")
 ALERTS = StructType(
@@ -32,7 +32,7 @@ class ClaimAlerts(StreamingJob):
             self.spark, [lambda: amount_features(self.history), lambda: service_features(self.history)]
         )
         judged = (amounts + services).apply(stream).select(*ALERTS.names)
-        alerts = judged.where(f"{' + '.join(ALERT_FLAGS)} > 0").dropDuplicates(["message_id"])
+        alerts = without_repeats(judged.where(f"{' + '.join(ALERT_FLAGS)} > 0"), ["message_id"])
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 
     def result(self) -> DataFrame:

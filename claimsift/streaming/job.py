@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,6 +34,20 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, files_per_ba
     return normalise(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
+def without_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row once, where rows with equal ``keys`` are copies.
+
+    On a stream, ``dropDuplicates`` sends every copy to one task. Each task therefore first drops the
+    copies within its own Arrow batches, so that a storm of retries is not shuffled.
+    """
+
+    def distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_batch, stream.schema).dropDuplicates(keys)
+
+
 def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``handle``, and free its intermediate tables afterwards.
 

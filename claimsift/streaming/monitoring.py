@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimsift.functions.risk import band_counts, is_flagged, is_probability, risk_category
 from claimsift.schema import ID
 from claimsift.sources.keyed_table import KeyedTable
-from claimsift.streaming.job import StreamingJob, for_each_batch
+from claimsift.streaming.job import StreamingJob, for_each_batch, without_repeats
 
 
 class DailyScoreSummary(StreamingJob):
@@ -16,7 +16,7 @@ class DailyScoreSummary(StreamingJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         flagged = F.sum(is_flagged("score"))
         days = (
-            stream.dropDuplicates([ID, "model_name"])
+            without_repeats(stream, [ID, "model_name"])
             .withColumn("score", F.when(is_probability("score"), F.col("score")))
             .withColumn("risk_category", risk_category("score"))
             .groupBy("model_name", F.to_date("scored_at").alias("score_day"))
