@@ -50,6 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimsift").setLevel(logging.DEBUG if options.verbose else logging.INFO)
     try:
+        if options.input.rstrip("/") == options.output.rstrip("/"):
+            raise ValueError("The output would replace the input")
         options.run(get_session(), options)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
         logger.error("%s: %s", type(error).__name__, error, exc_info=options.verbose)

@@ -14,10 +14,12 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CONCURRENT_JOBS_SETTING = "spark.claimsift.concurrentJobs"
-DEFAULT_CONCURRENT_JOBS = 8
+# Enough for three folds of three models.
+DEFAULT_CONCURRENT_JOBS = 9
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -47,6 +47,18 @@ def materialize(rows: DataFrame, name: str = "table") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, keeping their partitions and order. For rows that are always read whole."""
+    enable_checkpoints(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Give Spark a checkpoint folder, unless it got one from the setting when it started."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_application_folder(spark).path)
+
+
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
     root = _shared_root(spark)
     owner = (spark.conf.get("spark.app.id"), root)

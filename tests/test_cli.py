@@ -52,6 +52,7 @@ def test_scoring_a_sparse_csv_batch_writes_the_top_and_summarises_all(spark, dat
         "score {data}/new_claims.parquet {out} --model-folder {models} --model-name forest",
         "train {data}/new_claims.parquet {out} --report {out}",
         "stream {data}/claim_feed.parquet {out} --job alerts",
+        "export {out} {out}/",
     ],
 )
 def test_bad_requests_fail_without_writing(data_dir, trained, tmp_path, command):

@@ -33,7 +33,7 @@ def models(spark, trained):
 
 
 def vectors(rows):
-    return np.stack(rows.toPandas().sort_values("claim_id").vector)
+    return np.stack(rows.toPandas().vector)
 
 
 def test_settings_of_a_model_beat_general_ones_which_beat_the_preset():
@@ -45,10 +45,10 @@ def test_settings_of_a_model_beat_general_ones_which_beat_the_preset():
             settings_for(name, wrong)
 
 
-def test_test_labels_change_no_vector(claims, data):
+def test_neither_test_labels_nor_the_layout_change_the_vectors_or_their_order(claims, data):
     held_out = F.col("claim_id").isin(list(by_id(data.held_out(), "is_fraud")))
     flipped = claims.withColumn("is_fraud", F.when(held_out, 1 - F.col("is_fraud")).otherwise(F.col("is_fraud")))
-    other = TrainingSet.build(flipped, held_out, folds=2)
+    other = TrainingSet.build(flipped.repartition(5), held_out, folds=2)
     assert other.recipe.columns == data.recipe.columns and not {"claim_id", "is_fraud"} & set(data.recipe.columns)
     np.testing.assert_allclose(vectors(other.training()), vectors(data.training()), atol=1e-9)
     np.testing.assert_allclose(vectors(other.held_out()), vectors(data.held_out()), atol=1e-9)
