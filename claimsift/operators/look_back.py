@@ -41,8 +41,8 @@ def look_back(
     means = means or {}
     timed = claims.withColumn("_time", moment(date))
     slices = _cut_timelines(timed, entity, list(spans.values()))
-    rows = timed.withColumns(
-        {SLICE: slices.number(), "_role": F.lit(_CLAIM), "_span": F.expr("bigint(NULL)"), "_weight": F.expr("1L")}
+    rows = slices.assign(timed).withColumns(
+        {"_role": F.lit(_CLAIM), "_span": F.expr("bigint(NULL)"), "_weight": F.expr("1L")}
     )
     if slices.any_cut:
         in_cut_groups = rows.where(slices.is_cut())
@@ -81,7 +81,7 @@ def _cut_timelines(timed: DataFrame, entity: str, spans: Sequence[int]) -> Slice
     """Balance slices over claims and their expiries, as a burst of claims also expires at once."""
     times = ", ".join(f"_time + {span}" for span in [0, *spans])
     events = timed.selectExpr(entity, ID, f"explode(array({times})) AS _time") if spans else timed
-    return Slices.find(events, [entity], ["_time", ID], fan_out=1 + len(spans))
+    return Slices.find(events, [entity], ["_time", ID], rows_per_claim=1 + len(spans))
 
 
 def _tails(rows: DataFrame, entity: str, reach: int, values: Sequence[str]) -> DataFrame:
@@ -110,8 +110,8 @@ def _expiries(rows: DataFrame, entity: str, slices: Slices, spans: Sequence[int]
         rows.groupBy(entity, SLICE, "_time")
         .agg(F.count("*").alias("_weight"))
         .withColumn("_span", F.explode(F.lit(list(spans))))
-        .withColumn("_expires_in", slices.number([F.expr("_time + _span"), before_any_id]))
     )
+    instants = slices.assign(instants, "_expires_in", order=[F.expr("_time + _span"), before_any_id])
     leaving = instants.where(f"_expires_in > {SLICE}").selectExpr(
         entity, f"_expires_in AS {SLICE}", "_span", "_time", "_weight"
     )

@@ -9,11 +9,15 @@ from claimsift.functions.arithmetic import number
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.reshape import name_of_column, stack_columns, with_blank_row
 from claimsift.operators.running import rows_at_ranks
+from claimsift.operators.slices import Slices
 from claimsift.session import shuffle_partitions
 from claimsift.sources.scratch import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 
+# A value and its count take a small part of the space of a claim, so more of them fit one task.
+_VALUE_COUNTS_PER_CLAIM = 8
+
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """One row per group that has values, with a column for each named level.
@@ -92,5 +96,6 @@ def _interpolate(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, fl
         above = f"max(IF(first_rank <= ceil({position}), _value, NULL))"
         fraction = f"max({position} - floor({position}))"
         quantiles.append(F.expr(f"{below} + ({above} - {below}) * {fraction}").alias(name))
-    neighbours = rows_at_ranks(counts.where("_value IS NOT NULL"), keys, ["_value"], ranks, weight="count")
-    return neighbours.groupBy(*keys).agg(*quantiles)
+    counts = counts.where("_value IS NOT NULL")
+    slices = Slices.find(counts, keys, ["_value"], rows_per_claim=_VALUE_COUNTS_PER_CLAIM)
+    return rows_at_ranks(counts, slices, ranks, weight="count").groupBy(*keys).agg(*quantiles)

@@ -28,7 +28,7 @@ def running(
     Nulls are skipped, and a sum of nothing is 0. If a group was cut, ``rows`` is evaluated twice.
     """
     sums, maxima, totals = sums or {}, maxima or {}, totals or {}
-    sliced = rows.withColumn(SLICE, slices.number())
+    sliced = slices.assign(rows)
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slices.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     within_slices = sliced.withColumns(
@@ -52,13 +52,7 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return running(rows, Slices.find(rows, keys, order), sums={name: F.lit(1)})
 
 
-def rows_at_ranks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    ranks: Sequence[str],
-    weight: str = "1",
-) -> DataFrame:
+def rows_at_ranks(rows: DataFrame, slices: Slices, ranks: Sequence[str], weight: str = "1") -> DataFrame:
     """The rows that stand at the given 0-based ranks of their group, without sorting the rest.
 
     ``ranks`` are SQL expressions over the keys and ``group_size``. A row takes up ``weight`` ranks,
@@ -68,8 +62,7 @@ def rows_at_ranks(
     def holds_a_rank(start: str, length: str) -> str:
         return " OR ".join(f"({rank}) - ({start}) BETWEEN 0 AND {length} - 1" for rank in ranks)
 
-    slices = Slices.find(rows, keys, order)
-    sliced = rows.withColumns({SLICE: slices.number(), "_weight": F.expr(weight)})
+    sliced = slices.assign(rows).withColumn("_weight", F.expr(weight))
     so_far = slices.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = slices.window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_rank = F.sum("_weight").over(so_far) - F.col("_weight")

@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from claimsift.functions.arithmetic import quoted
 from claimsift.session import shuffle_partitions
@@ -39,70 +38,65 @@ class Slices:
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    cuts: Column | None = None
-    cut_count: int = 0
-    cut_groups: Sequence[int] = ()
+    cuts: Sequence[dict] = ()
+    cut_type: str = ""
 
     @classmethod
     def find(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[Column | str],
-        fan_out: int = 1,
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], rows_per_claim: int = 1
     ) -> "Slices":
         """Cut the large groups into slices of a fraction of a shuffle partition's fair share.
 
         ``order`` holds numbers or text. Rows that tie in it stay together, so it should end in an id
-        unless the rows are distinct in it. Without keys, the table is one group and is always cut.
-        ``fan_out`` says how many of ``rows`` stand for one input row when a group's size is judged.
+        unless the rows are distinct in it. Without keys, the table is one group and counts as large.
+        ``rows_per_claim`` says how many of the rows weigh as much as one claim when a group is judged.
         """
-        setting = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-        large = fan_out * setting if keys else 1
         total = rows.count()
+        large = rows_per_claim * int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+        if not keys:
+            large = min(large, total // 2)
         if total <= large:
             return cls(keys, order)
 
-        slice_rows = math.ceil(total / min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows)))
+        wanted = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows))
+        slice_rows = max(math.ceil(total / wanted), large // 4)
         stride = min(slice_rows, SAMPLES_PER_SLICE)
         share = stride / slice_rows
         sample = rows.select(*_place(keys, order)).sample(share, seed=0)
         cuts = _choose_cuts(sample.toArrow(), stride, smallest_group=large * share)
-        # JSON turns any number of cuts into a single literal.
-        literal = F.from_json(F.lit(json.dumps(cuts)), ArrayType(sample.schema))
-        return cls(keys, order, literal, len(cuts), sorted({cut["group"] for cut in cuts}))
+        return cls(keys, order, cuts, sample.schema.simpleString())
 
     @property
     def any_cut(self) -> bool:
-        return self.cut_count > 0
+        return bool(self.cuts)
 
     def is_cut(self) -> Column:
         """Whether the row's group has cuts."""
         if not self.any_cut:
             return F.lit(False)
-        return F.expr(f"{_group(self.keys)} IN ({', '.join(f'{group}L' for group in self.cut_groups)})")
+        groups = sorted({f"{cut['group']}L" for cut in self.cuts})
+        return F.expr(f"{_group(self.keys)} IN ({', '.join(groups)})")
 
-    def number(self, order: Sequence[Column | str] | None = None) -> Column:
-        """The row's slice, or the slice of its group in which the given order values would fall.
+    def assign(self, rows: DataFrame, name: str = SLICE, order: Sequence[Column | str] | None = None) -> DataFrame:
+        """Add each row's slice, or the slice of its group in which the given order values would fall.
 
-        Numbers rise along the order but need not start at 0. They come from a binary search.
+        Numbers rise along the order but need not start at 0. They count the cuts at or before the row,
+        by a binary search with one projection per step, which stays inside Spark's generated code.
         """
+        rows = rows.withColumn(name, F.lit(0))
         if not self.any_cut:
-            return F.lit(0)
-        strides = F.lit([2**power for power in reversed(range(self.cut_count.bit_length()))])
-
-        def cuts_up_to(place: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                return F.when(F.get(self.cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-            return F.aggregate(strides, F.lit(0), advance)
-
-        # Going through an array of one computes the row's place once, and not at every stride.
-        found = F.transform(F.array(F.struct(*_place(self.keys, order or self.order))), cuts_up_to)[0]
-        return F.when(self.is_cut(), found).otherwise(0)
+            return rows
+        rows = rows.withColumn("_place", F.when(self.is_cut(), F.struct(*_place(self.keys, order or self.order))))
+        for power in reversed(range(len(self.cuts).bit_length())):
+            # The cuts in the middle of each range that is still possible; JSON makes them a single literal.
+            middles = json.dumps(self.cuts[2**power - 1 :: 2 ** (power + 1)])
+            middle = F.get(F.from_json(F.lit(middles), f"array<{self.cut_type}>"), name)
+            rows = rows.withColumn(name, 2 * F.col(name) + F.when(middle <= F.col("_place"), 1).otherwise(0))
+        # A filter cannot pass an explode. Otherwise one on the slice would inline all steps into each other.
+        return rows.drop("_place").withColumn(name, F.explode(F.array(name)))
 
     def window(self) -> WindowSpec:
-        """The ordered rows of one slice, once :meth:`number` is stored in :data:`SLICE`."""
+        """The ordered rows of one slice, after :meth:`assign`."""
         return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
 
 
@@ -122,11 +116,12 @@ class Salts:
         return self.slices.any_cut
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(SLICE, self.slices.number())
+        return self.slices.assign(rows)
 
     def repeat(self, other_side: DataFrame) -> DataFrame:
-        first, last = self.slices.number([F.lit(-(2**63))]), self.slices.number([F.lit(2**63 - 1)])
-        return other_side.withColumn(SLICE, F.explode(F.sequence(first, last)))
+        rows = self.slices.assign(other_side, "_first", order=[F.lit(-(2**63))])
+        rows = self.slices.assign(rows, "_last", order=[F.lit(2**63 - 1)])
+        return rows.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
 
 
 def _group(keys: Sequence[str]) -> str:

@@ -48,7 +48,7 @@ def rows(spark, records):
 
 def test_large_groups_are_cut_into_even_slices_that_follow_the_order(rows, as_if_huge):
     slices = Slices.find(rows, ["key"], ["claim_id"])
-    numbered = sorted(rows.select("claim_id", "key", slices.number().alias("slice")).collect())
+    numbered = sorted(slices.assign(rows, "slice").select("claim_id", "key", "slice").collect())
     hot = [row.slice for row in numbered if row.key == "hot"]
     assert hot == sorted(hot)
     assert max(Counter((row.key, row.slice) for row in numbered).values()) < len(numbered) / 10
@@ -75,7 +75,8 @@ def test_running_totals_equal_those_of_a_plain_window(rows, as_if_huge, keys):
 
 
 def test_rows_at_ranks_finds_first_middle_and_last(rows, records, as_if_huge):
-    found = rows_at_ranks(rows, ["key"], ["claim_id"], ["0", "group_size DIV 2", "group_size - 1", "group_size"])
+    slices = Slices.find(rows, ["key"], ["claim_id"])
+    found = rows_at_ranks(rows, slices, ["0", "group_size DIV 2", "group_size - 1", "group_size"])
     groups = [sorted(record[0] for record in records if record[1] == key) for key in set(KEYS)]
     expected = {ids[rank]: rank for ids in groups for rank in (0, len(ids) // 2, len(ids) - 1)}
     assert by_id(found, "first_rank") == expected
