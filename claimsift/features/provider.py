@@ -25,7 +25,7 @@ MEDIAN_ACCURACY = 1_000
 def provider_features(claims: DataFrame, visits: DataFrame | None = None) -> FeatureSet:
     """The profile of each claim's provider, and the claim's deviation from its specialty.
 
-    These span all the given claims, later ones included. ``temporal.with_prior_profile`` does not.
+    These span all the given claims, later ones included. ``activity.with_prior_profile`` does not.
     """
     if "provider_id" not in claims.columns:
         return FeatureSet()

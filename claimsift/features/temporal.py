@@ -2,22 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.features.feature_set import FeatureSet
 from claimsift.functions.arithmetic import flag, ratio
-from claimsift.functions.dates import moment
-from claimsift.operators.as_of import as_of_join
-from claimsift.operators.look_back import look_back
-from claimsift.operators.running import running
-from claimsift.operators.slices import Slices
+from claimsift.operators.look_back import Trailing, look_back
 from claimsift.schema import DATE_COLUMNS
-from claimsift.sources.scratch import materialize
 
 PROVIDER_WINDOWS = (7, 14, 30, 60, 90)
 PATIENT_WINDOWS = (7, 30)
 
+PATIENT_MEASURES = Trailing(
+    "patient_id",
+    gap="patient_days_since_last_claim",
+    counts={f"patient_claims_{days}d": days for days in PATIENT_WINDOWS},
+)
+
 # Month and day of the US public holidays, with the floating ones fixed to a typical date.
 HOLIDAYS = ((1, 1), (1, 20), (2, 17), (5, 27), (7, 4), (9, 1), (10, 14), (11, 11), (11, 28), (12, 25))
 HOLIDAY_REACH_DAYS = 2
@@ -25,8 +26,6 @@ HOLIDAY_REACH_DAYS = 2
 # Stands in for a gap of zero days when billing speed is computed.
 NO_GAP_DAYS = 999
 
-_HAS_PROVIDER_AND_DATE = "provider_id IS NOT NULL AND claim_date IS NOT NULL"
-
 
 def leading_date(claims: DataFrame) -> str | None:
     """The column that dates the claims: the first of the known date columns that exists."""
@@ -66,21 +65,14 @@ def calendar_features(claims: DataFrame) -> FeatureSet:
 
 def provider_measures(
     count_days: Sequence[int] = PROVIDER_WINDOWS, mean_claims: Sequence[int] = PROVIDER_WINDOWS
-) -> dict:
+) -> Trailing:
     """What is measured along a provider's claims. The ``prov_amount_`` means span claims, not days."""
-    return {
-        "gap": "prov_days_since_last_claim",
-        "counts": {f"prov_claims_{days}d": days for days in count_days},
-        "means": {f"prov_amount_{size}d": size for size in mean_claims},
-    }
-
-
-def patient_measures() -> dict:
-    """What is measured along a patient's claims."""
-    return {
-        "gap": "patient_days_since_last_claim",
-        "counts": {f"patient_claims_{days}d": days for days in PATIENT_WINDOWS},
-    }
+    return Trailing(
+        "provider_id",
+        gap="prov_days_since_last_claim",
+        counts={f"prov_claims_{days}d": days for days in count_days},
+        means={f"prov_amount_{size}d": size for size in mean_claims},
+    )
 
 
 def velocity_formulas(count_days: Sequence[int] = PROVIDER_WINDOWS) -> dict[str, Column]:
@@ -99,93 +91,10 @@ def with_provider_timeline(
     mean_claims: Sequence[int] = PROVIDER_WINDOWS,
 ) -> DataFrame:
     """Add the provider's recent claim counts, recent mean amounts, gap and billing speed."""
-    measured = look_back(claims, "provider_id", date, **provider_measures(count_days, mean_claims))
+    measured = look_back(claims, provider_measures(count_days, mean_claims), date)
     return measured.withColumns(velocity_formulas(count_days))
 
 
 def with_patient_timeline(claims: DataFrame, date: str = "claim_date") -> DataFrame:
     """Add the patient's recent claim counts and the gap since their previous claim."""
-    return look_back(claims, "patient_id", date, **patient_measures())
-
-
-def with_prior_profile(claims: DataFrame) -> DataFrame:
-    """Add the provider's profile over strictly earlier claims, for backtests that must not see the future.
-
-    A patient counts at their first claim with the provider, which makes distinct patients a running sum.
-    """
-    dated = claims.where(_HAS_PROVIDER_AND_DATE).withColumn("_time", moment("claim_date"))
-    first_visits = dated.groupBy("provider_id", "patient_id").agg(F.min("_time").alias("_time"))
-    instants = materialize(
-        dated.select("provider_id", "_time", "claim_amount", flag("approved_amount > 0").alias("approved"))
-        .unionByName(first_visits, allowMissingColumns=True)
-        .groupBy("provider_id", "_time")
-        .agg(
-            F.count("approved").alias("claims"),
-            F.sum("approved").alias("approved"),
-            F.count("claim_amount").alias("amounts"),
-            F.sum("claim_amount").alias("billed"),
-            F.max("claim_amount").alias("largest"),
-            F.count("patient_id").alias("patients"),
-        ),
-        "instants",
-    )
-    timeline = running(
-        instants,
-        Slices.find(instants, ["provider_id"], ["_time"]),
-        sums={name: name for name in ("claims", "approved", "amounts", "billed", "patients")},
-        maxima={"largest": "largest"},
-    )
-    just_before = claims.withColumn("_time", moment("claim_date") - 1)
-    profile = {
-        "prior_claim_count": "coalesce(_prior.amounts, 0)",
-        "prior_mean_amount": "try_divide(_prior.billed, _prior.amounts)",
-        "prior_max_amount": "_prior.largest",
-        "prior_unique_patients": "coalesce(_prior.patients, 0)",
-        "prior_approval_rate": "_prior.approved / _prior.claims",
-    }
-    return (
-        as_of_join(just_before, timeline, "provider_id", "_time", "_prior")
-        .withColumns({name: F.expr(f"IF({_HAS_PROVIDER_AND_DATE}, {value}, NULL)") for name, value in profile.items()})
-        .drop("_time", "_prior")
-    )
-
-
-def daily_counts(claims: DataFrame) -> DataFrame:
-    """``(provider_id, claim_day, claims_1d)``; also works on a stream.
-
-    However large a provider is, it has at most one row per calendar day, so windows over these are safe.
-    """
-    return (
-        claims.where(_HAS_PROVIDER_AND_DATE)
-        .groupBy("provider_id", F.to_date("claim_date").alias("claim_day"))
-        .agg(F.count("*").alias("claims_1d"))
-    )
-
-
-def with_sliding_counts(days: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """Add to :func:`daily_counts` the claims of the calendar days ending with each day, and their ratio."""
-    by_day = Window.partitionBy("provider_id").orderBy(F.unix_date("claim_day"))
-    counts = {f"claims_{size}d": F.sum("claims_1d").over(by_day.rangeBetween(1 - size, 0)) for size in windows}
-    shortest, *_, longest = counts
-    return days.withColumns(counts).withColumn("velocity_ratio", ratio(shortest, longest))
-
-
-def period_counts(claims: DataFrame) -> DataFrame:
-    """Each provider's claims per day, week and month, and the change from the period directly before."""
-    periods = """stack(3,
-        'day', claim_day, date_sub(claim_day, 1),
-        'week', trunc(claim_day, 'week'), date_sub(trunc(claim_day, 'week'), 7),
-        'month', trunc(claim_day, 'month'), add_months(trunc(claim_day, 'month'), -1)
-    ) AS (grain, period_start, previous_start)"""
-    in_order = Window.partitionBy("provider_id", "grain").orderBy("period_start")
-    adjoining = F.lag("period_start").over(in_order) == F.col("previous_start")
-    previous_count = F.when(adjoining, F.lag("claim_count").over(in_order)).otherwise(0)
-    return (
-        daily_counts(claims)
-        .repartition("provider_id")
-        .selectExpr("provider_id", periods, "claims_1d")
-        .groupBy("provider_id", "grain", "period_start", "previous_start")
-        .agg(F.sum("claims_1d").alias("claim_count"))
-        .withColumn("acceleration", F.col("claim_count") - previous_count)
-        .drop("previous_start")
-    )
+    return look_back(claims, PATIENT_MEASURES, date)

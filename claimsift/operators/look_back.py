@@ -9,6 +9,7 @@ receives two kinds of narrow helper rows from the slices before it:
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,25 +21,36 @@ from claimsift.schema import ID
 _CLAIM, _TAIL, _EXPIRY = range(3)
 
 
-def look_back(
-    claims: DataFrame,
-    entity: str,
-    date: str,
-    *,
-    gap: str | None = None,
-    counts: Mapping[str, int] | None = None,
-    means: Mapping[str, int] | None = None,
-    value: str = "claim_amount",
-) -> DataFrame:
-    """Add measures over the entity's claims up to each claim, ordered by ``date`` and then id.
+@dataclass(frozen=True)
+class Trailing:
+    """What to measure along the claims of each ``entity``, and what to call the results.
 
     ``gap`` names a column for the days since the previous claim, 0 if there is none. ``counts`` maps
     names to days: the claims so far that are less than that many days older. ``means`` maps names to
-    numbers of claims over which ``value`` is averaged. Undated claims come last and have no counts,
-    and claims without the entity have neither counts nor means.
+    the number of latest claims whose amounts are averaged.
     """
-    spans = {name: days * MICROS_PER_DAY for name, days in (counts or {}).items()}
-    means = means or {}
+
+    entity: str
+    gap: str
+    counts: Mapping[str, int] = field(default_factory=dict)
+    means: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def spans(self) -> dict[str, int]:
+        """The length of each count's window in microseconds."""
+        return {name: days * MICROS_PER_DAY for name, days in self.counts.items()}
+
+    @property
+    def columns(self) -> list[str]:
+        return [self.gap, *self.counts, *self.means]
+
+
+def look_back(claims: DataFrame, trailing: Trailing, date: str = "claim_date") -> DataFrame:
+    """Add the measures over the entity's claims up to each claim, ordered by ``date`` and then id.
+
+    Undated claims come last and have no counts. Claims without the entity have neither counts nor means.
+    """
+    entity, spans = trailing.entity, trailing.spans
     timed = claims.withColumn("_time", moment(date))
     slices = _cut_timelines(timed, entity, list(spans.values()))
     rows = slices.assign(timed).withColumns(
@@ -46,14 +58,12 @@ def look_back(
     )
     if slices.any_cut:
         in_cut_groups = rows.where(slices.is_cut())
-        reach = max([1 if gap else 0, *(size - 1 for size in means.values())])
-        if reach:
-            tails = _tails(in_cut_groups, entity, reach, [value] if means else [])
-            rows = rows.unionByName(tails, allowMissingColumns=True)
+        rows = rows.unionByName(_tails(in_cut_groups, trailing), allowMissingColumns=True)
         if spans:
             expiries = _expiries(in_cut_groups, entity, slices, sorted(set(spans.values())))
             rows = rows.unionByName(expiries, allowMissingColumns=True)
 
+    # A count is the claim's position minus the claims that have expired.
     # A growing frame costs one update per row, where a sliding frame would recount the whole window.
     by_time = Window.partitionBy(entity, SLICE).orderBy("_time")
     expired = {
@@ -68,12 +78,12 @@ def look_back(
     known = F.col(entity).isNotNull()
     dated = known & (F.col("_time") < UNDATED)
     position = F.expr(f"count_if(_role = {_CLAIM})").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    measures = {name: F.when(dated, position - F.expr(f"coalesce({name}, 0)")) for name in spans}
-    for name, size in means.items():
-        measures[name] = F.when(known, F.avg(value).over(in_order.rowsBetween(1 - size, 0)))
-    if gap:
-        elapsed = F.when(dated, F.col("_time") - F.lag("_time").over(in_order))
-        measures[gap] = F.coalesce(elapsed / MICROS_PER_DAY, F.lit(0.0))
+    elapsed = F.when(dated, F.col("_time") - F.lag("_time").over(in_order))
+    measures = {trailing.gap: F.coalesce(elapsed / MICROS_PER_DAY, F.lit(0.0))}
+    for name in spans:
+        measures[name] = F.when(dated, position - F.expr(f"coalesce({name}, 0)"))
+    for name, size in trailing.means.items():
+        measures[name] = F.when(known, F.avg("claim_amount").over(in_order.rowsBetween(1 - size, 0)))
     return rows.withColumns(measures).where(f"_role = {_CLAIM}").drop(SLICE, "_time", "_role", "_span", "_weight")
 
 
@@ -84,8 +94,10 @@ def _cut_timelines(timed: DataFrame, entity: str, spans: Sequence[int]) -> Slice
     return Slices.find(events, [entity], ["_time", ID], rows_per_claim=1 + len(spans))
 
 
-def _tails(rows: DataFrame, entity: str, reach: int, values: Sequence[str]) -> DataFrame:
-    """Copy the last ``reach`` claims of each slice to the later slices that start within reach."""
+def _tails(rows: DataFrame, trailing: Trailing) -> DataFrame:
+    """Copy the last claims of each slice to the later slices whose first claims reach back to them."""
+    entity, values = trailing.entity, ["claim_amount"] if trailing.means else []
+    reach = max([1, *(size - 1 for size in trailing.means.values())])
     latest_first = Window.partitionBy(entity, SLICE).orderBy(F.desc("_time"), F.desc(ID))
     tails = rows.select(entity, SLICE, "_time", ID, *values, F.row_number().over(latest_first).alias("_from_end"))
     ahead = Window.partitionBy(entity).orderBy("_time", ID).rowsBetween(0, reach)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.features import temporal
+from claimsift.features import activity, temporal
 from claimsift.features.temporal import HOLIDAYS, PATIENT_WINDOWS, PROVIDER_WINDOWS
 from claimsift.queries.tables import HISTORY, each, history
 from claimsift.schema import ID
@@ -83,7 +83,7 @@ FROM (SELECT claim_id, {_gap_sql("provider_id")} AS prov_days_since_last_claim F
 def patient_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days since the patient's previous claim, and their claims of the last 7 and 30 days."""
     measured = temporal.with_patient_timeline(history(spark, data_dir))
-    return measured.select(ID, "patient_days_since_last_claim", "patient_claims_7d", "patient_claims_30d")
+    return measured.select(ID, *temporal.PATIENT_MEASURES.columns)
 
 
 def patient_time_features_sql(claims: str) -> str:
@@ -98,7 +98,7 @@ PATIENT_TIME_FEATURES_SQL = patient_time_features_sql("claims")
 
 def provider_features_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each claim's provider profile from strictly earlier claims only."""
-    profiled = temporal.with_prior_profile(history(spark, data_dir))
+    profiled = activity.with_prior_profile(history(spark, data_dir))
     return profiled.select(ID, profiled.colRegex("`prior_.*`"))
 
 
@@ -122,7 +122,7 @@ SELECT * FROM (SELECT claim_id FROM claims) LEFT JOIN (
 
 def provider_claim_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's claims per day, week and month, and the change from the period before."""
-    return temporal.period_counts(history(spark, data_dir))
+    return activity.period_counts(history(spark, data_dir))
 
 
 _PERIOD_COUNTS = """

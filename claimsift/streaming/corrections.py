@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimsift.features.provider import provider_statistics
-from claimsift.features.temporal import patient_measures, with_patient_timeline
+from claimsift.features.temporal import PATIENT_MEASURES, with_patient_timeline
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.schema import ID
 from claimsift.sources.feed import VERSION_COLUMNS, news
@@ -56,11 +56,10 @@ class PatientFeatures(StreamingJob):
         touched = versions.toDF("patient_id", "date").dropna().groupBy("patient_id").agg(F.min("date").alias("since"))
         dated = claims.read().where("claim_date IS NOT NULL").drop(*VERSION_COLUMNS)
         current = materialize(attach(dated, Lookup(["patient_id"], touched), how="inner"), "claims")
-        measures = patient_measures()
         revised = (
             with_patient_timeline(current)
             .where("claim_date >= since")
-            .select(ID, "patient_id", "claim_date", measures["gap"], *measures["counts"])
+            .select(ID, "patient_id", "claim_date", *PATIENT_MEASURES.columns)
         )
         blanked = changes.where("patient_id IS NULL OR claim_date IS NULL")
         self.table("features", ID).upsert(batch, revised, deleted_keys=blanked)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from claimsift.features.temporal import daily_counts, with_sliding_counts
+from claimsift.features.activity import daily_counts, with_sliding_counts
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.streaming.job import StreamingJob, for_each_batch

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from claimsift.operators import co_occurrence
 from claimsift.operators.as_of import as_of_join
 from claimsift.operators.graph import connected_components, nearest_origins
-from claimsift.operators.look_back import look_back
+from claimsift.operators.look_back import Trailing, look_back
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.quantiles import approximate_percentiles, column_statistics, exact_quantiles
 from claimsift.operators.running import rows_at_ranks, running
@@ -129,8 +129,8 @@ def test_a_large_lookup_is_not_shuffled_for_a_small_batch(spark):
 
 
 def test_look_back_across_slices_equals_brute_force(rows, records, as_if_huge):
-    measures = {"gap": "gap", "counts": {"day": 1, "weeks": 21}, "means": {"few": 3, "many": 150}}
-    found = look_back(rows, "key", "claim_date", **measures).collect()
+    measures = Trailing("key", gap="gap", counts={"day": 1, "weeks": 21}, means={"few": 3, "many": 150})
+    found = look_back(rows, measures).collect()
     assert len(found) == len(records)
     in_order = sorted(records, key=lambda record: (record[2] or datetime.max, record[0]))
     for row in found:
@@ -139,15 +139,15 @@ def test_look_back_across_slices_equals_brute_force(rows, records, as_if_huge):
         dated = row.key is not None and row.claim_date is not None
         gap = (row.claim_date - so_far[-2][2]) / timedelta(days=1) if dated and len(so_far) > 1 else 0
         assert row.gap == pytest.approx(gap)
-        for name, days in measures["counts"].items():
+        for name, days in measures.counts.items():
             assert row[name] == (sum(row.claim_date - r[2] < timedelta(days) for r in so_far) if dated else None)
-        for name, size in measures["means"].items():
+        for name, size in measures.means.items():
             amounts = [record[3] for record in so_far[-size:] if record[3] is not None]
             assert row[name] == (pytest.approx(fmean(amounts)) if amounts and row.key is not None else None)
 
 
 def test_look_back_shuffles_once_when_no_entity_is_large(rows):
-    measured = look_back(rows, "key", "claim_date", gap="gap", counts={"week": 7}, means={"few": 3})
+    measured = look_back(rows, Trailing("key", gap="gap", counts={"week": 7}, means={"few": 3}))
     assert physical_plan(measured).count("Exchange") == 1
 
 
