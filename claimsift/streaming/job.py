@@ -64,6 +64,8 @@ def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None])
 
 @dataclass
 class StreamingJob(ABC):
+    """A query that keeps a table in ``folder`` current."""
+
     spark: SparkSession
     folder: str
 

@@ -70,6 +70,14 @@ def test_decisions_and_bands_use_the_unrounded_score(spark):
     assert sorted((float(row.claim_id), row[2:]) for row in found) == list(expected.items())
 
 
+@pytest.mark.parametrize("longest_short_list", ["1000", "0"])
+def test_the_riskiest_claims_keep_their_place_without_details(spark, scored, few_claims, longest_short_list):
+    ranked = predictions.with_predictions(scored.where("model_name = 'mixed'"))
+    with configured(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": longest_short_list}):
+        top = predictions.riskiest(ranked, few_claims.select("claim_id", "claim_amount"), count=2)
+    assert sorted(top.select("risk_rank", "claim_id", "claim_amount").collect()) == [(1, "c0", None), (2, "c1", 100)]
+
+
 def test_estimates_hold_their_tolerance_even_when_all_scores_share_one_bin(spark):
     rows = spark.range(30_000).selectExpr("int(id % 10 = 0) AS is_fraud", "pmod(xxhash64(id), 1000000) / 1e6 AS noise")
     signal = "(0.7 * noise + 0.3 * is_fraud)"

@@ -81,6 +81,12 @@ def test_every_training_claim_gets_one_informative_out_of_fold_score(data):
     assert 0.7 < roc_area(scored.is_fraud, scored.p_deep) < 0.99
 
 
+def test_held_out_claims_can_stop_an_overfitting_model_early(data):
+    overfitting = {"trees": 20, "max_depth": 4, "learning_rate": 1.0}
+    models = FraudModels.train(data, ["balanced"], overfitting, stop_early=True)
+    assert models.boosters["balanced"].getNumTrees < 20
+
+
 def test_validation_claims_stop_training_early(data):
     contrary = data.held_out().withColumn("is_fraud", F.expr("1 - is_fraud"))
     assert fit_booster(data.training(), BoostingSettings(trees=20, max_depth=2), validation=contrary).getNumTrees < 20
