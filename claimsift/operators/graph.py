@@ -3,12 +3,15 @@
 Each pass is written to the shared scratch folder, so a lost executor costs one pass at most.
 """
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.operators.lookup import Lookup, attach
+from claimsift.operators.sizes import fits_broadcast
 from claimsift.sources.scratch import materialize
 
 PASSES_BEFORE_BRIDGING = 16
@@ -18,12 +21,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected ``(one, other)`` edges.
 
     A component is named after its smallest node. The large-star and small-star steps (Kiveris et al.,
-    2014) need a logarithmic number of passes and never hold more edges than they started with.
+    2014) need a logarithmic number of passes and never hold more edges than they started with. Once the
+    links are few enough to be broadcast, a union-find in one task spares the remaining passes.
     """
     downwards = edges.where("one != other").selectExpr("greatest(one, other) AS node", "least(one, other) AS parent")
     links = materialize(downwards.distinct(), "links")
-    while not _are_stars(links):
+    while not fits_broadcast(links) and not _are_stars(links):
         links = _small_star(_large_star(links))
+    if fits_broadcast(links):
+        links = _union_find(links)
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 
@@ -101,6 +107,28 @@ def _small_star(links: DataFrame) -> DataFrame:
     return materialize(moved.distinct(), "links")
 
 
+def _union_find(few_links: DataFrame) -> DataFrame:
+    """Link every node straight to the smallest of its component."""
+
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root(node):
+            while (parent := parents.get(node, node)) != node:
+                parents[node] = node = parents.get(parent, parent)
+            return node
+
+        for batch in batches:
+            for ends in zip(*batch.to_pydict().values()):
+                smaller, larger = sorted(map(root, ends))
+                if smaller != larger:
+                    parents[larger] = smaller
+        if parents:
+            yield pa.record_batch([list(parents), list(map(root, parents))], schema=batch.schema)
+
+    return materialize(few_links.coalesce(1).mapInArrow(to_stars, few_links.schema), "links")
+
+
 def _are_stars(links: DataFrame) -> bool:
     """True once every node that has a parent takes part in no other link."""
     ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
