@@ -1,5 +1,8 @@
 """What is unusual about a single claim: its amount, its treatment and its pair of codes."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,37 +11,62 @@ from claimsift.functions.aggregates import deviation, mean
 from claimsift.functions.arithmetic import flag, number, ratio, zscore
 from claimsift.operators.lookup import Lookup
 from claimsift.operators.quantiles import column_quantiles
-from claimsift.schema import CODE_COLUMNS, has_columns, require_columns
+from claimsift.schema import CODE_COLUMNS, existing, has_columns, require_columns
 from claimsift.session import concurrently
+from claimsift.sources.scratch import materialize
 
 HIGH_QUANTILE = 0.95
 ANOMALY_DEVIATIONS = 2
 
 
-def claim_features(claims: DataFrame) -> FeatureSet:
-    """All amount, code and service features for which the columns exist."""
-    families = [lambda: amount_features(claims), lambda: code_features(claims), lambda: service_features(claims)]
-    return sum(concurrently(claims.sparkSession, families), FeatureSet())
+class Norms(NamedTuple):
+    """What is usual across all claims: means with their deviations, and the limits above which values are high."""
+
+    moments: dict[str, list[float | None]]
+    high_limits: dict[str, float | None]
+
+    @classmethod
+    def of(
+        cls,
+        claims: DataFrame,
+        scaled: Sequence[str] = ("claim_amount", "service_days"),
+        limited: Sequence[str] = ("claim_amount", "num_procedures"),
+    ) -> "Norms":
+        """One aggregate and one quantile pass, over those of the columns that exist."""
+        scaled = existing(claims, scaled)
+        aggregates = [F.array(mean(name), deviation(name)) for name in scaled]
+        moments, limits = concurrently(
+            claims.sparkSession,
+            [
+                lambda: claims.agg(*aggregates).first() if scaled else (),
+                lambda: column_quantiles(claims, existing(claims, limited), HIGH_QUANTILE),
+            ],
+        )
+        return cls(dict(zip(scaled, moments)), limits)
 
+    def standard_score(self, column: str) -> str:
+        return zscore(column, *self.moments[column])
 
-def amount_scale_features(claims: DataFrame) -> FeatureSet:
+    def is_high(self, column: str) -> str:
+        return f"{column} > {number(self.high_limits[column])}"
+
+
+def amount_scale_features(norms: Norms) -> FeatureSet:
     """The amount as a standard score and on a logarithmic scale."""
     return FeatureSet(
         formulas={
-            "claim_amount_zscore": F.expr(_standard_score(claims, "claim_amount")),
+            "claim_amount_zscore": F.expr(norms.standard_score("claim_amount")),
             "claim_amount_log": F.expr("log1p(IF(claim_amount < 0, 0, claim_amount))"),
         }
     )
 
 
-def amount_features(claims: DataFrame) -> FeatureSet:
+def amount_features(claims: DataFrame, norms: Norms | None = None) -> FeatureSet:
     """The scale of the amount, and whether it is extreme, a multiple of 100 or denied."""
     require_columns(claims, "claim_amount")
-    scale, limit = concurrently(
-        claims.sparkSession, [lambda: amount_scale_features(claims), lambda: _high_limit(claims, "claim_amount")]
-    )
+    norms = norms or Norms.of(claims.select("claim_amount"))
     formulas = {
-        "claim_is_high_value": flag(f"claim_amount > {limit}"),
+        "claim_is_high_value": flag(norms.is_high("claim_amount")),
         "claim_is_round_number": flag("claim_amount % 100 = 0"),
         # Taken from the binary value, so 19.99 has 98 cents.
         "claim_amount_cents": F.expr("int(floor(pmod(claim_amount * 100, 100)))"),
@@ -49,31 +77,37 @@ def amount_features(claims: DataFrame) -> FeatureSet:
         formulas["claim_partial_denial"] = flag("approved_amount > 0 AND approved_amount < claim_amount")
     if has_columns(claims, "deductible"):
         formulas["claim_deductible_ratio"] = ratio("deductible", "claim_amount")
-    return scale + FeatureSet(formulas=formulas)
+    return amount_scale_features(norms) + FeatureSet(formulas=formulas)
 
 
-def service_features(claims: DataFrame) -> FeatureSet:
+def service_features(claims: DataFrame, norms: Norms | None = None) -> FeatureSet:
     """Whether the treatment was unusually long or had unusually many procedures."""
-    formulas = {}
+    formulas, norms = {}, norms or Norms.of(claims.drop("claim_amount"))
     has_days = has_columns(claims, "service_days")
     if has_days:
-        duration = _standard_score(claims, "service_days")
+        duration = norms.standard_score("service_days")
         formulas["service_duration_zscore"] = F.expr(duration)
         formulas["service_duration_anomaly"] = flag(f"abs({duration}) > {ANOMALY_DEVIATIONS}")
     if has_columns(claims, "num_procedures"):
         formulas["procedures_per_day"] = ratio("num_procedures", "service_days" if has_days else "1")
-        formulas["high_procedure_count"] = flag(f"num_procedures > {_high_limit(claims, 'num_procedures')}")
+        formulas["high_procedure_count"] = flag(norms.is_high("num_procedures"))
     return FeatureSet(formulas=formulas)
 
 
-def code_features(claims: DataFrame) -> FeatureSet:
-    """How rare the diagnosis, the procedure and their combination are."""
-    if not has_columns(claims, *CODE_COLUMNS):
+def code_pairs(claims: DataFrame) -> DataFrame:
+    """The ``count`` of claims for each diagnosis and procedure, as a written table."""
+    return materialize(claims.groupBy(*CODE_COLUMNS).count(), "code_pairs")
+
+
+def code_features(pairs: DataFrame) -> FeatureSet:
+    """How rare the diagnosis, the procedure and their combination are, from the counts of :func:`code_pairs`."""
+    if not has_columns(pairs, *CODE_COLUMNS):
         return FeatureSet()
 
     def counted(name: str, *keys: str) -> Lookup:
-        return Lookup(keys, claims.groupBy(*keys).agg(F.count("*").alias(name)))
+        return Lookup(keys, pairs.groupBy(*keys).agg(F.sum("count").alias(name)))
 
+    (total,) = pairs.agg(F.sum("count")).first()
     return FeatureSet(
         [
             counted("diag_proc_frequency", *CODE_COLUMNS),
@@ -81,17 +115,9 @@ def code_features(claims: DataFrame) -> FeatureSet:
             counted("procedure_frequency", "procedure_code"),
         ],
         {
-            "diag_proc_rarity": F.expr(f"1 - try_divide(diag_proc_frequency, {claims.count()})"),
+            "diag_proc_rarity": F.expr(f"1 - try_divide(diag_proc_frequency, {total or 0})"),
             "diag_proc_mismatch_score": F.expr(
                 "diag_proc_rarity / (log1p(diagnosis_frequency) * log1p(procedure_frequency))"
             ),
         },
     )
-
-
-def _standard_score(claims: DataFrame, column: str) -> str:
-    return zscore(column, *claims.agg(mean(column), deviation(column)).first())
-
-
-def _high_limit(claims: DataFrame, column: str) -> str:
-    return number(column_quantiles(claims, [column], HIGH_QUANTILE)[column])

@@ -5,13 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from claimsift.features import interactions
-from claimsift.features.claim import claim_features
+from claimsift.features.claim import Norms, amount_features, code_features, service_features
 from claimsift.features.feature_set import FeatureSet
 from claimsift.features.network import network_features, visit_graph
-from claimsift.features.provider import provider_features
+from claimsift.features.provider import provider_features, specialty_features
+from claimsift.features.tallies import Tallies
 from claimsift.features.temporal import PROVIDER_WINDOWS, calendar_features, with_timelines
 from claimsift.functions.arithmetic import quoted
-from claimsift.schema import ID, PARTY_COLUMNS, has_columns, numeric_features, require_columns
+from claimsift.operators.slices import Survey
+from claimsift.schema import CODE_COLUMNS, ID, PARTY_COLUMNS, has_columns, numeric_features, require_columns
 from claimsift.session import concurrently
 
 
@@ -22,29 +24,35 @@ def build_feature_matrix(claims: DataFrame, windows: Sequence[int] = PROVIDER_WI
     so the full rows are shuffled for the two timelines and for lookups too large to broadcast only.
     """
     require_columns(claims, ID, "claim_amount")
-    context, timed = concurrently(
-        claims.sparkSession, [lambda: context_features(claims), lambda: with_timelines(claims, windows)]
+    context, survey = concurrently(
+        claims.sparkSession, [lambda: context_features(claims), lambda: Survey.of(claims).stored()]
     )
-    return complete_matrix(timed, context)
+    return complete_matrix(with_timelines(claims, windows, survey), context, survey)
 
 
 def context_features(claims: DataFrame) -> FeatureSet:
-    """The provider, network, claim and calendar features, learned from the given claims."""
-
-    def party_features() -> FeatureSet:
-        graph = visit_graph(claims) if has_columns(claims, *PARTY_COLUMNS) else None
-        families = [lambda: provider_features(claims, graph), lambda: network_features(claims, graph)]
-        return sum(concurrently(claims.sparkSession, families), FeatureSet())
-
-    parties, own = concurrently(claims.sparkSession, [party_features, lambda: claim_features(claims)])
-    return parties + own + calendar_features(claims)
-
-
-def complete_matrix(timed: DataFrame, context: FeatureSet) -> DataFrame:
+    """The provider, network, claim and calendar features, learned from the given claims in six narrow scans."""
+    has_parties = has_columns(claims, *PARTY_COLUMNS)
+    norms, tallies, graph = concurrently(
+        claims.sparkSession,
+        [lambda: Norms.of(claims), lambda: Tallies.of(claims), lambda: visit_graph(claims) if has_parties else None],
+    )
+    families = []
+    if has_columns(claims, "provider_id"):
+        families.append(lambda: provider_features(claims, norms, graph, tallies.rows))
+        families.append(lambda: specialty_features(tallies.by("specialty")))
+    if has_parties:
+        families.append(lambda: network_features(graph, tallies.rows))
+    families.append(lambda: amount_features(claims, norms) + code_features(tallies.by(*CODE_COLUMNS)))
+    families.append(lambda: service_features(claims, norms) + calendar_features(claims))
+    return sum(concurrently(claims.sparkSession, families), FeatureSet())
+
+
+def complete_matrix(timed: DataFrame, context: FeatureSet, survey: Survey | None = None) -> DataFrame:
     """Add the context and the interactions to claims with timelines, then turn numeric nulls into 0.
 
     All joins come before the formulas, which triple the width of the rows.
     """
-    rows = context.apply(timed)
+    rows = context.apply(timed, survey)
     rows = rows.withColumns(interactions.provider_formulas(rows.columns) | interactions.amount_formulas(rows.columns))
     return rows.fillna(0, [quoted(name) for name in numeric_features(rows)])

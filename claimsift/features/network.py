@@ -23,13 +23,10 @@ def visit_graph(claims: DataFrame) -> DataFrame:
     return materialize(attach(visits, Lookup(["patient_id"], degrees), spread_by="provider_id"), "visits")
 
 
-def network_features(claims: DataFrame, graph: DataFrame | None = None) -> FeatureSet:
-    """All network features. They need both a provider and a patient column."""
-    if not has_columns(claims, *PARTY_COLUMNS):
-        return FeatureSet()
-    graph = visit_graph(claims) if graph is None else graph
+def network_features(graph: DataFrame, ties: DataFrame) -> FeatureSet:
+    """All network features, from the :func:`visit_graph` and the providers' referrers and states."""
     shared = FeatureSet([Lookup(["provider_id"], shared_patient_sums(graph))])
-    return pair_features(graph) + shared + referral_and_state_features(claims)
+    return pair_features(graph) + shared + referral_and_state_features(ties)
 
 
 def pair_features(graph: DataFrame) -> FeatureSet:

@@ -6,6 +6,7 @@ Every aggregate here is combined on the map side, so a very large provider is on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.features.claim import Norms
 from claimsift.features.feature_set import FeatureSet
 from claimsift.features.network import visit_counts
 from claimsift.functions.aggregates import deviation, mean
@@ -22,24 +23,24 @@ SKETCH_BITS = 14
 MEDIAN_ACCURACY = 1_000
 
 
-def provider_features(claims: DataFrame, visits: DataFrame | None = None) -> FeatureSet:
-    """The profile of each claim's provider, and the claim's deviation from its specialty.
+def provider_features(
+    claims: DataFrame, norms: Norms, visits: DataFrame | None = None, ties: DataFrame | None = None
+) -> FeatureSet:
+    """The profile of each claim's provider. Distinct codes are counted in ``ties`` if those stand in for the claims.
 
-    These span all the given claims, later ones included. ``activity.with_prior_profile`` does not.
+    It spans all the given claims, later ones included. ``activity.with_prior_profile`` does not.
     """
-    if "provider_id" not in claims.columns:
-        return FeatureSet()
-    profile = billing_profile(claims).join(patient_mix(claims, visits), "provider_id")
-    return FeatureSet([Lookup(["provider_id"], profile)]) + specialty_features(claims)
+    profile = billing_profile(claims, norms).join(patient_mix(claims if ties is None else ties, visits), "provider_id")
+    return FeatureSet([Lookup(["provider_id"], profile)])
 
 
-def billing_profile(claims: DataFrame) -> DataFrame:
+def billing_profile(claims: DataFrame, norms: Norms | None = None) -> DataFrame:
     """Per provider: billed amounts, their spread against the whole book, and the approval rate."""
     billed = _with_provider(claims)
-    (overall_mean,), medians = concurrently(
+    (overall_mean, _), medians = concurrently(
         claims.sparkSession,
         [
-            claims.agg(mean("claim_amount")).first,
+            lambda: (norms or Norms.of(claims, ["claim_amount"], limited=[])).moments["claim_amount"],
             lambda: exact_quantiles(billed, ["provider_id"], "claim_amount", {"prov_median_amount": 0.5}),
         ],
     )
@@ -72,7 +73,7 @@ def patient_mix(claims: DataFrame, visits: DataFrame | None = None) -> DataFrame
     billed = _with_provider(claims)
     codes = [F.count_distinct(code).alias(name) for code, name in CODE_DIVERSITY.items() if code in claims.columns]
     diversity = billed.groupBy("provider_id").agg(*codes) if codes else billed.select("provider_id").distinct()
-    if "patient_id" not in claims.columns:
+    if visits is None and "patient_id" not in claims.columns:
         return diversity
     patients = (
         _with_provider(visit_counts(claims) if visits is None else visits)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.features.feature_set import FeatureSet
 from claimsift.functions.arithmetic import flag, ratio
 from claimsift.operators.look_back import Trailing, look_back
+from claimsift.operators.slices import Survey
 from claimsift.schema import DATE_COLUMNS
 
 PROVIDER_WINDOWS = (7, 14, 30, 60, 90)
@@ -32,13 +33,16 @@ def leading_date(claims: DataFrame) -> str | None:
     return next((name for name in DATE_COLUMNS if name in claims.columns), None)
 
 
-def with_timelines(claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS) -> DataFrame:
+def with_timelines(
+    claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS, survey: Survey | None = None
+) -> DataFrame:
     """Add the provider's and the patient's recent activity, as far as the columns exist."""
-    date = leading_date(claims)
+    date, survey = leading_date(claims), survey or Survey.of(claims).stored()
     if date and "patient_id" in claims.columns:
-        claims = with_patient_timeline(claims, date)
+        claims = look_back(claims, PATIENT_MEASURES, date, survey)
     if date and "provider_id" in claims.columns:
-        claims = with_provider_timeline(claims, date, count_days=windows, mean_claims=windows)
+        claims = look_back(claims, provider_measures(windows, windows), date, survey)
+        claims = claims.withColumns(velocity_formulas(windows))
     return claims
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import quoted
 from claimsift.operators.sizes import fits_broadcast, is_plain_scan
-from claimsift.operators.slices import SLICE, Salts
+from claimsift.operators.slices import SLICE, Salts, Survey
 from claimsift.schema import ID
 from claimsift.session import concurrently
 from claimsift.sources.scratch import materialize
@@ -27,30 +28,38 @@ class Lookup(NamedTuple):
         return self if is_plain_scan(self.table) else self._replace(table=materialize(self.table, "lookup"))
 
 
-def attach(rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "left") -> DataFrame:
+def attach(
+    rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "left", survey: Survey | None = None
+) -> DataFrame:
     """Add the columns of each lookup to the rows with the same keys.
 
     A lookup is broadcast only if it fits the session's limit, by Spark's estimate or else by its size
     once written. For a small batch of rows, a large lookup is first narrowed down to the batch's keys.
     One that stays too large is joined by shuffle, with the rows of each hot key salted by the
-    ``spread_by`` column and that key's lookup row repeated once per salt.
+    ``spread_by`` column and that key's lookup row repeated once per salt. Hot keys are found in one
+    sample for all lookups; a ``survey`` of the table that the rows come from spares drawing it.
     """
-    sized = concurrently(rows.sparkSession, [partial(_size_up, rows, lookup, spread_by) for lookup in lookups])
+    sized = concurrently(rows.sparkSession, [partial(_sized, lookup, rows) for lookup in lookups])
+    small = [fits_broadcast(lookup.table) for lookup in sized]
+    large = [lookup for lookup, fits in zip(sized, small) if not fits]
+    if large and survey is None:
+        keys = dict.fromkeys([spread_by, *(key for lookup in large for key in lookup.keys)])
+        survey = Survey.of(rows.select(*map(quoted, keys)))
+        survey = survey.stored() if len(large) > 1 else survey
     # Shuffles come first, while the rows are still narrow.
-    for lookup, salts in sized:
-        if salts is not None:
-            rows = _salted_join(rows, lookup, salts, how) if salts.needed else _join(rows, lookup, how)
-    for lookup, salts in sized:
-        if salts is None:
-            rows = _join(rows, lookup._replace(table=F.broadcast(lookup.table)), how)
+    for lookup in large:
+        salts = survey.salts(lookup.keys, spread_by)
+        rows = _salted_join(rows, lookup, salts, how) if salts.needed else _join(rows, lookup, how)
+    for lookup in compress(sized, small):
+        rows = _join(rows, lookup._replace(table=F.broadcast(lookup.table)), how)
     return rows
 
 
-def _size_up(rows: DataFrame, lookup: Lookup, spread_by: str) -> tuple[Lookup, Salts | None]:
-    """The lookup to join, with the salts of the rows if it is too large to broadcast."""
-    if not fits_broadcast(lookup.table):
-        lookup = (_narrowed(lookup, rows) if fits_broadcast(rows) else lookup).stored()
-    return lookup, None if fits_broadcast(lookup.table) else Salts.find(rows, lookup.keys, spread_by)
+def _sized(lookup: Lookup, rows: DataFrame) -> Lookup:
+    """The lookup in a form whose size can be relied on, unless it is known to be small."""
+    if fits_broadcast(lookup.table):
+        return lookup
+    return (_narrowed(lookup, rows) if fits_broadcast(rows) else lookup).stored()
 
 
 def _narrowed(lookup: Lookup, few_rows: DataFrame) -> Lookup:

@@ -11,7 +11,7 @@ cuts, and a row's slice is a pure function of the row, so retried tasks agree wi
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import quoted
 from claimsift.session import shuffle_partitions
+from claimsift.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -51,20 +52,7 @@ class Slices:
         unless the rows are distinct in it. Without keys, the table is one group and counts as large.
         ``rows_per_claim`` says how many of the rows weigh as much as one claim when a group is judged.
         """
-        total = rows.count()
-        large = rows_per_claim * int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-        if not keys:
-            large = min(large, total // 2)
-        if total <= large:
-            return cls(keys, order)
-
-        wanted = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(rows))
-        slice_rows = max(math.ceil(total / wanted), large // 4)
-        stride = min(slice_rows, SAMPLES_PER_SLICE)
-        share = stride / slice_rows
-        sample = rows.select(*_place(keys, order)).sample(share, seed=0)
-        cuts = _choose_cuts(sample.toArrow(), stride, smallest_group=large * share)
-        return cls(keys, order, cuts, sample.schema.simpleString())
+        return Survey(rows, rows.count(), rows_per_claim).slices(keys, order)
 
     @property
     def any_cut(self) -> bool:
@@ -109,7 +97,7 @@ class Salts:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "Salts":
         """``spread_by`` is a column that takes many values within a key."""
-        return cls(Slices.find(rows, keys, [F.xxhash64(spread_by)]))
+        return Survey.of(rows).salts(keys, spread_by)
 
     @property
     def needed(self) -> bool:
@@ -124,6 +112,54 @@ class Salts:
         return rows.withColumn(SLICE, F.explode(F.sequence("_first", "_last"))).drop("_first", "_last")
 
 
+@dataclass(frozen=True)
+class Survey:
+    """A table with its size, and perhaps a stored sample, from which slices can be found for any keys."""
+
+    rows: DataFrame
+    total: int
+    rows_per_claim: int = 1
+    sample: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, total: int | None = None) -> "Survey":
+        return cls(rows, rows.count() if total is None else total)
+
+    def stored(self) -> "Survey":
+        """Draw the sample once, so that further keys cost no scan of the table."""
+        if self.sample is not None or self.total <= self._large:
+            return self
+        _, share = self._sampling(self._large)
+        return replace(self, sample=materialize(self.rows.sample(share, seed=0), "sample"))
+
+    def slices(self, keys: Sequence[str], order: Sequence[Column | str]) -> Slices:
+        large = self._large if keys else min(self._large, self.total // 2)
+        if self.total <= large:
+            return Slices(keys, order)
+        stride, share = self._sampling(large)
+        if keys and self.sample is not None:
+            sample = self.sample.select(*_place(keys, order))
+        else:
+            sample = self.rows.select(*_place(keys, order)).sample(share, seed=0)
+        cuts = _choose_cuts(sample.toArrow(), stride, smallest_group=large * share)
+        return Slices(keys, order, cuts, sample.schema.simpleString())
+
+    def salts(self, keys: Sequence[str], spread_by: str) -> Salts:
+        return Salts(self.slices(keys, [F.xxhash64(spread_by)]))
+
+    @property
+    def _large(self) -> int:
+        setting = self.rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS))
+        return self.rows_per_claim * int(setting)
+
+    def _sampling(self, large: int) -> tuple[int, float]:
+        """How many sampled rows make a slice, and which share of the rows is sampled."""
+        wanted = min(MAX_SLICES, SLICES_PER_SHUFFLE_PARTITION * shuffle_partitions(self.rows))
+        slice_rows = max(math.ceil(self.total / wanted), large // 4)
+        stride = min(slice_rows, SAMPLES_PER_SLICE)
+        return stride, stride / slice_rows
+
+
 def _group(keys: Sequence[str]) -> str:
     """Groups are told apart by hash. Two that collide share their cuts, which does no harm."""
     return f"xxhash64({', '.join(map(quoted, keys)) or 0})"

@@ -16,7 +16,7 @@ from claimsift.functions.arithmetic import as_written
 from claimsift.functions.dates import moment
 from claimsift.functions.randomness import DEFAULT_SEED, random_key
 from claimsift.operators.running import rows_at_ranks
-from claimsift.operators.slices import Slices
+from claimsift.operators.slices import Survey
 from claimsift.schema import ID, LABEL, labelled, require_columns
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 TRAIN, TEST = "train", "test"
 TEST_SHARE = 0.2
 FOLDS = 5
+SPLITS = ("stratified", "temporal", "random")
 
 
 def split_temporal(claims: DataFrame, test_share: float = TEST_SHARE, date: str = "claim_date") -> DataFrame:
@@ -33,7 +34,7 @@ def split_temporal(claims: DataFrame, test_share: float = TEST_SHARE, date: str
 
 def split_random(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled claims with a random ``split`` that ignores their class."""
-    return _with_split(claims, _last_in_order(labelled(claims), random_key(seed, "split", ID), test_share))
+    return _with_split(claims, held_out_by("random", claims, test_share, seed))
 
 
 def split_stratified(claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -41,6 +42,22 @@ def split_stratified(claims: DataFrame, test_share: float = TEST_SHARE, seed: in
     return _with_split(claims, stratified_draw(claims, test_share, seed))
 
 
+def split_by(kind: str, claims: DataFrame, test_share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The labelled claims with a ``split`` of one of the :data:`SPLITS`."""
+    return _with_split(claims, held_out_by(kind, claims, test_share, seed))
+
+
+def held_out_by(kind: str, claims: DataFrame, share: float = TEST_SHARE, seed: int = DEFAULT_SEED) -> Column:
+    """The condition that the test claims of one of the :data:`SPLITS` meet."""
+    if kind == "stratified":
+        return stratified_draw(claims, share, seed)
+    if kind == "temporal":
+        return latest_claims(claims, share)
+    if kind == "random":
+        return _last_in_order(labelled(claims), random_key(seed, "split", ID), share)
+    raise ValueError(f"Choose a split from {SPLITS}, not {kind!r}")
+
+
 def latest_claims(claims: DataFrame, share: float = TEST_SHARE, date: str = "claim_date") -> Column:
     """The condition that the latest ``share`` of the labelled claims meet. Undated claims count as latest."""
     require_columns(claims, date)
@@ -56,7 +73,7 @@ def stratified_draw(claims: DataFrame, share: float = TEST_SHARE, seed: int = DE
     # Rounding one class to the nearest claim gives the spare place to the larger remainder.
     drawn_frauds = (2 * frauds * drawn + total) // max(1, 2 * total)
     first_drawn_rank = _by_class(legitimate - (drawn - drawn_frauds), frauds - drawn_frauds)
-    return _borders_passed(rows, [LABEL], random_key(seed, "split", ID), [first_drawn_rank]) > 0
+    return _borders_passed(rows, total, [LABEL], random_key(seed, "split", ID), [first_drawn_rank]) > 0
 
 
 def sides(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +99,7 @@ def fold_number(rows: DataFrame, folds: int = FOLDS, seed: int = DEFAULT_SEED) -
 
     legitimate, frauds = class_sizes(rows).values()
     ranks = list(map(_by_class, fold_starts(legitimate, 0), fold_starts(frauds, legitimate)))
-    return _borders_passed(rows, [LABEL], random_key(seed, "fold", ID), ranks) + 1
+    return _borders_passed(rows, legitimate + frauds, [LABEL], random_key(seed, "fold", ID), ranks) + 1
 
 
 def class_sizes(rows: DataFrame) -> dict[int, int]:
@@ -108,7 +125,7 @@ def _test_size(total: int, test_share: float) -> int:
 def _last_in_order(rows: DataFrame, key: Column, share: float) -> Column:
     total = rows.count()
     first_rank = total - _test_size(total, share)
-    return _borders_passed(rows, [], key, [str(first_rank)]) > 0
+    return _borders_passed(rows, total, [], key, [str(first_rank)]) > 0
 
 
 def _with_split(claims: DataFrame, held_out: Column) -> DataFrame:
@@ -119,10 +136,10 @@ def _by_class(legitimate: int, fraud: int) -> str:
     return f"IF({LABEL} = 0, {legitimate}, {fraud})"
 
 
-def _borders_passed(rows: DataFrame, strata: Sequence[str], key: Column, ranks: Sequence[str]) -> Column:
+def _borders_passed(rows: DataFrame, total: int, strata: Sequence[str], key: Column, ranks: Sequence[str]) -> Column:
     """How many of the 0-based ``ranks`` a row has reached when its stratum is ordered by ``key`` and id."""
     places = rows.select(*strata, key.alias("key"), ID)
-    borders = rows_at_ranks(places, Slices.find(places, strata, ["key", ID]), ranks)
+    borders = rows_at_ranks(places, Survey.of(places, total).slices(strata, ["key", ID]), ranks)
     # Empty parts make several ranks fall on the same claim.
     ranks_here = F.expr(" + ".join(f"int(first_rank = {rank})" for rank in ranks))
     passed = F.lit(0)

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from claimsift.features.claim import amount_features, service_features
+from claimsift.features.claim import Norms, amount_features, service_features
 from claimsift.schema import CLAIM_FEED, ID
-from claimsift.session import concurrently
 from claimsift.streaming.job import StreamingJob, without_repeats
 
 ALERT_FLAGS = ("claim_is_high_value", "high_procedure_count", "service_duration_anomaly")
@@ -28,10 +27,8 @@ class ClaimAlerts(StreamingJob):
     history: DataFrame
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        amounts, services = concurrently(
-            self.spark, [lambda: amount_features(self.history), lambda: service_features(self.history)]
-        )
-        judged = (amounts + services).apply(stream).select(*ALERTS.names)
+        norms = Norms.of(self.history)
+        judged = (amount_features(stream, norms) + service_features(stream, norms)).apply(stream).select(*ALERTS.names)
         alerts = without_repeats(judged.where(f"{' + '.join(ALERT_FLAGS)} > 0"), ["message_id"])
         return alerts.writeStream.format("parquet").option("path", f"{self.folder}/alerts")
 
