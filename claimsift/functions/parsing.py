@@ -9,7 +9,6 @@ NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN")
 
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _NUMERAL = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-_WHOLE_NUMERAL = r"\A([+-]?\d+)(\.0*)?\z"
 
 # Possessive quantifiers keep Java's regex engine from recursing through long fields.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
@@ -21,11 +20,12 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_value(text: Column, target: DataType) -> Column:
-    """Convert a delivered field to the type of its column. ``30.0`` counts as a whole number."""
+    """Convert a delivered field to the type of its column. ``30.0`` and ``3e1`` count as whole numbers."""
     if isinstance(target, TimestampNTZType):
         return parse_timestamp(text)
     if isinstance(target, IntegralType):
-        return F.regexp_extract(text, _WHOLE_NUMERAL, 1).try_cast(target)
+        value = text.try_cast("decimal(38, 19)")
+        return F.when(text.rlike(_NUMERAL) & (value % 1 == 0), value.try_cast(target))
     if isinstance(target, DoubleType):
         value = text.try_cast(target)
         return F.when(text.rlike(_NUMERAL) & (F.abs(value) < float("inf")), value)

@@ -5,16 +5,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, LongType, NumericType, StringType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    FloatType,
+    LongType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from claimsift.functions.arithmetic import quoted
 from claimsift.functions.parsing import parse_value
 from claimsift.schema import CLAIMS, COUNT_COLUMNS, DATE_COLUMNS, ID
 from claimsift.sources import files
+from claimsift.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
 _FLOATS = (DoubleType, FloatType)
+_MALFORMED = "_malformed_record"
 
 
 def read_claims(spark: SparkSession, path: str, date_columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
@@ -40,7 +51,7 @@ def normalise(claims: DataFrame, date_columns: Sequence[str] = DATE_COLUMNS) ->
     """Give claims the form that the rest of the library expects; also works on a stream.
 
     NaN becomes null, and the known columns that exist get their declared types: dates become zone-less
-    timestamps, and a provider number becomes text. What cannot be converted becomes null.
+    timestamps, in UTC if they had a zone, and a provider number becomes text. What cannot be converted becomes null.
     """
     declared = _declared_types(date_columns)
     repairs = {}
@@ -62,17 +73,46 @@ def _converted(name: str, stored: DataType, wanted: DataType) -> Column:
     if isinstance(stored, StringType):
         return _parsed(name, wanted)
     value = f"nanvl({quoted(name)}, NULL)" if isinstance(stored, _FLOATS) else quoted(name)
-    if isinstance(wanted, TimestampNTZType):
+    if isinstance(stored, TimestampType):
+        value = f"TIMESTAMP_NTZ '1970-01-01' + unix_micros({value}) * INTERVAL '0.000001' SECOND"
+    elif isinstance(wanted, TimestampNTZType):
         value = f"string({value})"
     return F.expr(f"try_cast({value} AS {wanted.simpleString()})")
 
 
 def _read_csv(spark: SparkSession, path: str, date_columns: Sequence[str]) -> DataFrame:
-    """Read files that share one header. Differing headers are the job of ``csv_deliveries``."""
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False)
-    types = _declared_types(date_columns)
-    types |= _infer_types(text, [name for name in text.columns if name not in types])
-    return text.select(*(_parsed(name, types[name]).alias(name) for name in text.columns))
+    """Parse files that share one header into a scratch table, once. Differing headers are the job of ``csv_deliveries``.
+
+    A record with too few or too many fields is an error, and so is a quote that is never closed.
+    """
+    options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": _has_quoted_line_breaks(spark, path)}
+    header = spark.read.csv(path, **options)
+    names, types = header.columns, _declared_types(date_columns)
+    text = spark.read.csv(path, header.schema.add(_MALFORMED, "string"), columnNameOfCorruptRecord=_MALFORMED, **options)
+    claims = materialize(text.withColumns({name: _field(name, types[name]) for name in names if name in types}), "claims")
+    if malformed := claims.select(_MALFORMED).dropna().first():
+        raise ValueError(f"A record in {path} does not fit the header; it starts with {malformed[0][:40]!r}")
+    extras = _infer_types(claims, [name for name in names if name not in types])
+    return claims.drop(_MALFORMED).withColumns({name: _parsed(name, kind) for name, kind in extras.items()})
+
+
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Files with such records cannot be split between tasks, so only they are read that way."""
+    open_lines = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    per_file = open_lines.groupBy("_metadata.file_path").count()
+    affected, unclosed = per_file.agg(F.count("*"), F.expr("min(IF(count % 2 = 1, file_path, NULL))")).first()
+    if unclosed:
+        raise ValueError(f"A quote in {unclosed} is never closed")
+    return affected > 0
+
+
+def _field(name: str, target: DataType) -> Column:
+    """As :func:`_parsed`, but a time may have the fraction of a second that ``write_table`` gives it."""
+    if not isinstance(target, TimestampNTZType):
+        return _parsed(name, target)
+    text = F.col(quoted(name))
+    in_whole_seconds = parse_value(F.regexp_replace(text, r"(?<=:\d\d)\.\d{1,6}\z", ""), target)
+    return F.when(in_whole_seconds.isNotNull(), text.try_cast(target))
 
 
 def _infer_types(text: DataFrame, names: list[str]) -> dict[str, DataType]:

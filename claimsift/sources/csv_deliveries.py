@@ -19,11 +19,16 @@ ACCEPTED = "ok"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``(file_name, line_no, line_text)``. Large files are read in parallel."""
+    """The files in and below a folder as ``(file_name, line_no, line_text)``. Large files are read in parallel.
+
+    A file is named by its path from the folder, so equal names in two subfolders stay two files.
+    """
     if not files.exists(spark, folder):
         raise FileNotFoundError(folder)
-    lines = spark.read.text(folder).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+    names_above = files.depth(spark, folder) - files.is_file(spark, folder)
+    relative = F.regexp_replace("_metadata.file_path", f"^[^/]*(//[^/]*)?(/[^/]+){{{names_above}}}/", "")
+    lines = spark.read.text(folder, recursiveFileLookup=True).withColumn("path", relative).selectExpr(
+        "url_decode(replace(path, '+', '%2B')) AS file_name",
         "_metadata.file_block_start AS block_start",
         "monotonically_increasing_id() AS position",
         "value AS line_text",

@@ -17,6 +17,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same from any working folder and default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names lead from the root of the file system to the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).depth()
+
+
 def names_at(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, the name of a file, or nothing if the path does not exist."""
     file_system, location = _locate(spark, path)
@@ -45,26 +57,34 @@ class TemporaryFolder:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     write_text(spark, path, json.dumps(content, indent=2) + "\n")
 

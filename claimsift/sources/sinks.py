@@ -1,7 +1,9 @@
 """Writing result tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from claimsift.functions.arithmetic import quoted
 from claimsift.sources import files
 
 # RFC 4180 quoting, untrimmed text, and timestamps in the form that the readers accept.
@@ -10,7 +12,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
 }
 
 # What Spark leaves in the folder of a table, also when it is stopped.
@@ -25,12 +27,13 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     Returns a scan of what was written.
     """
     _refuse_foreign_content(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite")
     reader = rows.sparkSession.read.schema(rows.schema)
     if path.rstrip("/").endswith(".parquet"):
-        writer.parquet(path)
+        rows.write.parquet(path, "overwrite")
         return reader.parquet(path)
-    writer.options(**CSV_OPTIONS).csv(path)
+    # A cast shows a fraction of a second only where there is one, which no format pattern does.
+    times = {name: F.col(quoted(name)).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
+    rows.withColumns(times).write.options(**CSV_OPTIONS).csv(path, "overwrite")
     # With a null marker that never occurs, a quoted empty string is told apart from an empty field.
     return reader.options(**CSV_OPTIONS, multiLine=True, nullValue="\0").csv(path)
 
