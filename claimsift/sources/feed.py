@@ -27,7 +27,7 @@ def news(messages: DataFrame, table: KeyedTable, version: int) -> DataFrame:
     if not table.exists(before=version):
         return materialize(latest.withColumn("previous", F.lit(None).cast(latest.schema)), "news")
     latest = materialize(latest, "latest")
-    stored = attach(table.read(before=version), Lookup([ID], latest.select(ID)), how="left_semi")
+    stored = attach(table.read(before=version, near=latest), Lookup([ID], latest.select(ID)), how="left_semi")
     paired = latest.join(stored.select(ID, F.struct("*").alias("previous")), ID, "left")
     # In a comparison of structs, a null field is smaller than any value.
     return materialize(paired.where("(sent_at, message_id) > (previous.sent_at, previous.message_id)"), "news")

@@ -1,25 +1,36 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from claimsift.session import shuffle_partitions
 from claimsift.sources import files
+from claimsift.sources.scratch import materialize
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+
+class _Contents(NamedTuple):
+    """For each bucket, the versions that hold its rows: a full copy, and then changes to that."""
+
+    version: int
+    schema: dict
+    buckets: list[list[int]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per non-null value of ``keys``.
+    """A stored table with one row per non-null value of ``keys``, in hash buckets of the first key.
 
-    Each numbered version is a Parquet folder that counts once Spark has marked it ``_SUCCESS``, so a
-    stop leaves the previous version readable. A version holds only the changed rows, except that every
-    ``snapshot_every``-th is a full snapshot, which keeps reads short. Nothing is ever deleted: folders
-    older than the last two snapshots are no longer read and can be expired by a retention rule.
-    There is one writer at a time.
+    There are as many buckets as the session had shuffle partitions at the first write. A numbered version
+    holds only the changed rows, and counts once its list of contents is written, so a stop leaves the
+    previous version readable. A bucket that has ``snapshot_every`` versions is rewritten when it next
+    changes. Nothing is ever deleted; what the last two lists do not name can be expired. There is one
+    writer at a time.
     """
 
     spark: SparkSession
@@ -28,59 +39,75 @@ class KeyedTable:
     snapshot_every: int = 16
 
     def next_version(self) -> int:
-        return max(self._versions(), default=-1) + 1
+        contents = self._contents()
+        return contents.version + 1 if contents else 0
 
     def exists(self, before: int | None = None) -> bool:
-        return bool(self._versions(before))
+        return self._contents(before) is not None
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before the given version."""
-        versions = self._versions(before)
-        if not versions:
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those before a version. With ``near``, only the buckets of its first keys are read."""
+        contents = self._contents(before)
+        if contents is None:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        base = max(version for version, kind in versions.items() if kind == _SNAPSHOT)
-        snapshot = self.spark.read.parquet(self._folder(base, _SNAPSHOT))
-        later = [self._folder(version, _CHANGES) for version in versions if version > base]
-        if not later:
-            return snapshot
-        return self._merge(snapshot, self.spark.read.parquet(*later))
+        buckets = range(len(contents.buckets)) if near is None else self._buckets_of(near, contents)
+        return self._rows(contents, buckets).drop("_version", "_deleted")
 
     def upsert(self, version: int, rows: DataFrame, deleted_keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and remove those ``deleted_keys`` that are not among them.
 
         A version that is already complete is left alone, so a replayed batch changes nothing.
         """
-        versions = self._versions()
-        if version in versions:
-            return
-        if not versions:
-            self._write(rows, version, _SNAPSHOT)
-            return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            removals = deleted_keys.select(*self.keys, F.lit(True).alias("_deleted"))
+        contents = self._contents()
+        changes = rows.withColumns({"_version": F.lit(version).cast("long"), "_deleted": F.lit(False)})
+        if contents is None:
+            contents = _Contents(-1, changes.schema.jsonValue(), [[] for _ in range(shuffle_partitions(rows))])
+        elif deleted_keys is not None:
+            removals = deleted_keys.selectExpr(*self.keys, f"{version}L AS _version", "true AS _deleted")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
-        recent = [versions[number] for number in sorted(versions, reverse=True)[: self.snapshot_every - 1]]
-        if _SNAPSHOT in recent:
-            self._write(changes, version, _CHANGES)
-        else:
-            self._write(self._merge(self.read(), changes), version, _SNAPSHOT)
-
-    def _merge(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+        if version <= contents.version:
+            return
+
+        bucket = self._bucket(contents)
+        rewritten = {number for number, versions in enumerate(contents.buckets) if len(versions) >= self.snapshot_every}
+        if rewritten:
+            changes = materialize(changes, "changes")
+            rewritten &= self._buckets_of(changes, contents)
+            merged = self._merge(self._rows(contents, rewritten), changes.where(bucket.isin(rewritten)))
+            changes = merged.unionByName(changes.where(~bucket.isin(rewritten)))
+        folder = f"{self.path}/{version:010d}"
+        changes.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.parquet(folder, "overwrite", "_bucket")
+
+        written = files.names_at(self.spark, folder)
+        buckets = [
+            ([] if number in rewritten else versions) + ([version] if f"_bucket={number}" in written else [])
+            for number, versions in enumerate(contents.buckets)
+        ]
+        files.write_json(self.spark, f"{folder}.json", _Contents(version, contents.schema, buckets)._asdict())
+
+    def _rows(self, contents: _Contents, buckets: Iterable[int]) -> DataFrame:
+        folders = [[f"{self.path}/{each:010d}/_bucket={number}" for each in contents.buckets[number]] for number in buckets]
+        reader = self.spark.read.schema(StructType.fromJson(contents.schema))
+        copies = reader.parquet(*(own[0] for own in folders if own)).where("NOT _deleted")
+        later = [folder for own in folders for folder in own[1:]]
+        return self._merge(copies, reader.parquet(*later)) if later else copies
+
+    def _merge(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"), "_deleted")
         current = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _deleted")
-        untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return current.select(*snapshot.columns).unionByName(untouched)
-
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version, kind))
-
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/{version:010d}-{kind}"
-
-    def _versions(self, before: int | None = None) -> dict[int, str]:
-        """The kind of each complete version."""
-        names = (marker.split("/")[-2].split("-") for marker in files.matching(self.spark, f"{self.path}/*-*/_SUCCESS"))
-        return {int(number): kind for number, kind in names if before is None or int(number) < before}
+        untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        return current.select(*rows.columns).unionByName(untouched)
+
+    def _bucket(self, contents: _Contents) -> Column:
+        return F.pmod(F.hash(self.keys[0]), F.lit(len(contents.buckets)))
+
+    def _buckets_of(self, rows: DataFrame, contents: _Contents) -> set[int]:
+        return {number for (number,) in rows.select(self._bucket(contents)).distinct().collect()}
+
+    def _contents(self, before: int | None = None) -> _Contents | None:
+        for path in reversed(files.matching(self.spark, f"{self.path}/[0-9]*.json")):
+            with suppress(FileNotFoundError):
+                contents = _Contents(**files.read_json(self.spark, path))
+                if before is None or contents.version < before:
+                    return contents
+        return None

@@ -8,7 +8,9 @@ from claimsift.features.provider import provider_statistics
 from claimsift.features.temporal import PATIENT_MEASURES, with_patient_timeline
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.schema import ID
+from claimsift.session import concurrently
 from claimsift.sources.feed import VERSION_COLUMNS, news
+from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.scratch import materialize
 from claimsift.streaming.job import StreamingJob, for_each_batch
 
@@ -17,7 +19,7 @@ class ProviderProfiles(StreamingJob):
     """Keep each provider's volume, amounts and patients current.
 
     A maximum cannot be taken back, so the providers that a batch touches are aggregated again from a
-    narrow table of current claims. All others are neither aggregated nor written.
+    narrow table of current claims. Only their buckets of it are read.
     """
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -28,11 +30,10 @@ class ProviderProfiles(StreamingJob):
         return self.table("profiles", "provider_id").read()
 
     def _revise(self, messages: DataFrame, batch: int) -> None:
-        claims = self.table("claims", ID)
-        changes = news(messages, claims, batch)
-        claims.upsert(batch, changes.drop("previous"))
+        changes = news(messages, self.table("claims", ID), batch)
         touched = changes.selectExpr("stack(2, provider_id, previous.provider_id) AS provider_id").dropna().distinct()
-        current = attach(claims.read(), Lookup(["provider_id"], touched), how="left_semi")
+        nearby = _store(self, changes, "provider_id", batch).read(near=touched)
+        current = attach(nearby, Lookup(["provider_id"], touched), how="left_semi")
         self.table("profiles", "provider_id").upsert(batch, provider_statistics(current), deleted_keys=touched)
 
 
@@ -49,12 +50,10 @@ class PatientFeatures(StreamingJob):
         return self.table("features", ID).read()
 
     def _revise(self, messages: DataFrame, batch: int) -> None:
-        claims = self.table("claims", ID)
-        changes = news(messages, claims, batch)
-        claims.upsert(batch, changes.drop("previous"))
+        changes = news(messages, self.table("claims", ID), batch)
         versions = changes.selectExpr("stack(2, patient_id, claim_date, previous.patient_id, previous.claim_date)")
         touched = versions.toDF("patient_id", "date").dropna().groupBy("patient_id").agg(F.min("date").alias("since"))
-        dated = claims.read().where("claim_date IS NOT NULL").drop(*VERSION_COLUMNS)
+        dated = _store(self, changes, "patient_id", batch).read(near=touched).where("claim_date IS NOT NULL")
         current = materialize(attach(dated, Lookup(["patient_id"], touched), how="inner"), "claims")
         revised = (
             with_patient_timeline(current)
@@ -63,3 +62,17 @@ class PatientFeatures(StreamingJob):
         )
         blanked = changes.where("patient_id IS NULL OR claim_date IS NULL")
         self.table("features", ID).upsert(batch, revised, deleted_keys=blanked)
+
+
+def _store(job: StreamingJob, changes: DataFrame, party: str, batch: int) -> KeyedTable:
+    """Keep the changed claims twice, to be found by id and by party, and return the table by party."""
+    by_party, current = job.table(f"claims_by_{party}", party, ID), changes.drop("previous")
+    replaced = changes.select(f"previous.{party}", ID).dropna()
+    concurrently(
+        job.spark,
+        [
+            lambda: job.table("claims", ID).upsert(batch, current),
+            lambda: by_party.upsert(batch, current.dropna(subset=party).drop(*VERSION_COLUMNS), replaced),
+        ],
+    )
+    return by_party

@@ -37,7 +37,7 @@ class ProviderVelocity(StreamingJob):
         reach = max(WINDOWS) - 1
         days = (
             attach(
-                changed.unionByName(self._days.read(before=batch).select(*changed.columns)),
+                changed.unionByName(self._days.read(before=batch, near=changed).select(*changed.columns)),
                 Lookup(["provider_id"], spans),
                 spread_by="claim_day",
                 how="inner",

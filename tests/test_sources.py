@@ -1,3 +1,4 @@
+from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -9,7 +10,7 @@ from claimsift.queries.loading import MERGE_CLAIM_FEED_SQL
 from claimsift.session import concurrently, small_table
 from claimsift.sources import files
 from claimsift.sources.claims import normalise, read_claims
-from claimsift.sources.csv_deliveries import read_lines
+from claimsift.sources.csv_deliveries import parse_lines, read_lines
 from claimsift.sources.keyed_table import KeyedTable
 from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 from claimsift.sources.sinks import write_table
@@ -53,6 +54,46 @@ def test_known_columns_get_their_declared_types(spark):
     assert dict(normalise(stored).dtypes)["is_fraud"] == "int"
 
 
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kolkata"])
+def test_a_timestamp_with_a_zone_is_read_as_utc_in_every_session(spark, tmp_path, zone):
+    instants = "explode(array(TIMESTAMP '2026-01-01 02:00:00.25Z', TIMESTAMP '2024-03-10 02:30:00Z')) AS claim_date"
+    write_table(spark.sql(f"SELECT {instants}"), f"{tmp_path}/zoned.parquet")
+    with configured(spark, {"spark.sql.session.timeZone": zone}):
+        dates = read_claims(spark, f"{tmp_path}/zoned.parquet").selectExpr("string(claim_date)").collect()
+    assert sorted(dates) == [("2024-03-10 02:30:00",), ("2026-01-01 02:00:00.25",)]
+
+
+def test_line_breaks_and_fractions_of_a_second_survive_a_csv_file(spark, tmp_path):
+    records = [("A", 'two\n"lines"', datetime(2024, 1, 2, 3, 4, 5, 120), 7.5), ("B", "one", datetime(2024, 1, 2), 1e21)]
+    rows = small_table(spark, records, "claim_id string, specialty string, claim_date timestamp_ntz, claim_amount double")
+    assert sorted(write_table(rows, f"{tmp_path}/claims.csv").collect()) == records
+    assert sorted(read_claims(spark, f"{tmp_path}/claims.csv").collect()) == records
+
+
+# Made-up records that are deliberately broken.
+@pytest.mark.parametrize("broken", ["B,surplus,1,0", "B,2", 'B,2,"0'])
+def test_a_record_that_does_not_fit_the_header_is_an_error(spark, tmp_path, broken):
+    (tmp_path / "claims.csv").write_text(f"claim_id,claim_amount,is_fraud\nA,1,0\n{broken}\nC,3,1\n")
+    with pytest.raises(ValueError, match="claims.csv"):
+        read_claims(spark, f"{tmp_path}/claims.csv")
+
+
+def test_a_csv_file_is_parsed_once_with_one_rule_for_all_numbers(spark, tmp_path):
+    (tmp_path / "claims.csv").write_text("claim_id,claim_amount,service_days\nA,1e3,3e1\nB,.5,25e-1\nC,1f,1e30\n")
+    loaded = read_claims(spark, f"{tmp_path}/claims.csv")
+    assert sorted(loaded.collect()) == [("A", 1000, 30), ("B", 0.5, None), ("C", None, None)]
+    assert all(name.endswith(".parquet") for name in loaded.inputFiles())
+
+
+def test_equal_file_names_in_two_subfolders_stay_two_files(spark, tmp_path):
+    for desk, text in {"desk=a": "claim_id,claim_amount\nA,10\n", "desk b/late": "claim_amount,claim_id\n20,B\n"}.items():
+        (tmp_path / "in box" / desk).mkdir(parents=True)
+        (tmp_path / "in box" / desk / "claims.csv").write_text(text)
+    records = parse_lines(read_lines(spark, f"{tmp_path}/in box/")).select("file_name", "claim_id", "claim_amount")
+    assert sorted(records.collect()) == [("desk b/late/claims.csv", "B", 20), ("desk=a/claims.csv", "A", 10)]
+    assert read_lines(spark, f"{tmp_path}/in box/desk=a/claims.csv").first().file_name == "claims.csv"
+
+
 def test_missing_paths_and_other_formats_are_refused(spark, tmp_path):
     (tmp_path / "claims.json").write_text("{}")
     with pytest.raises(ValueError, match="parquet or .csv"):
@@ -115,7 +156,7 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, a
 
 def test_a_keyed_table_takes_upserts_deletes_and_replays_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
-    steps = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "b"), ({}, "a"), ({"a": 4}, "c"), ({"d": 5}, "z")]
+    steps = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "b"), ({}, "a"), ({"a": 4}, "c"), ({"d": 5}, "az"), ({"b": 6}, "")]
     states = [{}]
     for version, (rows, deleted) in enumerate(steps):
         keys = small_table(spark, deleted, "key string")
@@ -124,7 +165,18 @@ def test_a_keyed_table_takes_upserts_deletes_and_replays_across_snapshots(spark,
         states.append({key: value for key, value in states[-1].items() if key not in deleted} | rows)
         assert sorted(table.read().collect()) == sorted(states[-1].items())
     assert dict(table.read(before=2).collect()) == states[2]
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    folders = {tuple(name.split("/")[-3:-1]) for name in table.read().inputFiles()}
+    assert max(Counter(bucket for _, bucket in folders).values()) <= 3
+
+
+def test_a_keyed_table_reads_and_rewrites_only_the_buckets_that_are_touched(spark, tmp_path):
+    table, one = KeyedTable(spark, str(tmp_path), ["id"], snapshot_every=1), spark.range(7, 8)
+    table.upsert(0, spark.range(800))
+    table.upsert(1, one)
+    nearby = table.read(near=one)
+    assert nearby.count() == spark.read.parquet(f"{tmp_path}/0000000001").count() < 150
+    assert nearby.where("id = 7").count() == 1 and table.read().count() == 800
+    assert table.read(near=one.limit(0)).collect() == []
 
 
 def test_a_failed_upsert_leaves_the_previous_version_readable(spark, tmp_path):

@@ -8,6 +8,7 @@ import pytest
 from claimsift.queries import streams
 from claimsift.queries.tables import history
 from claimsift.schema import CLAIM_FEED, CLAIMS, SCORE_LOG
+from claimsift.sources.keyed_table import KeyedTable
 from claimsift.streaming.alerts import ClaimAlerts
 from claimsift.streaming.corrections import PatientFeatures, ProviderProfiles
 from claimsift.streaming.job import STATE_STORE_SETTING, read_stream
@@ -73,6 +74,26 @@ def test_corrections_withdraw_a_maximum_a_whole_provider_and_a_patient(spark, tm
     assert sorted(patients.select("claim_id", "patient_claims_7d").collect()) == [("b", 1), ("c", 2), ("d", 3)]
 
 
+@pytest.mark.parametrize("job, most_buckets", [(ProviderProfiles, 2), (PatientFeatures, 2), (ProviderVelocity, 1)])
+def test_one_new_message_reads_one_bucket_of_each_table(spark, data_dir, tmp_path, monkeypatch, job, most_buckets):
+    feed, inbox, opened = pq.read_table(f"{data_dir}/claim_feed.parquet"), tmp_path / "inbox", set()
+    inbox.mkdir()
+    pq.write_table(feed, inbox / "first.parquet")
+    running, stream = job(spark, f"{tmp_path}/job"), read_stream(spark, str(inbox), CLAIM_FEED)
+    running.catch_up(stream)
+
+    def read(table, *arguments, original=KeyedTable.read, **options):
+        rows = original(table, *arguments, **options)
+        opened.update(name.rpartition("/")[0] for name in rows.inputFiles() if "/0000000000/" in name)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", read)
+    message = feed.drop_columns(["claim_id", "is_fraud"]).drop_null()[:1].append_column("claim_id", [["new"]])
+    pq.write_table(message, inbox / "second.parquet")
+    running.start(stream).awaitTermination()
+    assert 0 < len(opened) <= most_buckets
+
+
 def test_predictions_do_not_depend_on_how_the_feed_arrives(spark, data_dir, claims, trained, tmp_path):
     feed = f"{data_dir}/claim_feed.parquet"
     interrupted = ClaimScoring(spark, f"{tmp_path}/job", trained.model_folder, claims)
