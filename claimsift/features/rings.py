@@ -1,10 +1,10 @@
 """Providers that hang together, through common patients or through referrals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import as_written
-from claimsift.operators.co_occurrence import co_occurrences
+from claimsift.operators.co_occurrence import TILE_SIZE, co_occurrences
 from claimsift.operators.graph import connected_components, nearest_origins
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.running import with_row_number
@@ -21,8 +21,8 @@ BUSY_PATIENT_PROVIDERS = 32
 def shared_patients(claims: DataFrame) -> DataFrame:
     """Every pair of providers with a patient in common, and how many patients they have and share.
 
-    The result grows with the square of a patient's providers. To look for rings, use
-    :func:`provider_links`, which does not; for totals, ``network.shared_patient_sums``.
+    The result grows with the square of a patient's providers, so this is for extracts and not for whole
+    histories. To look for rings, use :func:`provider_groups`; for totals, ``network.shared_patient_sums``.
     """
     pairs = co_occurrences(_with_member(_visits(claims), "patients"), "patient_id", "member", "providers")
     return pairs.selectExpr(
@@ -42,10 +42,12 @@ def provider_links(
 ) -> DataFrame:
     """``(one, other)`` providers that share ``min_shared`` patients and ``min_part`` of each one's patients.
 
-    This is an exact set-similarity join. A provider that needs ``t`` common patients sets aside up to
-    ``t - 1`` of its busiest. The least busy patient that two linked providers share is then kept by
-    both, so no link is missed, while a patient who visits everyone pairs no one. The patients set
-    aside are looked up afterwards, and only for the pairs that they could still tip.
+    Not every such pair is listed, but enough of them to connect the same groups. A patient with few
+    providers pairs them all. Busy patients, such as placeholder ids, could pair millions, so providers
+    that qualify through the same busy patients are tied to one representative instead. What remains is
+    an exact set-similarity join: a provider that needs ``t`` common patients sets aside its ``t - 1``
+    busiest, and the least busy patient that two linked providers share is still kept by both. Patients
+    set aside are looked up afterwards, and only for the pairs that they could still tip.
     """
     part = as_written(min_part)
     needed = f"greatest({min_shared}, (patients * {part.numerator} + {part.denominator - 1}) DIV {part.denominator})"
@@ -53,30 +55,81 @@ def provider_links(
     busiest_first = [F.expr("-providers"), "patient_id"]
     ranked = with_row_number(visits.where(f"providers > {busy}"), ["provider_id"], busiest_first, "place")
     ranked = materialize(ranked, "busy_visits")
-    aside = ranked.where("place < needed").select(*PARTY_COLUMNS)
+    tied = _representatives(ranked)
+    pairing = _pairing_visits(ranked, tied)
+    aside = materialize(ranked.select(*PARTY_COLUMNS).join(pairing, list(PARTY_COLUMNS), "left_anti"), "aside")
     kept = attach(
-        visits.where(f"providers <= {busy}").unionByName(ranked.where("place >= needed").drop("place")),
+        visits.where(f"providers <= {busy}").unionByName(pairing),
         Lookup(["provider_id"], aside.groupBy("provider_id").agg(F.count("*").alias("aside"))),
         spread_by="patient_id",
-    )
+    ).fillna({"aside": 0})
     candidates = materialize(
         co_occurrences(_with_member(kept, "patients", "needed", "aside"), "patient_id", "member", "providers")
         .where("member_a.patients >= member_b.needed AND member_b.patients >= member_a.needed")
         .withColumn("lacking", F.expr("greatest(member_a.needed, member_b.needed) - shared"))
-        .where("lacking <= greatest(member_a.aside, member_b.aside, 0)")
-        .selectExpr("member_a.provider_id AS one", "member_b.provider_id AS other", "lacking"),
+        .where("lacking <= member_a.aside + member_b.aside")
+        .selectExpr("member_a.provider_id AS one", "member_b.provider_id AS other", "lacking", "member_a", "member_b"),
         "candidates",
     )
-    tipped = (
+    ties = tied.selectExpr("provider_id AS one", "explode(array(twin, leader)) AS other").where("one != other")
+    return candidates.where("lacking <= 0").select("one", "other").union(_tipped(candidates, aside, visits)).union(ties)
+
+
+def _representatives(ranked: DataFrame) -> DataFrame:
+    """``(provider_id, twin, leader)`` of the providers that have enough busy patients to be linked through them.
+
+    The ``twin`` has the very same busy patients and needs no more of them, so it has every link through
+    busy patients that the provider has. The ``leader`` has the same busiest ones, as many as both need.
+    """
+
+    def digest(condition: str) -> Column:
+        return F.struct(*(F.expr(f"bit_xor(IF({condition}, xxhash64({half}, patient_id), 0))") for half in (1, 2)))
+
+    profiles = ranked.groupBy("provider_id", "needed").agg(
+        F.count("*").alias("busy"), digest("true").alias("whole"), digest("place <= needed").alias("core")
+    )
+    profiles = materialize(profiles.where("busy >= needed"), "busy_profiles")
+    twins = Lookup(["whole"], profiles.groupBy("whole").agg(F.expr("min((needed, provider_id)).provider_id AS twin")))
+    leaders = Lookup(["core"], profiles.groupBy("core").agg(F.min("provider_id").alias("leader")))
+    tied = attach(profiles, twins, leaders, spread_by="provider_id")
+    return materialize(tied.select("provider_id", "twin", "leader"), "representatives")
+
+
+def _pairing_visits(ranked: DataFrame, tied: DataFrame) -> DataFrame:
+    """The visits that the twins do not set aside, where a patient brings more than one leader together."""
+    twins = Lookup(["provider_id"], tied.where("provider_id = twin").drop("twin"))
+    kept = attach(ranked.where("place >= needed").drop("place", "providers"), twins, spread_by="patient_id", how="inner")
+    meetings = kept.groupBy("patient_id").agg(F.count("*").alias("providers"), F.expr("min(leader) < max(leader) AS mixed"))
+    mixed = Lookup(["patient_id"], meetings.where("mixed").drop("mixed"))
+    return materialize(attach(kept.drop("leader"), mixed, spread_by="provider_id", how="inner"), "pairing")
+
+
+def _tipped(candidates: DataFrame, aside: DataFrame, visits: DataFrame) -> DataFrame:
+    """The candidates that share the ``lacking`` patients among those set aside.
+
+    One provider can have many candidates and many such patients, so it is salted by blocks of its patients.
+    """
+    blocks = f"int(ceil(member.aside / {TILE_SIZE}))"
+    sides = (
         candidates.where("lacking > 0")
-        .selectExpr("*", "stack(2, one, other, other, one) AS (provider_id, partner)")
-        .join(aside, "provider_id")
+        .selectExpr("one", "other", "lacking", "stack(2, member_a, other, member_b, one) AS (member, partner)")
+        .where("member.aside > 0")
+        .selectExpr("*", "member.provider_id", f"explode(sequence(0, {blocks} - 1)) AS block")
+    )
+    block_counts = Lookup(["provider_id"], sides.selectExpr("provider_id", f"{blocks} AS blocks").distinct())
+    dealt = attach(aside, block_counts, spread_by="patient_id", how="inner").selectExpr(
+        *PARTY_COLUMNS, "int(pmod(xxhash64(patient_id), blocks)) AS block"
+    )
+    packed = Lookup(["provider_id", "block"], dealt.groupBy("provider_id", "block").agg(F.expr("array_agg(patient_id) AS ids")))
+    return (
+        attach(sides.drop("member"), packed, spread_by="partner", how="inner")
+        .selectExpr("one", "other", "lacking", "partner", "explode(ids) AS patient_id")
         .join(visits.selectExpr("provider_id AS partner", "patient_id"), ["partner", "patient_id"], "left_semi")
         .groupBy("one", "other", "lacking")
         .agg(F.count_distinct("patient_id").alias("found"))
         .where("found >= lacking")
+        .select("one", "other")
     )
-    return candidates.where("lacking <= 0").select("one", "other").union(tipped.select("one", "other"))
 
 
 def provider_groups(claims: DataFrame, **link_options) -> DataFrame:

@@ -1,7 +1,7 @@
 """NumPy kernels of the neighbour search: dividing space into cells, and searching inside one."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +42,17 @@ class Cells(NamedTuple):
             parts += [members[values <= threshold], members[values > threshold]]
         return cls(*(np.array(field) for field in zip(*nodes)))
 
+    def subdivided(self, divisions: Mapping[int, "Cells"]) -> "Cells":
+        """The tree with further trees in place of some of its cells."""
+        parts, size = [Cells(*map(np.copy, self))], len(self.child)
+        for cell, division in divisions.items():
+            moved = division._replace(child=np.where(division.child > 0, division.child + size - 1, 0))
+            for own, new in zip(parts[0], moved):
+                own[cell] = new[0]
+            parts.append(Cells(*(field[1:] for field in moved)))
+            size += len(moved.child) - 1
+        return Cells(*map(np.concatenate, zip(*parts)))
+
     def locate(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
         node = np.zeros(len(vectors), dtype=np.int64)

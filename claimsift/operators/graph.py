@@ -4,7 +4,6 @@ Each pass is written to the shared scratch folder, so a lost executor costs one
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.sizes import fits_broadcast
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 PASSES_BEFORE_BRIDGING = 16
 
@@ -39,29 +38,34 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
 
     ``depth`` is the length of the shortest path, and ``origin`` the smallest origin at that distance.
     The search goes breadth first. If the graph turns out to be deep, its chains are bridged before the
-    search goes on, so that a chain of any length costs a logarithmic number of passes.
+    search goes on, so that a chain of any length costs a logarithmic number of passes. A pass writes
+    only the paths that it has found or shortened, and frees everything else that it needed.
     """
-    edges = edges.selectExpr("source", "target", "1L AS length")
-    paths = materialize(origins.selectExpr("node", "0L AS depth", "node AS origin", "true AS fresh"), "paths")
-    for passes in count():
-        if paths.where("fresh").isEmpty():
-            return paths.selectExpr("node", "int(depth) AS depth", "origin")
-        if passes == PASSES_BEFORE_BRIDGING:
-            edges, paths = _bridge_chains(edges), paths.withColumn("fresh", F.lit(True))
-        paths = _extend(paths, edges)
-
-
-def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    """Follow the edges from the ``fresh`` paths, and mark as fresh those that beat what was known."""
-    frontier = Lookup(["source"], paths.where("fresh").selectExpr("node AS source", "depth", "origin"))
-    offers = attach(edges, frontier, spread_by="target", how="inner")
-    best = (
-        paths.withColumn("fresh", F.lit(False))
-        .union(offers.selectExpr("target", "depth + length", "origin", "true"))
-        .groupBy("node")
-        .agg(F.expr("min(struct(depth, origin, fresh)) AS best"))
-    )
-    return materialize(best.select("node", "best.*"), "paths")
+    spark, edges = edges.sparkSession, edges.selectExpr("source", "target", "1L AS length")
+    starts = origins.selectExpr("node", "0L AS depth", "node AS origin")
+    frontiers, read = [scratch_path(spark, "frontier")], spark.read.schema(starts.schema).parquet
+    starts.write.parquet(frontiers[0])
+    while not (frontier := read(frontiers[-1])).isEmpty():
+        known = read(*frontiers)
+        if len(frontiers) == PASSES_BEFORE_BRIDGING:
+            edges, frontier = _bridge_chains(edges), known
+        frontiers.append(scratch_path(spark, "frontier"))
+        with scratch_scope(spark):
+            _improvements(frontier, edges, known).write.parquet(frontiers[-1])
+    return _shortest(read(*frontiers)).selectExpr("node", "int(depth) AS depth", "origin")
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("node").agg(F.expr("min(struct(depth, origin)) AS best")).select("node", "best.*")
+
+
+def _improvements(frontier: DataFrame, edges: DataFrame, known: DataFrame) -> DataFrame:
+    """The paths one edge on from the frontier that beat all known ones. Only known paths to their ends are joined."""
+    reached = attach(edges, Lookup(["source"], frontier.withColumnRenamed("node", "source")), spread_by="target", how="inner")
+    offers = materialize(_shortest(reached.selectExpr("target AS node", "depth + length AS depth", "origin")), "offers")
+    rivals = attach(known, Lookup(["node"], offers.select("node")), spread_by="depth", how="left_semi")
+    no_longer = F.expr("node = rival AND path <= (depth, origin)")
+    return offers.join(rivals.selectExpr("node AS rival", "struct(depth, origin) AS path"), no_longer, "left_anti")
 
 
 def _bridge_chains(edges: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """A k-nearest-neighbour join that compares a claim only with claims close to it.
 
-Space is divided into cells of about equal population, learned from a sample of bounded size. A query
-is first answered inside its own cell, which bounds how far away its neighbours can be. It then visits
-only those other cells that reach inside that bound, and the answers are merged. Copies of one vector
-are searched for once, and no more of them are kept as candidates than could ever be chosen.
+Space is divided into cells of about equal population, learned from a sample of bounded size. Cells that
+turn out too large are divided further, each by a task of its own. A query is first answered inside its
+own cell, which bounds how far away its neighbours can be. It then visits only those other cells that reach
+inside that bound, and the answers are merged. Copies of one vector are searched for once, and no more of
+them are kept as candidates than could ever be chosen.
 """
 
+import itertools
 import sys
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.randomness import uniform
 from claimsift.operators.cells import NO_POINT, Cells, search
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.slices import SLICE, Salts
@@ -26,7 +29,9 @@ CELLS_PER_SHUFFLE_PARTITION = 8
 MIN_CELL_SIZE = 500
 MAX_CELL_SIZE = 100_000
 SAMPLES_PER_CELL = 16
-MAX_SAMPLE_VALUES = 32_000_000
+MAX_SAMPLE_VALUES = 2_000_000
+# Cells that come from a sample vary in size. None is left with more than so many times its share.
+CELL_SIZE_TOLERANCE = 3
 
 # Tasks carry these functions with them, so executors need NumPy and PyArrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,20 +50,18 @@ def nearest_neighbours(
     wanted = count + 1
     copy_no = F.row_number().over(Window.partitionBy("vector").orderBy(ID))
     candidates = materialize(points.withColumn("_copy", copy_no).where(f"_copy <= {wanted}").drop("_copy"), "points")
-    cells = _sample_cells(candidates, cell_size)
-    nearest = _nearest(queries.select("vector").distinct(), candidates, cells, wanted, slack)
+    cells, placed = place_in_cells(candidates, wanted, cell_size)
+    nearest = _nearest(queries.select("vector").distinct(), placed, cells, wanted, slack)
     others = F.expr(f"slice(filter(neighbours, other -> other.{ID} != {ID}), 1, {count})")
     return attach(queries, Lookup(["vector"], materialize(nearest, "neighbours"))).withColumn("neighbours", others)
 
 
 def _nearest(sites: DataFrame, points: DataFrame, cells: Cells, wanted: int, slack: float) -> DataFrame:
     """The ``neighbours`` of each distinct ``vector`` of ``sites``."""
-    home_cell = F.arrow_udf(lambda vectors: pa.array(cells.locate(_matrix(vectors))), "long")("vector")
-    id_type, point_type = points.schema[ID].dataType.simpleString(), points.schema.simpleString()
+    id_type, point_type = points.schema[ID].dataType.simpleString(), points.drop("_cell").schema.simpleString()
     answer_type = f"vector array<double>, found array<struct<distance: double, {ID}: {id_type}, point: {point_type}>>"
 
-    points = points.withColumn("_cell", home_cell)
-    home_answers = _cogroup(sites.withColumn("_cell", home_cell), points, "_cell").applyInArrow(
+    home_answers = _cogroup(sites.withColumn("_cell", _home_cell(cells)), points, "_cell").applyInArrow(
         lambda own_sites, own_points: _answer_at_home(own_sites, own_points, cells, wanted, slack),
         f"{answer_type}, radius double, visits array<long>",
     )
@@ -84,13 +87,38 @@ def _cogroup(sites: DataFrame, points: DataFrame, *keys: str) -> PandasCogrouped
     return left.cogroup(right)
 
 
-def _sample_cells(points: DataFrame, cell_size: int | None) -> Cells:
+def place_in_cells(points: DataFrame, copies: int, cell_size: int | None = None) -> tuple[Cells, DataFrame]:
+    """Cells of bounded size, and the points with their ``_cell``. No vector may occur more than ``copies`` times."""
     total, dimensions = points.agg(F.count("*"), F.max(F.size("vector"))).first()
     even_share = total // (CELLS_PER_SHUFFLE_PARTITION * shuffle_partitions(points))
     cell_size = cell_size or min(MAX_CELL_SIZE, max(MIN_CELL_SIZE, even_share))
-    share = min(1.0, SAMPLES_PER_CELL / cell_size, MAX_SAMPLE_VALUES / max(1, total * (dimensions or 0)))
-    sample = points.select("vector").sample(share, seed=0).toArrow()
-    return Cells.fit(_matrix(sample["vector"]), SAMPLES_PER_CELL)
+    largest = CELL_SIZE_TOLERANCE * max(cell_size, copies, SAMPLES_PER_CELL)
+    usual_share = min(1.0, SAMPLES_PER_CELL / cell_size)
+    most_sampled = max(MAX_SAMPLE_VALUES // (dimensions or 1), 2 * SAMPLES_PER_CELL)
+    sample = points.select("vector").sample(min(usual_share, most_sampled / max(total, 1)), seed=0).toArrow()
+    cells = Cells.fit(_matrix(sample["vector"]), SAMPLES_PER_CELL)
+    for attempt in itertools.count():
+        placed = materialize(points.withColumn("_cell", _home_cell(cells)), "points")
+        oversized = placed.groupBy("_cell").count().where(f"count > {largest}")
+        if oversized.isEmpty():
+            return cells, placed
+        drawn = uniform(attempt, "cells", ID) < F.least(F.lit(usual_share), most_sampled / F.col("count"))
+        divisions = (
+            attach(placed, Lookup(["_cell"], oversized), how="inner")
+            .where(drawn)
+            .groupBy("_cell")
+            .applyInArrow(_divide, "cell long, axis array<long>, threshold array<double>, child array<long>")
+        )
+        cells = cells.subdivided({cell: Cells(*map(np.array, tree)) for cell, *tree in divisions.collect()})
+
+
+def _divide(sample: pa.Table) -> pa.Table:
+    division = Cells.fit(_matrix(sample["vector"]), SAMPLES_PER_CELL)
+    return pa.table({"cell": sample["_cell"][:1], **{name: [field] for name, field in division._asdict().items()}})
+
+
+def _home_cell(cells: Cells) -> Column:
+    return F.arrow_udf(lambda vectors: pa.array(cells.locate(_matrix(vectors))), "long")("vector")
 
 
 def _answer_at_home(sites: pa.Table, points: pa.Table, cells: Cells, wanted: int, slack: float) -> pa.Table:

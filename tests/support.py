@@ -1,7 +1,7 @@
 """Helpers that the test modules share."""
 
 import io
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
@@ -72,6 +72,15 @@ def by_id(rows: DataFrame, column: str, key: str = "claim_id") -> dict:
     return dict(rows.select(key, column).collect())
 
 
+def smallest_linked(links: Iterable[Iterable]) -> dict:
+    """For every end of a link, the smallest node that chains of links lead to."""
+    groups = {}
+    for link in links:
+        joined = set(link).union(*(groups.get(node, ()) for node in link))
+        groups |= dict.fromkeys(joined, joined)
+    return {node: min(group) for node, group in groups.items()}
+
+
 def roc_area(labels: pd.Series, scores: pd.Series) -> float:
     frauds = labels.sum()
     return (scores.rank()[labels == 1].sum() - frauds * (frauds + 1) / 2) / (frauds * (len(labels) - frauds))

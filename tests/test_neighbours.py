@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from claimsift.operators import neighbours
 from claimsift.operators.cells import search
 from claimsift.operators.neighbours import nearest_neighbours
 from claimsift.session import small_table
@@ -27,7 +28,9 @@ def test_search_equals_brute_force_on_grids_full_of_ties(seed, dimensions, side,
     assert (found == np.argsort(squared_distances(queries, points), kind="stable")[:, :6]).all()
 
 
-def test_neighbours_are_exact_across_cells_with_copies_ties_and_an_outlier(spark, as_if_huge):
+@pytest.mark.parametrize("sample_values", [1, 1_000_000])
+def test_neighbours_are_exact_across_cells_with_copies_ties_and_an_outlier(spark, as_if_huge, monkeypatch, sample_values):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", sample_values)
     draws = np.random.default_rng(3)
     vectors = np.vstack([draws.integers(0, 9, (400, 3)), np.full((200, 3), 4), [[1e6, 0, -1e6]]]).astype(float)
     draws.shuffle(vectors)
@@ -39,6 +42,14 @@ def test_neighbours_are_exact_across_cells_with_copies_ties_and_an_outlier(spark
     assert found == {f"p{index:04d}": [f"p{other:04d}" for other in row] for index, row in enumerate(nearest)}
 
 
+def test_cells_stay_small_however_small_the_sample_is(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", 1)
+    vectors = np.random.default_rng(5).normal(size=(3000, 4))
+    cells, placed = neighbours.place_in_cells(as_table(spark, vectors), copies=1, cell_size=40)
+    found = placed.toPandas().sort_values("claim_id")["_cell"]
+    assert found.value_counts().max() <= 120 and (found == cells.locate(vectors)).all()
+
+
 def test_slack_bounds_how_much_further_a_neighbour_can_be(spark):
     vectors = np.random.default_rng(4).normal(size=(1500, 8))
     points = as_table(spark, vectors)

@@ -169,10 +169,12 @@ def test_co_occurrences_count_each_pair_once_across_tiles(spark, monkeypatch):
     assert sorted(pairs.collect()) == sorted((*pair, count) for pair, count in expected.items())
 
 
-def test_components_of_a_long_shuffled_chain_a_star_and_a_circle(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_components_of_a_long_shuffled_chain_a_star_and_a_circle(spark, broadcast_limit):
     chain = random.Random(2).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(20, 40)), (1, 2), (2, 3), (3, 1), (2, 1), (3, 3)]
-    found = sorted(connected_components(small_table(spark, edges, "one int, other int")).collect())
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = sorted(connected_components(small_table(spark, edges, "one int, other int")).collect())
     components = [(1, 2, 3), (*range(20, 40), 50), sorted(chain)]
     assert found == [(node, nodes[0]) for nodes in components for node in nodes]
 
@@ -190,3 +192,10 @@ def test_nearest_origins_follow_long_chains_break_ties_and_skip_circles(spark):
         expected = expected | frontier
     found = nearest_origins(small_table(spark, edges, "source string, target string"), origins)
     assert sorted(found.collect()) == sorted((node, *path) for node, path in expected.items())
+
+
+def test_a_search_writes_each_path_once(spark):
+    edges = [(f"{level}{one}", f"{level + 1}{other}") for level in range(4) for one in "ab" for other in "ab"]
+    origins = small_table(spark, [("0a",), ("0b",)], "node string")
+    found = nearest_origins(small_table(spark, edges, "source string, target string"), origins)
+    assert spark.read.parquet(*found.inputFiles()).count() == found.count() == 10
