@@ -1,5 +1,7 @@
 """Looking up the state that a timeline had at a given time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from claimsift.operators.slices import Slices
 from claimsift.schema import ID
 
 
-def as_of_join(probes: DataFrame, timeline: DataFrame, key: str, time: str, name: str) -> DataFrame:
-    """Give each probe the latest timeline row of its key at or before its ``time``, as a struct.
+def as_of_join(
+    probes: DataFrame, timeline: DataFrame, key: str, time: str, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Give each probe the latest timeline row of its key at or before its ``time`` and ``ties``, as a struct.
 
-    The timeline has one row per key and time, and no null key. Both sides are merged in one pass
-    along the time axis, so the cost is their sum and not their product.
+    The timeline has one row per key and place in that order, and no null key. Both sides are merged in
+    one pass along the time axis, so the cost is their sum and not their product.
     """
-    state = F.struct(time, *(column for column in timeline.columns if column not in (key, time)))
-    merged = probes.unionByName(timeline.select(key, time, state.alias("_state")), allowMissingColumns=True)
+    order = [time, *ties]
+    state = F.struct(*order, *timeline.drop(key, *order).columns)
+    merged = probes.unionByName(timeline.select(key, *order, state.alias("_state")), allowMissingColumns=True)
     # Timeline rows have no id, so they sort before the probes of the same time.
-    slices = Slices.find(merged, [key], [time, ID])
+    slices = Slices.find(merged, [key], [*order, ID])
     return running(merged, slices, maxima={name: "_state"}).where("_state IS NULL").drop("_state")

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from claimsift.features import provider, rings, temporal
 from claimsift.features.frozen import FrozenHistory
 from claimsift.features.matrix import build_feature_matrix, complete_matrix
+from claimsift.operators.slices import LARGE_GROUP_SETTING
 from claimsift.preparation.imputation import Fills
 from claimsift.queries import features, providers
 from claimsift.queries.tables import history
 from claimsift.session import small_table
 from claimsift.sources.scratch import materialize
-from tests.support import assert_same_rows, by_id, physical_plan
+from tests.support import assert_same_rows, by_id, configured, physical_plan, smallest_linked
 
 
 @pytest.fixture(scope="module")
@@ -107,20 +108,63 @@ def test_the_approximate_profile_is_close_to_the_exact_one(spark, lopsided_dir):
 
 
 @pytest.mark.parametrize("busy", [1, 6])
-def test_setting_busy_patients_aside_loses_no_link(spark, busy):
+def test_setting_busy_patients_aside_splits_no_group_and_invents_no_link(spark, busy):
     draws = random.Random(5)
-    patients = {
-        f"p{index:02d}": {"everywhere", *(f"u{int(draws.triangular(0, 60, 0))}" for _ in range(draws.randint(1, 24)))}
-        for index in range(40)
-    }
-    visits = [(name, patient) for name in patients for patient in patients[name]] * 2 + [(None, "u1"), ("p01", None)]
-    links = rings.provider_links(small_table(spark, visits, "provider_id string, patient_id string"), busy=busy)
-    expected = [
-        (one, other)
+
+    def drawn(region):
+        return {"everywhere", *(f"{region}u{int(draws.triangular(0, 24, 0))}" for _ in range(draws.choice([2, 3, 6, 24])))}
+
+    patients = {f"p{index:03d}": drawn(index % 7) for index in range(140)}
+    patients |= {f"q{name}": own | {f"{name}x{more}" for more in range(draws.randint(0, 12))} for name, own in patients.items()}
+    visits = [(name, patient) for name in patients for patient in patients[name]] * 2 + [(None, "u1"), ("p001", None)]
+    links = rings.provider_links(small_table(spark, visits, "provider_id string, patient_id string"), busy=busy).collect()
+    expected = {
+        frozenset([one, other])
         for (one, mine), (other, theirs) in combinations(patients.items(), 2)
         if len(mine & theirs) >= max(3, len(mine) / 4, len(theirs) / 4)
-    ]
-    assert sorted(links.collect()) == expected and 20 < len(expected) < 700
+    }
+    assert set(map(frozenset, links)) <= expected and smallest_linked(links) == smallest_linked(expected)
+    assert len(set(smallest_linked(expected).values())) > 10
+
+
+def test_providers_with_the_same_placeholder_patients_are_grouped_by_few_links(spark):
+    claims = spark.range(9000).selectExpr("string(id DIV 3) AS provider_id", "string(id % 3) AS patient_id", "0 AS is_fraud")
+    assert rings.provider_links(claims).count() < 6000
+    assert rings.provider_groups(claims).groupBy("group_id", "group_size").count().collect() == [("0", 3000, 3000)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_matrix_takes_few_scans_of_the_claims(spark, claims, broadcast_limit):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit, LARGE_GROUP_SETTING: "1000"}):
+        build_feature_matrix(claims.mapInArrow(counting, claims.schema)).write.format("noop").mode("overwrite").save()
+    assert rows_read.value <= 9 * claims.count()
+
+
+def test_a_correction_against_a_frozen_history_replaces_its_settled_version(claims):
+    filled = materialize(Fills.fit(claims).apply(claims))
+    frozen, windows = FrozenHistory.build(filled, [1, 3, 30]), [1, 3, 30]
+    counts = ["prov_claim_count", "net_pair_frequency", "net_patient_provider_count", "diag_proc_frequency"]
+    exact = ["claim_id", *counts, *temporal.with_timelines(filled, windows).drop(*filled.columns).columns]
+    assert_same_rows(frozen.measure(filled).select(*exact).fillna(0), build_feature_matrix(filled, windows).select(*exact))
+
+    # Made-up corrections of claims that share no key: later, earlier, and from another provider.
+    apart = filled.dropna(subset="claim_date").toPandas()
+    for key in ("provider_id", "patient_id", "diagnosis_code"):
+        apart = apart.sort_values("claim_id").drop_duplicates(key, keep="last")
+    later, earlier, moved = (F.col("claim_id") == name for name in apart.claim_id[-3:])
+    days = F.when(later, 2).when(earlier, -20).otherwise(0)
+    changes = {"claim_date": F.col("claim_date") + F.make_dt_interval(days), "claim_amount": F.lit(7.0)}
+    changes["provider_id"] = F.when(moved, "new").otherwise(F.col("provider_id"))
+    corrected = filled.where(later | earlier | moved).withColumns(changes)
+    together = build_feature_matrix(filled.where(~(later | earlier | moved)).union(corrected), windows)
+    assert_same_rows(frozen.measure(corrected).select(*exact), together.where(later | earlier | moved).select(*exact))
 
 
 def test_a_claim_against_a_frozen_history_is_measured_as_if_it_alone_were_added(claims):
