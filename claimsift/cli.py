@@ -6,6 +6,7 @@ import logging
 import tomllib
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,9 @@ from claimsift.functions.randomness import DEFAULT_SEED
 from claimsift.functions.risk import DEFAULT_THRESHOLD
 from claimsift.models.boosting import PRESETS
 from claimsift.models.tuning import MAX_SECONDS, MAX_TRIALS, TREE_RANGE, Search
-from claimsift.plans import explore, ingest, prepare, report, score, train
-from claimsift.preparation.splitting import FOLDS, TEST_SHARE
+from claimsift.plans import explore, ingest, prepare, report, retrain, score, train
+from claimsift.preparation.fitted import PreparationSettings
+from claimsift.preparation.splitting import FOLDS, SPLITS, TEST_SHARE
 from claimsift.schema import CLAIM_FEED, CLAIMS, SCORE_LOG
 from claimsift.session import get_session
 from claimsift.sources import files
@@ -77,9 +79,15 @@ def _explore(spark: SparkSession, options: Namespace) -> None:
     logger.info("Headline figures: %s", explore.explore(spark, options.input, options.output).first().asDict())
 
 
+def _drift(spark: SparkSession, options: Namespace) -> None:
+    """Report how far a batch has moved from the history in each input column."""
+    explore.report_drift(spark, options.history, options.input, options.output)
+
+
 def _prepare(spark: SparkSession, options: Namespace) -> None:
-    """Write filled and encoded training and test tables, split by date."""
-    prepare.prepare(spark, options.input, options.output, options.test_share)
+    """Write filled and encoded training and test tables."""
+    _, preparation = _read_settings(spark, options.settings)
+    prepare.prepare(spark, options.input, options.output, options.test_share, options.split, preparation)
 
 
 def _features(spark: SparkSession, options: Namespace) -> None:
@@ -89,18 +97,40 @@ def _features(spark: SparkSession, options: Namespace) -> None:
 
 def _train(spark: SparkSession, options: Namespace) -> None:
     """Train the stack, save it to the output folder, and report on held-out claims."""
-    settings = {}
-    if options.settings:
-        text = files.read_text(spark, options.settings)
-        settings = tomllib.loads(text) if options.settings.endswith(".toml") else json.loads(text)
-    if options.trees:
-        settings |= {name: settings.get(name, {}) | {"trees": options.trees} for name in PRESETS}
-    train.train(spark, options.input, options.output, options.report, settings, options.folds, options.seed)
+    settings, preparation = _read_settings(spark, options.settings, options.trees)
+    train.train(
+        spark,
+        options.input,
+        options.output,
+        options.report,
+        settings,
+        options.folds,
+        options.seed,
+        preparation=preparation,
+        split=options.split,
+        test_share=options.test_share,
+        validation_path=options.validation,
+    )
+
+
+def _retrain(spark: SparkSession, options: Namespace) -> None:
+    """Retrain on the history and a feed, and put the new stack into use in the output folder if it does better."""
+    settings, preparation = _read_settings(spark, options.settings, options.trees)
+    paths = options.history, options.input, options.output, options.report
+    for figures in retrain.retrain(spark, *paths, settings, options.folds, preparation).collect():
+        logger.info("%s", figures.asDict())
+
+
+def _tune_and_train(spark: SparkSession, options: Namespace) -> None:
+    """Tune all base models, and train, save and test their stack in the output folder."""
+    budgets = options.trials, options.seconds, options.folds
+    choices = {"validation_path": options.validation, "tree_range": tuple(options.tree_range), "seed": options.seed}
+    train.tune_and_train(spark, options.input, options.output, *budgets, **choices)
 
 
 def _tune(spark: SparkSession, options: Namespace) -> None:
     """Search for the best settings of a base model, or resume the search in the output folder."""
-    search = Search(options.model_name, tuple(options.tree_range), options.seed)
+    search = Search(options.model_name, tuple(options.tree_range), options.seed, options.leaf_limits)
     train.tune(spark, options.input, options.output, search, options.trials, options.seconds, options.folds)
 
 
@@ -143,6 +173,18 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
     job(spark, options.output, **given).start(stream, options.every).awaitTermination()
 
 
+def _read_settings(spark: SparkSession, path: str | None, trees: int | None = None) -> tuple[dict, PreparationSettings]:
+    """The model settings of a file, and its ``preparation`` section."""
+    text = files.read_text(spark, path) if path else "{}"
+    settings = tomllib.loads(text) if path and path.endswith(".toml") else json.loads(text)
+    preparation = settings.pop("preparation", {})
+    if unknown := set(preparation) - {setting.name for setting in fields(PreparationSettings)}:
+        raise ValueError(f"Unknown preparation settings: {sorted(unknown)}")
+    if trees:
+        settings |= {name: settings.get(name, {}) | {"trees": trees} for name in PRESETS}
+    return settings, PreparationSettings(**preparation)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimsift", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -164,30 +206,42 @@ def _parser() -> argparse.ArgumentParser:
     option("--history", help="the claims that start the table, needed the first time")
     option("--export", help="also write the current claims to this path, for training")
 
+    option = command("drift", _drift)
+    option("--history", required=True)
+
     option = command("prepare", _prepare)
+    option("--settings", help="a .json or .toml file with a preparation section")
+    option("--split", choices=SPLITS, default="temporal")
     option("--test-share", type=float, default=TEST_SHARE)
 
     option = command("features", _features)
     option("--windows", type=int, nargs="+", default=PROVIDER_WINDOWS, help="lengths of the providers' windows")
 
-    option = command("train", _train)
-    option("--report", required=True, help="the folder for the evaluation report")
-    option("--settings", help="a .json or .toml file of model settings, such as the result of tune")
-    option("--trees", type=int, help="the number of trees of every model, whatever the settings say")
-    option("--folds", type=int, default=FOLDS)
-    option("--seed", type=int, default=DEFAULT_SEED)
-
-    option = command("tune", _tune)
-    option("--model-name", choices=PRESETS, default="sampled")
-    option("--tree-range", type=int, nargs=2, default=TREE_RANGE)
-    option("--trials", type=int, default=MAX_TRIALS)
-    option("--seconds", type=float, default=MAX_SECONDS)
-    option("--folds", type=int, default=FOLDS)
-    option("--seed", type=int, default=DEFAULT_SEED)
+    training, retraining = command("train", _train), command("retrain", _retrain)
+    tuning, tuned_training = command("tune", _tune), command("tune-and-train", _tune_and_train)
+    for option in (training, retraining):
+        option("--report", required=True, help="the folder for the report")
+        option("--settings", help="a .json or .toml file of model and preparation settings, such as the result of tune")
+        option("--trees", type=int, help="the number of trees of every model, whatever the settings say")
+    for option in (tuning, tuned_training):
+        option("--tree-range", type=int, nargs=2, default=TREE_RANGE)
+        option("--trials", type=int, default=MAX_TRIALS)
+        option("--seconds", type=float, default=MAX_SECONDS)
+    for option in (training, retraining, tuning, tuned_training):
+        option("--folds", type=int, default=FOLDS)
+    for option in (training, tuning, tuned_training):
+        option("--seed", type=int, default=DEFAULT_SEED)
+    for option in (training, tuned_training):
+        option("--validation", help="labelled claims that decide how many trees are kept")
+    training("--split", choices=SPLITS, default="stratified")
+    training("--test-share", type=float, default=TEST_SHARE)
+    retraining("--history", required=True, help="the settled claims that the feed corrects")
+    tuning("--model-name", choices=PRESETS, default="sampled")
+    tuning("--leaf-limits", action="store_true", help="also search the smallest leaf and the smallest gain")
 
     option = command("score", _score)
     option("--model-folder", required=True)
-    option("--history", help="the claims that the batch's features also span")
+    option("--history", help="the claims that the batch's features also span; by default, those that trained the models")
     option("--model-name", help="a base model to use in place of the stack")
     option("--threshold", **threshold)
     option("--top", type=int, help="write only this many of the riskiest claims")

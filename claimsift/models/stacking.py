@@ -5,12 +5,13 @@ from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.ml.classification import GBTClassificationModel, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.models.boosting import PRESETS, Boosters, Overrides, fit_booster, settings_for, with_probabilities
+from claimsift.models.forest import Forest
 from claimsift.models.training_set import TrainingSet
 from claimsift.preparation.splitting import class_sizes
 from claimsift.schema import ID, LABEL
@@ -78,20 +79,21 @@ def coefficient_table(spark: SparkSession, learner: MetaLearner | None) -> DataF
 
 
 def fit_boosters(
-    data: TrainingSet,
-    left_out: Sequence[int],
-    names: Sequence[str] = tuple(PRESETS),
-    settings: Overrides | None = None,
-    stop_early: bool = False,
+    data: TrainingSet, left_out: Sequence[int], names: Sequence[str] = tuple(PRESETS), settings: Overrides | None = None
 ) -> dict[int, Boosters]:
-    """Fit each named model once per ``left_out`` fold, side by side. That fold can serve to stop early."""
+    """Fit each named model once per ``left_out`` fold, side by side. Models that oversample alike share the rows."""
+    chosen = {name: settings_for(name, settings) for name in names}
+    variants = list(product(left_out, {each.oversampling for each in chosen.values()}))
+    examples = dict(zip(variants, concurrently(data.spark, [partial(data.examples, *each) for each in variants])))
 
-    def fit(fold: int, name: str) -> GBTClassificationModel:
-        validation = data.validation(fold) if stop_early else None
-        return fit_booster(data.training(fold), settings_for(name, settings), data.class_sizes(fold), validation)
+    def fit(fold: int, name: str) -> Forest:
+        rows, sizes = examples[fold, chosen[name].oversampling]
+        return fit_booster(rows, chosen[name], sizes)
 
     fits = list(product(left_out, names))
-    fitted = dict(zip(fits, concurrently(data.spark, [partial(fit, fold, name) for fold, name in fits])))
+    # A fit on all claims caches them and uses all executors, so those take turns.
+    workers = len(fits) if all(each.max_fit_claims for each in chosen.values()) else 1
+    fitted = dict(zip(fits, concurrently(data.spark, [partial(fit, *each) for each in fits], workers)))
     return {fold: {name: fitted[fold, name] for name in names} for fold in left_out}
 
 

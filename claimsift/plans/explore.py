@@ -1,4 +1,4 @@
-"""The profile of a claims history."""
+"""The profile of a claims history, and how far a batch has moved from it."""
 
 from collections.abc import Callable
 from functools import partial
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from claimsift.preparation.splitting import class_sizes
 from claimsift.profiling import correlations, distributions, fraud_rates
+from claimsift.profiling.drift import column_drift
 from claimsift.schema import LABEL, PARTY_COLUMNS, require_columns
 from claimsift.session import concurrently, small_table
 from claimsift.sources.claims import read_claims
+from claimsift.sources.scratch import materialize
 from claimsift.sources.sinks import write_table
 
 PROFILE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -58,3 +60,9 @@ def explore(spark: SparkSession, input_path: str, folder: str) -> DataFrame:
     fraud_rate = sizes[1] / (sizes[0] + sizes[1]) if any(sizes.values()) else None
     figures = (total, len(claims.columns), sizes[0], sizes[1], fraud_rate, providers, high_risk, missing or 0)
     return small_table(spark, [(*figures, *(top or (None, None)))], HEADLINES)
+
+
+def report_drift(spark: SparkSession, history_path: str, batch_path: str, folder: str) -> DataFrame:
+    """Compare a batch, whose repeated rows count once, with the history, and write ``drift.parquet`` to the folder."""
+    batch = materialize(read_claims(spark, batch_path).distinct(), "batch")
+    return write_table(column_drift(read_claims(spark, history_path), batch).coalesce(1), f"{folder}/drift.parquet")

@@ -5,24 +5,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimsift.preparation.fitted import Preparation
-from claimsift.preparation.splitting import TEST, TEST_SHARE, TRAIN, report_split, sides, split_temporal
+from claimsift.preparation.fitted import Preparation, PreparationSettings
+from claimsift.preparation.splitting import TEST, TEST_SHARE, TRAIN, report_split, sides, split_by
 from claimsift.schema import DATE_COLUMNS, labelled
 from claimsift.session import concurrently
 from claimsift.sources.claims import read_claims
 from claimsift.sources.sinks import write_table
 
 
-def prepare(spark: SparkSession, input_path: str, folder: str, test_share: float = TEST_SHARE) -> DataFrame:
-    """Split the labelled claims by date, and fill and encode both sides by what the older side teaches.
+def prepare(
+    spark: SparkSession,
+    input_path: str,
+    folder: str,
+    test_share: float = TEST_SHARE,
+    split_kind: str = "temporal",
+    settings: PreparationSettings = PreparationSettings(),
+) -> DataFrame:
+    """Split the labelled claims, by default by date, and fill and encode both sides by what the training side teaches.
 
     Writes ``train.parquet``, ``test.parquet`` and ``preparation`` to the folder, and returns both
     tables as one, with a ``split`` column.
     """
     claims = read_claims(spark, input_path)
-    split = split_temporal(claims, test_share)
+    split = split_by(split_kind, claims, test_share)
     training, test = sides(split)
-    preparation = Preparation.fit(training).save(spark, f"{folder}/preparation")
+    preparation = Preparation.fit(training, settings).save(spark, f"{folder}/preparation")
 
     def write(side: DataFrame, name: str) -> DataFrame:
         ready = preparation.apply(side.drop(*DATE_COLUMNS))

@@ -1,11 +1,33 @@
 """Fills and encodings as one unit that is learned once, saved, and applied to any later batch."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimsift.preparation.encoding import Encodings
+from claimsift.features.temporal import PROVIDER_WINDOWS
+from claimsift.preparation.encoding import MAX_INDICATOR_LEVELS, Encodings
 from claimsift.preparation.imputation import Fills
+from claimsift.schema import CODE_COLUMNS, PARTY_COLUMNS
+
+
+@dataclass(frozen=True)
+class PreparationSettings:
+    """The choices of :meth:`Fills.fit` and :meth:`Encodings.fit`, and the lengths of the providers' windows."""
+
+    numeric_fill: str = "median"
+    text_fill: str = "mode"
+    by_target: Sequence[str] = PARTY_COLUMNS
+    by_frequency: Sequence[str] = CODE_COLUMNS
+    max_levels: int = MAX_INDICATOR_LEVELS
+    windows: Sequence[int] = PROVIDER_WINDOWS
+
+    def fit_fills(self, training: DataFrame) -> Fills:
+        return Fills.fit(training, self.numeric_fill, self.text_fill)
+
+    def fit_encodings(self, filled: DataFrame) -> Encodings:
+        by_frequency = [name for name in self.by_frequency if name not in self.by_target]
+        return Encodings.fit(filled, self.by_target, by_frequency, self.max_levels)
 
 
 @dataclass(frozen=True)
@@ -14,10 +36,10 @@ class Preparation:
     encodings: Encodings
 
     @classmethod
-    def fit(cls, training: DataFrame) -> "Preparation":
-        """Learn medians and most frequent values, and then the encodings of the filled claims."""
-        fills = Fills.fit(training)
-        return cls(fills, Encodings.fit(fills.apply(training)))
+    def fit(cls, training: DataFrame, settings: PreparationSettings = PreparationSettings()) -> "Preparation":
+        """Learn the fills, and then the encodings of the filled claims."""
+        fills = settings.fit_fills(training)
+        return cls(fills, settings.fit_encodings(fills.apply(training)))
 
     def apply(self, claims: DataFrame) -> DataFrame:
         """Fill and encode. A claim's result does not depend on the other claims of its batch."""

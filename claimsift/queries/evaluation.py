@@ -6,9 +6,9 @@ from claimsift.evaluation import decisions, estimates, predictions, ranking
 from claimsift.functions.risk import PREDICTION_COLUMNS, RISK_BANDS
 from claimsift.plans.report import write_report
 from claimsift.plans.score import export
-from claimsift.queries.tables import HISTORY, each, history, labelled_log, table
+from claimsift.queries.tables import HISTORY, each, history, labelled_log, output_path, table
 from claimsift.schema import ID, PARTY_COLUMNS
-from claimsift.sources.scratch import materialize, scratch_path
+from claimsift.sources.scratch import materialize
 
 _USABLE = "(SELECT DISTINCT model_name, claim_id, score FROM model_scores WHERE score BETWEEN 0 AND 1)"
 
@@ -50,9 +50,9 @@ def _metrics_sql(scored: str, keys: str) -> str:
     """
 
 
-def export_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's flagged, banded and ranked predictions, written as Parquet and as CSV."""
-    folder = scratch_path(spark, "export")
+    folder = output_path(spark, output, "export")
     log = table(spark, data_dir, "model_scores")
     parquet_copy, _ = export(log, f"{folder}/predictions.parquet", f"{folder}/predictions.csv")
     return parquet_copy
@@ -95,9 +95,9 @@ FROM ({EXPORT_PREDICTIONS_SQL}) GROUP BY model_name
 """
 
 
-def evaluation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the full report on the logged models, and return the fourteen metrics of each."""
-    return write_report(labelled_log(spark, data_dir), scratch_path(spark, "report"))
+    return write_report(labelled_log(spark, data_dir), output_path(spark, output, "report"))
 
 
 EVALUATION_REPORT_SQL = _metrics_sql(_SCORED, "model_name")

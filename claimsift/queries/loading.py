@@ -9,13 +9,13 @@ from claimsift.queries.tables import (
     NEW_CLAIMS,
     each,
     history,
+    output_path,
     table,
     table_path,
     timestamp_sql,
 )
 from claimsift.schema import AMOUNT_COLUMNS, CLAIMS, COUNT_COLUMNS, DATE_COLUMNS
 from claimsift.sources.claims import load_claims, read_claims
-from claimsift.sources.scratch import scratch_path
 
 
 def load_claims_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,14 +26,14 @@ def load_claims_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_CLAIMS_PARQUET_SQL = f"SELECT * FROM {NEW_CLAIMS}"
 
 
-def load_claims_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_claims_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every delivered CSV record with its status and typed values; accepted and refused ones are stored apart."""
-    return ingest_deliveries(table(spark, data_dir, "claim_csv_lines"), scratch_path(spark, "deliveries"))
+    return ingest_deliveries(table(spark, data_dir, "claim_csv_lines"), output_path(spark, output, "deliveries"))
 
 
 _FIELD = '"(?:[^"]|"")*"|[^",]*'
 _NUMBER = r"CASE WHEN regexp_full_match(#, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN #::DOUBLE END"
-_WHOLE_NUMBER = r"CASE WHEN regexp_full_match(#, '[+-]?\d+(\.0*)?') THEN split_part(#, '.', 1) END"
+_WHOLE_NUMBER = f"CASE WHEN {_NUMBER} % 1 = 0 THEN #::DOUBLE END"
 
 LOAD_CLAIMS_CSV_SQL = f"""
 WITH split AS (
@@ -63,10 +63,10 @@ SELECT * REPLACE (
 """
 
 
-def merge_claim_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_claim_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One current row per claim after the feed has been upserted into a stored copy of the history."""
     messages = read_claims(spark, table_path(data_dir, "claim_feed"))
-    return merge_feed(messages, scratch_path(spark, "current_claims"), history(spark, data_dir))
+    return merge_feed(messages, output_path(spark, output, "current_claims"), history(spark, data_dir))
 
 
 MERGE_CLAIM_FEED_SQL = f"""

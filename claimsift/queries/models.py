@@ -1,160 +1,205 @@
 """Training, comparing and using the fraud models.
 
-These queries train on all the claims they are given, but with few trees and folds, so that they answer
-while one waits. Models for production come from ``claimsift.plans.train``, with 500 trees and 5 folds.
+``settings`` override the presets' 500 trees and their other settings. Models, reports and trials are kept
+under ``output``; without one, they go to the scratch folder and last until the application ends.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.risk import is_flagged
 from claimsift.models import experiments
+from claimsift.models.boosting import Overrides
+from claimsift.models.curves import CURVE_COLUMNS, Curve
 from claimsift.models.ensemble import FraudModels
 from claimsift.models.explanations import explain
 from claimsift.models.stacking import MetaLearner, coefficient_table, fit_boosters, score_out_of_fold
 from claimsift.models.training_set import TrainingSet
-from claimsift.models.tuning import Search
+from claimsift.models.tuning import MAX_SECONDS, MAX_TRIALS, TREE_RANGE, Search
+from claimsift.plans.retrain import retrain
 from claimsift.plans.score import score
-from claimsift.plans.train import train, tune
-from claimsift.preparation.splitting import latest_claims
-from claimsift.queries.tables import history, labelled_log, new_batch, table_path
+from claimsift.plans.train import train, tune, tune_and_train
+from claimsift.preparation.splitting import FOLDS
+from claimsift.queries.tables import history, labelled_log, new_batch, output_path, table_path
 from claimsift.schema import ID
-from claimsift.session import concurrently
-from claimsift.sources.scratch import materialize, scratch_path
+from claimsift.session import concurrently, small_table
+from claimsift.sources.scratch import materialize
 
-QUICK_SETTINGS = {"trees": 10}
-QUICK_FOLDS = 2
-QUICK_SEARCH = Search("sampled", tree_range=(4, 8))
-QUICK_TRIALS = 3
+Settings = Overrides | None
+Folder = str | None
 
 
-def _stack(data: TrainingSet) -> FraudModels:
-    return FraudModels.train_stack(data, QUICK_SETTINGS)
+def _training_set(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> TrainingSet:
+    return TrainingSet.holding_out(history(spark, data_dir), folds)
 
 
-def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    return TrainingSet.holding_out(history(spark, data_dir), folds=QUICK_FOLDS)
+def _stack(spark: SparkSession, data_dir: str, settings: Settings, folds: int) -> FraudModels:
+    return FraudModels.train_stack(_training_set(spark, data_dir, folds), settings)
 
 
-def _save(spark: SparkSession, models: FraudModels) -> str:
-    folder = scratch_path(spark, "models")
-    models.save(spark, folder)
+def _save(spark: SparkSession, data_dir: str, models: FraudModels, output: Folder) -> str:
+    folder = output_path(spark, output, "models")
+    models.scoring_against(spark, table_path(data_dir, "claims")).save(spark, folder)
     return folder
 
 
-def saved_stack(spark: SparkSession, data_dir: str) -> str:
+def saved_stack(spark: SparkSession, data_dir: str, settings: Settings, folds: int, output: Folder) -> str:
     """Train the stack on the history, and return the folder that it was saved to."""
-    return _save(spark, _stack(_training_set(spark, data_dir)))
+    return _save(spark, data_dir, _stack(spark, data_dir, settings, folds), output)
 
 
-def _train_boosted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _train_boosted(spark: SparkSession, data_dir: str, name: str, settings: Settings, output: Folder) -> DataFrame:
     data = _training_set(spark, data_dir)
-    models = FraudModels.train(data, [name], QUICK_SETTINGS)
-    _save(spark, models)
+    models = FraudModels.train(data, [name], settings)
+    _save(spark, data_dir, models, output)
     return models.score(data.held_out()).withColumnRenamed("score", "fraud_probability")
 
 
-def train_boosted_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_sampled(
+    spark: SparkSession, data_dir: str, settings: Settings = None, output: Folder = None
+) -> DataFrame:
     """Held-out probabilities of boosted trees with row and column sampling and a raised weight on fraud."""
-    return _train_boosted(spark, data_dir, "sampled")
+    return _train_boosted(spark, data_dir, "sampled", settings, output)
 
 
-def train_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_deep(
+    spark: SparkSession, data_dir: str, settings: Settings = None, output: Folder = None
+) -> DataFrame:
     """Held-out probabilities of deeper boosted trees with column sampling and balanced classes."""
-    return _train_boosted(spark, data_dir, "deep")
+    return _train_boosted(spark, data_dir, "deep", settings, output)
 
 
-def train_boosted_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_balanced(
+    spark: SparkSession, data_dir: str, settings: Settings = None, output: Folder = None
+) -> DataFrame:
     """Held-out probabilities of boosted trees on all rows and columns with balanced classes."""
-    return _train_boosted(spark, data_dir, "balanced")
+    return _train_boosted(spark, data_dir, "balanced", settings, output)
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def out_of_fold_scores(spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS) -> DataFrame:
     """Every labelled claim's probabilities from three base models that never saw its label."""
-    data = TrainingSet.build(history(spark, data_dir), folds=QUICK_FOLDS)
-    return score_out_of_fold(data, fit_boosters(data, data.folds, settings=QUICK_SETTINGS))
+    data = TrainingSet.build(history(spark, data_dir), folds=folds)
+    return score_out_of_fold(data, fit_boosters(data, data.folds, settings=settings))
 
 
-def fit_meta_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_meta_learner(spark: SparkSession, data_dir: str, output: Folder = None) -> DataFrame:
     """The coefficients of the saved logistic regression that combines the logged models' scores."""
     learner = MetaLearner.fit_logged(labelled_log(spark, data_dir))
     if learner:
-        learner.save(spark, scratch_path(spark, "models"))
+        learner.save(spark, output_path(spark, output, "models"))
     return coefficient_table(spark, learner)
 
 
-def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_evaluate(
+    spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS, output: Folder = None
+) -> DataFrame:
     """Train and save the stack, write its report, and return its predictions for the held-out claims."""
-    model_folder, report_folder = scratch_path(spark, "models"), scratch_path(spark, "report")
-    return train(spark, table_path(data_dir, "claims"), model_folder, report_folder, QUICK_SETTINGS, QUICK_FOLDS)
+    folders = output_path(spark, output, "models"), output_path(spark, output, "report")
+    return train(spark, table_path(data_dir, "claims"), *folders, settings, folds)
 
 
-def score_new_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_claims(
+    spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS, output: Folder = None
+) -> DataFrame:
     """The new batch's predictions and risk bands from a stack that was saved and loaded again."""
-    return score(
-        spark,
-        input_path=table_path(data_dir, "new_claims"),
-        output_path=scratch_path(spark, "predictions.parquet"),
-        model_folder=saved_stack(spark, data_dir),
-        history_path=table_path(data_dir, "claims"),
-    )
+    paths = table_path(data_dir, "new_claims"), output_path(spark, output, "predictions.parquet")
+    return score(spark, *paths, saved_stack(spark, data_dir, settings, folds, output))
 
 
-def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_save_reload(
+    spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS, output: Folder = None
+) -> DataFrame:
     """Each model's probabilities for the new batch before saving and after loading, preparation included."""
-    trained = _stack(_training_set(spark, data_dir))
+    trained = _stack(spark, data_dir, settings, folds)
+    loaded = FraudModels.load(spark, _save(spark, data_dir, trained, output))
 
     def probabilities(models: FraudModels, name: str) -> DataFrame:
         features = models.recipe.apply(new_batch(spark, data_dir), history(spark, data_dir))
         return materialize(models.score_all(features.select(ID, "vector")).withColumnRenamed("score", name), "scores")
 
     before, after = concurrently(
-        spark,
-        [
-            lambda: probabilities(trained, "probability_before"),
-            lambda: probabilities(FraudModels.load(spark, _save(spark, trained)), "probability_after"),
-        ],
+        spark, [lambda: probabilities(trained, "probability_before"), lambda: probabilities(loaded, "probability_after")]
     )
     return before.join(after, [ID, "model_name"])
 
 
-def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_explanations(spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS) -> DataFrame:
     """For each new claim, what every feature added to or took from the log-odds of the stack's score."""
-    models = _stack(_training_set(spark, data_dir))
+    models = _stack(spark, data_dir, settings, folds)
     return explain(models, models.recipe.apply(new_batch(spark, data_dir), history(spark, data_dir)))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: Settings = None) -> DataFrame:
     """The 20 features that each base model relies on most."""
-    return FraudModels.train(_training_set(spark, data_dir), settings=QUICK_SETTINGS).importances(spark)
+    return FraudModels.train(_training_set(spark, data_dir), settings=settings).importances(spark)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS) -> DataFrame:
     """The quality of the three base models and their stack on the same held-out claims."""
-    data = _training_set(spark, data_dir)
-    return experiments.model_comparison(_stack(data), data.held_out())
+    data = _training_set(spark, data_dir, folds)
+    return experiments.model_comparison(FraudModels.train_stack(data, settings), data.held_out())
 
 
-def compare_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_rebalancing(spark: SparkSession, data_dir: str, settings: Settings = None) -> DataFrame:
     """Whether class weights or oversampling help, measured on the latest fifth of the labelled claims."""
-    claims = history(spark, data_dir)
-    data = TrainingSet.build(claims, held_out=latest_claims(claims), folds=QUICK_FOLDS)
-    return experiments.rebalancing_comparison(data, settings=QUICK_SETTINGS)
+    data = TrainingSet.holding_out(history(spark, data_dir), split="temporal")
+    return experiments.rebalancing_comparison(data, settings=settings)
 
 
-def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def temporal_backtest(spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS) -> DataFrame:
     """Predictions for the latest fifth of the labelled claims from a stack that knows only the older ones."""
-    scored = experiments.backtest(history(spark, data_dir), QUICK_SETTINGS, QUICK_FOLDS)
+    scored = experiments.backtest(history(spark, data_dir), settings, folds)
     return scored.withColumn("fraud_prediction", is_flagged("score")).withColumnRenamed("score", "fraud_probability")
 
 
-def validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_curve(spark: SparkSession, data_dir: str, settings: Settings = None) -> DataFrame:
     """Held-out average precision of the ``sampled`` model after each tree, to see where to stop."""
     data = _training_set(spark, data_dir)
-    models = FraudModels.train(data, ["sampled"], QUICK_SETTINGS)
-    return experiments.precision_by_trees(models.boosters["sampled"], data.held_out())
-
-
-def tune_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated average precision of randomly drawn settings for the ``sampled`` model."""
-    folder = scratch_path(spark, "search")
-    return tune(spark, table_path(data_dir, "claims"), folder, QUICK_SEARCH, QUICK_TRIALS, folds=QUICK_FOLDS)
+    booster = FraudModels.train(data, ["sampled"], settings).boosters["sampled"]
+    return small_table(spark, Curve.measure(booster, data.held_out()).rows(), CURVE_COLUMNS)
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, settings: Settings = None, folds: int = FOLDS, output: Folder = None
+) -> DataFrame:
+    """The stack in use against one retrained with the feed's corrections and labels, and which of them stays."""
+    folders = output_path(spark, output, "models"), output_path(spark, output, "report")
+    return retrain(spark, table_path(data_dir, "claims"), table_path(data_dir, "claim_feed"), *folders, settings, folds)
+
+
+def tune_hyperparameters(
+    spark: SparkSession,
+    data_dir: str,
+    search: Search = Search(),
+    max_trials: int = MAX_TRIALS,
+    max_seconds: float = MAX_SECONDS,
+    folds: int = FOLDS,
+    output: Folder = None,
+) -> DataFrame:
+    """The cross-validated average precision of randomly drawn settings for one base model. Takes up to an hour."""
+    folder = output_path(spark, output, "search")
+    trials = tune(spark, table_path(data_dir, "claims"), folder, search, max_trials, max_seconds, folds)
+    return trials if search.with_leaf_limits else trials.drop("min_leaf_size", "min_gain")
+
+
+def tune_in_three_trials(spark: SparkSession, data_dir: str, output: Folder = None) -> DataFrame:
+    """The first three trials of :func:`tune_hyperparameters`, which goes on from them in the same ``output``."""
+    return tune_hyperparameters(spark, data_dir, max_trials=3, output=output)
+
+
+def tune_and_train_stack(
+    spark: SparkSession,
+    data_dir: str,
+    tree_range: tuple[int, int] = TREE_RANGE,
+    max_trials: int = MAX_TRIALS,
+    max_seconds: float = MAX_SECONDS,
+    folds: int = FOLDS,
+    output: Folder = None,
+) -> DataFrame:
+    """The best settings of each base model, and the quality of their stack. Takes up to an hour per model."""
+    paths = table_path(data_dir, "claims"), output_path(spark, output, "tuned")
+    return tune_and_train(spark, *paths, max_trials, max_seconds, folds, tree_range=tree_range)
+
+
+def tune_in_two_trials_and_train_stack(spark: SparkSession, data_dir: str, output: Folder = None) -> DataFrame:
+    """:func:`tune_and_train_stack` after two trials per model. It goes on from them in the same ``output``."""
+    return tune_and_train_stack(spark, data_dir, max_trials=2, output=output)

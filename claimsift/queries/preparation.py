@@ -9,9 +9,8 @@ from claimsift.preparation.fitted import Preparation
 from claimsift.preparation.imputation import Fills
 from claimsift.preparation.out_of_fold import encode_out_of_fold
 from claimsift.queries.sampling import SPLIT_TEMPORAL_SQL
-from claimsift.queries.tables import HISTORY, NEW_CLAIMS, each, history, new_batch, table_path
+from claimsift.queries.tables import HISTORY, NEW_CLAIMS, each, history, new_batch, output_path, table_path
 from claimsift.schema import CATEGORY_COLUMNS, CODE_COLUMNS, ID, LABEL, NUMERIC_INPUTS, PARTY_COLUMNS
-from claimsift.sources.scratch import scratch_path
 from claimsift.sources.sinks import write_table
 
 _TEXT_COLUMNS = PARTY_COLUMNS + CODE_COLUMNS + CATEGORY_COLUMNS
@@ -20,16 +19,16 @@ _RATES = [target_column(name) for name in PARTY_COLUMNS]
 _FREQUENCIES = [frequency_column(name) for name in CODE_COLUMNS]
 
 
-def _impute(spark: SparkSession, data_dir: str, numeric: str, text: str) -> DataFrame:
+def _impute(spark: SparkSession, data_dir: str, output: str | None, numeric: str, text: str) -> DataFrame:
     claims = history(spark, data_dir)
     fills = Fills.fit(claims, numeric, text)
-    fills.save(spark, scratch_path(spark, "fills"))
+    fills.save(spark, output_path(spark, output, "fills"))
     fills.report(claims)
     return fills.apply(claims)
 
 
-def _saved_encodings(claims: DataFrame) -> Encodings:
-    return Encodings.fit(claims).save(claims.sparkSession, scratch_path(claims.sparkSession, "encodings"))
+def _saved_encodings(claims: DataFrame, output: str | None) -> Encodings:
+    return Encodings.fit(claims).save(claims.sparkSession, output_path(claims.sparkSession, output, "encodings"))
 
 
 def _filled_sql(rows: str, training: str) -> str:
@@ -64,17 +63,17 @@ def _prepared_sql(rows: str, training: str, columns: str) -> str:
     """
 
 
-def impute_median_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_median_mode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The claims with medians in the gaps of numbers and most frequent values in those of categories."""
-    return _impute(spark, data_dir, "median", "mode")
+    return _impute(spark, data_dir, output, "median", "mode")
 
 
 IMPUTE_MEDIAN_MODE_SQL = _filled_sql(HISTORY, HISTORY)
 
 
-def impute_mean_constant(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_mean_constant(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The claims with means in the gaps of numbers and an explicit ``MISSING`` category."""
-    return _impute(spark, data_dir, "mean", "missing")
+    return _impute(spark, data_dir, output, "mean", "missing")
 
 
 IMPUTE_MEAN_CONSTANT_SQL = f"""
@@ -84,9 +83,9 @@ FROM {HISTORY}
 """
 
 
-def impute_zero_drop(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_zero_drop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The claims that have all their categories, with 0 in the gaps of numbers."""
-    return _impute(spark, data_dir, "zero", "drop")
+    return _impute(spark, data_dir, output, "zero", "drop")
 
 
 IMPUTE_ZERO_DROP_SQL = f"""
@@ -95,10 +94,10 @@ WHERE {each("# IS NOT NULL", _TEXT_COLUMNS, " AND ")}
 """
 
 
-def target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each claim's provider and patient as smoothed fraud rates."""
     claims = history(spark, data_dir).select(ID, LABEL, *PARTY_COLUMNS)
-    return _saved_encodings(claims).apply(claims).select(ID, *_RATES)
+    return _saved_encodings(claims, output).apply(claims).select(ID, *_RATES)
 
 
 TARGET_ENCODE_SQL = f"""
@@ -111,10 +110,10 @@ def target_encode_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_out_of_fold(splitting.stratified_folds(history(spark, data_dir))).select(ID, LABEL, "fold", *_RATES)
 
 
-def frequency_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequency_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each claim's diagnosis and procedure as the share of claims that have them."""
     claims = history(spark, data_dir).select(ID, *CODE_COLUMNS)
-    return _saved_encodings(claims).apply(claims).select(ID, *_FREQUENCIES)
+    return _saved_encodings(claims, output).apply(claims).select(ID, *_FREQUENCIES)
 
 
 FREQUENCY_ENCODE_SQL = f"""
@@ -122,10 +121,10 @@ SELECT claim_id, {each(_frequency_sql("claims") + " AS #_freq_enc", CODE_COLUMNS
 """
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each claim's state, type and place of service as lists of indicators without the first level."""
     claims = history(spark, data_dir).select(ID, *_INDICATED_COLUMNS)
-    encodings = _saved_encodings(claims)
+    encodings = _saved_encodings(claims, output)
     lists = (encodings.indicator_list(name).alias(f"{name}_onehot") for name in _INDICATED_COLUMNS)
     return encodings.apply(claims).select(ID, *lists)
 
@@ -139,11 +138,11 @@ FROM (SELECT *, {each(_LEVELS, _INDICATED_COLUMNS)} FROM claims)
 """
 
 
-def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categoricals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the claims with every text column encoded, and list each claim's encoded values."""
     claims = history(spark, data_dir)
-    encodings = _saved_encodings(claims)
-    return encodings.long_form(write_table(encodings.apply(claims), scratch_path(spark, "encoded.parquet")))
+    encodings = _saved_encodings(claims, output)
+    return encodings.long_form(write_table(encodings.apply(claims), output_path(spark, output, "encoded.parquet")))
 
 
 _BY_CARDINALITY = f"""
@@ -165,9 +164,9 @@ SELECT * FROM (
 """
 
 
-def apply_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
+def apply_saved_preparation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The new batch, filled and encoded from a saved folder that was learned on the history."""
-    folder = scratch_path(spark, "preparation")
+    folder = output_path(spark, output, "preparation")
     columns = [ID, *NUMERIC_INPUTS, *PARTY_COLUMNS, *CODE_COLUMNS]
     Preparation.fit(history(spark, data_dir).select(*columns, LABEL)).save(spark, folder)
     prepared = Preparation.load(spark, folder).apply(new_batch(spark, data_dir).select(*columns))
@@ -177,9 +176,9 @@ def apply_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 APPLY_SAVED_PREPARATION_SQL = _prepared_sql(f"(SELECT DISTINCT * FROM {NEW_CLAIMS})", HISTORY, "claim_id")
 
 
-def prepare_train_test_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_train_test_sets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write model-ready training and test tables, and return their numbers, rates and code frequencies."""
-    prepared = prepare(spark, table_path(data_dir, "claims"), scratch_path(spark, "prepared"))
+    prepared = prepare(spark, table_path(data_dir, "claims"), output_path(spark, output, "prepared"))
     return prepared.select(ID, "split", LABEL, *NUMERIC_INPUTS, *_RATES, *_FREQUENCIES)
 
 

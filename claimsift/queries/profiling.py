@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.quantiles import approximate_percentiles
-from claimsift.plans.explore import explore
+from claimsift.plans.explore import explore, report_drift
 from claimsift.profiling import correlations, distributions, fraud_rates
-from claimsift.queries.tables import HISTORY, LABELLED, each, history, table_path
-from claimsift.schema import AMOUNT_COLUMNS, CATEGORY_COLUMNS, CLAIMS, LABEL, NUMERIC_INPUTS
-from claimsift.sources.scratch import materialize, scratch_path
+from claimsift.queries.tables import HISTORY, LABELLED, NEW_CLAIMS, each, history, output_path, table_path
+from claimsift.schema import AMOUNT_COLUMNS, CATEGORY_COLUMNS, CLAIMS, CODE_COLUMNS, LABEL, NUMERIC_INPUTS, PARTY_COLUMNS
+from claimsift.sources.scratch import materialize
 
 _NUMERIC_COLUMNS = (*NUMERIC_INPUTS, LABEL)
 
@@ -192,9 +192,9 @@ UNPIVOT (missing_count FOR column_name IN ({each("#", CLAIMS.names)})) WHERE mis
 """
 
 
-def explore_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def explore_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every profile table of the history, and return its headline figures."""
-    return explore(spark, table_path(data_dir, "claims"), scratch_path(spark, "profile"))
+    return explore(spark, table_path(data_dir, "claims"), output_path(spark, output, "profile"))
 
 
 EXPLORE_CLAIMS_SQL = f"""
@@ -207,3 +207,31 @@ SELECT count(*) AS total_claims, (SELECT count(*)::INT FROM (DESCRIBE claims)) A
        (SELECT feature FROM top) AS top_feature, (SELECT correlation FROM top) AS top_correlation
 FROM claims
 """
+
+
+def batch_drift_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """How far the new batch is from the history in each input column, to be read before its scores are trusted."""
+    paths = table_path(data_dir, "claims"), table_path(data_dir, "new_claims")
+    return report_drift(spark, *paths, output_path(spark, output, "drift"))
+
+
+def _drift_sql(distance: str, unseen: str) -> str:
+    return f"""
+    SELECT '#' AS column_name, (SELECT avg((# IS NULL)::INT) FROM old) AS history_missing_share,
+           (SELECT avg((# IS NULL)::INT) FROM new) AS batch_missing_share,
+           (SELECT {distance} FROM (
+                SELECT sum(share) AS gap, sum(sum(share)) OVER (ORDER BY #) AS gap_so_far FROM (
+                    SELECT #, 1 / count(#) OVER () AS share FROM old UNION ALL SELECT #, -1 / count(#) OVER () FROM new
+                ) WHERE # IS NOT NULL GROUP BY #
+            ) WHERE (SELECT count(#) FROM old) > 0 AND (SELECT count(#) FROM new) > 0) AS distance,
+           (SELECT count(#) FROM new WHERE {unseen}) AS unseen_claims"""
+
+
+_NUMBER_DRIFT = _drift_sql("max(abs(gap_so_far))", "(# BETWEEN (SELECT min(#) FROM old) AND (SELECT max(#) FROM old)) IS NOT TRUE")
+_TEXT_DRIFT = _drift_sql("sum(abs(gap)) / 2", "(# IN (SELECT # FROM old)) IS NOT TRUE")
+
+BATCH_DRIFT_REPORT_SQL = f"""
+WITH old AS {HISTORY}, new AS (SELECT DISTINCT * FROM {NEW_CLAIMS})
+{each(_NUMBER_DRIFT, NUMERIC_INPUTS, " UNION ALL ")} UNION ALL
+{each(_TEXT_DRIFT, PARTY_COLUMNS + CODE_COLUMNS + CATEGORY_COLUMNS, " UNION ALL ")}
+"""

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.functions.risk import RISK_BANDS
+from claimsift.models.boosting import Overrides
+from claimsift.preparation.splitting import FOLDS
 from claimsift.queries.evaluation import RISK_CATEGORY
 from claimsift.queries.models import saved_stack
 from claimsift.queries.providers import provider_stats_sql
-from claimsift.queries.tables import HISTORY, LATEST_MESSAGES, MESSAGES, each, history, table_path
+from claimsift.queries.tables import HISTORY, LATEST_MESSAGES, MESSAGES, each, history, output_path, table_path
 from claimsift.queries.timelines import patient_time_features_sql
 from claimsift.schema import CLAIM_FEED, CLAIMS, SCORE_LOG
-from claimsift.sources.scratch import scratch_path
 from claimsift.streaming.alerts import ClaimAlerts
 from claimsift.streaming.corrections import PatientFeatures, ProviderProfiles
 from claimsift.streaming.job import read_stream
@@ -22,9 +23,9 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, "claim_feed"), CLAIM_FEED)
 
 
-def stream_claim_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_claim_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert per message whose amount, procedures or duration are extreme against the history."""
-    return ClaimAlerts(spark, scratch_path(spark, "alerts"), history(spark, data_dir)).catch_up(_feed(spark, data_dir))
+    return ClaimAlerts(spark, output_path(spark, output, "alerts"), history(spark, data_dir)).catch_up(_feed(spark, data_dir))
 
 
 STREAM_CLAIM_ALERTS_SQL = f"""
@@ -38,17 +39,17 @@ FROM {MESSAGES} WHERE claim_is_high_value + high_procedure_count + service_durat
 """
 
 
-def stream_provider_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_provider_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each provider's running statistics over the latest version of every claim in the feed."""
-    return ProviderProfiles(spark, scratch_path(spark, "profiles")).catch_up(_feed(spark, data_dir))
+    return ProviderProfiles(spark, output_path(spark, output, "profiles")).catch_up(_feed(spark, data_dir))
 
 
 STREAM_PROVIDER_PROFILE_SQL = provider_stats_sql(LATEST_MESSAGES)
 
 
-def stream_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_patient_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The patient gap and recent claim counts of the latest version of every claim in the feed."""
-    return PatientFeatures(spark, scratch_path(spark, "patients")).catch_up(_feed(spark, data_dir))
+    return PatientFeatures(spark, output_path(spark, output, "patients")).catch_up(_feed(spark, data_dir))
 
 
 STREAM_PATIENT_FEATURES_SQL = f"""
@@ -60,10 +61,10 @@ SELECT * FROM current JOIN ({patient_time_features_sql("current")}) USING (claim
 """
 
 
-def stream_provider_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_provider_velocity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each provider's claims in the 1, 7, 30 and 90 days up to each of its active days."""
     claims = read_stream(spark, table_path(data_dir, "claims"), CLAIMS)
-    return ProviderVelocity(spark, scratch_path(spark, "velocity")).catch_up(claims)
+    return ProviderVelocity(spark, output_path(spark, output, "velocity")).catch_up(claims)
 
 
 STREAM_PROVIDER_VELOCITY_SQL = f"""
@@ -75,10 +76,10 @@ JOIN claims USING (provider_id) GROUP BY provider_id, claim_day
 """
 
 
-def stream_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each model's daily flag rate, risk bands and failed calls."""
     log = read_stream(spark, table_path(data_dir, "model_scores"), SCORE_LOG)
-    return DailyScoreSummary(spark, scratch_path(spark, "monitoring")).catch_up(log)
+    return DailyScoreSummary(spark, output_path(spark, output, "monitoring")).catch_up(log)
 
 
 STREAM_SCORE_SUMMARY_SQL = f"""
@@ -91,7 +92,10 @@ GROUP BY model_name, score_day
 """
 
 
-def stream_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_claims(
+    spark: SparkSession, data_dir: str, settings: Overrides | None = None, folds: int = FOLDS, output: str | None = None
+) -> DataFrame:
     """One current prediction per claim of the feed, from a stack that was trained on the history."""
-    job = ClaimScoring(spark, scratch_path(spark, "scoring"), saved_stack(spark, data_dir), history(spark, data_dir))
+    model_folder = saved_stack(spark, data_dir, settings, folds, output)
+    job = ClaimScoring(spark, output_path(spark, output, "scoring"), model_folder, history(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))

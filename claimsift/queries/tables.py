@@ -7,12 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from claimsift.evaluation.predictions import labelled_scores
 from claimsift.schema import AMOUNT_COLUMNS, DATE_COLUMNS
 from claimsift.sources.claims import read_claims
+from claimsift.sources.scratch import scratch_path
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where a query keeps a by-product: in the ``output`` folder, or else in scratch until the application ends."""
+    return f"{output}/{name}" if output else scratch_path(spark, name)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 

@@ -35,9 +35,9 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], workers: int | None = None) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
-    workers = int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
+    workers = workers or int(spark.conf.get(CONCURRENT_JOBS_SETTING, str(DEFAULT_CONCURRENT_JOBS)))
     pool = ThreadPoolExecutor(workers)
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]

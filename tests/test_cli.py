@@ -65,6 +65,7 @@ def test_bad_requests_fail_without_writing(data_dir, trained, tmp_path, command)
     [
         ("merge {data}/claim_feed.parquet {out}/table --history {data}/claims.parquet --export {out}/now", "now"),
         ("evaluate {data}/model_scores.parquet {out} --history {data}/claims.parquet --no-curves", "report.md"),
+        ("drift {data}/new_claims.parquet {out} --history {data}/claims.parquet", "drift.parquet"),
         ("export {data}/model_scores.parquet {out}/ranked.parquet", "ranked.parquet"),
         ("stream {data}/claim_feed.parquet {out} --job alerts --history {data}/claims.parquet", "alerts"),
     ],
@@ -76,8 +77,10 @@ def test_commands_write_their_output(data_dir, tmp_path, command, written):
 
 def test_the_command_line_overrides_a_settings_file(tmp_path, monkeypatch):
     calls = []
-    monkeypatch.setattr(train, "train", lambda *arguments: calls.append(arguments))
-    (tmp_path / "settings.toml").write_text("learning_rate = 0.1\n[deep]\ntrees = 900\nmax_depth = 9\n")
+    monkeypatch.setattr(train, "train", lambda *arguments, preparation, **_: calls.append((*arguments, preparation)))
+    text = "learning_rate = 0.1\n[deep]\ntrees = 900\nmax_depth = 9\n[preparation]\nnumeric_fill = 'mean'\n"
+    (tmp_path / "settings.toml").write_text(text)
     assert main(f"train in.csv models --report report --settings {tmp_path}/settings.toml --trees 7".split()) == 0
     settings = calls[0][4]
     assert settings["learning_rate"] == 0.1 and settings["deep"] == {"trees": 7, "max_depth": 9}
+    assert calls[0][-1].numeric_fill == "mean" and "preparation" not in settings

@@ -10,13 +10,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimsift.models import experiments, tuning
-from claimsift.models.boosting import BoostingSettings, fit_booster, settings_for
+from claimsift.models.boosting import BoostingSettings, fit_booster, settings_for, with_probabilities
+from claimsift.models.curves import Curve
 from claimsift.models.ensemble import FraudModels
 from claimsift.models.explanations import explain, shapley_values
+from claimsift.models.forest import grow_forest, sigmoid
+from claimsift.models.promotions import ORIGINAL, promote, version_in_use
 from claimsift.models.stacking import MetaLearner, fit_boosters, score_out_of_fold
 from claimsift.models.training_set import TrainingSet
+from claimsift.plans.score import score
+from claimsift.plans.train import train
+from claimsift.preparation.fitted import PreparationSettings
 from claimsift.queries.models import fit_meta_learner
 from claimsift.queries.tables import labelled_log
+from claimsift.sources.sinks import write_table
 from tests.support import assert_same_rows, average_precision, by_id, roc_area
 
 SMALL = {"trees": 3, "max_depth": 3}
@@ -83,13 +90,93 @@ def test_every_training_claim_gets_one_informative_out_of_fold_score(data):
 
 def test_held_out_claims_can_stop_an_overfitting_model_early(data):
     overfitting = {"trees": 20, "max_depth": 4, "learning_rate": 1.0}
-    models = FraudModels.train(data, ["balanced"], overfitting, stop_early=True)
-    assert models.boosters["balanced"].getNumTrees < 20
+    models = FraudModels.train(data, ["balanced"], overfitting, validation=data.held_out())
+    assert models.boosters["balanced"].size == models.curves["balanced"].best_trees < 20
 
 
 def test_validation_claims_stop_training_early(data):
     contrary = data.held_out().withColumn("is_fraud", F.expr("1 - is_fraud"))
-    assert fit_booster(data.training(), BoostingSettings(trees=20, max_depth=2), validation=contrary).getNumTrees < 20
+    assert FraudModels.train(data, ["balanced"], {"trees": 20, "max_depth": 2}, contrary).boosters["balanced"].size < 20
+    with pytest.raises(ValueError, match="no fraud"):
+        FraudModels.train(data, ["balanced"], SMALL, data.held_out().where("is_fraud = 0"))
+
+
+def test_every_split_and_leaf_is_the_best_that_brute_force_finds():
+    draws = np.random.default_rng(8)
+    values, weights = draws.integers(0, 9, (400, 4)).astype(float), draws.uniform(1, 5, 400)
+    labels = (values[:, 0] * values[:, 2] + draws.normal(0, 12, 400) > 25).astype(int)
+    settings = BoostingSettings(trees=3, max_depth=3, learning_rate=0.5, min_leaf_claims=15, min_gain=1.0)
+
+    def best_tree(rows, chances, depth):
+        residuals, curvatures = weights * (labels - chances), weights * chances * (1 - chances)
+
+        def worth(part):
+            return residuals[part].sum() ** 2 / (curvatures[part].sum() + 1) / 2
+
+        cuts = [(rows & (column <= level), rows & (column > level)) for column in values.T for level in range(8)]
+        allowed = [sides for sides in cuts if depth and min(map(sum, sides)) >= 15]
+        sides = max(allowed, key=lambda pair: sum(map(worth, pair)), default=())
+        if sum(map(worth, sides)) - worth(rows) <= 1:
+            return rows * 0.5 * residuals[rows].sum() / (curvatures[rows].sum() + 1)
+        return sum(best_tree(side, chances, depth - 1) for side in sides)
+
+    expected = np.zeros(400)
+    for stage in grow_forest(values, labels, weights, settings).stages(values, last=3).T:
+        expected += best_tree(np.ones(400, bool), sigmoid(expected), depth=3)
+        np.testing.assert_allclose(stage, expected, atol=1e-8)
+
+
+def test_a_bounded_fit_keeps_the_rare_class_and_still_estimates_the_true_rate(spark):
+    rows = spark.range(40_000).selectExpr("id AS claim_id", "int(id % 100 = 0) AS is_fraud", "array(1D) AS vector")
+    settings = BoostingSettings(trees=20, learning_rate=1.0, weighting="none", max_fit_claims=2000)
+    booster = fit_booster(rows, settings)
+    assert 1800 < booster.claims[0] <= 2000
+    assert with_probabilities(rows, {"own": booster}).first().p_own == pytest.approx(0.01, rel=0.1)
+    np.testing.assert_array_equal(fit_booster(rows.repartition(3), settings).log_odds, booster.log_odds)
+
+
+def test_an_unbounded_fit_uses_every_claim_across_the_executors(data):
+    models = FraudModels.train(data, ["balanced"], SMALL | {"max_fit_claims": None})
+    scored, booster = models.score(data.held_out()).toPandas(), models.boosters["balanced"]
+    assert (booster.size, booster.claims[0]) == (3, models.origin.claims)
+    assert roc_area(scored.is_fraud, scored.score) > 0.7
+
+
+def test_other_fills_encodings_windows_and_oversampling_survive_saving(spark, data_dir, claims, tmp_path):
+    preparation = PreparationSettings("zero", "missing", ["provider_id", "procedure_code"], max_levels=5, windows=[3, 45])
+    write_table(claims.where("hash(claim_id) % 4 = 0"), f"{tmp_path}/validation.parquet")
+    write_table(claims.where("hash(claim_id) % 4 != 0"), f"{tmp_path}/claims.parquet")
+    paths = f"{tmp_path}/claims.parquet", f"{tmp_path}/models", f"{tmp_path}/report"
+    choices = {"preparation": preparation, "split": "temporal", "validation_path": f"{tmp_path}/validation.parquet"}
+    expected = by_id(train(spark, *paths, SMALL | {"oversampling": "smote"}, 2, **choices), "fraud_probability")
+
+    loaded = FraudModels.load(spark, paths[1])
+    assert {"prov_claims_45d", "procedure_code_target_enc", "state_freq_enc"} <= set(loaded.recipe.columns)
+    assert loaded.recipe.preparation.fills.values["copay"] == 0 and "prov_claims_7d" not in loaded.recipe.columns
+    assert loaded.boosters["balanced"].claims[0] == (loaded.origin.claims - loaded.origin.frauds) * 13 // 10
+    write_table(claims.where(F.col("claim_id").isin(list(expected))).drop("is_fraud"), f"{tmp_path}/batch.parquet")
+    scored = score(spark, f"{tmp_path}/batch.parquet", f"{tmp_path}/scored.parquet", paths[1])
+    assert by_id(scored, "fraud_probability") == pytest.approx(expected, abs=1e-6)
+
+
+def test_scoring_fails_without_the_history_of_the_models(spark, data_dir, models, tmp_path):
+    for history_path, error in ((f"{tmp_path}/gone.parquet", FileNotFoundError), (None, ValueError)):
+        replace(models, origin=models.origin._replace(history_path=history_path)).save(spark, f"{tmp_path}/models")
+        with pytest.raises(error):
+            score(spark, f"{data_dir}/new_claims.parquet", f"{tmp_path}/scored.parquet", f"{tmp_path}/models")
+
+
+def test_a_promotion_switches_the_models_in_use_unless_it_was_cut_short(spark, models, tmp_path):
+    folder = str(tmp_path)
+    models.save(spark, folder)
+    replace(models, meta_learner=None).save(spark, f"{folder}/newer")
+    (tmp_path / "promotions").mkdir()
+    (tmp_path / "promotions" / "000000.json").write_text('{"version": "new')
+    assert version_in_use(spark, folder) == ORIGINAL
+    promote(spark, folder, "newer")
+    assert [FraudModels.load(spark, folder, version).resolve() for version in (None, ORIGINAL)] == ["sampled", "stack"]
+    models.save(spark, folder)
+    assert version_in_use(spark, folder) == ORIGINAL
 
 
 def test_the_meta_learner_reaches_the_penalised_optimum(spark, data_dir):
@@ -147,12 +234,13 @@ def test_the_comparison_measures_each_model_on_the_same_claims(models, data):
         assert row.auc_roc == pytest.approx(roc_area(own.is_fraud, own.score))
 
 
-def test_the_curve_ends_at_the_precision_of_the_whole_model(models, data):
-    curve = experiments.precision_by_trees(models.boosters["sampled"], data.held_out()).toPandas()
-    scored = models.score(data.held_out(), "sampled").toPandas()
-    assert list(curve.trees) == [1, 2, 3] and set(curve.validation_claims) == {len(scored)}
-    assert curve.validation_auc_pr.iloc[-1] == pytest.approx(average_precision(scored.is_fraud, scored.score))
-    assert list(curve.index[curve.is_best]) == [curve.validation_auc_pr.idxmax()]
+def test_the_curve_gives_the_precision_of_each_cut_model_across_blocks(models, data):
+    booster, held_out = models.boosters["sampled"], data.held_out()
+    curve = Curve.measure(booster, held_out, scores_per_block=2 * held_out.count())
+    scored = with_probabilities(held_out, {str(trees): booster.first(trees) for trees in (1, 2, 3)}).toPandas()
+    expected = [average_precision(scored.is_fraud, scored[f"p_{trees}"]) for trees in (1, 2, 3)]
+    assert curve == (len(scored), pytest.approx(expected))
+    assert [trees for trees, *_, is_best in curve.rows() if is_best] == [np.argmax(expected) + 1]
 
 
 def test_oversampling_touches_the_training_side_only(data):
@@ -223,3 +311,5 @@ def test_drawn_settings_cover_their_ranges():
     drawn = pd.DataFrame(tuning.Search("deep").draw(number) for number in range(500))
     assert set(drawn.max_depth) == set(range(3, 13)) and drawn.trees.between(100, 1000).all()
     assert drawn.learning_rate.median() == pytest.approx(math.sqrt(0.01 * 0.3), rel=0.25)
+    with_limits = pd.DataFrame(tuning.Search(with_leaf_limits=True).draw(number) for number in range(500))
+    assert set(with_limits.min_leaf_claims) == set(range(1, 11)) and with_limits.min_gain.between(0, 5).all()
