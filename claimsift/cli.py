@@ -241,7 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("score", _score)
     option("--model-folder", required=True)
-    option("--history", help="the claims that the batch's features also span; by default, those that trained the models")
+    option("--history", help="the claims that features also span; by default, those that trained the models")
     option("--model-name", help="a base model to use in place of the stack")
     option("--threshold", **threshold)
     option("--top", type=int, help="write only this many of the riskiest claims")

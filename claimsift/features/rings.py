@@ -98,8 +98,11 @@ def _representatives(ranked: DataFrame) -> DataFrame:
 def _pairing_visits(ranked: DataFrame, tied: DataFrame) -> DataFrame:
     """The visits that the twins do not set aside, where a patient brings more than one leader together."""
     twins = Lookup(["provider_id"], tied.where("provider_id = twin").drop("twin"))
-    kept = attach(ranked.where("place >= needed").drop("place", "providers"), twins, spread_by="patient_id", how="inner")
-    meetings = kept.groupBy("patient_id").agg(F.count("*").alias("providers"), F.expr("min(leader) < max(leader) AS mixed"))
+    least_busy = ranked.where("place >= needed").drop("place", "providers")
+    kept = attach(least_busy, twins, spread_by="patient_id", how="inner")
+    meetings = kept.groupBy("patient_id").agg(
+        F.count("*").alias("providers"), F.expr("min(leader) < max(leader) AS mixed")
+    )
     mixed = Lookup(["patient_id"], meetings.where("mixed").drop("mixed"))
     return materialize(attach(kept.drop("leader"), mixed, spread_by="provider_id", how="inner"), "pairing")
 
@@ -120,7 +123,8 @@ def _tipped(candidates: DataFrame, aside: DataFrame, visits: DataFrame) -> DataF
     dealt = attach(aside, block_counts, spread_by="patient_id", how="inner").selectExpr(
         *PARTY_COLUMNS, "int(pmod(xxhash64(patient_id), blocks)) AS block"
     )
-    packed = Lookup(["provider_id", "block"], dealt.groupBy("provider_id", "block").agg(F.expr("array_agg(patient_id) AS ids")))
+    keys = ["provider_id", "block"]
+    packed = Lookup(keys, dealt.groupBy(keys).agg(F.collect_list("patient_id").alias("ids")))
     return (
         attach(sides.drop("member"), packed, spread_by="partner", how="inner")
         .selectExpr("one", "other", "lacking", "partner", "explode(ids) AS patient_id")

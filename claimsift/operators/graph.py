@@ -61,7 +61,8 @@ def _shortest(paths: DataFrame) -> DataFrame:
 
 def _improvements(frontier: DataFrame, edges: DataFrame, known: DataFrame) -> DataFrame:
     """The paths one edge on from the frontier that beat all known ones. Only known paths to their ends are joined."""
-    reached = attach(edges, Lookup(["source"], frontier.withColumnRenamed("node", "source")), spread_by="target", how="inner")
+    ends = Lookup(["source"], frontier.withColumnRenamed("node", "source"))
+    reached = attach(edges, ends, spread_by="target", how="inner")
     offers = materialize(_shortest(reached.selectExpr("target AS node", "depth + length AS depth", "origin")), "offers")
     rivals = attach(known, Lookup(["node"], offers.select("node")), spread_by="depth", how="left_semi")
     no_longer = F.expr("node = rival AND path <= (depth, origin)")

@@ -46,7 +46,9 @@ class Trailing:
         return [self.gap, *self.counts, *self.means]
 
 
-def look_back(claims: DataFrame, trailing: Trailing, date: str = "claim_date", survey: Survey | None = None) -> DataFrame:
+def look_back(
+    claims: DataFrame, trailing: Trailing, date: str = "claim_date", survey: Survey | None = None
+) -> DataFrame:
     """Add the measures over the entity's claims up to each claim, ordered by ``date`` and then id.
 
     Undated claims come last and have no counts. Claims without the entity have neither counts nor means.

@@ -26,7 +26,8 @@ def column_drift(history: DataFrame, batch: DataFrame) -> DataFrame:
     null if a side has no values. A number is unseen if it lies outside the history's range. A column that
     the batch lacks is all gaps. Both tables are reduced to counts of distinct values before any shuffle.
     """
-    numbers, texts = existing(history, NUMERIC_INPUTS), existing(history, PARTY_COLUMNS + CODE_COLUMNS + CATEGORY_COLUMNS)
+    numbers = existing(history, NUMERIC_INPUTS)
+    texts = existing(history, PARTY_COLUMNS + CODE_COLUMNS + CATEGORY_COLUMNS)
     columns, spark = numbers + texts, history.sparkSession
     batch = batch.withColumns({name: F.lit(None) for name in columns if name not in batch.columns})
     counts = [F.count("*"), *(F.count(quoted(name)).alias(name) for name in columns)]
@@ -51,7 +52,8 @@ def column_drift(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _value_counts(history: DataFrame, batch: DataFrame, names: Sequence[str], kind: str) -> DataFrame:
-    old, new = (stack_columns(side, names, kind).withColumn("is_new", F.lit(side is batch)) for side in (history, batch))
+    old = stack_columns(history, names, kind).withColumn("is_new", F.lit(False))
+    new = stack_columns(batch, names, kind).withColumn("is_new", F.lit(True))
     return (
         old.union(new)
         .where("value IS NOT NULL")
@@ -72,5 +74,5 @@ def _along_the_line(values: DataFrame) -> DataFrame:
         sums={"gap_so_far": "gap", "history_so_far": "in_history"},
         totals={"all_history": "in_history"},
     )
-    outside = "in_history = 0 AND history_so_far IN (0, all_history)"
-    return cumulative.groupBy("column_no").agg(F.expr("max(abs(gap_so_far))"), F.expr(f"sum(IF({outside}, in_batch, 0))"))
+    outside = F.expr("sum(IF(in_history = 0 AND history_so_far IN (0, all_history), in_batch, 0))")
+    return cumulative.groupBy("column_no").agg(F.expr("max(abs(gap_so_far))"), outside)

@@ -117,7 +117,8 @@ def model_save_reload(
         return materialize(models.score_all(features.select(ID, "vector")).withColumnRenamed("score", name), "scores")
 
     before, after = concurrently(
-        spark, [lambda: probabilities(trained, "probability_before"), lambda: probabilities(loaded, "probability_after")]
+        spark,
+        [lambda: probabilities(trained, "probability_before"), lambda: probabilities(loaded, "probability_after")],
     )
     return before.join(after, [ID, "model_name"])
 

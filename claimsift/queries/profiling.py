@@ -6,7 +6,15 @@ from claimsift.operators.quantiles import approximate_percentiles
 from claimsift.plans.explore import explore, report_drift
 from claimsift.profiling import correlations, distributions, fraud_rates
 from claimsift.queries.tables import HISTORY, LABELLED, NEW_CLAIMS, each, history, output_path, table_path
-from claimsift.schema import AMOUNT_COLUMNS, CATEGORY_COLUMNS, CLAIMS, CODE_COLUMNS, LABEL, NUMERIC_INPUTS, PARTY_COLUMNS
+from claimsift.schema import (
+    AMOUNT_COLUMNS,
+    CATEGORY_COLUMNS,
+    CLAIMS,
+    CODE_COLUMNS,
+    LABEL,
+    NUMERIC_INPUTS,
+    PARTY_COLUMNS,
+)
 from claimsift.sources.scratch import materialize
 
 _NUMERIC_COLUMNS = (*NUMERIC_INPUTS, LABEL)
@@ -227,7 +235,8 @@ def _drift_sql(distance: str, unseen: str) -> str:
            (SELECT count(#) FROM new WHERE {unseen}) AS unseen_claims"""
 
 
-_NUMBER_DRIFT = _drift_sql("max(abs(gap_so_far))", "(# BETWEEN (SELECT min(#) FROM old) AND (SELECT max(#) FROM old)) IS NOT TRUE")
+_OUT_OF_RANGE = "(# BETWEEN (SELECT min(#) FROM old) AND (SELECT max(#) FROM old)) IS NOT TRUE"
+_NUMBER_DRIFT = _drift_sql("max(abs(gap_so_far))", _OUT_OF_RANGE)
 _TEXT_DRIFT = _drift_sql("sum(abs(gap)) / 2", "(# IN (SELECT # FROM old)) IS NOT TRUE")
 
 BATCH_DRIFT_REPORT_SQL = f"""

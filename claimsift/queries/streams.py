@@ -25,7 +25,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_claim_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert per message whose amount, procedures or duration are extreme against the history."""
-    return ClaimAlerts(spark, output_path(spark, output, "alerts"), history(spark, data_dir)).catch_up(_feed(spark, data_dir))
+    job = ClaimAlerts(spark, output_path(spark, output, "alerts"), history(spark, data_dir))
+    return job.catch_up(_feed(spark, data_dir))
 
 
 STREAM_CLAIM_ALERTS_SQL = f"""

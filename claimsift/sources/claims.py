@@ -81,15 +81,17 @@ def _converted(name: str, stored: DataType, wanted: DataType) -> Column:
 
 
 def _read_csv(spark: SparkSession, path: str, date_columns: Sequence[str]) -> DataFrame:
-    """Parse files that share one header into a scratch table, once. Differing headers are the job of ``csv_deliveries``.
+    """Parse files that share one header into a scratch table, once. For others, see ``csv_deliveries``.
 
     A record with too few or too many fields is an error, and so is a quote that is never closed.
     """
     options = {"header": True, "escape": '"', "enforceSchema": False, "multiLine": _has_quoted_line_breaks(spark, path)}
     header = spark.read.csv(path, **options)
     names, types = header.columns, _declared_types(date_columns)
-    text = spark.read.csv(path, header.schema.add(_MALFORMED, "string"), columnNameOfCorruptRecord=_MALFORMED, **options)
-    claims = materialize(text.withColumns({name: _field(name, types[name]) for name in names if name in types}), "claims")
+    schema = header.schema.add(_MALFORMED, "string")
+    text = spark.read.csv(path, schema, columnNameOfCorruptRecord=_MALFORMED, **options)
+    known = {name: _field(name, types[name]) for name in names if name in types}
+    claims = materialize(text.withColumns(known), "claims")
     if malformed := claims.select(_MALFORMED).dropna().first():
         raise ValueError(f"A record in {path} does not fit the header; it starts with {malformed[0][:40]!r}")
     extras = _infer_types(claims, [name for name in names if name not in types])

@@ -75,7 +75,7 @@ class KeyedTable:
             rewritten &= self._buckets_of(changes, contents)
             merged = self._merge(self._rows(contents, rewritten), changes.where(bucket.isin(rewritten)))
             changes = merged.unionByName(changes.where(~bucket.isin(rewritten)))
-        folder = f"{self.path}/{version:010d}"
+        folder = self._folder(version)
         changes.withColumn("_bucket", bucket).hint("rebalance", "_bucket").write.parquet(folder, "overwrite", "_bucket")
 
         written = files.names_at(self.spark, folder)
@@ -86,7 +86,9 @@ class KeyedTable:
         files.write_json(self.spark, f"{folder}.json", _Contents(version, contents.schema, buckets)._asdict())
 
     def _rows(self, contents: _Contents, buckets: Iterable[int]) -> DataFrame:
-        folders = [[f"{self.path}/{each:010d}/_bucket={number}" for each in contents.buckets[number]] for number in buckets]
+        folders = [
+            [f"{self._folder(version)}/_bucket={number}" for version in contents.buckets[number]] for number in buckets
+        ]
         reader = self.spark.read.schema(StructType.fromJson(contents.schema))
         copies = reader.parquet(*(own[0] for own in folders if own)).where("NOT _deleted")
         later = [folder for own in folders for folder in own[1:]]
@@ -98,6 +100,9 @@ class KeyedTable:
         untouched = rows.join(changes.select(*self.keys), list(self.keys), "left_anti")
         return current.select(*rows.columns).unionByName(untouched)
 
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:010d}"
+
     def _bucket(self, contents: _Contents) -> Column:
         return F.pmod(F.hash(self.keys[0]), F.lit(len(contents.buckets)))
 

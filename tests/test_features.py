@@ -112,12 +112,15 @@ def test_setting_busy_patients_aside_splits_no_group_and_invents_no_link(spark,
     draws = random.Random(5)
 
     def drawn(region):
-        return {"everywhere", *(f"{region}u{int(draws.triangular(0, 24, 0))}" for _ in range(draws.choice([2, 3, 6, 24])))}
+        visits = draws.choice([2, 3, 6, 24])
+        return {"everywhere", *(f"{region}u{int(draws.triangular(0, 24, 0))}" for _ in range(visits))}
 
     patients = {f"p{index:03d}": drawn(index % 7) for index in range(140)}
-    patients |= {f"q{name}": own | {f"{name}x{more}" for more in range(draws.randint(0, 12))} for name, own in patients.items()}
+    for name, own in list(patients.items()):
+        patients[f"q{name}"] = own | {f"{name}x{more}" for more in range(draws.randint(0, 12))}
     visits = [(name, patient) for name in patients for patient in patients[name]] * 2 + [(None, "u1"), ("p001", None)]
-    links = rings.provider_links(small_table(spark, visits, "provider_id string, patient_id string"), busy=busy).collect()
+    claims = small_table(spark, visits, "provider_id string, patient_id string")
+    links = rings.provider_links(claims, busy=busy).collect()
     expected = {
         frozenset([one, other])
         for (one, mine), (other, theirs) in combinations(patients.items(), 2)
@@ -128,7 +131,8 @@ def test_setting_busy_patients_aside_splits_no_group_and_invents_no_link(spark,
 
 
 def test_providers_with_the_same_placeholder_patients_are_grouped_by_few_links(spark):
-    claims = spark.range(9000).selectExpr("string(id DIV 3) AS provider_id", "string(id % 3) AS patient_id", "0 AS is_fraud")
+    parties = "string(id DIV 3) AS provider_id", "string(id % 3) AS patient_id"
+    claims = spark.range(9000).selectExpr(*parties, "0 AS is_fraud")
     assert rings.provider_links(claims).count() < 6000
     assert rings.provider_groups(claims).groupBy("group_id", "group_size").count().collect() == [("0", 3000, 3000)]
 
@@ -152,7 +156,8 @@ def test_a_correction_against_a_frozen_history_replaces_its_settled_version(clai
     frozen, windows = FrozenHistory.build(filled, [1, 3, 30]), [1, 3, 30]
     counts = ["prov_claim_count", "net_pair_frequency", "net_patient_provider_count", "diag_proc_frequency"]
     exact = ["claim_id", *counts, *temporal.with_timelines(filled, windows).drop(*filled.columns).columns]
-    assert_same_rows(frozen.measure(filled).select(*exact).fillna(0), build_feature_matrix(filled, windows).select(*exact))
+    sent_again = frozen.measure(filled).select(*exact).fillna(0)
+    assert_same_rows(sent_again, build_feature_matrix(filled, windows).select(*exact))
 
     # Made-up corrections of claims that share no key: later, earlier, and from another provider.
     apart = filled.dropna(subset="claim_date").toPandas()

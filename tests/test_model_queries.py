@@ -120,7 +120,8 @@ def test_each_model_lists_twenty_features(result):
 
 
 @pytest.mark.parametrize(
-    "name, column, size", [("validation_curve", "validation_auc_pr", (8, 4)), ("tune_hyperparameters", "mean_score", (2, 9))]
+    "name, column, size",
+    [("validation_curve", "validation_auc_pr", (8, 4)), ("tune_hyperparameters", "mean_score", (2, 9))],
 )
 def test_the_best_row_is_marked(result, name, column, size):
     rows = result(name)
@@ -158,11 +159,13 @@ def test_the_tuned_stack_keeps_the_trees_that_validate_best(spark, result, label
     validating = -(-(len(labelled) - tested) // 5)
     sides = rows[["train_claims", "validation_claims", "test_claims"]].drop_duplicates()
     assert sides.values.tolist() == [[len(labelled) - tested - validating, validating, tested]]
-    assert set(rows.min_leaf_size.dropna().index) == {"sampled", "deep"} and list(rows.min_gain.dropna().index) == ["sampled"]
+    assert set(rows.min_leaf_size.dropna().index) == {"sampled", "deep"}
+    assert list(rows.min_gain.dropna().index) == ["sampled"]
     assert rows.loc["stack", "trees":"trees_kept"].isna().all() and rows.test_auc_roc["stack"] > 0.65
 
     curves = pd.concat(map(pd.read_csv, (folder / "validation_curves.csv").glob("part-*")))
-    settings, saved = json.loads((folder / "best_settings.json").read_text()), FraudModels.load(spark, f"{folder}/models")
+    settings = json.loads((folder / "best_settings.json").read_text())
+    saved = FraudModels.load(spark, f"{folder}/models")
     for name, curve in curves.groupby("model_name"):
         assert len(curve) == rows.trees[name] == settings[name]["trees"]
         assert saved.boosters[name].size == rows.trees_kept[name] == curve.trees[curve.is_best].item()

@@ -143,7 +143,8 @@ def test_an_unbounded_fit_uses_every_claim_across_the_executors(data):
 
 
 def test_other_fills_encodings_windows_and_oversampling_survive_saving(spark, data_dir, claims, tmp_path):
-    preparation = PreparationSettings("zero", "missing", ["provider_id", "procedure_code"], max_levels=5, windows=[3, 45])
+    by_target = ["provider_id", "procedure_code"]
+    preparation = PreparationSettings("zero", "missing", by_target, max_levels=5, windows=[3, 45])
     write_table(claims.where("hash(claim_id) % 4 = 0"), f"{tmp_path}/validation.parquet")
     write_table(claims.where("hash(claim_id) % 4 != 0"), f"{tmp_path}/claims.parquet")
     paths = f"{tmp_path}/claims.parquet", f"{tmp_path}/models", f"{tmp_path}/report"

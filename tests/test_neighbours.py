@@ -29,7 +29,9 @@ def test_search_equals_brute_force_on_grids_full_of_ties(seed, dimensions, side,
 
 
 @pytest.mark.parametrize("sample_values", [1, 1_000_000])
-def test_neighbours_are_exact_across_cells_with_copies_ties_and_an_outlier(spark, as_if_huge, monkeypatch, sample_values):
+def test_neighbours_are_exact_across_cells_with_copies_ties_and_an_outlier(
+    spark, as_if_huge, monkeypatch, sample_values
+):
     monkeypatch.setattr(neighbours, "MAX_SAMPLE_VALUES", sample_values)
     draws = np.random.default_rng(3)
     vectors = np.vstack([draws.integers(0, 9, (400, 3)), np.full((200, 3), 4), [[1e6, 0, -1e6]]]).astype(float)

@@ -65,7 +65,8 @@ def test_a_timestamp_with_a_zone_is_read_as_utc_in_every_session(spark, tmp_path
 
 def test_line_breaks_and_fractions_of_a_second_survive_a_csv_file(spark, tmp_path):
     records = [("A", 'two\n"lines"', datetime(2024, 1, 2, 3, 4, 5, 120), 7.5), ("B", "one", datetime(2024, 1, 2), 1e21)]
-    rows = small_table(spark, records, "claim_id string, specialty string, claim_date timestamp_ntz, claim_amount double")
+    schema = "claim_id string, specialty string, claim_date timestamp_ntz, claim_amount double"
+    rows = small_table(spark, records, schema)
     assert sorted(write_table(rows, f"{tmp_path}/claims.csv").collect()) == records
     assert sorted(read_claims(spark, f"{tmp_path}/claims.csv").collect()) == records
 
@@ -86,7 +87,8 @@ def test_a_csv_file_is_parsed_once_with_one_rule_for_all_numbers(spark, tmp_path
 
 
 def test_equal_file_names_in_two_subfolders_stay_two_files(spark, tmp_path):
-    for desk, text in {"desk=a": "claim_id,claim_amount\nA,10\n", "desk b/late": "claim_amount,claim_id\n20,B\n"}.items():
+    texts = {"desk=a": "claim_id,claim_amount\nA,10\n", "desk b/late": "claim_amount,claim_id\n20,B\n"}
+    for desk, text in texts.items():
         (tmp_path / "in box" / desk).mkdir(parents=True)
         (tmp_path / "in box" / desk / "claims.csv").write_text(text)
     records = parse_lines(read_lines(spark, f"{tmp_path}/in box/")).select("file_name", "claim_id", "claim_amount")
@@ -156,7 +158,8 @@ def test_lines_are_numbered_across_the_splits_of_a_large_file(spark, tmp_path, a
 
 def test_a_keyed_table_takes_upserts_deletes_and_replays_across_snapshots(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3)
-    steps = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "b"), ({}, "a"), ({"a": 4}, "c"), ({"d": 5}, "az"), ({"b": 6}, "")]
+    steps = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "b"), ({}, "a"), ({"a": 4}, "c")]
+    steps += [({"d": 5}, "az"), ({"b": 6}, "")]
     states = [{}]
     for version, (rows, deleted) in enumerate(steps):
         keys = small_table(spark, deleted, "key string")

@@ -130,7 +130,8 @@ def test_means_and_a_constant_fill_the_gaps(spark, folder):
 
 def test_peers_states_and_earlier_claims(spark, folder):
     claims = history(spark, folder)
-    visits = small_table(spark, ["AXu", "AXv", "AXw", "BXu", "CXu", "CXu"], "provider_id string, specialty string, patient_id string")
+    schema = "provider_id string, specialty string, patient_id string"
+    visits = small_table(spark, ["AXu", "AXv", "AXw", "BXu", "CXu", "CXu"], schema)
     assert by_id(peer_volume(visits), "relative_volume", "provider_id") == {"A": 3, "B": 0.5, "C": 0.5}
     unusual = {"c1": 1 / 6, "c2": 1 / 6, "c3": 1 / 3, "c4": 0, "c5": 0, "c6": 0}
     assert by_id(geographic_features(claims).apply(claims), "geographic_outlier_score") == pytest.approx(unusual)
@@ -187,7 +188,8 @@ def test_decisions(spark, folder):
 
 
 def test_rankings(spark, folder):
-    points = [(0, None, 1, 0), (1, 0.9, 1, 0.5), (2, 0.6, 0.5, 0.5), (3, 0.3, 2 / 3, 1), (4, 0.2, 0.5, 1), (5, 0.1, 0.4, 1)]
+    points = [(0, None, 1, 0), (1, 0.9, 1, 0.5), (2, 0.6, 0.5, 0.5)]
+    points += [(3, 0.3, 2 / 3, 1), (4, 0.2, 0.5, 1), (5, 0.1, 0.4, 1)]
     assert_rows(evaluation.precision_recall_curve(spark, folder), *(("m", *point, 0.4) for point in points))
     months = evaluation.monthly_model_metrics(spark, folder).withColumn("claim_month", F.month("claim_month"))
     assert_rows(months, ("m", 3, 3, 2, 2, 0.5, 0.5, 0.5, 5 / 6), ("m", 7, 2, 0, 0, 0, 0, None, None))
@@ -195,6 +197,7 @@ def test_rankings(spark, folder):
 
 def test_metrics_of_two_folds(spark):
     scored = [("m", "a", 1, 0.9), ("m", "b", 1, 0.3), ("m", "c", 0, 0.4), ("m", "d", 0, 0.4)]
-    folds = metrics_by_fold(small_table(spark, scored, "model_name string, claim_id string, is_fraud int, score double"), folds=2)
+    schema = "model_name string, claim_id string, is_fraud int, score double"
+    folds = metrics_by_fold(small_table(spark, scored, schema), folds=2)
     figures = folds.select("auc_roc", "auc_pr", "f1", "mean_auc_pr", "std_auc_roc")
     assert_rows(figures, (0, 0.5, 0, 0.75, sqrt(0.5)), (1, 1, 1, 0.75, sqrt(0.5)))
