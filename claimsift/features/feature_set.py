@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from claimsift.operators.lookup import Lookup, attach
-from claimsift.operators.slices import Survey
+from claimsift.operators.slices import Census
 from claimsift.session import concurrently
 
 
@@ -33,8 +33,8 @@ class FeatureSet:
             merged[keys] = lookup
         return FeatureSet(list(merged.values()), {**self.formulas, **other.formulas})
 
-    def apply(self, claims: DataFrame, survey: Survey | None = None) -> DataFrame:
-        return attach(claims, *self.lookups, survey=survey).withColumns(dict(self.formulas))
+    def apply(self, claims: DataFrame, census: Census | None = None) -> DataFrame:
+        return attach(claims, *self.lookups, census=census).withColumns(dict(self.formulas))
 
     def stored(self, spark: SparkSession) -> "FeatureSet":
         """The same features with their tables computed once, for applying to many batches."""

@@ -12,7 +12,7 @@ from claimsift.features.provider import provider_features, specialty_features
 from claimsift.features.tallies import Tallies
 from claimsift.features.temporal import PROVIDER_WINDOWS, calendar_features, with_timelines
 from claimsift.functions.arithmetic import quoted
-from claimsift.operators.slices import Survey
+from claimsift.operators.slices import Census
 from claimsift.schema import CODE_COLUMNS, ID, PARTY_COLUMNS, has_columns, numeric_features, require_columns
 from claimsift.session import concurrently
 
@@ -24,10 +24,10 @@ def build_feature_matrix(claims: DataFrame, windows: Sequence[int] = PROVIDER_WI
     so the full rows are shuffled for the two timelines and for lookups too large to broadcast only.
     """
     require_columns(claims, ID, "claim_amount")
-    context, survey = concurrently(
-        claims.sparkSession, [lambda: context_features(claims), lambda: Survey.of(claims).stored()]
+    context, census = concurrently(
+        claims.sparkSession, [lambda: context_features(claims), lambda: Census.of(claims).stored()]
     )
-    return complete_matrix(with_timelines(claims, windows, survey), context, survey)
+    return complete_matrix(with_timelines(claims, windows, census), context, census)
 
 
 def context_features(claims: DataFrame) -> FeatureSet:
@@ -48,11 +48,11 @@ def context_features(claims: DataFrame) -> FeatureSet:
     return sum(concurrently(claims.sparkSession, families), FeatureSet())
 
 
-def complete_matrix(timed: DataFrame, context: FeatureSet, survey: Survey | None = None) -> DataFrame:
+def complete_matrix(timed: DataFrame, context: FeatureSet, census: Census | None = None) -> DataFrame:
     """Add the context and the interactions to claims with timelines, then turn numeric nulls into 0.
 
     All joins come before the formulas, which triple the width of the rows.
     """
-    rows = context.apply(timed, survey)
+    rows = context.apply(timed, census)
     rows = rows.withColumns(interactions.provider_formulas(rows.columns) | interactions.amount_formulas(rows.columns))
     return rows.fillna(0, [quoted(name) for name in numeric_features(rows)])

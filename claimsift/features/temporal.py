@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimsift.features.feature_set import FeatureSet
 from claimsift.functions.arithmetic import flag, ratio
 from claimsift.operators.look_back import Trailing, look_back
-from claimsift.operators.slices import Survey
+from claimsift.operators.slices import Census
 from claimsift.schema import DATE_COLUMNS
 
 PROVIDER_WINDOWS = (7, 14, 30, 60, 90)
@@ -34,14 +34,14 @@ def leading_date(claims: DataFrame) -> str | None:
 
 
 def with_timelines(
-    claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS, survey: Survey | None = None
+    claims: DataFrame, windows: Sequence[int] = PROVIDER_WINDOWS, census: Census | None = None
 ) -> DataFrame:
     """Add the provider's and the patient's recent activity, as far as the columns exist."""
-    date, survey = leading_date(claims), survey or Survey.of(claims).stored()
+    date, census = leading_date(claims), census or Census.of(claims).stored()
     if date and "patient_id" in claims.columns:
-        claims = look_back(claims, PATIENT_MEASURES, date, survey)
+        claims = look_back(claims, PATIENT_MEASURES, date, census)
     if date and "provider_id" in claims.columns:
-        claims = look_back(claims, provider_measures(windows, windows), date, survey)
+        claims = look_back(claims, provider_measures(windows, windows), date, census)
         claims = claims.withColumns(velocity_formulas(windows))
     return claims
 

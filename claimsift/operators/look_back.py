@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import MICROS_PER_DAY, UNDATED, moment
 from claimsift.functions.randomness import DEFAULT_SEED, random_index
-from claimsift.operators.slices import SLICE, Slices, Survey
+from claimsift.operators.slices import SLICE, Slices, Census
 from claimsift.schema import ID
 
 _CLAIM, _TAIL, _EXPIRY = range(3)
@@ -47,20 +47,20 @@ class Trailing:
 
 
 def look_back(
-    claims: DataFrame, trailing: Trailing, date: str = "claim_date", survey: Survey | None = None
+    claims: DataFrame, trailing: Trailing, date: str = "claim_date", census: Census | None = None
 ) -> DataFrame:
     """Add the measures over the entity's claims up to each claim, ordered by ``date`` and then id.
 
     Undated claims come last and have no counts. Claims without the entity have neither counts nor means.
-    Cuts and helper rows come from the ``survey``, which may be of the same claims with fewer columns.
+    Cuts and helper rows come from the ``census``, which may be of the same claims with fewer columns.
     """
-    entity, spans, survey = trailing.entity, trailing.spans, survey or Survey.of(claims)
-    slices = _cut_timelines(survey, entity, date, list(spans.values()))
+    entity, spans, census = trailing.entity, trailing.spans, census or Census.of(claims)
+    slices = _cut_timelines(census, entity, date, list(spans.values()))
     rows = slices.assign(claims.withColumn("_time", moment(date))).withColumns(
         {"_role": F.lit(_CLAIM), "_span": F.expr("bigint(NULL)"), "_weight": F.expr("1L")}
     )
     if slices.any_cut:
-        in_cut_groups = slices.assign(survey.rows.where(slices.is_cut()).withColumn("_time", moment(date)))
+        in_cut_groups = slices.assign(census.rows.where(slices.is_cut()).withColumn("_time", moment(date)))
         rows = rows.unionByName(_tails(in_cut_groups, trailing), allowMissingColumns=True)
         if spans:
             expiries = _expiries(in_cut_groups, entity, slices, sorted(set(spans.values())))
@@ -90,11 +90,11 @@ def look_back(
     return rows.withColumns(measures).where(f"_role = {_CLAIM}").drop(SLICE, "_time", "_role", "_span", "_weight")
 
 
-def _cut_timelines(survey: Survey, entity: str, date: str, spans: Sequence[int]) -> Slices:
+def _cut_timelines(census: Census, entity: str, date: str, spans: Sequence[int]) -> Slices:
     """Balance slices over claims and their expiries, as a burst of claims also expires at once."""
     delays = F.expr(f"array({', '.join(f'{span}L' for span in [0, *spans])})")
     event = moment(date) + delays[random_index(1 + len(spans), DEFAULT_SEED, "event", ID).cast("int")]
-    return replace(survey.slices([entity], [event, ID]), order=["_time", ID])
+    return replace(census.slices([entity], [event, ID]), order=["_time", ID])
 
 
 def _tails(rows: DataFrame, trailing: Trailing) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.arithmetic import quoted
 from claimsift.operators.sizes import fits_broadcast, is_plain_scan
-from claimsift.operators.slices import SLICE, Salts, Survey
+from claimsift.operators.slices import SLICE, Salts, Census
 from claimsift.schema import ID
 from claimsift.session import concurrently
 from claimsift.sources.scratch import materialize
@@ -29,7 +29,7 @@ class Lookup(NamedTuple):
 
 
 def attach(
-    rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "left", survey: Survey | None = None
+    rows: DataFrame, *lookups: Lookup, spread_by: str = ID, how: str = "left", census: Census | None = None
 ) -> DataFrame:
     """Add the columns of each lookup to the rows with the same keys.
 
@@ -37,18 +37,18 @@ def attach(
     once written. For a small batch of rows, a large lookup is first narrowed down to the batch's keys.
     One that stays too large is joined by shuffle, with the rows of each hot key salted by the
     ``spread_by`` column and that key's lookup row repeated once per salt. Hot keys are found in one
-    sample for all lookups; a ``survey`` of the table that the rows come from spares drawing it.
+    sample for all lookups; a ``census`` of the table that the rows come from spares drawing it.
     """
     sized = concurrently(rows.sparkSession, [partial(_sized, lookup, rows) for lookup in lookups])
     small = [fits_broadcast(lookup.table) for lookup in sized]
     large = [lookup for lookup, fits in zip(sized, small) if not fits]
-    if large and survey is None:
+    if large and census is None:
         keys = dict.fromkeys([spread_by, *(key for lookup in large for key in lookup.keys)])
-        survey = Survey.of(rows.select(*map(quoted, keys)))
-        survey = survey.stored() if len(large) > 1 else survey
+        census = Census.of(rows.select(*map(quoted, keys)))
+        census = census.stored() if len(large) > 1 else census
     # Shuffles come first, while the rows are still narrow.
     for lookup in large:
-        salts = survey.salts(lookup.keys, spread_by)
+        salts = census.salts(lookup.keys, spread_by)
         rows = _salted_join(rows, lookup, salts, how) if salts.needed else _join(rows, lookup, how)
     for lookup in compress(sized, small):
         rows = _join(rows, lookup._replace(table=F.broadcast(lookup.table)), how)

@@ -52,7 +52,7 @@ class Slices:
         unless the rows are distinct in it. Without keys, the table is one group and counts as large.
         ``rows_per_claim`` says how many of the rows weigh as much as one claim when a group is judged.
         """
-        return Survey(rows, rows.count(), rows_per_claim).slices(keys, order)
+        return Census(rows, rows.count(), rows_per_claim).slices(keys, order)
 
     @property
     def any_cut(self) -> bool:
@@ -97,7 +97,7 @@ class Salts:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], spread_by: str) -> "Salts":
         """``spread_by`` is a column that takes many values within a key."""
-        return Survey.of(rows).salts(keys, spread_by)
+        return Census.of(rows).salts(keys, spread_by)
 
     @property
     def needed(self) -> bool:
@@ -113,7 +113,7 @@ class Salts:
 
 
 @dataclass(frozen=True)
-class Survey:
+class Census:
     """A table with its size, and perhaps a stored sample, from which slices can be found for any keys."""
 
     rows: DataFrame
@@ -122,10 +122,10 @@ class Survey:
     sample: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, total: int | None = None) -> "Survey":
+    def of(cls, rows: DataFrame, total: int | None = None) -> "Census":
         return cls(rows, rows.count() if total is None else total)
 
-    def stored(self) -> "Survey":
+    def stored(self) -> "Census":
         """Draw the sample once, so that further keys cost no scan of the table."""
         if self.sample is not None or self.total <= self._large:
             return self

@@ -16,7 +16,7 @@ from claimsift.functions.arithmetic import as_written
 from claimsift.functions.dates import moment
 from claimsift.functions.randomness import DEFAULT_SEED, random_key
 from claimsift.operators.running import rows_at_ranks
-from claimsift.operators.slices import Survey
+from claimsift.operators.slices import Census
 from claimsift.schema import ID, LABEL, labelled, require_columns
 
 logger = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ def _by_class(legitimate: int, fraud: int) -> str:
 def _borders_passed(rows: DataFrame, total: int, strata: Sequence[str], key: Column, ranks: Sequence[str]) -> Column:
     """How many of the 0-based ``ranks`` a row has reached when its stratum is ordered by ``key`` and id."""
     places = rows.select(*strata, key.alias("key"), ID)
-    borders = rows_at_ranks(places, Survey.of(places, total).slices(strata, ["key", ID]), ranks)
+    borders = rows_at_ranks(places, Census.of(places, total).slices(strata, ["key", ID]), ranks)
     # Empty parts make several ranks fall on the same claim.
     ranks_here = F.expr(" + ".join(f"int(first_rank = {rank})" for rank in ranks))
     passed = F.lit(0)

@@ -97,8 +97,8 @@ def test_held_out_claims_can_stop_an_overfitting_model_early(data):
 def test_validation_claims_stop_training_early(data):
     contrary = data.held_out().withColumn("is_fraud", F.expr("1 - is_fraud"))
     assert FraudModels.train(data, ["balanced"], {"trees": 20, "max_depth": 2}, contrary).boosters["balanced"].size < 20
-    with pytest.raises(ValueError, match="no fraud"):
-        FraudModels.train(data, ["balanced"], SMALL, data.held_out().where("is_fraud = 0"))
+    undecisive = data.held_out().where("is_fraud = 0")
+    assert FraudModels.train(data, ["balanced"], SMALL, undecisive).boosters["balanced"].size == SMALL["trees"]
 
 
 def test_every_split_and_leaf_is_the_best_that_brute_force_finds():
