@@ -1,8 +1,8 @@
 """Finding passages of test sets in training documents, and removing the passages or the documents.
 
-The hashes of the benchmark's word windows are broadcast, every window of every document is looked up
-among them while the document is scanned, and a hit counts once its words have been compared. Only hits
-are shuffled. All of it runs in Spark's own functions.
+The set of hashes of the benchmark's word windows is broadcast, every window of every document is looked
+up in it while the document is scanned, and a hit counts once its words have been compared. Only hits, and
+the documents that have them, are shuffled. All of it runs in Spark's own functions.
 
 Letters A to Z are folded to lower case, and ASCII characters other than letters and digits separate
 words. A null text has no words. An item without words matches nothing, an item with a null id hits words
@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import count_up, covered_by, find_all, splice, text_or_empty
-from claimsift.llm.frames import document_key, join_findings, stored, unused_name
+from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, screen, stored, unused_name
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_ENTRY, _BYTES_PER_ITEM = 96, 32
 
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
@@ -27,17 +25,17 @@ _WORD_WITH_SEPARATORS = f"(?:\\A[{_SEPARATORS}]++)?{_WORD}[{_SEPARATORS}]*"
 
 
 def with_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, hash_bits: int = SCREEN_BITS
 ) -> DataFrame:
     """Add ``n_words``, ``hits``, ``n_hit``, ``item_ids`` and ``contaminated`` to each document.
 
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than ``window`` is one window. ``hits``
     are the ``(start, end)`` word positions of every occurrence of a window, ``n_hit`` counts the words
-    inside them, and ``item_ids`` names their items in order. An index larger than ``max_broadcast_bytes``
-    is joined by shuffle, with the same result.
+    inside them, and ``item_ids`` names their items in order. ``hash_bits`` bounds the broadcast set whatever
+    the size of the benchmark; with fewer bits, more hits turn out false when they are verified.
     """
     name = unused_name()
-    findings = _findings(docs, benchmark, window, max_broadcast_bytes)
+    findings = _findings(docs, benchmark, window, hash_bits)
     found = F.col(name)
     hits = F.coalesce(found["hits"], F.array())
     results = {
@@ -53,39 +51,33 @@ def with_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The documents in which no window of the benchmark occurs."""
     name = unused_name()
-    findings = _findings(docs, benchmark, window, MAX_BROADCAST_BYTES).select(F.col("document").alias(name))
-    return docs.join(findings, document_key() == F.col(name), "left_anti")
+    findings = _findings(docs, benchmark, window)
+    return join_findings(docs, findings, name).where(F.col(name).isNull()).drop(name)
 
 
 def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """All documents, without the words that were hit and the separators that follow those words."""
     name = unused_name()
-    findings = _findings(docs, benchmark, window, MAX_BROADCAST_BYTES)
+    findings = _findings(docs, benchmark, window)
     rest = splice(find_all(F.col("text"), _WORD_WITH_SEPARATORS), F.col(name)["hits"], lambda _: F.lit(""))
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(rest)
     return join_findings(docs, findings, name).withColumn("text", text).drop(name)
 
 
-def _findings(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_bytes: int) -> DataFrame:
+def _findings(docs: DataFrame, benchmark: DataFrame, window: int, hash_bits: int = SCREEN_BITS) -> DataFrame:
     """``(document, hits, item_ids)`` of the contaminated documents."""
     if window < 1:
         raise ValueError("A window needs at least one word")
     index = stored(_index(benchmark, window), "benchmark-windows")
-    entry_bytes = _BYTES_PER_ENTRY + F.octet_length("phrase") + _BYTES_PER_ITEM * F.size("item_ids")
-    lengths, index_bytes = index.agg(F.collect_set("length"), F.sum(entry_bytes)).first()
-    index = index.drop("length")
-
+    (lengths,) = index.agg(F.sort_array(F.collect_set(F.size("phrase")))).first()
     windows = (
         docs.select(document_key().alias("document"), _normal_words().alias("words"))
-        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
-        .transform(_with_every_start)
+        .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
+        .transform(_with_every_window)
+        .select("document", "start", "length", "phrase")
     )
-    if (index_bytes or 0) <= max_broadcast_bytes:
-        # An equality of the words would become a second join key, which is built for every window.
-        verified = F.startswith("phrase", _phrase()) & F.startswith(_phrase(), "phrase")
-        hits = windows.join(F.broadcast(index), (F.xxhash64(_window()) == F.col("hash")) & verified)
-    else:
-        hits = windows.select("document", "start", "length", _phrase().alias("phrase")).join(index, "phrase")
+    suspects, _ = screen(windows, index, F.col("phrase"), hash_bits)
+    hits = suspects.join(index, "phrase")
     per_document = hits.groupBy("document").agg(
         F.sort_array(F.collect_set(F.struct("start", F.expr("start + length AS end")))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
@@ -94,13 +86,13 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, max_broadcast_
 
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
-    """``(hash, phrase, length, item_ids)`` of each distinct window."""
+    """``(phrase, item_ids)`` of each distinct window."""
     return (
         benchmark.select("item_id", _normal_words().alias("words"))
         .withColumn("length", F.least(F.size("words"), F.lit(window)))
         .where("length > 0")
-        .transform(_with_every_start)
-        .groupBy(F.xxhash64(_window()).alias("hash"), _phrase().alias("phrase"), "length")
+        .transform(_with_every_window)
+        .groupBy("phrase")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
 
@@ -109,13 +101,6 @@ def _normal_words() -> Column:
     return find_all(F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase), _WORD)
 
 
-def _with_every_start(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("start", F.explode(count_up(F.size("words") - F.col("length") + 1)))
-
-
-def _window() -> Column:
-    return F.slice("words", F.col("start") + 1, "length")
-
-
-def _phrase() -> Column:
-    return F.concat_ws(" ", _window())
+def _with_every_window(rows: DataFrame) -> DataFrame:
+    starts = rows.withColumn("start", F.explode(count_up(F.size("words") - F.col("length") + 1)))
+    return starts.withColumn("phrase", F.slice("words", F.col("start") + 1, "length"))

@@ -9,6 +9,8 @@ from claimsift.functions.randomness import DEFAULT_SEED, random_key
 from claimsift.sources.scratch import materialize
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Hashes of this length, packed 64 to a row, make a broadcast of at most two million rows.
+SCREEN_BITS = 27
 
 
 def unused_name() -> str:
@@ -28,11 +30,31 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest"))
 
 
+def screen(rows: DataFrame, wanted: DataFrame, key: Column, bits: int = SCREEN_BITS) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be one of those in ``wanted``, and the rows whose key surely is not.
+
+    The set of the wanted keys' hashes is broadcast as a bitmap, so its size is bounded by their ``bits``.
+    A join that follows need shuffle only the first side. That side grows as the bitmap fills up, which
+    costs time but never changes the join's result.
+    """
+    place, members, digest = unused_name(), unused_name(), F.shiftrightunsigned(F.xxhash64(key), 64 - bits)
+    word, bit = F.shiftright(digest, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (digest % 64).cast("int"))
+    bitmap = F.broadcast(wanted.groupBy(word.alias(place)).agg(F.bit_or(bit).alias(members)))
+    is_member = (word == F.col(place)) & (F.col(members).bitwiseAND(bit) != 0)
+    return rows.join(bitmap, is_member, "left_semi"), rows.join(bitmap, is_member, "left_anti")
+
+
+def screen_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return screen(docs, ids, F.col("doc_id"))
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the row of ``findings`` whose ``document`` is the document's key as the struct ``name``, or null."""
     key = unused_name()
     packed = findings.select(F.col("document").alias(key), F.struct(*findings.drop("document").columns).alias(name))
-    return docs.join(packed, document_key() == F.col(key), "left").drop(key)
+    suspects, others = screen_by_id(docs, findings.select("document.doc_id"))
+    joined = suspects.join(packed, document_key() == F.col(key), "left").drop(key)
+    return joined.union(others.withColumn(name, F.lit(None)))
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:

@@ -38,9 +38,9 @@ def benchmark(spark):
     return small_table(spark, ITEMS, "item_id long, text string")
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_hits_equal_brute_force_with_and_without_a_broadcast(spark, benchmark, max_broadcast_bytes):
-    checked = with_contamination(as_documents(spark, DOCS), benchmark, max_broadcast_bytes=max_broadcast_bytes)
+@pytest.mark.parametrize("hash_bits", [3, 27])
+def test_hits_equal_brute_force_however_many_hashes_collide(spark, benchmark, hash_bits):
+    checked = with_contamination(as_documents(spark, DOCS), benchmark, hash_bits=hash_bits)
     found = checked.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect()
     assert in_order(found) == in_order(by_brute_force(*doc) for doc in DOCS)
     assert_extras_survive(checked)
