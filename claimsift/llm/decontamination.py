@@ -19,7 +19,8 @@ from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, scree
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# Listed one by one, because Java looks single characters up in a table but tests ranges in turn.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 _WORD_WITH_SEPARATORS = f"(?:\\A[{_SEPARATORS}]++)?{_WORD}[{_SEPARATORS}]*"
 
