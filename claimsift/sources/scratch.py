@@ -73,9 +73,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.split("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="claimsift-")
+def _single_machine_root() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="claimsift-", ignore_cleanup_errors=True)
