@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
-from claimsift.llm.frames import stored, unused_name
+from claimsift.llm.frames import screen_by_id, stored, unused_name
 from claimsift.llm.shingles import band_keys, explode_occurrences, similarity
 from claimsift.operators.graph import connected_components
 
@@ -49,8 +49,9 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with its smallest id and then its smallest text, and all rows without an id."""
     name = unused_name()
-    later = _linked_documents(docs, likeness).where("doc_id != class_id").select(F.col("doc_id").alias(name))
-    kept = docs.join(later, F.col("doc_id") == F.col(name), "left_anti")
+    later = stored(_linked_documents(docs, likeness).where("doc_id != class_id").select("doc_id"), "later-copies")
+    suspects, others = screen_by_id(docs, later)
+    kept = suspects.join(later.toDF(name), F.col("doc_id") == F.col(name), "left_anti").union(others)
     rows, ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
     if rows == ids:
         return kept
@@ -62,17 +63,18 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``(doc_id, class_id)`` of the documents that have a link."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", text_or_empty().alias("text"))
-    docs = docs.withColumn("digest", F.unhex(F.md5("text")))
+    digest = F.unhex(F.md5("text"))
     bands = band_keys("text", likeness.shingle_words, likeness.bands, likeness.rows_per_band)
-    signed = stored(docs.select("doc_id", "digest", bands.alias("bands")), "signatures")
+    signed = stored(docs.select("doc_id", digest.alias("digest"), bands.alias("bands")), "signatures")
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     originals = stored(originals, "originals")
     copies = signed.selectExpr("digest", "doc_id AS one").join(originals.selectExpr("digest", "doc_id AS other"), "digest")
 
     members = _bucket_members(originals)
-    wanted = originals.select("doc_id", "digest").join(members, "doc_id", "left_semi")
-    texts = docs.join(stored(wanted, "wanted"), ["doc_id", "digest"], "left_semi").select("doc_id", "text")
-    texts = stored(texts.distinct(), "texts")
+    wanted = stored(originals.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "wanted")
+    suspects, _ = screen_by_id(docs, wanted)
+    texts = suspects.withColumn("digest", digest).join(wanted, ["doc_id", "digest"], "left_semi")
+    texts = stored(texts.distinct().drop("digest"), "texts")
 
     followers = members.where("doc_id != leader")
     settled = _classes(_verified(followers.selectExpr("leader AS one", "doc_id AS other"), texts, likeness))
