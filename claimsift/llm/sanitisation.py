@@ -10,14 +10,14 @@ All of it runs in Spark's own functions. Documents without an identifier are nev
 has no spans and stays null. Repeated rows count as documents and each get the same answer.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.expressions import find_all, let, locate_all, splice, text_or_empty
-from claimsift.llm.frames import document_key, join_findings, stored, unused_name, with_fields
+from claimsift.llm.expressions import covered_by, find_all, let, locate_all, splice, text_or_empty
+from claimsift.llm.frames import document_key, join_findings, screen_by_id, stored, unused_name, with_fields
 from claimsift.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Kind, find_identifiers
 
 TERM_KIND = "term"
@@ -51,9 +51,7 @@ class Policy:
 
 def with_private_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Add ``spans``: the ``(start, end, kind, replacement)`` of identifiers and disclosing terms, in order."""
-    name = unused_name()
-    spans = _spans(text_or_empty(), F.col(name)["replacements"], policy)
-    return with_fields(join_findings(docs, _replacements(docs, policy), name), F.struct(spans.alias("spans"))).drop(name)
+    return _with_result(docs, policy, lambda spans: spans.alias("spans"))
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -63,23 +61,58 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
         spliced = splice(F.split("text", ""), spans, lambda span: span["replacement"])
         return F.when(F.size(spans) == 0, F.col("text")).otherwise(spliced)
 
+    return _with_result(docs, policy, lambda spans: let(spans, rewritten).alias("text"))
+
+
+def _with_result(docs: DataFrame, policy: Policy, result: Callable[[Column], Column]) -> DataFrame:
+    """Add the column that ``result`` makes of each document's spans."""
+
+    def marked(found: Column) -> Column:
+        return _span(found, found["rank"], found["kind"], F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]")))
+
     name = unused_name()
-    text = let(_spans(text_or_empty(), F.col(name)["replacements"], policy), rewritten)
-    return with_fields(join_findings(docs, _replacements(docs, policy), name), F.struct(text.alias("text"))).drop(name)
+    identifiers = F.transform(find_identifiers(text_or_empty(), policy.kinds), marked)
+    ordered = F.sort_array(F.concat(identifiers, F.coalesce(F.col(name)["spans"], F.array())))
+    spans = F.transform(ordered, lambda span: span.dropFields("rank"))
+    return with_fields(join_findings(docs, _term_spans(docs, policy), name), F.struct(result(spans))).drop(name)
+
+
+def _span(found: Column, rank: Column, kind: Column, replacement: Column) -> Column:
+    fields = {"start": found["start"], "rank": rank, "end": found["end"], "kind": kind, "replacement": replacement}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
+    """``(document, spans)``: wherever a document has one of its disclosing terms outside an identifier."""
+    replacements = _replacements(docs, policy)
+    suspects, _ = screen_by_id(docs, replacements.select("document.doc_id"))
+    hidden = covered_by(find_identifiers(F.col("text"), policy.kinds))
+    one_by_one = F.transform(hidden, lambda place: F.struct(place.alias("start"), (place + 1).alias("end")))
+    blanked = let(one_by_one, lambda places: splice(F.split("text", ""), places, lambda _: F.lit(" ")))
+    span = _span(F.col("found"), F.lit(0), F.lit(TERM_KIND), F.col("replacement"))
+    return stored(
+        suspects.select(document_key().alias("document"), blanked.alias("visible"))
+        .select("document", F.explode(locate_all(F.col("visible"), _TERM)).alias("found"))
+        .withColumn("term", F.lower("found.value"))
+        .join(replacements, ["document", "term"])
+        .groupBy("document")
+        .agg(F.collect_set(span).alias("spans")),
+        "term-spans",
+    )
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``(document, replacements)``: a map from a document's disclosing terms to what may stand for them."""
+    """``(document, term, replacement)`` for the disclosing terms of each document."""
     mentions = stored(_mentions(docs, policy), "mentions")
     terms = docs.select(F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
     vocabulary = stored(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
-    near = mentions.select("document", "entity", F.explode("terms").alias("term"))
+    near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
     total = F.lit(float(max(docs.count(), 1)))
     disclosing = (
         near.groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"))
+        .agg(F.sum("rows").alias("with_both"))
         .where(F.col("with_both") >= policy.min_support)
-        .join(stored(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")), "entities"), "entity")
+        .join(stored(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities"), "entity")
         .join(vocabulary, "term")
         .withColumn("allowed", F.log(total / F.col("with_entity")) / policy.strictness)
         .withColumn("disclosed", F.log(F.expr("with_both / with_term") * (total / F.col("with_entity"))))
@@ -90,14 +123,12 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
         near.join(_generalised(disclosing, vocabulary, total, policy), ["entity", "term"])
         .groupBy("document", "term")
         .agg(F.max("choice")["general"].alias("replacement"))
-        .groupBy("document")
-        .agg(F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements"))
     )
     return stored(per_document, "replacements")
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``(document, entity, terms)``: the distinct terms near an entity, once per row that mentions it."""
+    """``(document, entity, terms, rows)``: the distinct terms near an entity, and how many rows the document has."""
     margin = F.lit(" " * policy.reach)
 
     def with_terms(characters: Column, span: Column) -> Column:
@@ -119,8 +150,6 @@ def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
             F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
             F.expr("count(*) DIV size(collect_set(start))").alias("rows"),
         )
-        .withColumn("rows", F.explode(F.sequence(F.lit(1), "rows")))
-        .drop("rows")
     )
 
 
@@ -159,26 +188,3 @@ def _broader_terms(term: Column, taxonomy: Mapping[str, Sequence[str]]) -> Colum
 
 def _terms(text: Column, pattern: str) -> Column:
     return F.array_distinct(F.transform(F.array_distinct(find_all(text, pattern)), lambda term: F.lower(term)))
-
-
-def _spans(text: Column, replacements: Column, policy: Policy) -> Column:
-    def span(found: Column, rank: Column, kind: Column, replacement: Column) -> Column:
-        fields = {"start": found["start"], "rank": rank, "end": found["end"], "kind": kind, "replacement": replacement}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    def of_identifier(found: Column) -> Column:
-        return span(found, found["rank"], found["kind"], F.concat(F.lit("["), F.upper(found["kind"]), F.lit("]")))
-
-    def of_term(found: Column) -> Column:
-        return span(found, F.lit(0), F.lit(TERM_KIND), F.try_element_at(replacements, F.lower(found["value"])))
-
-    def with_terms(identifiers: Column) -> Column:
-        def is_exposed(term: Column) -> Column:
-            hidden = F.exists(identifiers, lambda other: (other["start"] < term["end"]) & (term["start"] < other["end"]))
-            return term["replacement"].isNotNull() & ~hidden
-
-        terms = F.filter(F.transform(locate_all(text, _TERM), of_term), is_exposed)
-        return F.when(replacements.isNull(), identifiers).otherwise(F.sort_array(F.concat(identifiers, terms)))
-
-    ordered = let(F.transform(find_identifiers(text, policy.kinds), of_identifier), with_terms)
-    return F.transform(ordered, lambda found: found.dropFields("rank"))

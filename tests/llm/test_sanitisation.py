@@ -75,6 +75,12 @@ def test_listed_entities_a_taxonomy_and_overlapping_identifiers(spark):
     assert (texts[101], texts[102]) == ("[EMAIL][IP]", "medicine [REDACTED] [ILLNESS]")
 
 
+def test_a_long_directory_loses_every_name(spark):
+    directory = " ".join(f"name{number} box{number}@x.org" for number in range(4000))
+    rows = [(number, "plain") for number in range(50)] + [(50, directory), (51, directory)]
+    assert by_id(sanitise(as_documents(spark, rows)), "text", "doc_id")[51] == " ".join(["[REDACTED] [EMAIL]"] * 4000)
+
+
 def test_an_empty_table_and_a_senseless_policy(spark):
     assert sanitise(as_documents(spark, [])).collect() == []
     with pytest.raises(ValueError):
