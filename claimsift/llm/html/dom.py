@@ -13,7 +13,9 @@ INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+INVISIBLE = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 CONTROLS = frozenset("button input select textarea".split())
 FRAME = frozenset("html head body".split())
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
@@ -42,6 +44,8 @@ HINT_WORDS = {
 _HINT_OF_WORD = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _ATTRIBUTE_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Names such as "has-comments" or "tag-social" say what an element holds or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|with|without|no|category|tag)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NO_HINTS = frozenset()
 
@@ -158,7 +162,7 @@ def _read_attributes(attributes: list[tuple[str, str | None]]) -> tuple[frozense
     hints, hiding = _NO_HINTS, False
     for name, value in attributes:
         if name in _NAMING_ATTRIBUTES and value:
-            words = map(str.lower, _ATTRIBUTE_WORD.findall(value))
+            words = map(str.lower, _ATTRIBUTE_WORD.findall(_DESCRIPTIVE_NAME.sub("", value)))
             hints |= {_HINT_OF_WORD[word] for word in words if word in _HINT_OF_WORD}
         elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
             hiding = True

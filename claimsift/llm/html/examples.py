@@ -75,12 +75,14 @@ class _Composer:
         columns = self._draws.sample([column, self._maybe(0.6, self._sidebar())], 2)
         if self._draws.random() < 0.1:
             columns = [_element("table", "", _element("tr", "", *(_element("td", "", cell) for cell in columns)))]
-        middle = self._wrapped("".join(columns), ("div", ""), ("div", "content"), ("div", "with-sidebar"))
+        middle = self._wrapped("".join(columns), ("div", ""), ("div", "content"), ("div", "sidebar-left"))
         logo = _element(self._draws.choice(["div", "div", "h1"]), "", self._link())
-        header = _element("header", self._draws.choice(["", "masthead"]), logo, self._maybe(0.4, self._line()), self._menu())
+        motto = self._maybe(0.4, self._line())
+        header = _element("header", self._draws.choice(["", "masthead"]), logo, motto, self._menu())
         footer = _element("footer", "footer", self._maybe(0.5, self._menu()), self._prose())
-        top = self._maybe(0.3, self._insert()), self._draws.choice([header, header, self._menu(), ""])
-        parts = *top, self._maybe(0.3, self._insert()), middle, self._maybe(0.8, footer), self._maybe(0.3, self._insert())
+        first, second, last = (self._maybe(0.3, self._insert()) for _ in range(3))
+        top = self._draws.choice([header, header, self._menu(), ""])
+        parts = first, top, second, middle, self._maybe(0.8, footer), last
         return self._wrapped("".join(parts), ("div", ""), ("div", ""), ("form", ""))
 
     def _article(self) -> str:

@@ -89,10 +89,10 @@ def node_features(forest: Forest) -> np.ndarray:
         _ratio(prose, prose[forest.root]),
     ]
 
-    holds_title = forest.below(tags["title"]) > 0
     unwanted = tags["furniture"] | (hint_bits & ~_BIT_OF_HINT["content"] > 0)
-    # A wrapper around the whole article may well be called "with-sidebar", so it passes nothing on.
-    wraps = holds_title & (prose > prose[forest.root] / 5)
+    # A wrapper around the whole article may well be called "sidebar-left", so it passes nothing on.
+    holds_core = forest.below(tags["main"] | tags["title"] & (link_density < 0.5)) > 0
+    wraps = holds_core & ~tags["header"] & ~tags["furniture"]
     in_unwanted = forest.above(unwanted & ~wraps) > 0
     inherited = [in_unwanted, forest.above(tags["form"] & ~wraps) > 0]
     inherited += [forest.above(flag) > 0 for flag in (tags["article"], tags["main"], tags["header"], hints["content"])]
@@ -100,7 +100,8 @@ def node_features(forest: Forest) -> np.ndarray:
     own_prose = forest.of_children(prose * (runs == 1)) * (runs > 1) * ~in_unwanted
     title = forest.best_of_page((2 * tags["title"] + tags["heading"]) * (link_density < 0.5) * ~in_unwanted * ~is_text)
     densest = forest.best_of_page(own_prose)
-    place = [forest.depth, _ratio(own_prose, own_prose[densest]), *_relation(forest, title), *_relation(forest, densest)]
+    place = [forest.depth, _ratio(own_prose, own_prose[densest])]
+    place += [*_relation(forest, title), *_relation(forest, densest)]
 
     siblings = _siblings(forest, np.where(is_text, -2, group), chars, link_density)
     outer = [values[parent] for values in (chars, runs, link_density, _ratio(controls, runs))]
@@ -120,7 +121,8 @@ def _siblings(forest: Forest, kind: np.ndarray, chars: np.ndarray, link_density:
     rank = np.argsort(order)
     first, end = (np.searchsorted(family[order], family, side) for side in ("left", "right"))
     _, alike, counts = np.unique(family * (len(TAG_GROUPS) + 2) + kind, return_inverse=True, return_counts=True)
-    columns = [end - first, rank - first, end - 1 - rank, counts[alike] / (end - first), _ratio(chars, chars[forest.parent])]
+    columns = [end - first, rank - first, end - 1 - rank]
+    columns += [counts[alike] / (end - first), _ratio(chars, chars[forest.parent])]
     for step in (-1, 1):
         exists = (first <= rank + step) & (rank + step < end)
         neighbour = order.take(rank + step, mode="clip")

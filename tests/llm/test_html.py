@@ -18,21 +18,25 @@ ARTICLE = [TITLE, FIRST, SHORT, LAST]
 BODY = f"<p>{FIRST}<p>{SHORT}</p><p>{LAST}</p>"
 LINKS = "".join(f"<li><a href='/{number}'>{prose(number, 2)}</a>" for number in range(7))
 REMARK = prose("remark", 60)
+FRAGMENTS = "<p> </p> <li> <b> </b> <a> <div> </div> <td> <tr> <svg> </svg> <button> <![ <!-- < > & x".split()
 
 # Layouts that training never sees in this form.
 PAGES = {
-    "semantic": f"""<header><h2>The Paper</h2><nav><ul>{LINKS}</ul></nav></header><div id="cookieBar"><p>{prose(3, 25)}</p>
-        <button>OK</button></div><main><article><header><h1>{TITLE}</h1></header>{BODY}<footer>Filed under <a>mills</a>
-        </footer></article><section id="comments"><h2>2 replies</h2><article><p>{REMARK}</p></article><article><p>{REMARK}
-        </p></article></section></main><aside><p>{prose(4, 50)}</p></aside><footer><p>{prose(5, 30)}</p></footer>""",
-    "named": f"""<div class="page has-sidebar"><div class="top-menu"><ul>{LINKS}</ul></div><div class="left sidebar"><p>
-        {prose(4, 50)}</p></div><div class="story"><h1>{TITLE}</h1><p>{FIRST}</p><div class="sponsored-box"><p>{prose(6, 20)}
-        </p></div><p>{SHORT}</p><p>{LAST}</p><form><p>{prose(7, 15)}</p><input></form></div><div class="user_comments">
-        {f'<div><b>Ann</b><p>{REMARK}</p></div>' * 12}</div></div>""",
-    "nameless": f"""<div><ul>{LINKS}</ul></div><div><div><h1>{TITLE}</h1>{BODY}</div><div><h3>See also</h3><ul>{LINKS}</ul>
-        </div></div><div>{prose(8, 9)} <a>Imprint</a></div>""",
-    "nameless with comments": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2"><div class="x3"><h1>{TITLE}</h1>{BODY}
-        </div><div class="x4"><h3>Your say</h3>{f'<div><a>Ann</a><p>{REMARK}</p></div>' * 4}</div></div>""",
+    "semantic": f"""<header><h2>The Paper</h2><nav><ul>{LINKS}</ul></nav></header>
+        <div id="cookieBar"><p>{prose(3, 25)}</p><button>OK</button></div>
+        <main><article><header><h1>{TITLE}</h1></header>{BODY}<footer>Filed under <a>mills</a></footer></article>
+        <section id="comments"><h2>2 replies</h2>{f'<article><p>{REMARK}</p></article>' * 2}</section></main>
+        <aside><p>{prose(4, 50)}</p></aside><footer><p>{prose(5, 30)}</p></footer>""",
+    "named": f"""<div class="page sidebar-right"><div class="top-menu"><ul>{LINKS}</ul></div>
+        <div class="left sidebar"><p>{prose(4, 50)}</p></div>
+        <div class="story tag-social"><h1>{TITLE}</h1><p>{FIRST}</p><div class="sponsored-box"><p>{prose(6, 20)}</p></div>
+        <p>{SHORT}</p><p>{LAST}</p><form><p>{prose(7, 15)}</p><input></form></div>
+        <div class="user_comments">{f'<div><b>Ann</b><p>{REMARK}</p></div>' * 12}</div></div>""",
+    "nameless": f"""<div><ul>{LINKS}</ul></div><div><div><h1>{TITLE}</h1>{BODY}</div>
+        <div><h3>See also</h3><ul>{LINKS}</ul></div></div><div>{prose(8, 9)} <a>Imprint</a></div>""",
+    "nameless with comments": f"""<div class="x1"><ul>{LINKS}</ul></div>
+        <div class="x2"><div class="x3"><h1>{TITLE}</h1>{BODY}</div>
+        <div class="x4"><h3>Your say</h3>{f'<div><a>Ann</a><p>{REMARK}</p></div>' * 4}</div></div>""",
     "table": f"""<table><tr><td><ul>{LINKS}</ul><td><h1>{TITLE}</h1>{BODY}<tr><td><a>Home</a> | <a>Help</a></table>""",
     "one form": f"""<form id="all"><nav>{LINKS}</nav><div id="content"><h1>{TITLE}</h1>{BODY}</div><footer>{REMARK}""",
     "bare": f"<h1>{TITLE}</h1>{BODY}",
@@ -50,7 +54,8 @@ def extractor(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def extracted(spark, extractor):
-    return dict(extractor.extract(as_documents(spark, PAGES.items(), "url string, html string")).select("url", "text").collect())
+    pages = as_documents(spark, PAGES.items(), "url string, html string")
+    return dict(extractor.extract(pages).select("url", "text").collect())
 
 
 @pytest.mark.parametrize("layout", PAGES)
@@ -65,7 +70,7 @@ def test_text_is_decoded_and_what_is_invisible_is_skipped():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <li> <b> </b> <a> <div> </div> <td> <tr> <svg> </svg> <button> <![ <!-- < > & x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_tree_with_finite_features(pieces):
     nodes = parse("".join(pieces))
     assert all(node.parent < place for place, node in enumerate(nodes) if place)
