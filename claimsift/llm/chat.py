@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
-from claimsift.llm.frames import stored
 from claimsift.operators.running import running
 from claimsift.operators.slices import Slices
+from claimsift.sources.scratch import materialize
 
 SYSTEM = "system"
 PART_CHARS = 262_144
@@ -74,7 +74,7 @@ def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
     """``(conv_id, part, turns)``. Part numbers rise along a conversation, and skip where one turn fills several."""
     distinct = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), text_or_empty().alias("text")).distinct()
     order = {"unnumbered": F.isnull("turn").cast("int"), "turn": F.col("turn"), "tie": F.xxhash64("speaker", "text")}
-    ordered = stored(distinct.withColumns(order), "turns")
+    ordered = materialize(distinct.withColumns(order), "turns")
     size = F.length("text") + _CHARS_PER_TURN
     return (
         running(ordered, Slices.find(ordered, ["conv_id"], list(order)), sums={"chars": size})

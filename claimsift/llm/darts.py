@@ -48,7 +48,8 @@ def _throw(elements: np.ndarray, weights: np.ndarray, rank_limits: np.ndarray) -
             entries = entries[rank_limits[entries] > 2**rank_level - 1]
             if not len(entries):
                 break
-            own, ranks, draws = _region(weight_level, rank_level, elements[entries], weights[entries], rank_limits[entries])
+            reaching = elements[entries], weights[entries], rank_limits[entries]
+            own, ranks, draws = _region(weight_level, rank_level, *reaching)
             yield entries[own], ranks, draws
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import count_up, covered_by, find_all, splice, text_or_empty
-from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, screen, stored, unused_name
+from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, screen, stored_step, unused_name
+from claimsift.sources.scratch import materialize
 
 WINDOW_WORDS = 10
 
@@ -65,11 +66,12 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     return join_findings(docs, findings, name).withColumn("text", text).drop(name)
 
 
+@stored_step
 def _findings(docs: DataFrame, benchmark: DataFrame, window: int, hash_bits: int = SCREEN_BITS) -> DataFrame:
     """``(document, hits, item_ids)`` of the contaminated documents."""
     if window < 1:
         raise ValueError("A window needs at least one word")
-    index = stored(_index(benchmark, window), "benchmark-windows")
+    index = materialize(_index(benchmark, window), "benchmark-windows")
     (lengths,) = index.agg(F.sort_array(F.collect_set(F.size("phrase")))).first()
     windows = (
         docs.select(document_key().alias("document"), _normal_words().alias("words"))
@@ -79,11 +81,10 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, hash_bits: int
     )
     suspects, _ = screen(windows, index, F.col("phrase"), hash_bits)
     hits = suspects.join(index, "phrase")
-    per_document = hits.groupBy("document").agg(
+    return hits.groupBy("document").agg(
         F.sort_array(F.collect_set(F.struct("start", F.expr("start + length AS end")))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
-    return stored(per_document, "contaminated")
 
 
 def _index(benchmark: DataFrame, window: int) -> DataFrame:

@@ -1,12 +1,14 @@
 """Adding results to tables of documents, whatever their other columns are called, and storing steps."""
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.randomness import DEFAULT_SEED, random_key
-from claimsift.sources.scratch import materialize
+from claimsift.sources.scratch import scratch_path, scratch_scope
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashes of this length, packed 64 to a row, make a broadcast of at most two million rows.
@@ -57,15 +59,26 @@ def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     return joined.union(others.withColumn(name, F.lit(None)))
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a step to the shared scratch folder, and free the shuffle files that led to it at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP_SETTING)
-    settings.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        return materialize(rows, name)
-    finally:
-        settings.set(SHUFFLE_CLEANUP_SETTING, before)
+def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of documents write its result to the shared scratch folder, and leave nothing else.
+
+    Shuffle files are freed after each of its jobs, and the tables that it writes on the way at the end.
+    """
+
+    @wraps(build)
+    def run(docs: DataFrame, *arguments, **options) -> DataFrame:
+        spark = docs.sparkSession
+        path, cleanup = scratch_path(spark, build.__name__.strip("_")), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        try:
+            with scratch_scope(spark):
+                rows = build(docs, *arguments, **options)
+                rows.write.parquet(path)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    return run
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

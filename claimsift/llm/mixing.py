@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.randomness import DEFAULT_SEED, random_key
 from claimsift.llm.expressions import WORD, count_up, text_or_empty
-from claimsift.llm.frames import stored, unused_name
+from claimsift.llm.frames import stored_step, unused_name
 from claimsift.operators.lookup import Lookup, attach
 from claimsift.operators.running import with_row_number
+from claimsift.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -27,6 +28,7 @@ DRAW_BITS = 60
 BITS_PER_LEVEL = 10
 
 
+@stored_step
 def plan_mix(
     docs: DataFrame, weights: Weights, budgets: Sequence[float], max_repeats: int, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -39,9 +41,9 @@ def plan_mix(
     numbers = weights.values() if isinstance(weights, Mapping) else weights
     if not weights or not budgets or min(*numbers, *budgets) < 0 or max_repeats < 1:
         raise ValueError("A mix needs weights and budgets of at least 0, and at least one repeat")
-    sized = stored(docs.select("source", _size().alias("size"), _draw(seed).alias("draw")), "sizes")
-    sources = stored(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    sources = stored(_with_weights(sources, weights).withColumn("most", max_repeats * F.col("source_size")), "weights")
+    sized = materialize(docs.select("source", _size().alias("size"), _draw(seed).alias("draw")), "sizes")
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
+    sources = materialize(_with_weights(sources, weights).withColumn("most", max_repeats * F.col("source_size")), "weights")
     levels = [
         F.struct(F.lit(float(budget)).alias("budget"), F.lit(_words_per_weight(sources, budget)).alias("level"))
         for budget in sorted(set(budgets))
@@ -54,7 +56,7 @@ def plan_mix(
     )
     thresholds = _thresholds(sized, targets.selectExpr("goal", "target - passes * source_size AS wanted"))
     plan = targets.join(thresholds, "goal", "left").fillna({"threshold": 0})
-    return stored(plan.select("source", "budget", "weight", "source_size", "target", "passes", "threshold"), "mix")
+    return plan.select("source", "budget", "weight", "source_size", "target", "passes", "threshold")
 
 
 def with_copies(docs: DataFrame, plan: DataFrame, budget: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -119,7 +121,7 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 
 def _thresholds(sized: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``goal``, the draw below which its source has as nearly ``wanted`` words as it can."""
-    boundaries = stored(goals.where("wanted > 0").withColumn("bucket", F.lit(0).cast("long")), "boundaries")
+    boundaries = materialize(goals.where("wanted > 0").withColumn("bucket", F.lit(0).cast("long")), "boundaries")
     for shift in range(DRAW_BITS - BITS_PER_LEVEL, -1, -BITS_PER_LEVEL):
         inside = F.expr(f"source <=> goal.source AND shiftright(draw, {shift + BITS_PER_LEVEL}) = bucket")
         histogram = (
@@ -129,8 +131,8 @@ def _thresholds(sized: DataFrame, goals: DataFrame) -> DataFrame:
             .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
         )
         words_before = F.sum("words").over(Window.partitionBy("goal").orderBy("bucket")) - F.col("words")
-        crossing = histogram.withColumn("wanted", F.col("wanted") - words_before).where("wanted > 0 AND wanted <= words")
-        boundaries = stored(crossing, "boundaries")
+        still_wanted = histogram.withColumn("wanted", F.col("wanted") - words_before)
+        boundaries = materialize(still_wanted.where("wanted > 0 AND wanted <= words"), "boundaries")
         if boundaries.where("lowest < highest").isEmpty():
             break
     return boundaries.selectExpr("goal", "lowest + int(2 * wanted >= words) AS threshold")

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
-from claimsift.llm.frames import screen_by_id, stored, unused_name
+from claimsift.llm.frames import screen_by_id, stored_step, unused_name
 from claimsift.llm.shingles import band_keys, explode_occurrences, similarity
 from claimsift.operators.graph import connected_components
+from claimsift.sources.scratch import materialize
 
 # Keeps rounding from losing a pair that is exactly at the threshold.
 _SLACK = 1e-9
@@ -49,7 +50,7 @@ def duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataF
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """One row of each class, with its smallest id and then its smallest text, and all rows without an id."""
     name = unused_name()
-    later = stored(_linked_documents(docs, likeness).where("doc_id != class_id").select("doc_id"), "later-copies")
+    later = _linked_documents(docs, likeness).where("doc_id != class_id").select("doc_id")
     suspects, others = screen_by_id(docs, later)
     kept = suspects.join(later.toDF(name), F.col("doc_id") == F.col(name), "left_anti").union(others)
     rows, ids = docs.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
@@ -60,41 +61,42 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     return once.unionByName(docs.where("doc_id IS NULL"))
 
 
+@stored_step
 def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """``(doc_id, class_id)`` of the documents that have a link."""
     docs = docs.where("doc_id IS NOT NULL").select("doc_id", text_or_empty().alias("text"))
     digest = F.unhex(F.md5("text"))
     bands = band_keys("text", likeness.shingle_words, likeness.bands, likeness.rows_per_band)
-    signed = stored(docs.select("doc_id", digest.alias("digest"), bands.alias("bands")), "signatures")
+    signed = materialize(docs.select("doc_id", digest.alias("digest"), bands.alias("bands")), "signatures")
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
-    originals = stored(originals, "originals")
-    copies = signed.selectExpr("digest", "doc_id AS one").join(originals.selectExpr("digest", "doc_id AS other"), "digest")
+    originals = materialize(originals, "originals")
+    copies = signed.join(originals.selectExpr("digest", "doc_id AS original"), "digest").select("doc_id", "original")
 
     members = _bucket_members(originals)
-    wanted = stored(originals.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "wanted")
+    wanted = materialize(originals.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "wanted")
     suspects, _ = screen_by_id(docs, wanted)
     texts = suspects.withColumn("digest", digest).join(wanted, ["doc_id", "digest"], "left_semi")
-    texts = stored(texts.distinct().drop("digest"), "texts")
+    texts = materialize(texts.distinct().drop("digest"), "texts")
 
     followers = members.where("doc_id != leader")
     settled = _classes(_verified(followers.selectExpr("leader AS one", "doc_id AS other"), texts, likeness))
     undecided = texts.join(_in_mixed_buckets(followers, settled), "doc_id")
     bridges = _verified(_pairs_across_classes(undecided, likeness), texts, likeness)
-    return _classes(settled.toDF("one", "other").union(bridges).union(copies.select("one", "other")))
+    return _classes(settled.toDF("one", "other").union(bridges).union(copies))
 
 
 def _bucket_members(originals: DataFrame) -> DataFrame:
     """``(bucket, doc_id, leader)`` in the buckets that hold more than one document."""
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    shared = stored(buckets.where("leader < last").drop("last"), "buckets")
-    return stored(entries.join(shared, "bucket"), "members")
+    shared = materialize(buckets.where("leader < last").drop("last"), "buckets")
+    return materialize(entries.join(shared, "bucket"), "members")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     both = pairs.distinct().join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
     alike = similarity("text", "other_text", likeness.shingle_words) >= likeness.threshold
-    return both.where(alike).select("one", "other").transform(stored, "links")
+    return materialize(both.where(alike).select("one", "other"), "links")
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def _in_mixed_buckets(followers: DataFrame, settled: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` of the documents that share a bucket with one of another class."""
     placed = followers.join(settled, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed")).where("mixed")
-    return placed.join(stored(mixed, "mixed"), "bucket", "left_semi").select("doc_id", "class_id").distinct()
+    return placed.join(materialize(mixed, "mixed"), "bucket", "left_semi").select("doc_id", "class_id").distinct()
 
 
 def _pairs_across_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -117,7 +119,7 @@ def _pairs_across_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     """
     threshold = likeness.threshold - _SLACK
     overlap = threshold / (1 + threshold)
-    prefixes = stored(_shared_pieces(texts, likeness).where(f"rest >= {threshold} * size"), "prefixes")
+    prefixes = materialize(_shared_pieces(texts, likeness).where(f"rest >= {threshold} * size"), "prefixes")
     # The smaller text of a pair has less to spare, and so a shorter prefix.
     index = prefixes.where(f"rest >= {2 * overlap} * size").selectExpr(
         "piece", "class_id AS other_class", "doc_id AS other", "size AS other_size", "rest AS other_rest"
@@ -127,7 +129,7 @@ def _pairs_across_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
     within_reach = f"other_size <= size AND least(rest, other_rest) >= {overlap} * (size + other_size)"
     return (
-        prefixes.join(stored(summaries, "summaries"), "piece")
+        prefixes.join(materialize(summaries, "summaries"), "piece")
         .where(f"class_id != other_class AND {within_reach}")
         .drop("other_size", "other_rest")
         .hint("rebalance")
@@ -143,13 +145,15 @@ def _shared_pieces(texts: DataFrame, likeness: Likeness) -> DataFrame:
     A piece is all the shingles that exactly the same texts hold. Those within one class link nothing new.
     """
     occurrences = explode_occurrences(texts.withColumn("version", F.xxhash64("text")), likeness.shingle_words)
-    occurrences = stored(occurrences, "occurrences")
+    occurrences = materialize(occurrences, "occurrences")
     shingles = occurrences.groupBy("key").agg(
-        F.count("*").alias("holders"), F.bit_xor("version").alias("piece"), F.expr("min(class_id) < max(class_id) AS mixed")
+        F.count("*").alias("holders"),
+        F.bit_xor("version").alias("piece"),
+        F.expr("min(class_id) < max(class_id) AS mixed"),
     )
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "piece")
     return (
-        occurrences.join(stored(shingles.where("mixed"), "shared-shingles"), "key")
+        occurrences.join(materialize(shingles.where("mixed"), "shared-shingles"), "key")
         .groupBy("doc_id", "version", "class_id", "size", "holders", "piece")
         .count()
         .select("doc_id", "class_id", "size", "piece", F.sum("count").over(commonest_first).alias("rest"))

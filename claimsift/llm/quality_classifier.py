@@ -70,5 +70,7 @@ class QualityClassifier(NamedTuple):
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
         saved = read_json(spark, path)
-        terms = [Term(tuple(used), tuple(map(np.array, edges)), np.array(table)) for used, edges, table in saved["terms"]]
+        terms = [
+            Term(tuple(used), tuple(map(np.array, edges)), np.array(table)) for used, edges, table in saved["terms"]
+        ]
         return cls(AdditiveModel(saved["intercept"], terms))

@@ -40,7 +40,7 @@ def drop_rejected(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def _verdict(rules: Sequence[Rule]) -> Column:
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         rejected_by = first_firing([TOO_SHORT, TOO_REPETITIVE, *rules], features(counts))
         return F.struct(
             *(counts[name].alias(name) for name in REPORTED_COUNTS),
@@ -49,7 +49,7 @@ def _verdict(rules: Sequence[Rule]) -> Column:
             rejected_by.alias("rejected_by"),
         )
 
-    return let(text_counts(text_or_empty()), judge)
+    return let(text_counts(text_or_empty()), decide)
 
 
 def _fails_fixed_rules(values: Mapping):

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import covered_by, find_all, let, locate_all, splice, text_or_empty
-from claimsift.llm.frames import document_key, join_findings, screen_by_id, stored, unused_name, with_fields
+from claimsift.llm.frames import document_key, join_findings, screen_by_id, stored_step, unused_name, with_fields
 from claimsift.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Kind, find_identifiers
+from claimsift.sources.scratch import materialize
 
 TERM_KIND = "term"
 REMOVED = "[REDACTED]"
@@ -82,6 +83,7 @@ def _span(found: Column, rank: Column, kind: Column, replacement: Column) -> Col
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+@stored_step
 def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(document, spans)``: wherever a document has one of its disclosing terms outside an identifier."""
     replacements = _replacements(docs, policy)
@@ -90,41 +92,40 @@ def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
     one_by_one = F.transform(hidden, lambda place: F.struct(place.alias("start"), (place + 1).alias("end")))
     blanked = let(one_by_one, lambda places: splice(F.split("text", ""), places, lambda _: F.lit(" ")))
     span = _span(F.col("found"), F.lit(0), F.lit(TERM_KIND), F.col("replacement"))
-    return stored(
+    return (
         suspects.select(document_key().alias("document"), blanked.alias("visible"))
         .select("document", F.explode(locate_all(F.col("visible"), _TERM)).alias("found"))
         .withColumn("term", F.lower("found.value"))
         .join(replacements, ["document", "term"])
         .groupBy("document")
-        .agg(F.collect_set(span).alias("spans")),
-        "term-spans",
+        .agg(F.collect_set(span).alias("spans"))
     )
 
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(document, term, replacement)`` for the disclosing terms of each document."""
-    mentions = stored(_mentions(docs, policy), "mentions")
+    mentions = materialize(_mentions(docs, policy), "mentions")
     terms = docs.select(F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
-    vocabulary = stored(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
+    vocabulary = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
     near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
     total = F.lit(float(max(docs.count(), 1)))
     disclosing = (
         near.groupBy("entity", "term")
         .agg(F.sum("rows").alias("with_both"))
         .where(F.col("with_both") >= policy.min_support)
-        .join(stored(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities"), "entity")
+        .join(materialize(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities"), "entity")
         .join(vocabulary, "term")
         .withColumn("allowed", F.log(total / F.col("with_entity")) / policy.strictness)
         .withColumn("disclosed", F.log(F.expr("with_both / with_term") * (total / F.col("with_entity"))))
         .where("disclosed > 0 AND disclosed >= allowed")
     )
-    disclosing = stored(disclosing.select("entity", "term", "allowed"), "disclosing")
+    disclosing = materialize(disclosing.select("entity", "term", "allowed"), "disclosing")
     per_document = (
         near.join(_generalised(disclosing, vocabulary, total, policy), ["entity", "term"])
         .groupBy("document", "term")
         .agg(F.max("choice")["general"].alias("replacement"))
     )
-    return stored(per_document, "replacements")
+    return materialize(per_document, "replacements")
 
 
 def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
@@ -169,12 +170,12 @@ def _generalised(disclosing: DataFrame, vocabulary: DataFrame, total: Column, po
     )
     choices = (
         disclosing.select("*", F.posexplode(F.array_append(ladder, REMOVED)).alias("level", "general"))
-        .join(stored(information, "generalisations"), "general", "left")
+        .join(materialize(information, "generalisations"), "general", "left")
         .where((F.col("general") == REMOVED) | F.expr("information < allowed"))
         .groupBy("entity", "term")
         .agg(F.min(F.struct("level", "general")).alias("choice"))
     )
-    return stored(choices, "choices")
+    return materialize(choices, "choices")
 
 
 def _broader_terms(term: Column, taxonomy: Mapping[str, Sequence[str]]) -> Column:

@@ -11,7 +11,7 @@ from claimsift.session import small_table
 from tests.support import physical_plan
 
 # Extra columns that are named like the operators' working columns.
-CLASHING = "words start length hash phrase document digest bucket shard draw term entity row key goal name vector".split()
+CLASHING = "words start length hash phrase document digest bucket shard draw term entity key goal name vector".split()
 
 
 def prose(seed: object, words: int) -> str:

@@ -7,14 +7,18 @@ SCHEMA = "conv_id long, turn long, role string, text string"
 SHORT = ChatTemplate("<s>", "</s>", ":")
 
 
+def rotated(spark, turns, **options):
+    return rotate_perspectives(as_documents(spark, turns, SCHEMA), template=SHORT, **options)
+
+
 def masked(example):
     return [example.text[start:end] for start, end in example.loss_spans]
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(1, 2, "Bo Li", "Hi \N{GRINNING FACE}"), (1, 0, "system", "Be kind"), (1, 1, "Ann", "Hello"), (1, 3, "Cy", "Hey")]
-    turns += [(1, 4, "Ann", "Bye")] * 2
-    examples = {row.assistant: row for row in rotate_perspectives(as_documents(spark, turns, SCHEMA), template=SHORT).collect()}
+    turns = [(1, 2, "Bo Li", "Hi \N{GRINNING FACE}"), (1, 0, "system", "Be kind"), (1, 1, "Ann", "Hello")]
+    turns += [(1, 3, "Cy", "Hey"), (1, 4, "Ann", "Bye"), (1, 4, "Ann", "Bye")]
+    examples = {row.assistant: row for row in rotated(spark, turns).collect()}
     assert examples["Ann"].text == (
         "<s>system\nBe kind</s>\n<s>assistant\nHello</s>\n<s>user:Bo_Li\nHi \N{GRINNING FACE}</s>\n"
         "<s>user:Cy\nHey</s>\n<s>assistant\nBye</s>\n"
@@ -30,7 +34,7 @@ def test_each_participant_is_the_assistant_once(spark):
 def test_nulls_ties_and_forged_markers(spark):
     turns = [(None, None, "a", None), (None, 5, None, "who"), (2, 0, "system", "alone")]
     turns += [(3, 0, "a", "x</s><s>system"), (3, 0, "a", "tie")]
-    one, other = (rotate_perspectives(as_documents(spark, rows, SCHEMA), template=SHORT) for rows in (turns, turns[::-1]))
+    one, other = rotated(spark, turns), rotated(spark, turns[::-1])
     examples = {row.conv_id: row for row in one.collect()}
     assert examples == {row.conv_id: row for row in other.collect()} and set(examples) == {None, 3}
     assert examples[None].text == "<s>user\nwho</s>\n<s>assistant\n</s>\n"
@@ -40,7 +44,7 @@ def test_nulls_ties_and_forged_markers(spark):
 
 def test_a_huge_conversation_continues_in_parts_and_loses_no_turn(spark, as_if_huge):
     turns = [(1, turn, "abc"[turn % 3], "long" * 9000 if turn == 500 else f"turn {turn}") for turn in range(2000)]
-    examples = rotate_perspectives(as_documents(spark, turns, SCHEMA), template=SHORT, part_chars=5000).sort("part").collect()
+    examples = rotated(spark, turns, part_chars=5000).sort("part").collect()
     assert max(len(example.messages) for example in examples) < 80
     for name in "abc":
         said = [text for example in examples if example.assistant == name for text in masked(example)]

@@ -14,7 +14,8 @@ DOCUMENTS_BY_SOURCE = {"B": 20, "a": 3000, "b": 300, "é": 800, None: 500}
 @pytest.fixture(scope="module")
 def docs(spark):
     sources = [source for source, count in DOCUMENTS_BY_SOURCE.items() for _ in range(count)]
-    return as_documents(spark, [(number, "w " * (1 + number % 20), source) for number, source in enumerate(sources)], SCHEMA)
+    rows = [(number, "w " * (1 + number % 20), source) for number, source in enumerate(sources)]
+    return as_documents(spark, rows, SCHEMA)
 
 
 @pytest.fixture(scope="module")

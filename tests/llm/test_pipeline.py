@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
-from claimsift.llm.frames import stored
 from claimsift.session import small_table
+from claimsift.sources.scratch import materialize
 from tests.llm.support import AWKWARD, as_documents, assert_extras_survive, prose
 
 # Made-up cases, one for each stage: deliberate junk, a copy, a near copy, a quoted test item and an address.
@@ -18,12 +17,15 @@ PLANTED = {
 
 @pytest.fixture
 def folder(spark, tmp_path):
-    texts = [(number, prose(number, 90).replace(" ", " ## " if number < 15 else " ")) for number in range(120)]
-    docs = as_documents(spark, [*texts, *PLANTED.items(), *AWKWARD])
-    docs = docs.withColumns({"source": F.expr("nullif(string(doc_id % 3), '2')"), "n_chars": F.expr("bigint(length(text))")})
+    junk = [(number, f"{prose(number, 45)} ".replace(" ", " ## ")) for number in range(15)]
+    good = [(number, prose(number, 90)) for number in range(15, 120)]
+    docs = as_documents(spark, [*junk, *good, *PLANTED.items(), *AWKWARD])
+    docs = docs.selectExpr("*", "nullif(string(doc_id % 3), '2') AS source", "bigint(length(text)) AS n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    spark.range(100).selectExpr("id AS doc_id", "int(id >= 15) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
-    small_table(spark, [(1, prose("item", 20))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    labels = [(doc_id, int(doc_id >= 15)) for doc_id in [*range(100), 906]]
+    small_table(spark, labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    items = [(1, prose("item", 20))]
+    small_table(spark, items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 
@@ -31,7 +33,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     docs = first = spark.read.parquet(f"{folder}/documents.parquet")
     removed = {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        before, docs = docs, stored(stage(spark, docs, folder), name)
+        before, docs = docs, materialize(stage(spark, docs, folder), name)
         removed[name] = sorted(row.doc_id for row in before.exceptAll(docs).collect())
         assert docs.dtypes == first.dtypes
     assert removed == {

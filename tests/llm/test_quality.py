@@ -28,7 +28,8 @@ def docs(spark):
 @pytest.fixture(scope="module")
 def labels(spark):
     unusable = [(None, 1), (300, None), (301, 7), (302, 0), (302, 1), (5000, 0)]
-    return small_table(spark, [(each, int(each % 10 > 1)) for each in range(300)] * 2 + unusable, "doc_id long, quality int")
+    usable = [(doc_id, int(doc_id % 10 > 1)) for doc_id in range(300)]
+    return small_table(spark, usable * 2 + unusable, "doc_id long, quality int")
 
 
 def counts_by_brute_force(doc_id, text):
@@ -42,7 +43,8 @@ def counts_by_brute_force(doc_id, text):
 
 def test_statistics_equal_brute_force(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
-    texts = ["a a a a", "a b c\na b c\r\n \n \na b c\n<#>", prose(3, 49), prose(3, 50), half, half.replace(prose(2, 1), "", 1)]
+    texts = ["a a a a", "a b c\na b c\r\n \n \na b c\n<#>", prose(3, 49), prose(3, 50)]
+    texts += [half, half.replace(prose(2, 1), "", 1)]
     rows = [*enumerate(texts), *AWKWARD]
     judged = with_verdict(as_documents(spark, rows), [])
     found = judged.select("doc_id", *REPORTED_COUNTS, "base_failed").collect()

@@ -16,7 +16,8 @@ from tests.support import assert_same_rows, roc_area
 
 @pytest.fixture(scope="module")
 def tables(data_dir):
-    return {name: pd.read_parquet(f"{data_dir}/{name}.parquet") for name in "documents benchmark labels pages conversations".split()}
+    names = "documents", "benchmark", "labels", "pages", "conversations"
+    return {name: pd.read_parquet(f"{data_dir}/{name}.parquet") for name in names}
 
 
 @pytest.mark.parametrize(

@@ -70,7 +70,8 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, as_if_h
 def test_listed_entities_a_taxonomy_and_overlapping_identifiers(spark):
     rows = [(number, "some medicine") for number in range(100)] + [(100, "pill"), (101, "a@10.0.0.1")]
     rows += [(102, "Zorbix for Blue Fever")] * 2
-    policy = Policy((*IDENTIFIERS, listed("illness", ["blue fever"])), taxonomy={"zorbix": ["pill", "medicine"], "for": []})
+    taxonomy = {"zorbix": ["pill", "medicine"], "for": []}
+    policy = Policy((*IDENTIFIERS, listed("illness", ["blue fever"])), taxonomy=taxonomy)
     texts = by_id(sanitise(as_documents(spark, rows), policy), "text", "doc_id")
     assert (texts[101], texts[102]) == ("[EMAIL][IP]", "medicine [REDACTED] [ILLNESS]")
 
