@@ -9,12 +9,13 @@ along, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.llm.decontamination import drop_contaminated
-from claimsift.llm.frames import stored
+from claimsift.llm.frames import stored_step
 from claimsift.llm.mixing import mix, plan_mix
 from claimsift.llm.near_dedup import drop_near_duplicates
 from claimsift.llm.quality_rules import drop_rejected, learn_quality_rules
@@ -61,11 +62,16 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix of the folder's documents."""
     docs = documents(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    for _, stage in STAGES:
+        docs = _stage_output(docs, stage, sf_dir)
     return docs
 
 
+@stored_step
+def _stage_output(docs: DataFrame, stage: Callable[..., DataFrame], sf_dir: str) -> DataFrame:
+    return stage(docs.sparkSession, docs, sf_dir)
+
+
 def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
     parser.add_argument("data_folder")
