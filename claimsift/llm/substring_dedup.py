@@ -10,7 +10,7 @@ Cut a document into blocks of half a window, and every window in it holds a whol
 Growths meet by fingerprint and not pair by pair, as a block in ``n`` documents would make ``n * n`` pairs.
 Texts are shuffled once, into shards of bounded size. Shards then send packed keys to buckets, each key at
 most once, so a passage in a third of all documents weighs no more on its bucket than one entry per shard.
-A window is taken for another only if both its bucket and its 64-bit fingerprint agree.
+Fingerprints have 63 bits and are compared only within a bucket or shard, whose size does not grow.
 """
 
 import math
@@ -19,6 +19,7 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from claimsift.llm.arrays import Words, expand, is_in, scramble, starts_a_run
 WINDOW_WORDS = 50
 SHARD_BYTES = 8 << 20
 _BYTES_PER_ROW = 64
+# The lowest bit of a confirmed fingerprint tells a shard that it holds the window's first document.
+_FIRST_IS_HERE = np.uint64(1)
 
 _WORD_WITH_BLANKS = re.compile(r"(?:\A\s++)?\S+\s*", re.ASCII)
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
@@ -160,10 +163,6 @@ class _Shard:
         return np.column_stack([owners[opens], offsets[opens], offsets[np.roll(opens, -1)] + self.window]).tolist()
 
 
-# The lowest bit of a confirmed fingerprint tells a shard that it holds the window's first document.
-_FIRST_IS_HERE = np.uint64(1)
-
-
 def _probe_index(mail: pa.Table) -> pa.Table:
     """Tell each shard which of its keys belong to a block that occurs again."""
     block_senders, blocks = _open(mail, "blocks", np.uint32)
@@ -193,20 +192,21 @@ def _packets(*contents: str) -> str:
 
 def _post(sender: int, contents: Mapping[str, tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     """One row per receiver, which packs its share of each ``(receivers, values)`` pair of arrays."""
-    receivers = np.flatnonzero(np.bincount(np.concatenate([to.astype(np.int64) for to, _ in contents.values()])))
+    addressed = np.sort(np.concatenate([to.astype(np.int64) for to, _ in contents.values()]), kind="stable")
+    receivers = addressed[starts_a_run(addressed)]
     columns = {"receiver": receivers, "sender": np.full(len(receivers), sender)}
     for name, (to, values) in contents.items():
         order = np.argsort(to, kind="stable")
-        shares = np.split(values[order], np.searchsorted(to[order].astype(np.int64), receivers))[1:]
-        columns[name] = pa.array([share.tobytes() for share in shares], pa.binary())
+        bounds = np.append(np.searchsorted(to[order].astype(np.int64), receivers), len(order)) * values.itemsize
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(values[order].tobytes())]
+        columns[name] = pa.Array.from_buffers(pa.binary(), len(receivers), buffers)
     return pa.table(columns)
 
 
 def _open(mail: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The sender and the value of everything packed under ``name``."""
-    shares = [np.frombuffer(share, kind) for share in mail[name].to_pylist()]
-    senders = np.repeat(mail["sender"].to_numpy(), [len(share) for share in shares])
-    return senders, np.concatenate([np.empty(0, kind), *shares])
+    values = np.frombuffer(b"".join(mail[name].to_numpy()), kind)
+    return np.repeat(mail["sender"].to_numpy(), pc.binary_length(mail[name]).to_numpy() // values.itemsize), values
 
 
 def _cut(text: str | None, repeats: list[dict]) -> str | None:
