@@ -1,5 +1,8 @@
 """What the quality rules and the quality classifier know about a text, in Spark's own functions."""
 
+import string
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +25,9 @@ _RATIOS = {
 }
 FEATURES = ("n_words", *_RATIOS)
 
+# Most of a typical text, and of no kind that is counted. Dropping it once shortens all further passes.
+_UNCOUNTED = f"[ {string.ascii_lowercase}]+"
+
 
 def text_counts(text: Column) -> Column:
     """A struct of counts over the whole text. Words are separated by ASCII white space.
@@ -30,10 +36,10 @@ def text_counts(text: Column) -> Column:
     words inside any run of three that occurs more than once.
     """
 
-    def characters(kinds: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{kinds}]+", ""))
+    def counts(words: Column, lines: Column, rest: Column) -> Column:
+        def characters(kinds: str) -> Column:
+            return F.length(F.regexp_replace(rest, f"[^{kinds}]+", ""))
 
-    def counts(words: Column, lines: Column) -> Column:
         named = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -48,8 +54,12 @@ def text_counts(text: Column) -> Column:
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(find_all(text, WORD), lambda words: let(worded_lines, lambda lines: counts(words, lines)))
+    parts = F.struct(
+        find_all(text, WORD).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, _UNCOUNTED, "").alias("rest"),
+    )
+    return let(parts, lambda bound: counts(bound["words"], bound["lines"], bound["rest"]))
 
 
 def features(counts: Column) -> dict[str, Column]:
@@ -71,21 +81,26 @@ def training_matrix(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting a text's runs of three words puts equal ones side by side."""
+    """Runs of three words are first sorted by hash, as plain numbers. Only those with a twin are compared as text."""
 
-    def run_at(start: Column) -> Column:
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(words[start], words[start + 1], words[start + 2]).cast("long"), 32) + start
+
+    def spelled_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
         return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("phrase"), start.alias("start"))
 
-    def words_in_repeats(runs: Column) -> Column:
-        def positions(rank: Column) -> Column:
-            start = F.get(runs, rank)["start"]
-            return F.array(start, start + 1, start + 2)
+    suspects = _with_twins(F.transform(count_up(F.size(words) - 2), hashed), lambda packed: F.shiftright(packed, 32))
+    repeats = _with_twins(F.transform(suspects, spelled_out), lambda run: run["phrase"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeats["start"], lambda at: F.array(at, at + 1, at + 2)))))
+
 
-        def equals_next(rank: Column) -> Column:
-            return F.get(runs, rank)["phrase"] == F.get(runs, rank + 1)["phrase"]
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key`` with another. Sorting them must put equal keys side by side."""
 
-        twins = F.filter(count_up(F.size(runs) - 1), equals_next)
-        covered = F.transform(twins, lambda rank: F.concat(positions(rank), positions(rank + 1)))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def beside_a_twin(ordered: Column) -> Column:
+        ranks = F.filter(count_up(F.size(ordered) - 1), lambda rank: key(ordered[rank]) == key(ordered[rank + 1]))
+        both = F.array_distinct(F.flatten(F.transform(ranks, lambda rank: F.array(rank, rank + 1))))
+        return F.transform(both, lambda rank: ordered[rank])
 
-    return let(F.sort_array(F.transform(count_up(F.size(words) - 2), run_at)), words_in_repeats)
+    return let(F.sort_array(values), beside_a_twin)
