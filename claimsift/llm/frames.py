@@ -7,8 +7,8 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.functions.randomness import DEFAULT_SEED, random_key
-from claimsift.sources.scratch import scratch_path, scratch_scope
+from claimsift.functions.randomness import DEFAULT_SEED, uniform
+from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Hashes of this length, packed 64 to a row, make a broadcast of at most two million rows.
@@ -84,14 +84,18 @@ def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """``(doc_id, text, label)`` of at most ``max_rows`` labelled ids, which are drawn by hash.
 
-    Labels other than 0 and 1 are ignored, and so are ids whose labels contradict each other.
+    Labels other than 0 and 1 are ignored, and so are ids without a document or with contradictory labels.
     """
+    usable = labels.select("doc_id", label).where(F.col(label).isin(0, 1))
+    usable = materialize(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    (ids,), draw = usable.agg(F.approx_count_distinct("doc_id")).first(), uniform(DEFAULT_SEED, "labelled", "doc_id")
+    # Only the lowest draws can make it, so the others are neither shuffled nor ranked.
     chosen = (
-        labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
+        usable.where(draw * ids < 2 * max_rows + 100)
         .groupBy("doc_id")
         .agg(F.avg(label).alias("label"))
         .where("label IN (0, 1)")
-        .orderBy(random_key(DEFAULT_SEED, "labelled sample", "doc_id"), "doc_id")
+        .orderBy(draw, "doc_id")
         .limit(max_rows)
     )
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
