@@ -8,6 +8,8 @@ change, the mix for a smaller budget is contained in the mix for a larger one.
 
 Null is a source like any other. A document without words is never taken. Rows that are equal in id and
 text share a draw: each counts towards its source's size, and they are taken together.
+Texts are read whole, however long. An empty table gives an empty result, and other columns are kept
+unless they are named like a result.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimsift.functions.randomness import DEFAULT_SEED, random_key
+from claimsift.functions.randomness import DEFAULT_SEED
 from claimsift.llm.expressions import WORD, count_up, text_or_empty
 from claimsift.llm.frames import stored_step, unused_name
 from claimsift.operators.lookup import Lookup, attach
@@ -41,7 +43,7 @@ def plan_mix(
     numbers = weights.values() if isinstance(weights, Mapping) else weights
     if not weights or not budgets or min(*numbers, *budgets) < 0 or max_repeats < 1:
         raise ValueError("A mix needs weights and budgets of at least 0, and at least one repeat")
-    sized = materialize(docs.select("source", _size().alias("size"), _draw(seed).alias("draw")), "sizes")
+    sized = materialize(docs.select("source", _size().alias("size"), _draw(F.lit(seed)).alias("draw")), "sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
     sources = materialize(_with_weights(sources, weights).withColumn("most", max_repeats * F.col("source_size")), "weights")
     levels = [
@@ -55,27 +57,27 @@ def plan_mix(
         .withColumn("goal", F.struct("source", "budget"))
     )
     thresholds = _thresholds(sized, targets.selectExpr("goal", "target - passes * source_size AS wanted"))
-    plan = targets.join(thresholds, "goal", "left").fillna({"threshold": 0})
-    return plan.select("source", "budget", "weight", "source_size", "target", "passes", "threshold")
+    plan = targets.join(thresholds, "goal", "left").fillna({"threshold": 0}).withColumn("seed", F.lit(seed))
+    return plan.select("source", "budget", "weight", "source_size", "target", "passes", "threshold", "seed")
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, budget: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, and how many ``copies`` the mix for one budget takes."""
+def with_copies(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
+    """Add ``size``, ``source_size``, ``target``, and how many ``copies`` the mix for one planned budget takes."""
     name = unused_name()
     planned = F.col(name)
     results = {
         "size": _size(),
         "source_size": planned["source_size"],
         "target": planned["target"],
-        "copies": _copies(planned, seed),
+        "copies": _copies(planned),
     }
     return _with_plan(docs, plan, budget, name).withColumns(results).drop(name)
 
 
-def mix(docs: DataFrame, plan: DataFrame, budget: float, seed: int = DEFAULT_SEED) -> DataFrame:
+def mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """The mixed corpus: one row per copy of a document, numbered from 0 in ``epoch``."""
     name = unused_name()
-    epochs = F.explode(count_up(_copies(F.col(name), seed)))
+    epochs = F.explode(count_up(_copies(F.col(name))))
     return _with_plan(docs, plan, budget, name).withColumn("epoch", epochs).drop(name)
 
 
@@ -83,19 +85,22 @@ def _size() -> Column:
     return F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long")
 
 
-def _draw(seed: int) -> Column:
-    return F.shiftrightunsigned(random_key(seed, "mix", "doc_id", "text"), 64 - DRAW_BITS)
+def _draw(seed: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id", "text"), 64 - DRAW_BITS)
 
 
-def _copies(planned: Column, seed: int) -> Column:
-    copies = planned["passes"] + (_draw(seed) < planned["threshold"]).cast("int")
+def _copies(planned: Column) -> Column:
+    copies = planned["passes"] + (_draw(planned["seed"]) < planned["threshold"]).cast("int")
     return F.when(planned.isNotNull() & F.col("text").rlike(WORD), copies).otherwise(0)
 
 
 def _with_plan(docs: DataFrame, plan: DataFrame, budget: float, name: str) -> DataFrame:
-    planned = F.struct("source_size", "target", "passes", "threshold").alias(name)
-    lookup = Lookup(["source"], plan.where(F.col("budget") == budget).select("source", planned), nulls_match=True)
-    return attach(docs, lookup, spread_by="doc_id")
+    (budgets,) = plan.agg(F.collect_set("budget")).first()
+    if budgets and budget not in budgets:
+        raise ValueError(f"The plan has the budgets {sorted(budgets)}, but not {budget}")
+    planned = plan.where(F.col("budget") == budget).select("source", F.struct("*").alias(name))
+    packed = docs.select("doc_id", "source", F.struct("*").alias("row"))
+    return attach(packed, Lookup(["source"], planned, nulls_match=True), spread_by="doc_id").select("row.*", name)
 
 
 def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:

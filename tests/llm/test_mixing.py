@@ -33,7 +33,8 @@ def test_full_sources_pass_their_excess_on_by_weight(plan):
 
 
 def test_the_mix_is_what_sorting_by_draw_would_give_and_budgets_are_nested(docs, plan):
-    small, large = (with_copies(docs, plan, budget).withColumn("drawn", mixing._draw(42)) for budget in (0.5, 1.0))
+    drawn = docs.withColumn("drawn", mixing._draw(F.lit(42)))
+    small, large = (with_copies(drawn, plan, budget) for budget in (0.5, 1.0))
     small, large = (mixed.toPandas().sort_values("drawn", ignore_index=True) for mixed in (small, large))
     assert (small.copies <= large.copies).all() and large.copies.max() == 2
     for _, own in small.groupby("source", dropna=False):
@@ -49,6 +50,11 @@ def test_copies_become_rows_whatever_the_layout(docs, plan, as_if_huge):
     assert_extras_survive(mixed)
 
 
+def test_only_planned_budgets_can_be_mixed(docs, plan):
+    with pytest.raises(ValueError, match="0.7"):
+        mix(docs, plan, 0.7)
+
+
 def test_named_weights_awkward_rows_and_empty_tables(spark):
     docs = as_documents(spark, [(*row, None) for row in AWKWARD] + [(1, "unlisted", "x"), (2, "", "blank")], SCHEMA)
     mixed = with_copies(docs, plan_mix(docs, {None: 1, "blank": 5}, [4.0], 3), 4.0).collect()
