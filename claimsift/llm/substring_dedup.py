@@ -44,7 +44,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
 
     Rows that are equal in id and text are one document and give one row; other columns are not returned.
     Documents with equal ids do not cut each other, and one with a null id neither cuts nor is cut. A null
-    text has no words and stays null.
+    text has no words and stays null. Texts are read whole, however long, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
