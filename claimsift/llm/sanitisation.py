@@ -6,8 +6,8 @@ discloses ``PMI(c, t) = log(p(c | t) / p(c))`` of that. Probabilities are shares
 that discloses ``IC(c) / strictness`` or more is replaced, throughout each document in which it stands
 near the entity, by its narrowest generalisation that holds less information than that, or else removed.
 
-All of it runs in Spark's own functions. Documents without an identifier are never changed. A null text
-has no spans and stays null. Repeated rows count as documents and each get the same answer.
+All of it runs in Spark's own functions. By default, documents without an identifier are not changed. A null
+text has no spans and stays null. Repeated rows count as documents and each get the same answer.
 Texts are read whole, however long. An empty table gives an empty result, and other columns are kept
 unless they are named like a result.
 """
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import covered_by, find_all, let, locate_all, splice, text_or_empty
-from claimsift.llm.frames import document_key, join_findings, screen_by_id, stored_step, unused_name, with_fields
+from claimsift.llm.frames import document_key, join_findings, screen, screen_by_id, stored_step, unused_name, with_fields
 from claimsift.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Kind, find_identifiers
 from claimsift.sources.scratch import materialize
 
@@ -38,7 +38,8 @@ class Policy:
     A ``strictness`` of 1 replaces only terms that reveal an entity for certain. ``reach`` is how many
     characters to either side count as near. A term must be near an entity in ``min_support`` documents,
     as a single sighting estimates nothing. ``taxonomy`` gives lower-case terms their broader terms,
-    narrowest first; all other terms are generalised to their first letters.
+    narrowest first; all other terms are generalised to their first letters. With ``everywhere``, a
+    disclosing term is also replaced in documents that do not name the entity.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
@@ -46,6 +47,7 @@ class Policy:
     reach: int = 64
     min_support: int = 2
     taxonomy: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    everywhere: bool = False
 
     def __post_init__(self) -> None:
         if not self.kinds or self.strictness < 1 or self.reach < 1:
@@ -107,7 +109,7 @@ def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(document, term, replacement)`` for the disclosing terms of each document."""
     mentions = materialize(_mentions(docs, policy), "mentions")
-    terms = docs.select(F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
+    terms = docs.select(document_key().alias("document"), F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
     vocabulary = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
     near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
     total = F.lit(float(max(docs.count(), 1)))
@@ -122,11 +124,14 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
         .where("disclosed > 0 AND disclosed >= allowed")
     )
     disclosing = materialize(disclosing.select("entity", "term", "allowed"), "disclosing")
-    per_document = (
-        near.join(_generalised(disclosing, vocabulary, total, policy), ["entity", "term"])
-        .groupBy("document", "term")
-        .agg(F.max("choice")["general"].alias("replacement"))
-    )
+    choices = _generalised(disclosing, vocabulary, total, policy)
+    if policy.everywhere:
+        suspects, _ = screen(terms, choices, F.col("term"))
+        broadest = materialize(choices.groupBy("term").agg(F.max("choice").alias("choice")), "choices")
+        exposed = suspects.join(broadest, "term")
+    else:
+        exposed = near.join(choices, ["entity", "term"])
+    per_document = exposed.groupBy("document", "term").agg(F.max("choice")["general"].alias("replacement"))
     return materialize(per_document, "replacements")
 
 

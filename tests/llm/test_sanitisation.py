@@ -67,13 +67,14 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, as_if_h
     assert_extras_survive(cleaned)
 
 
-def test_listed_entities_a_taxonomy_and_overlapping_identifiers(spark):
+def test_listed_entities_a_taxonomy_overlapping_identifiers_and_terms_on_their_own(spark):
     rows = [(number, "some medicine") for number in range(100)] + [(100, "pill"), (101, "a@10.0.0.1")]
-    rows += [(102, "Zorbix for Blue Fever")] * 2
+    rows += [(102, "Zorbix for Blue Fever")] * 2 + [(103, "Only Zorbix")]
     taxonomy = {"zorbix": ["pill", "medicine"], "for": []}
-    policy = Policy((*IDENTIFIERS, listed("illness", ["blue fever"])), taxonomy=taxonomy)
+    policy = Policy((*IDENTIFIERS, listed("illness", ["blue fever"])), taxonomy=taxonomy, everywhere=True)
     texts = by_id(sanitise(as_documents(spark, rows), policy), "text", "doc_id")
     assert (texts[101], texts[102]) == ("[EMAIL][IP]", "medicine [REDACTED] [ILLNESS]")
+    assert texts[103] == "Only medicine"
 
 
 def test_a_long_directory_loses_every_name(spark):
