@@ -45,7 +45,8 @@ def plan_mix(
         raise ValueError("A mix needs weights and budgets of at least 0, and at least one repeat")
     sized = materialize(docs.select("source", _size().alias("size"), _draw(F.lit(seed)).alias("draw")), "sizes")
     sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    sources = materialize(_with_weights(sources, weights).withColumn("most", max_repeats * F.col("source_size")), "weights")
+    most = max_repeats * F.col("source_size")
+    sources = materialize(_with_weights(sources, weights).withColumn("most", most), "weights")
     levels = [
         F.struct(F.lit(float(budget)).alias("budget"), F.lit(_words_per_weight(sources, budget)).alias("level"))
         for budget in sorted(set(budgets))

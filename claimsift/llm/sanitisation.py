@@ -19,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import covered_by, find_all, let, locate_all, splice, text_or_empty
-from claimsift.llm.frames import document_key, join_findings, screen, screen_by_id, stored_step, unused_name, with_fields
+from claimsift.llm.frames import (
+    document_key,
+    join_findings,
+    screen,
+    screen_by_id,
+    stored_step,
+    unused_name,
+    with_fields,
+)
 from claimsift.llm.identifiers import IDENTIFIERS, TERM_CHARACTERS, Kind, find_identifiers
 from claimsift.sources.scratch import materialize
 
@@ -109,7 +117,8 @@ def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(document, term, replacement)`` for the disclosing terms of each document."""
     mentions = materialize(_mentions(docs, policy), "mentions")
-    terms = docs.select(document_key().alias("document"), F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
+    keyed = docs.select(document_key().alias("document"), "text")
+    terms = keyed.select("document", F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
     vocabulary = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
     near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
     total = F.lit(float(max(docs.count(), 1)))

@@ -29,7 +29,8 @@ PAGES = {
         <aside><p>{prose(4, 50)}</p></aside><footer><p>{prose(5, 30)}</p></footer>""",
     "named": f"""<div class="page sidebar-right"><div class="top-menu"><ul>{LINKS}</ul></div>
         <div class="left sidebar"><p>{prose(4, 50)}</p></div>
-        <div class="story tag-social"><h1>{TITLE}</h1><p>{FIRST}</p><div class="sponsored-box"><p>{prose(6, 20)}</p></div>
+        <div class="story tag-social"><h1>{TITLE}</h1><p>{FIRST}</p>
+        <div class="sponsored-box"><p>{prose(6, 20)}</p></div>
         <p>{SHORT}</p><p>{LAST}</p><form><p>{prose(7, 15)}</p><input></form></div>
         <div class="user_comments">{f'<div><b>Ann</b><p>{REMARK}</p></div>' * 12}</div></div>""",
     "nameless": f"""<div><ul>{LINKS}</ul></div><div><div><h1>{TITLE}</h1>{BODY}</div>
@@ -91,7 +92,8 @@ def test_null_empty_deep_long_and_repeated_pages(spark, extractor):
     paragraphs = [prose(number, 30) for number in range(3000)]
     long = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(paragraphs)}</article>"
     pages = [None, "", "<script>", long, long, "<div>" * 3000 + PAGES["bare"]]
-    result = extractor.extract(as_documents(spark, [(None, page, 1) for page in pages], "url string, html string, text int"))
+    rows = [(None, page, 1) for page in pages]
+    result = extractor.extract(as_documents(spark, rows, "url string, html string, text int"))
     texts = [row.text for row in result.collect()]
     assert texts == ["", "", "", *["\n\n".join([TITLE, *paragraphs])] * 2, "\n\n".join(ARTICLE)]
     assert "Exchange" not in physical_plan(result)
