@@ -6,6 +6,7 @@ name, and the loss mask covers only what the participant said. System turns stay
 Turns are ordered by ``turn``, nulls last, and ties by a hash of their content. Rows that are equal in
 conversation, turn, speaker and text count once. A null text is empty, a null speaker is an unnamed user
 who gets no example, and the turns without a ``conv_id`` form one conversation.
+A turn is never cut, however long. An empty table gives an empty result, and other columns play no part.
 """
 
 from typing import NamedTuple
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
+from claimsift.llm.frames import screen
 from claimsift.operators.running import running
 from claimsift.operators.slices import Slices
 from claimsift.sources.scratch import materialize
@@ -72,14 +74,22 @@ def rotate_perspectives(
 
 def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
     """``(conv_id, part, turns)``. Part numbers rise along a conversation, and skip where one turn fills several."""
-    distinct = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), text_or_empty().alias("text")).distinct()
+    said = turns.select("conv_id", "turn", F.col(speaker).alias("speaker"), text_or_empty().alias("text"))
     order = {"unnumbered": F.isnull("turn").cast("int"), "turn": F.col("turn"), "tie": F.xxhash64("speaker", "text")}
-    ordered = materialize(distinct.withColumns(order), "turns")
-    size = F.length("text") + _CHARS_PER_TURN
+    said, place = said.withColumns(order), F.struct("conv_id", *order).alias("place")
+
+    # Parts are found from the turns' sizes alone, so that the texts of ordinary conversations are shuffled once.
+    sizes = said.select("conv_id", *order, (F.length("text") + _CHARS_PER_TURN).alias("size"))
+    sizes = materialize(sizes.distinct(), "turn-sizes")
+    counted = running(sizes, Slices.find(sizes, ["conv_id"], list(order)), sums={"chars": "size"})
+    later = materialize(counted.select(place, F.expr(f"(chars - size) DIV {part_chars} AS part")).where("part > 0"))
+    suspects, others = screen(said, later.select("place.conv_id"), F.col("conv_id"))
     return (
-        running(ordered, Slices.find(ordered, ["conv_id"], list(order)), sums={"chars": size})
-        .groupBy("conv_id", F.floor((F.col("chars") - size) / part_chars).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order, "speaker", "text"))).alias("turns"))
+        suspects.select("*", place)
+        .join(later, "place", "left")
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order, "speaker", "text"))).alias("turns"))
     )
 
 
