@@ -10,6 +10,7 @@ filter finds the links between those classes. Every link is verified on the whol
 
 Rows that share an id are one document, linked through any of their texts. Rows with a null id belong to
 no class. A null text is an empty one, and a text without words is linked only to equal texts.
+Texts are read whole, however long. An empty table gives an empty result, and other columns play no part.
 """
 
 from dataclasses import dataclass
@@ -73,8 +74,8 @@ def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     copies = signed.join(originals.selectExpr("digest", "doc_id AS original"), "digest").select("doc_id", "original")
 
     members = _bucket_members(originals)
-    wanted = materialize(originals.select("doc_id", "digest").join(members, "doc_id", "left_semi"), "wanted")
-    suspects, _ = screen_by_id(docs, wanted)
+    wanted = originals.select("doc_id", "digest").join(members.select("doc_id").distinct(), "doc_id")
+    suspects, _ = screen_by_id(docs, members)
     texts = suspects.withColumn("digest", digest).join(wanted, ["doc_id", "digest"], "left_semi")
     texts = materialize(texts.distinct().drop("digest"), "texts")
 
@@ -96,7 +97,7 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
     both = pairs.distinct().join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
     alike = similarity("text", "other_text", likeness.shingle_words) >= likeness.threshold
-    return materialize(both.where(alike).select("one", "other"), "links")
+    return both.where(alike).select("one", "other")
 
 
 def _classes(links: DataFrame) -> DataFrame:
