@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from claimsift.functions.randomness import DEFAULT_SEED, uniform
 from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # Hashes of this length, packed 64 to a row, make a broadcast of at most two million rows.
 SCREEN_BITS = 27
 
@@ -63,19 +66,23 @@ def stored_step(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of documents write its result to the shared scratch folder, and leave nothing else.
 
     Shuffle files are freed after each of its jobs, and the tables that it writes on the way at the end.
+    Texts go to Python in small batches, whose buffers lie outside the executor's heap.
     """
 
     @wraps(build)
     def run(docs: DataFrame, *arguments, **options) -> DataFrame:
         spark = docs.sparkSession
-        path, cleanup = scratch_path(spark, build.__name__.strip("_")), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+        path = scratch_path(spark, build.__name__.strip("_"))
+        before = {name: spark.conf.get(name) for name in STEP_SETTINGS}
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         try:
             with scratch_scope(spark):
                 rows = build(docs, *arguments, **options)
                 rows.write.parquet(path)
         finally:
-            spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+            for name, value in before.items():
+                spark.conf.set(name, value)
         return spark.read.schema(rows.schema).parquet(path)
 
     return run
