@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.randomness import DEFAULT_SEED, uniform
-from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
+from claimsift.sources.scratch import scratch_path, scratch_scope
 
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -94,7 +94,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Labels other than 0 and 1 are ignored, and so are ids without a document or with contradictory labels.
     """
     usable = labels.select("doc_id", label).where(F.col(label).isin(0, 1))
-    usable = materialize(usable.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
+    usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
     (ids,), draw = usable.agg(F.approx_count_distinct("doc_id")).first(), uniform(DEFAULT_SEED, "labelled", "doc_id")
     # Only the lowest draws can make it, so the others are neither shuffled nor ranked.
     chosen = (
