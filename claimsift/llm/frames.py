@@ -1,14 +1,16 @@
 """Adding results to tables of documents, whatever their other columns are called, and storing steps."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.functions.randomness import DEFAULT_SEED, uniform
-from claimsift.sources.scratch import scratch_path, scratch_scope
+from claimsift.operators.sizes import fits_broadcast, is_plain_scan
+from claimsift.operators.slices import SLICE, Salts
+from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -53,6 +55,31 @@ def screen_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]
     return screen(docs, ids, F.col("doc_id"))
 
 
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join a written ``table`` onto rows of which any number may share a key.
+
+    If the table is too large to be broadcast, the rows of each hot key are salted by their ``spread_by``
+    column, and the table's rows of that key are repeated once per salt. Hot keys are found in a bounded
+    sample of ``keys_from``, which has the rows' keys and is cheap to read. Without it the rows are written
+    first, so that they are computed only once.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    if keys_from is None:
+        keys_from = rows = rows if is_plain_scan(rows) else materialize(rows, "unsalted")
+    salts = Salts.find(keys_from, keys, spread_by)
+    if not salts.needed:
+        return rows.join(table, list(keys), how)
+    return salts.assign(rows).join(salts.repeat(table), [*keys, SLICE], how).drop(SLICE)
+
+
 def join_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the row of ``findings`` whose ``document`` is the document's key as the struct ``name``, or null."""
     key = unused_name()
