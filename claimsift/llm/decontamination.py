@@ -17,10 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import count_up, covered_by, find_all, splice, text_or_empty
-from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, screen, stored_step, unused_name
+from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, salted_join, screen, stored_step, unused_name
 from claimsift.sources.scratch import materialize
 
 WINDOW_WORDS = 10
+WHOLE_HASH_BITS = 63
+SHORT_HASH_SETS = 3
 
 # Listed one by one, because Java looks single characters up in a table but tests ranges in turn.
 _SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
@@ -35,8 +37,9 @@ def with_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. An item shorter than ``window`` is one window. ``hits``
     are the ``(start, end)`` word positions of every occurrence of a window, ``n_hit`` counts the words
-    inside them, and ``item_ids`` names their items in order. ``hash_bits`` bounds the broadcast set whatever
-    the size of the benchmark; with fewer bits, more hits turn out false when they are verified.
+    inside them, and ``item_ids`` names their items in order. A broadcast set has at most
+    ``2 ** (hash_bits - 6)`` rows whatever the size of the benchmark; with fewer bits, more hits turn out
+    false when they are verified.
     """
     name = unused_name()
     findings = _findings(docs, benchmark, window, hash_bits)
@@ -74,21 +77,33 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, hash_bits: int
     if window < 1:
         raise ValueError("A window needs at least one word")
     index = materialize(_index(benchmark, window), "benchmark-windows")
-    (lengths,) = index.agg(F.sort_array(F.collect_set(F.size("phrase")))).first()
+    lengths, entries = index.agg(F.sort_array(F.collect_set(F.size("phrase"))), F.count("*")).first()
     windows = (
         docs.select(document_key().alias("document"), _normal_words().alias("words"))
         .withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .transform(_with_every_window)
         .select("document", "start", "length", "phrase")
     )
-    suspects, _ = screen(windows, index, F.col("phrase"), hash_bits)
-    hits = suspects.join(index, "phrase")
+    hits = salted_join(_suspects(windows, index, entries, hash_bits), index, ["phrase"], "document")
     return hits.groupBy("document").agg(
         F.sort_array(F.collect_set(F.struct("start", F.expr("start + length AS end")))).alias("hits"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
     )
 
 
+def _suspects(windows: DataFrame, index: DataFrame, entries: int, hash_bits: int) -> DataFrame:
+    """The windows whose hash is among those of the index's ``entries``.
+
+    Whole hashes let next to no clean window through, but take a row each. Where they would pass the bound
+    they are shortened and packed, and a window must be in several such sets, each with its own seed.
+    """
+    if entries <= 2 ** (hash_bits - 6):
+        return screen(windows, index, F.col("phrase"), WHOLE_HASH_BITS)[0]
+    for seed in range(SHORT_HASH_SETS):
+        windows, _ = screen(windows, index, F.struct(F.lit(seed), "phrase"), hash_bits)
+    return windows
+
+
 def _index(benchmark: DataFrame, window: int) -> DataFrame:
     """``(phrase, item_ids)`` of each distinct window."""
     return (

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from claimsift.llm.decontamination import cut_contaminated, drop_contaminated, with_contamination
+from claimsift.llm.decontamination import _suspects, cut_contaminated, drop_contaminated, with_contamination
 from claimsift.session import small_table
 from tests.llm.support import AWKWARD, as_documents, assert_extras_survive, assert_no_python, in_order, prose
 
@@ -47,6 +47,13 @@ def test_hits_equal_brute_force_however_many_hashes_collide(spark, benchmark, ha
     assert_no_python(checked)
 
 
+@pytest.mark.parametrize("hash_bits, most_false_hits", [(16, 0), (13, 200)])
+def test_few_clean_windows_are_verified_even_if_the_benchmark_outgrows_whole_hashes(spark, hash_bits, most_false_hits):
+    windows = spark.range(50_000).selectExpr("id", "array('word', string(id)) AS phrase")
+    passed = {row.id for row in _suspects(windows, windows.where("id < 1000"), 1000, hash_bits).collect()}
+    assert passed >= set(range(1000)) and len(passed) - 1000 <= most_false_hits
+
+
 def test_documents_or_only_their_hits_can_be_removed(spark, benchmark, as_if_huge):
     docs, clean = as_documents(spark, DOCS), [doc for doc in DOCS if not by_brute_force(*doc)[-1]]
     assert in_order(drop_contaminated(docs, benchmark).select("doc_id", "text").collect()) == in_order(clean)
