@@ -128,13 +128,18 @@ def _words_per_weight(sources: DataFrame, budget: float) -> float:
 def _thresholds(sized: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``goal``, the draw below which its source has as nearly ``wanted`` words as it can."""
     boundaries = materialize(goals.where("wanted > 0").withColumn("bucket", F.lit(0).cast("long")), "boundaries")
-    for shift in range(DRAW_BITS - BITS_PER_LEVEL, -1, -BITS_PER_LEVEL):
-        inside = F.expr(f"source <=> goal.source AND shiftright(draw, {shift + BITS_PER_LEVEL}) = bucket")
+    draws = sized.where("size > 0").selectExpr("source", "size AS words", "draw AS lowest", "draw AS highest")
+    totals = F.sum("words").alias("words"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")
+    top = DRAW_BITS - BITS_PER_LEVEL
+    # At the top a whole source is one join key, so it is summed first. Further down its buckets spread it.
+    coarse = draws.groupBy("source", F.shiftright("lowest", top)).agg(*totals)
+    for shift in range(top, -1, -BITS_PER_LEVEL):
+        inside = F.expr(f"source <=> goal.source AND shiftright(lowest, {shift + BITS_PER_LEVEL}) = bucket")
         histogram = (
-            sized.where("size > 0")
+            (coarse if shift == top else draws)
             .join(boundaries.select("goal", "wanted", "bucket"), inside)
-            .groupBy("goal", "wanted", F.shiftright("draw", shift).alias("bucket"))
-            .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+            .groupBy("goal", "wanted", F.shiftright("lowest", shift).alias("bucket"))
+            .agg(*totals)
         )
         words_before = F.sum("words").over(Window.partitionBy("goal").orderBy("bucket")) - F.col("words")
         still_wanted = histogram.withColumn("wanted", F.col("wanted") - words_before)
