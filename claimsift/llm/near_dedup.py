@@ -6,7 +6,8 @@ shingles reaches the threshold. A class is a connected component of the links.
 Equal texts are folded into one first. The rest are signed with DartMinHash and meet in the buckets of
 their signatures' bands. No bucket is capped or expanded into pairs: its members are compared with its
 first document, which settles most buckets. Where members end up in different classes, an exact prefix
-filter finds the links between those classes. Every link is verified on the whole texts.
+filter finds the links between those classes. Every link is verified on the whole texts. Joins on a text,
+a bucket or a shingle are salted, as one group of copies may hold a large part of the corpus.
 
 Rows that share an id are one document, linked through any of their texts. Rows with a null id belong to
 no class. A null text is an empty one, and a text without words is linked only to equal texts.
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
-from claimsift.llm.frames import screen_by_id, stored_step, unused_name
+from claimsift.llm.frames import salted_join, screen_by_id, stored_step, unused_name
 from claimsift.llm.shingles import band_keys, explode_occurrences, similarity
 from claimsift.operators.graph import connected_components
 from claimsift.sources.scratch import materialize
@@ -71,7 +72,8 @@ def _linked_documents(docs: DataFrame, likeness: Likeness) -> DataFrame:
     signed = materialize(docs.select("doc_id", digest.alias("digest"), bands.alias("bands")), "signatures")
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     originals = materialize(originals, "originals")
-    copies = signed.join(originals.selectExpr("digest", "doc_id AS original"), "digest").select("doc_id", "original")
+    first_ids = originals.selectExpr("digest", "doc_id AS original")
+    copies = salted_join(signed, first_ids, ["digest"], "doc_id").select("doc_id", "original")
 
     members = _bucket_members(originals)
     wanted = originals.select("doc_id", "digest").join(members.select("doc_id").distinct(), "doc_id")
@@ -91,11 +93,13 @@ def _bucket_members(originals: DataFrame) -> DataFrame:
     entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
     shared = materialize(buckets.where("leader < last").drop("last"), "buckets")
-    return materialize(entries.join(shared, "bucket"), "members")
+    return materialize(salted_join(entries, shared, ["bucket"], "doc_id", keys_from=entries), "members")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    both = pairs.distinct().join(texts.toDF("other", "other_text"), "other").join(texts.toDF("one", "text"), "one")
+    pairs = materialize(pairs.distinct(), "pairs")
+    with_other = salted_join(pairs, texts.toDF("other", "other_text"), ["other"], "one")
+    both = salted_join(with_other, texts.toDF("one", "text"), ["one"], "other", keys_from=pairs)
     alike = similarity("text", "other_text", likeness.shingle_words) >= likeness.threshold
     return both.where(alike).select("one", "other")
 
@@ -108,7 +112,8 @@ def _in_mixed_buckets(followers: DataFrame, settled: DataFrame) -> DataFrame:
     """``(doc_id, class_id)`` of the documents that share a bucket with one of another class."""
     placed = followers.join(settled, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     mixed = placed.groupBy("bucket").agg(F.expr("min(class_id) < max(class_id) AS mixed")).where("mixed")
-    return placed.join(materialize(mixed, "mixed"), "bucket", "left_semi").select("doc_id", "class_id").distinct()
+    inside = salted_join(placed, materialize(mixed, "mixed"), ["bucket"], "doc_id", "left_semi", keys_from=followers)
+    return inside.select("doc_id", "class_id").distinct()
 
 
 def _pairs_across_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -129,12 +134,14 @@ def _pairs_across_classes(texts: DataFrame, likeness: Likeness) -> DataFrame:
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
     )
     within_reach = f"other_size <= size AND least(rest, other_rest) >= {overlap} * (size + other_size)"
-    return (
-        prefixes.join(materialize(summaries, "summaries"), "piece")
+    promising = (
+        salted_join(prefixes, materialize(summaries, "summaries"), ["piece"], "doc_id")
         .where(f"class_id != other_class AND {within_reach}")
         .drop("other_size", "other_rest")
         .hint("rebalance")
-        .join(index, ["piece", "other_class"])
+    )
+    return (
+        salted_join(promising, index, ["piece", "other_class"], "doc_id")
         .where(within_reach)
         .selectExpr("least(doc_id, other) AS one", "greatest(doc_id, other) AS other")
     )
@@ -154,7 +161,7 @@ def _shared_pieces(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
     commonest_first = Window.partitionBy("doc_id", "version").orderBy(F.desc("holders"), "piece")
     return (
-        occurrences.join(materialize(shingles.where("mixed"), "shared-shingles"), "key")
+        salted_join(occurrences, materialize(shingles.where("mixed"), "shared-shingles"), ["key"], "doc_id")
         .groupBy("doc_id", "version", "class_id", "size", "holders", "piece")
         .count()
         .select("doc_id", "class_id", "size", "piece", F.sum("count").over(commonest_first).alias("rest"))
