@@ -22,6 +22,7 @@ from claimsift.llm.expressions import covered_by, find_all, let, locate_all, spl
 from claimsift.llm.frames import (
     document_key,
     join_findings,
+    salted_join,
     screen,
     screen_by_id,
     stored_step,
@@ -122,12 +123,12 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     vocabulary = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
     near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
     total = F.lit(float(max(docs.count(), 1)))
+    entities = materialize(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities")
+    pairs = near.groupBy("entity", "term").agg(F.sum("rows").alias("with_both"))
+    pairs = materialize(pairs.where(F.col("with_both") >= policy.min_support), "co-occurrences")
+    with_entities = salted_join(pairs, entities, ["entity"], "term")
     disclosing = (
-        near.groupBy("entity", "term")
-        .agg(F.sum("rows").alias("with_both"))
-        .where(F.col("with_both") >= policy.min_support)
-        .join(materialize(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities"), "entity")
-        .join(vocabulary, "term")
+        salted_join(with_entities, vocabulary, ["term"], "entity", keys_from=pairs)
         .withColumn("allowed", F.log(total / F.col("with_entity")) / policy.strictness)
         .withColumn("disclosed", F.log(F.expr("with_both / with_term") * (total / F.col("with_entity"))))
         .where("disclosed > 0 AND disclosed >= allowed")
@@ -137,9 +138,9 @@ def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     if policy.everywhere:
         suspects, _ = screen(terms, choices, F.col("term"))
         broadest = materialize(choices.groupBy("term").agg(F.max("choice").alias("choice")), "choices")
-        exposed = suspects.join(broadest, "term")
+        exposed = salted_join(suspects, broadest, ["term"], "document")
     else:
-        exposed = near.join(choices, ["entity", "term"])
+        exposed = salted_join(near, choices, ["entity", "term"], "document", keys_from=near)
     per_document = exposed.groupBy("document", "term").agg(F.max("choice")["general"].alias("replacement"))
     return materialize(per_document, "replacements")
 
@@ -184,9 +185,9 @@ def _generalised(disclosing: DataFrame, vocabulary: DataFrame, total: Column, po
         .groupBy("general")
         .agg(F.log(total / F.max("with_term")).alias("information"))
     )
+    offers = disclosing.select("*", F.posexplode(F.array_append(ladder, REMOVED)).alias("level", "general"))
     choices = (
-        disclosing.select("*", F.posexplode(F.array_append(ladder, REMOVED)).alias("level", "general"))
-        .join(materialize(information, "generalisations"), "general", "left")
+        salted_join(offers, materialize(information, "generalisations"), ["general"], "term", "left", keys_from=offers)
         .where((F.col("general") == REMOVED) | F.expr("information < allowed"))
         .groupBy("entity", "term")
         .agg(F.min(F.struct("level", "general")).alias("choice"))
