@@ -10,7 +10,7 @@ Cut a document into blocks of half a window, and every window in it holds a whol
 Growths meet by fingerprint and not pair by pair, as a block in ``n`` documents would make ``n * n`` pairs.
 Texts are shuffled once, into shards of bounded size. Shards then send packed keys to buckets, each key at
 most once, so a passage in a third of all documents weighs no more on its bucket than one entry per shard.
-Fingerprints have 63 bits and are compared only within a bucket or shard, whose size does not grow.
+Fingerprints have 63 bits and are compared only within a bucket or shard, whose size is bounded.
 """
 
 import math
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from claimsift.llm.arrays import Words, expand, is_in, scramble, starts_a_run
 
 WINDOW_WORDS = 50
-SHARD_BYTES = 8 << 20
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 8 << 20, 64 << 20
+_TEXT_BYTES_PER_PACKET = 512
 _BYTES_PER_ROW = 64
 # The lowest bit of a confirmed fingerprint tells a shard that it holds the window's first document.
 _FIRST_IS_HERE = np.uint64(1)
@@ -35,12 +36,12 @@ _WORD_WITH_BLANKS = re.compile(r"(?:\A\s++)?\S+\s*", re.ASCII)
 _RESULT = "doc_id long, text string, n_words long, n_removed long, repeats array<struct<start: long, end: long>>"
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int | None = None) -> DataFrame:
     """``(doc_id, text, n_words, n_removed, repeats)``, where ``repeats`` are the removed ``(start, end)`` words.
 
     A word goes, with the white space after it, if it lies in ``window`` consecutive words that also stand
     in a document with a smaller id. Documents are compared as given, not as they are left. A task needs
-    about 25 times ``shard_bytes`` of memory, and larger shards make for fewer and fuller packets.
+    about 25 times ``shard_bytes`` of memory; by default that is :func:`shard_size` of the corpus.
 
     Rows that are equal in id and text are one document and give one row; other columns are not returned.
     Documents with equal ids do not cut each other, and one with a null id neither cuts nor is cut. A null
@@ -51,7 +52,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     rows, ids, size = docs.agg(F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))).first()
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    count = max(math.ceil(((size or 0) + _BYTES_PER_ROW * rows) / shard_bytes), cores)
+    corpus_bytes = (size or 0) + _BYTES_PER_ROW * rows
+    count = max(math.ceil(corpus_bytes / (shard_bytes or shard_size(corpus_bytes))), cores)
     if ids < rows:
         docs = docs.distinct()
 
@@ -80,6 +82,11 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, shard_bytes: int
     )
 
 
+def shard_size(corpus_bytes: int) -> int:
+    """Each shard writes to each bucket, so packets stay full only if shards grow with the root of the corpus."""
+    return min(max(math.isqrt(corpus_bytes * _TEXT_BYTES_PER_PACKET), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+
+
 class _Shard:
     """The documents of one shard in order of id, with their words end to end."""
 

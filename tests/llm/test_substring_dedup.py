@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from claimsift.llm.substring_dedup import remove_repeats
+from claimsift.llm.substring_dedup import MAX_SHARD_BYTES, MIN_SHARD_BYTES, remove_repeats, shard_size
 from tests.llm.support import AWKWARD, as_documents, in_order, prose, words_of
 from tests.support import physical_plan
 
@@ -50,3 +50,8 @@ def test_texts_are_shuffled_once(spark, data_dir):
 
 def test_an_empty_table(spark):
     assert remove_repeats(as_documents(spark, [])).collect() == []
+
+
+def test_shards_grow_with_the_root_of_the_corpus_within_bounds():
+    assert shard_size(0) == shard_size(2**36) == MIN_SHARD_BYTES
+    assert shard_size(2**41) == 2 * shard_size(2**39) < shard_size(2**47) == MAX_SHARD_BYTES
