@@ -1,10 +1,10 @@
 """Removing personal data, and the words that would give it away (Sánchez and Batet, 2016).
 
 Blanking an address is not enough if a name beside it occurs nowhere else. Every identifier is therefore
-a protected entity ``c``, with an information content of ``IC(c) = -log p(c)``, and a term ``t`` near it
-discloses ``PMI(c, t) = log(p(c | t) / p(c))`` of that. Probabilities are shares of all documents. A term
-that discloses ``IC(c) / strictness`` or more is replaced, throughout each document in which it stands
-near the entity, by its narrowest generalisation that holds less information than that, or else removed.
+a protected entity ``c``, with an information content of ``IC(c) = -log p(c)``, and a term ``t`` discloses
+``PMI(c, t) = log(p(c | t) / p(c))`` of that. Probabilities are shares of all documents, wherever in them the
+two stand. A term that discloses ``IC(c) / strictness`` or more is replaced, throughout every document that
+names the entity, by its narrowest generalisation that holds less information than that, or else removed.
 
 All of it runs in Spark's own functions. By default, documents without an identifier are not changed. A null
 text has no spans and stays null. Repeated rows count as documents and each get the same answer.
@@ -37,30 +37,27 @@ REMOVED = "[REDACTED]"
 PREFIX_LENGTHS = (3, 1)
 
 _TERM = f"[{TERM_CHARACTERS}]+"
-_UNCUT_TERM = f"(?<=[^{TERM_CHARACTERS}]){_TERM}+(?=[^{TERM_CHARACTERS}])"
 
 
 @dataclass(frozen=True)
 class Policy:
     """What is protected, and how strictly.
 
-    A ``strictness`` of 1 replaces only terms that reveal an entity for certain. ``reach`` is how many
-    characters to either side count as near. A term must be near an entity in ``min_support`` documents,
-    as a single sighting estimates nothing. ``taxonomy`` gives lower-case terms their broader terms,
-    narrowest first; all other terms are generalised to their first letters. With ``everywhere``, a
-    disclosing term is also replaced in documents that do not name the entity.
+    A ``strictness`` of 1 replaces only terms that reveal an entity for certain. A term must share
+    ``min_support`` documents with an entity, as a single sighting estimates nothing. ``taxonomy`` gives
+    lower-case terms their broader terms, narrowest first; all other terms are generalised to their first
+    letters. With ``everywhere``, a disclosing term is also replaced in documents that do not name the entity.
     """
 
     kinds: Sequence[Kind] = IDENTIFIERS
     strictness: float = 1.25
-    reach: int = 64
     min_support: int = 2
     taxonomy: Mapping[str, Sequence[str]] = field(default_factory=dict)
     everywhere: bool = False
 
     def __post_init__(self) -> None:
-        if not self.kinds or self.strictness < 1 or self.reach < 1:
-            raise ValueError("A policy needs a kind of identifier, and a strictness and reach of at least 1")
+        if not self.kinds or self.strictness < 1:
+            raise ValueError("A policy needs a kind of identifier, and a strictness of at least 1")
 
 
 def with_private_spans(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -117,58 +114,72 @@ def _term_spans(docs: DataFrame, policy: Policy) -> DataFrame:
 
 def _replacements(docs: DataFrame, policy: Policy) -> DataFrame:
     """``(document, term, replacement)`` for the disclosing terms of each document."""
-    mentions = materialize(_mentions(docs, policy), "mentions")
-    keyed = docs.select(document_key().alias("document"), "text")
-    terms = keyed.select("document", F.explode(_terms(text_or_empty(), _TERM)).alias("term"))
+    total, terms = F.lit(float(max(docs.count(), 1))), _terms(docs)
     vocabulary = materialize(terms.groupBy("term").agg(F.count("*").alias("with_term")), "vocabulary")
-    near = mentions.select("document", "entity", "rows", F.explode("terms").alias("term"))
-    total = F.lit(float(max(docs.count(), 1)))
-    entities = materialize(mentions.groupBy("entity").agg(F.sum("rows").alias("with_entity")), "entities")
-    pairs = near.groupBy("entity", "term").agg(F.sum("rows").alias("with_both"))
-    pairs = materialize(pairs.where(F.col("with_both") >= policy.min_support), "co-occurrences")
-    with_entities = salted_join(pairs, entities, ["entity"], "term")
+    together = _co_occurrences(docs, vocabulary, total, policy)
     disclosing = (
-        salted_join(with_entities, vocabulary, ["term"], "entity", keys_from=pairs)
-        .withColumn("allowed", F.log(total / F.col("with_entity")) / policy.strictness)
-        .withColumn("disclosed", F.log(F.expr("with_both / with_term") * (total / F.col("with_entity"))))
-        .where("disclosed > 0 AND disclosed >= allowed")
+        together.groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("rows").alias("with_both"))
+        .where(_discloses(F.col("with_both"), F.col("with_entity"), total, policy))
+        .select("entity", "term", _allowed(F.col("with_entity"), total, policy).alias("allowed"))
     )
-    disclosing = materialize(disclosing.select("entity", "term", "allowed"), "disclosing")
-    choices = _generalised(disclosing, vocabulary, total, policy)
+    choices = _generalised(materialize(disclosing, "disclosing"), vocabulary, total, policy)
     if policy.everywhere:
         suspects, _ = screen(terms, choices, F.col("term"))
         broadest = materialize(choices.groupBy("term").agg(F.max("choice").alias("choice")), "choices")
         exposed = salted_join(suspects, broadest, ["term"], "document")
     else:
-        exposed = salted_join(near, choices, ["entity", "term"], "document", keys_from=near)
+        exposed = salted_join(together, choices, ["entity", "term"], "document", keys_from=together)
     per_document = exposed.groupBy("document", "term").agg(F.max("choice")["general"].alias("replacement"))
     return materialize(per_document, "replacements")
 
 
-def _mentions(docs: DataFrame, policy: Policy) -> DataFrame:
-    """``(document, entity, terms, rows)``: the distinct terms near an entity, and how many rows the document has."""
-    margin = F.lit(" " * policy.reach)
+def _allowed(with_entity: Column, total: Column, policy: Policy) -> Column:
+    return F.log(total / with_entity) / policy.strictness
 
-    def with_terms(characters: Column, span: Column) -> Column:
-        starts = span["start"] + 1, span["end"] + policy.reach + 1
-        context = F.concat_ws(" ", *(F.concat_ws("", F.slice(characters, start, policy.reach)) for start in starts))
-        return F.struct(span["start"].alias("start"), span["entity"], _terms(context, _UNCUT_TERM).alias("terms"))
 
-    def in_context(spans: Column) -> Column:
-        padded = F.split(F.concat(margin, "text", margin), "")
-        found = let(padded, lambda characters: F.transform(spans, lambda span: with_terms(characters, span)))
-        return F.when(F.size(spans) > 0, found)
+def _discloses(with_both: Column, with_entity: Column, total: Column, policy: Policy) -> Column:
+    disclosed = F.log(with_both / F.col("with_term") * (total / with_entity))
+    return (with_both >= policy.min_support) & (disclosed > 0) & (disclosed >= _allowed(with_entity, total, policy))
 
-    sightings = F.inline(let(find_identifiers(text_or_empty(), policy.kinds), in_context))
-    return (
-        docs.select(document_key().alias("document"), "text")
-        .select("document", sightings.alias("start", "entity", "terms"))
-        .groupBy("document", "entity")
-        .agg(
-            F.array_distinct(F.flatten(F.collect_set("terms"))).alias("terms"),
-            F.expr("count(*) DIV size(collect_set(start))").alias("rows"),
-        )
+
+def _co_occurrences(docs: DataFrame, vocabulary: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """:func:`_mentions`, once for each ``term`` of the whole document that could disclose the entity.
+
+    A term is left out only if it would fall short even when it shared as many documents with the entity as
+    their counts allow. What is too common to disclose the commonest entity is too common for all of them.
+    """
+
+    def could_disclose(with_entity: Column) -> Column:
+        return _discloses(F.least(with_entity, "with_term"), with_entity, total, policy)
+
+    mentions = _mentions(docs, total, policy)
+    (commonest,) = mentions.agg(F.max("with_entity")).first()
+    telling = materialize(vocabulary.where(could_disclose(F.lit(commonest or 1))), "telling")
+    suspects, _ = screen_by_id(docs, mentions.select("document.doc_id"))
+    candidates = materialize(salted_join(_terms(suspects), telling, ["term"], "document").distinct(), "candidates")
+    return salted_join(candidates, mentions, ["document"], "term").where(could_disclose(F.col("with_entity")))
+
+
+def _mentions(docs: DataFrame, total: Column, policy: Policy) -> DataFrame:
+    """``(entity, document, rows, with_entity)`` for the entities that can be disclosed. ``rows`` counts repeats.
+
+    Entities that are in the very same documents are disclosed by the same terms, so one stands for them all.
+    A directory and its copies thus pair their terms with one address, not with each.
+    """
+    named = F.explode(F.array_distinct(find_identifiers(text_or_empty(), policy.kinds)["entity"]))
+    mentions = docs.select(document_key().alias("document"), "text").select("document", named.alias("entity"))
+    mentions = materialize(mentions.groupBy("document", "entity").agg(F.count("*").alias("rows")), "mentions")
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "document")) for half in range(2)))
+    entities = (
+        mentions.groupBy("entity")
+        .agg(F.sum("rows").alias("with_entity"), fingerprint.alias("documents"))
+        .where((F.col("with_entity") >= policy.min_support) & (F.col("with_entity") < total))
+        .groupBy("documents", "with_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("documents")
     )
+    return materialize(salted_join(mentions, materialize(entities, "entities"), ["entity"], "document"), "protected")
 
 
 def _generalised(disclosing: DataFrame, vocabulary: DataFrame, total: Column, policy: Policy) -> DataFrame:
@@ -204,5 +215,8 @@ def _broader_terms(term: Column, taxonomy: Mapping[str, Sequence[str]]) -> Colum
     return F.coalesce(F.try_element_at(F.map_from_arrays(F.lit(list(taxonomy)), ladders), term), prefixes)
 
 
-def _terms(text: Column, pattern: str) -> Column:
-    return F.array_distinct(F.transform(F.array_distinct(find_all(text, pattern)), lambda term: F.lower(term)))
+def _terms(docs: DataFrame) -> DataFrame:
+    """``(document, term)`` for the distinct lower-case terms of each row."""
+    written = F.array_distinct(find_all(text_or_empty(), _TERM))
+    term = F.explode(F.array_distinct(F.transform(written, lambda found: F.lower(found))))
+    return docs.select(document_key().alias("document"), "text").select("document", term.alias("term"))

@@ -1,5 +1,6 @@
 """All names, addresses and numbers here are made up for the tests."""
 
+import math
 import random
 import re
 
@@ -59,7 +60,7 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, as_if_h
     changed = {
         400: "write to [REDACTED] of sta*: [EMAIL]",
         401: "[EMAIL], the clinic of [REDACTED], sta*",
-        402: "[EMAIL]" + " the" * 30 + " Stavrosk",
+        402: "[EMAIL]" + " the" * 30 + " sta*",
         404: "Once [IP]",
     }
     expected = [*background, *changed.items(), far_away[1], *AWKWARD]
@@ -67,6 +68,39 @@ def test_terms_that_disclose_an_entity_are_generalised_or_removed(spark, as_if_h
     assert_extras_survive(cleaned)
 
 
+def test_a_name_in_the_heading_discloses_the_address_in_the_footer(spark):
+    body = " the" * 500
+    rows = [(number, "the") for number in range(50)] + [(doc_id, f"Quixley{body} q@x.org") for doc_id in (50, None)]
+    texts = by_id(sanitise(as_documents(spark, rows)), "text", "doc_id")
+    assert texts[50] == texts[None] == f"[REDACTED]{body} [EMAIL]"
+
+
+def test_the_replaced_terms_equal_those_of_trying_every_pair(spark):
+    draws, policy, rows = random.Random(5), Policy(), []
+    for number in range(300):
+        topic = int(draws.expovariate(0.08))
+        words = [f"w{int(draws.expovariate(0.02))}" for _ in range(40)] + [f"topic{topic}"]
+        words += [f"{box}{topic}@x.org" for box in "ab"] * (draws.random() < 0.6) + ["all@x.org"] * (number % 3 == 0)
+        rows += [(number, " ".join(draws.sample(words, len(words))))] * (1 + (number % 20 == 0))
+    contents = [(set(re.findall(r"\S+@\S+", text)), set(re.findall(r"\w+", text))) for _, text in rows]
+
+    def discloses(term, entity):
+        prior = sum(entity in entities for entities, _ in contents) / len(rows)
+        beside = [entity in entities for entities, terms in contents if term in terms]
+        disclosed = math.log(sum(beside) / len(beside) / prior)
+        return sum(beside) >= policy.min_support and disclosed >= -math.log(prior) / policy.strictness
+
+    expected = {
+        (number, match.start())
+        for (number, text), (entities, _) in zip(rows, contents)
+        for match in re.finditer(r"\S+", text)
+        if match[0] not in entities and any(discloses(match[0], entity) for entity in entities)
+    }
+    marked = with_private_spans(as_documents(spark, rows), policy).collect()
+    assert len(expected) > 100
+    assert {(row.doc_id, span.start) for row in marked for span in row.spans if span.kind == "term"} == expected
+
+
 def test_listed_entities_a_taxonomy_overlapping_identifiers_and_terms_on_their_own(spark):
     rows = [(number, "some medicine") for number in range(100)] + [(100, "pill"), (101, "a@10.0.0.1")]
     rows += [(102, "Zorbix for Blue Fever")] * 2 + [(103, "Only Zorbix")]
