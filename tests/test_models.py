@@ -135,6 +135,19 @@ def test_a_bounded_fit_keeps_the_rare_class_and_still_estimates_the_true_rate(sp
     np.testing.assert_array_equal(fit_booster(rows.repartition(3), settings).log_odds, booster.log_odds)
 
 
+@pytest.mark.parametrize("one_fraud_in", [20, 4])
+def test_synthetic_frauds_come_on_top_of_the_same_real_claims(spark, one_fraud_in):
+    def leaf_sizes(rows):
+        booster = fit_booster(rows, BoostingSettings(trees=1, max_depth=1, weighting="none", max_fit_claims=1000))
+        return tuple(booster.claims[1:])
+
+    real = spark.range(8000).selectExpr("id AS claim_id", f"int(id % {one_fraud_in} = 0) AS is_fraud")
+    real = real.withColumn("vector", F.expr("array(double(is_fraud))"))
+    synthetic = real.where("is_fraud = 1").withColumn("sample_no", F.expr("explode(sequence(1L, 4L))"))
+    legitimate, frauds = leaf_sizes(real)
+    assert leaf_sizes(real.unionByName(synthetic, allowMissingColumns=True)) == (legitimate, 5 * frauds)
+
+
 def test_an_unbounded_fit_uses_every_claim_across_the_executors(data):
     models = FraudModels.train(data, ["balanced"], SMALL | {"max_fit_claims": None})
     scored, booster = models.score(data.held_out()).toPandas(), models.boosters["balanced"]
