@@ -179,6 +179,14 @@ def test_components_of_a_long_shuffled_chain_a_star_and_a_circle(spark, broadcas
     assert found == [(node, nodes[0]) for nodes in components for node in nodes]
 
 
+def test_components_of_a_small_graph_are_found_by_joins_too(spark, monkeypatch):
+    edges = small_table(spark, [(4, 3), (3, 2), (2, 1), (9, 7), (9, 8)], "one int, other int")
+    for gathering in ("coalesce", "mapInArrow"):
+        monkeypatch.setattr(type(edges), gathering, lambda *_: pytest.fail("The links went to one Python task"))
+    assert dict(connected_components(edges).collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 7: 7, 8: 7, 9: 7}
+    assert connected_components(edges.limit(0)).collect() == []
+
+
 def test_nearest_origins_follow_long_chains_break_ties_and_skip_circles(spark):
     chain = [f"n{index}" for index in range(150)]
     edges = [("b", "n0"), ("a", "n0"), *zip(chain, chain[1:]), ("n149", "n100"), ("x", "y"), ("y", "x"), ("y", "n3")]
