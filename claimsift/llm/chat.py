@@ -11,7 +11,7 @@ A turn is never cut, however long. An empty table gives an empty result, and oth
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import text_or_empty
@@ -54,10 +54,14 @@ def rotate_perspectives(
     ``loss_spans`` are the ``(start, end)`` code points of the assistant's contents with their end markers.
     No conversation is gathered whole beyond ``part_chars`` characters: a longer one continues, between two
     turns, in further parts, each with an example for everyone who speaks in it. Nothing is left out.
+    On top of its own turns, a later part opens with all earlier system turns and the last other turn before
+    it. These are outside its loss mask, so every turn is learned once.
     """
-    speakers = F.array_distinct(F.filter(F.col("turns.speaker"), lambda name: name != SYSTEM))
+    own_turns = F.filter("turns", lambda turn: ~turn["repeated"])
+    speakers = F.array_distinct(F.filter(own_turns["speaker"], lambda name: name != SYSTEM))
     views = _parts(turns, speaker, part_chars).withColumn("assistant", F.explode(speakers))
     views = views.withColumn("messages", F.transform("turns", _as_message))
+    flagged = F.zip_with("messages", "turns", lambda message, turn: message.withField("repeated", turn["repeated"]))
 
     def rendered(message: Column) -> Column:
         return F.concat(template.header(message), template.body(message), F.lit("\n"))
@@ -68,7 +72,7 @@ def rotate_perspectives(
         "assistant",
         "messages",
         F.array_join(F.transform("messages", rendered), "").alias("text"),
-        _loss_spans(F.col("messages"), template).alias("loss_spans"),
+        _loss_spans(flagged, template).alias("loss_spans"),
     )
 
 
@@ -79,17 +83,34 @@ def _parts(turns: DataFrame, speaker: str, part_chars: int) -> DataFrame:
     said, place = said.withColumns(order), F.struct("conv_id", *order).alias("place")
 
     # Parts are found from the turns' sizes alone, so that the texts of ordinary conversations are shuffled once.
-    sizes = said.select("conv_id", *order, (F.length("text") + _CHARS_PER_TURN).alias("size"))
+    is_system = F.col("speaker").eqNullSafe(SYSTEM).alias("is_system")
+    sizes = said.select("conv_id", *order, is_system, (F.length("text") + _CHARS_PER_TURN).alias("size"))
     sizes = materialize(sizes.distinct(), "turn-sizes")
-    counted = running(sizes, Slices.find(sizes, ["conv_id"], list(order)), sums={"chars": "size"})
-    later = materialize(counted.select(place, F.expr(f"(chars - size) DIV {part_chars} AS part")).where("part > 0"))
-    suspects, others = screen(said, later.select("place.conv_id"), F.col("conv_id"))
+    slices = Slices.find(sizes, ["conv_id"], list(order))
+    counted = running(sizes, slices, sums={"chars": "size"}, totals={"total": "size"}).where(f"total > {part_chars}")
+    placed = materialize(counted.select(place, "is_system", F.expr(f"(chars - size) DIV {part_chars} AS part")))
+    shown = placed.drop("is_system").unionByName(_repeats(placed), allowMissingColumns=True)
+    suspects, others = screen(said, placed.select("place.conv_id"), F.col("conv_id"))
+    repeated = F.coalesce("repeated", F.lit(False)).alias("repeated")
     return (
         suspects.select("*", place)
-        .join(later, "place", "left")
+        .join(shown, "place", "left")
         .unionByName(others, allowMissingColumns=True)
         .groupBy("conv_id", F.coalesce("part", F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(F.struct(*order, "speaker", "text"))).alias("turns"))
+        .agg(F.sort_array(F.collect_set(F.struct(*order, "speaker", "text", repeated))).alias("turns"))
+    )
+
+
+def _repeats(placed: DataFrame) -> DataFrame:
+    """``(place, part, repeated)`` for the earlier turns that each part opens with. The window has a row per part."""
+    per_part = placed.groupBy(F.col("place.conv_id").alias("conv_id"), "part").agg(
+        F.collect_list(F.when(F.col("is_system"), F.col("place"))).alias("instructions"),
+        F.max(F.when(~F.col("is_system"), F.col("place"))).alias("last_said"),
+    )
+    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    context = F.array_append(F.flatten(F.collect_set("instructions").over(earlier)), F.max("last_said").over(earlier))
+    return per_part.withColumn("context", context).selectExpr(
+        "explode(array_compact(context)) AS place", "part", "true AS repeated"
     )
 
 
@@ -110,7 +131,8 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         start = before["offset"] + F.length(template.header(message))
         end = start + F.length(template.body(message))
         longer = F.array_append(before["spans"], F.struct(start.alias("start"), end.alias("end")))
-        return progress(end + 1, F.when(message["role"] == "assistant", longer).otherwise(before["spans"]))
+        learned = (message["role"] == "assistant") & ~message["repeated"]
+        return progress(end + 1, F.when(learned, longer).otherwise(before["spans"]))
 
     nothing = F.array().cast("array<struct<start: int, end: int>>")
     return F.aggregate(messages, progress(F.lit(0), nothing), after)["spans"]

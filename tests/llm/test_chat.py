@@ -49,3 +49,18 @@ def test_a_huge_conversation_continues_in_parts_and_loses_no_turn(spark, as_if_h
     for name in "abc":
         said = [text for example in examples if example.assistant == name for text in masked(example)]
         assert said == [f"{text}</s>" for *_, speaker, text in turns if speaker == name]
+
+
+def test_later_parts_open_with_the_system_turns_and_the_question_outside_the_mask(spark):
+    question, answer = "why " * 300, "so " * 400
+    said = [("system", "Be kind"), ("a", question), ("b", answer), ("system", "Be brief" * 200), ("a", "Thanks")]
+    turns = [(conv_id, turn, *spoken) for conv_id in (1, None) for turn, spoken in enumerate(said)]
+    examples = rotated(spark, turns * 2, part_chars=1000).sort("part").collect()
+    for conv_id in (1, None):
+        own = [example for example in examples if example.conv_id == conv_id]
+        assert [[message.content for message in example.messages] for example in own] == [
+            ["Be kind", question],
+            ["Be kind", question, answer],
+            ["Be kind", answer, "Be brief" * 200, "Thanks"],
+        ]
+        assert list(map(masked, own)) == [[f"{text}</s>"] for text in (question, answer, "Thanks")]
