@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.expressions import count_up, covered_by, find_all, splice, text_or_empty
-from claimsift.llm.frames import SCREEN_BITS, document_key, join_findings, salted_join, screen, stored_step, unused_name
+from claimsift.llm.frames import document_key, join_findings, salted_join, stored_step
+from claimsift.operators.screening import SCREEN_BITS, screen, unused_name
 from claimsift.sources.scratch import materialize
 
 WINDOW_WORDS = 10
