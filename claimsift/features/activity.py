@@ -9,6 +9,7 @@ from claimsift.functions.arithmetic import flag, ratio
 from claimsift.functions.dates import moment
 from claimsift.operators.as_of import as_of_join
 from claimsift.operators.running import running
+from claimsift.operators.sizes import in_bounded_partitions
 from claimsift.operators.slices import Slices
 from claimsift.sources.scratch import materialize
 
@@ -88,8 +89,7 @@ def period_counts(claims: DataFrame) -> DataFrame:
     adjoining = F.lag("period_start").over(in_order) == F.col("previous_start")
     previous_count = F.when(adjoining, F.lag("claim_count").over(in_order)).otherwise(0)
     return (
-        daily_counts(claims)
-        .repartition("provider_id")
+        in_bounded_partitions(daily_counts(claims), claims.count(), "provider_id")
         .selectExpr("provider_id", periods, "claims_1d")
         .groupBy("provider_id", "grain", "period_start", "previous_start")
         .agg(F.sum("claims_1d").alias("claim_count"))

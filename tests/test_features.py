@@ -4,9 +4,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from claimsift.features import provider, rings, temporal
+from claimsift.features import activity, provider, rings, temporal
 from claimsift.features.frozen import FrozenHistory
 from claimsift.features.matrix import build_feature_matrix, complete_matrix
+from claimsift.operators.sizes import TASK_ROWS_SETTING
 from claimsift.operators.slices import LARGE_GROUP_SETTING
 from claimsift.preparation.imputation import Fills
 from claimsift.queries import features, providers
@@ -190,3 +191,11 @@ def test_a_claim_against_a_frozen_history_is_measured_as_if_it_alone_were_added(
     timeline_features = set(temporal.with_timelines(arriving).columns) - set(arriving.columns)
     exact = ["claim_id", *timeline_features, "prov_claim_count", "net_pair_frequency", "net_patient_provider_count"]
     assert_same_rows(measured.select(*exact), together.select(*exact))
+
+
+def test_period_counts_get_more_tasks_as_the_claims_grow(spark, claims):
+    expected = activity.period_counts(claims).toArrow()
+    with configured(spark, {TASK_ROWS_SETTING: str(claims.count() // 20)}):
+        counts = activity.period_counts(claims)
+        assert counts.rdd.getNumPartitions() >= 20
+        assert_same_rows(counts, expected)
