@@ -169,7 +169,7 @@ def referral_chains(claims: DataFrame) -> DataFrame:
     )
     origins = providers.where("referrer_count = 0").selectExpr("provider_id AS node")
     reached = nearest_origins(mentions.where("source != target"), origins)
-    return providers.join(reached.toDF("provider_id", "chain_depth", "origin_id"), "provider_id", "left")
+    return providers.join(reached.toDF("provider_id", "chain_depth", "origin_id").hint("merge"), "provider_id", "left")
 
 
 def _visits(claims: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ Each pass is written to the shared scratch folder, so a lost executor costs one
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.operators.lookup import Lookup, attach
+from claimsift.operators.lookup import Lookup, attach, attach_by_shuffle
 from claimsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 PASSES_BEFORE_BRIDGING = 16
+# Broadcasts go through the driver, which over many passes would see every node of the graph.
+MAX_BROADCAST_NODES = 5_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -55,11 +57,16 @@ def _shortest(paths: DataFrame) -> DataFrame:
 def _improvements(frontier: DataFrame, edges: DataFrame, known: DataFrame) -> DataFrame:
     """The paths one edge on from the frontier that beat all known ones. Only known paths to their ends are joined."""
     ends = Lookup(["source"], frontier.withColumnRenamed("node", "source"))
-    reached = attach(edges, ends, spread_by="target", how="inner")
+    reached = _attach_nodes(edges, ends, spread_by="target", how="inner")
     offers = materialize(_shortest(reached.selectExpr("target AS node", "depth + length AS depth", "origin")), "offers")
-    rivals = attach(known, Lookup(["node"], offers.select("node")), spread_by="depth", how="left_semi")
-    no_longer = F.expr("node = rival AND path <= (depth, origin)")
-    return offers.join(rivals.selectExpr("node AS rival", "struct(depth, origin) AS path"), no_longer, "left_anti")
+    rivals = _attach_nodes(known, Lookup(["node"], offers.select("node")), spread_by="depth", how="left_semi")
+    rivals = rivals.selectExpr("node AS rival", "struct(depth, origin) AS path").hint("merge")
+    return offers.join(rivals, F.expr("node = rival AND path <= (depth, origin)"), "left_anti")
+
+
+def _attach_nodes(rows: DataFrame, nodes: Lookup, spread_by: str, how: str) -> DataFrame:
+    join = attach if nodes.table.count() <= MAX_BROADCAST_NODES else attach_by_shuffle
+    return join(rows, nodes, spread_by=spread_by, how=how)
 
 
 def _bridge_chains(edges: DataFrame) -> DataFrame:
@@ -73,7 +80,7 @@ def _bridge_chains(edges: DataFrame) -> DataFrame:
             .selectExpr("target AS source", "before", "extra")
         )
         bridged = (
-            attach(edges, Lookup(["source"], only_ways_in), spread_by="target")
+            attach_by_shuffle(edges, Lookup(["source"], only_ways_in), spread_by="target")
             .withColumns({"source": F.coalesce("before", "source"), "length": F.expr("length + coalesce(extra, 0)")})
             # Edges that have gone around a closed circle lie on no shortest path.
             .where(f"source != target AND length <= {longest_path}")

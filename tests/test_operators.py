@@ -207,3 +207,12 @@ def test_a_search_writes_each_path_once(spark):
     origins = small_table(spark, [("0a",), ("0b",)], "node string")
     found = nearest_origins(small_table(spark, edges, "source string, target string"), origins)
     assert spark.read.parquet(*found.inputFiles()).count() == found.count() == 10
+
+
+def test_a_search_does_not_broadcast_a_wide_frontier(spark, monkeypatch):
+    edges = materialize(spark.range(6_000).selectExpr("id AS source", "id + 6000 AS target"))
+    broadcast_rows = []
+    monkeypatch.setattr(F, "broadcast", lambda table: broadcast_rows.append(table.count()) or table)
+    found = nearest_origins(edges, edges.selectExpr("source AS node"))
+    assert sorted(found.collect()) == [(node, node // 6_000, node % 6_000) for node in range(12_000)]
+    assert sum(broadcast_rows) == 0
