@@ -1,6 +1,7 @@
 """Helpers that the test modules share."""
 
 import io
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from claimsift.operators.slices import LARGE_GROUP_SETTING
+from claimsift.sources.scratch import scratch_path
 
 TABLES = ("claims", "new_claims", "claim_feed", "claim_csv_lines", "model_scores", "network_periods")
 
@@ -68,6 +70,19 @@ def physical_plan(rows: DataFrame) -> str:
     return output.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[list[str]]:
+    """The columns of each shuffle in the plan."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return [re.findall(r"(\w+)#", line) for line in re.findall(r"\) Exchange\s+Input (.*)", output.getvalue())]
+
+
+def scratch_tables(spark: SparkSession) -> list[str]:
+    """The names of what the current scratch scope holds."""
+    folder = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    return sorted(path.name.partition("-")[2] for path in folder.iterdir())
+
+
 def by_id(rows: DataFrame, column: str, key: str = "claim_id") -> dict:
     return dict(rows.select(key, column).collect())
 
