@@ -1,12 +1,19 @@
 """What training writes to the scratch folder, and what it leaves there."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from claimsift.models.training_set import TrainingSet
 from claimsift.sources.scratch import scratch_scope
 from tests.support import configured, scratch_tables
 
 
+def test_a_training_set_holds_no_date_that_no_feature_reads(spark, few_claims):
+    data = TrainingSet.build(few_claims.withColumn("submission_date", F.col("claim_date")), folds=2)
+    assert "submission_date" not in spark.read.parquet(*data.matrix.inputFiles()).columns
+    assert "submission_date" in data.recipe.raw_types
+
+
 def test_a_training_set_is_compressed_and_frees_the_tables_that_were_joined_to_it(spark, few_claims):
     with scratch_scope(spark), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         data = TrainingSet.build(few_claims, folds=2)
