@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from claimsift.models.stacking import MetaLearner
 from claimsift.models.training_set import TrainingSet
 from claimsift.sources.scratch import scratch_scope
 from tests.support import configured, scratch_tables
@@ -22,3 +23,9 @@ def test_a_training_set_is_compressed_and_frees_the_tables_that_were_joined_to_i
         footers = [pq.read_metadata(path) for path in data.matrix.inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
         assert len(data.training().collect()) == 8
+
+
+def test_the_meta_learner_frees_the_scores_that_it_was_fitted_on(spark, few_claims):
+    with scratch_scope(spark):
+        assert MetaLearner.fit(few_claims, {"amount": F.col("claim_amount") / 1000}).weights["amount"] > 0
+        assert scratch_tables(spark) == []
