@@ -6,8 +6,10 @@ from hypothesis import strategies as st
 from claimsift.operators import neighbours
 from claimsift.operators.cells import search
 from claimsift.operators.neighbours import nearest_neighbours
+from claimsift.operators.sizes import WAVE_BYTES_SETTING
 from claimsift.session import small_table
-from tests.support import by_id
+from claimsift.sources.scratch import scratch_scope
+from tests.support import by_id, configured, scratch_tables
 
 
 def squared_distances(queries, points):
@@ -64,3 +66,14 @@ def test_slack_bounds_how_much_further_a_neighbour_can_be(spark):
     assert len(excess) == 5 * len(vectors)
     assert excess.max() <= 2
     assert (excess <= 1).mean() == pytest.approx(1, abs=0.15)
+
+
+def test_a_search_in_waves_is_exact_and_leaves_no_copy_of_the_points(spark):
+    vectors = np.random.default_rng(7).normal(size=(300, 3))
+    points = as_table(spark, vectors)
+    in_waves = {WAVE_BYTES_SETTING: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with scratch_scope(spark), configured(spark, in_waves):
+        found = by_id(nearest_neighbours(points, points, 3, cell_size=32, fields=["claim_id"]), "neighbours")
+        assert scratch_tables(spark) == ["neighbours"]
+    nearest = np.argsort(squared_distances(vectors, vectors))[:, 1:4]
+    assert found == {f"p{index:04d}": [(f"p{other:04d}",) for other in row] for index, row in enumerate(nearest)}
