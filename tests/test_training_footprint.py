@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsift.models.stacking import MetaLearner
 from claimsift.models.training_set import TrainingSet
+from claimsift.queries.models import saved_stack
 from claimsift.sources.scratch import scratch_scope
 from tests.support import configured, scratch_tables
 
@@ -29,3 +30,10 @@ def test_the_meta_learner_frees_the_scores_that_it_was_fitted_on(spark, few_clai
     with scratch_scope(spark):
         assert MetaLearner.fit(few_claims, {"amount": F.col("claim_amount") / 1000}).weights["amount"] > 0
         assert scratch_tables(spark) == []
+
+
+def test_a_saved_stack_leaves_only_its_models(spark, few_claims, tmp_path):
+    few_claims.write.parquet(f"{tmp_path}/claims.parquet")
+    with scratch_scope(spark):
+        saved_stack(spark, str(tmp_path), {"trees": 1}, 2, None)
+        assert scratch_tables(spark) == ["models"]
