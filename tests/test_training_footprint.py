@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimsift.models.stacking import MetaLearner
 from claimsift.models.training_set import TrainingSet
+from claimsift.plans.report import write_report
 from claimsift.queries.models import saved_stack
 from claimsift.sources.scratch import scratch_scope
 from tests.support import configured, scratch_tables
@@ -32,6 +33,13 @@ def test_the_meta_learner_frees_the_scores_that_it_was_fitted_on(spark, few_clai
         assert scratch_tables(spark) == []
 
 
+def test_a_report_frees_its_scores(spark, few_claims, tmp_path):
+    scored = few_claims.selectExpr("'amount' AS model_name", "claim_amount / 1000 AS score", "is_fraud")
+    with scratch_scope(spark):
+        assert write_report(scored, f"{tmp_path}/report").first().total_samples == 8
+        assert scratch_tables(spark) == []
+
+
 def test_a_saved_stack_leaves_only_its_models(spark, few_claims, tmp_path):
     few_claims.write.parquet(f"{tmp_path}/claims.parquet")
     with scratch_scope(spark):
