@@ -3,6 +3,8 @@
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from claimsift.features.frozen import Timeline
+from claimsift.features.temporal import PATIENT_MEASURES
 from claimsift.models.stacking import MetaLearner
 from claimsift.models.training_set import TrainingSet
 from claimsift.plans.report import write_report
@@ -45,3 +47,9 @@ def test_a_saved_stack_leaves_only_its_models(spark, few_claims, tmp_path):
     with scratch_scope(spark):
         saved_stack(spark, str(tmp_path), {"trees": 1}, 2, None)
         assert scratch_tables(spark) == ["models"]
+
+
+def test_a_frozen_timeline_is_kept_once(spark, few_claims):
+    with scratch_scope(spark):
+        assert len(Timeline.build(few_claims, PATIENT_MEASURES).states.collect()) == 8
+        assert scratch_tables(spark) == ["timeline"]
