@@ -7,6 +7,7 @@ from claimsift.features.frozen import Timeline
 from claimsift.features.temporal import PATIENT_MEASURES
 from claimsift.models.stacking import MetaLearner
 from claimsift.models.training_set import TrainingSet
+from claimsift.models.tuning import Search
 from claimsift.plans.report import write_report
 from claimsift.queries.models import saved_stack
 from claimsift.sources.scratch import scratch_scope
@@ -53,3 +54,10 @@ def test_a_frozen_timeline_is_kept_once(spark, few_claims):
     with scratch_scope(spark):
         assert len(Timeline.build(few_claims, PATIENT_MEASURES).states.collect()) == 8
         assert scratch_tables(spark) == ["timeline"]
+
+
+def test_trials_free_their_scores(spark, few_claims, tmp_path):
+    data = TrainingSet.build(few_claims, folds=2)
+    with scratch_scope(spark):
+        assert len(Search(tree_range=(1, 2)).run(data, str(tmp_path), max_trials=2)) == 2
+        assert scratch_tables(spark) == []
