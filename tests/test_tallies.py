@@ -1,5 +1,6 @@
+from claimsift.features.matrix import context_features
 from claimsift.features.tallies import Tallies
-from tests.support import by_id
+from tests.support import by_id, shuffled_columns
 
 
 def test_only_specialties_carry_amounts(few_claims):
@@ -7,3 +8,9 @@ def test_only_specialties_carry_amounts(few_claims):
     assert by_id(tallies.by("specialty"), "claim_amount", key="specialty")["X"] == (100 + 200 + 50) / 3
     states = tallies.by("provider_id", "state").where("provider_id = 'A'").collect()
     assert sorted(states) == [("A", "CA", 3, None), ("A", "TX", 1, None)]
+
+
+def test_codes_and_referrers_are_counted_without_shuffling_them_again(claims):
+    (profile,) = (lookup for lookup in context_features(claims).lookups if list(lookup.keys) == ["provider_id"])
+    shuffled = {name for columns in shuffled_columns(profile.table) for name in columns}
+    assert "provider_id" in shuffled and not shuffled & {"diagnosis_code", "procedure_code", "referring_provider"}
