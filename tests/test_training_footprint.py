@@ -23,8 +23,7 @@ def test_a_training_set_holds_no_date_that_no_feature_reads(spark, few_claims):
 def test_a_training_set_is_compressed_and_frees_the_tables_that_were_joined_to_it(spark, few_claims):
     with scratch_scope(spark), configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         data = TrainingSet.build(few_claims, folds=2)
-        # The one that stays belongs to the visit graph.
-        assert [name for name in scratch_tables(spark) if name in ("lookup", "by_patient")] == ["lookup"]
+        assert [name for name in scratch_tables(spark) if name in ("lookup", "by_patient")] == []
         footers = [pq.read_metadata(path) for path in data.matrix.inputFiles()]
         assert {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows} == {"ZSTD"}
         assert len(data.training().collect()) == 8
